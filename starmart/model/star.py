@@ -1,0 +1,23 @@
+"""What plans and reports need from a warehouse."""
+
+from __future__ import annotations
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.model.period import Period
+from starmart.model.spec import TableSpec
+
+
+class Star(Protocol):
+    """The warehouse tables, either stored or derived from the sources on demand."""
+
+    spark: SparkSession
+
+    @property
+    def calendar(self) -> Period:
+        """The days that the date dimension covers."""
+
+    def read(self, table: TableSpec, period: Period | None = None) -> DataFrame:
+        """A table's rows; for a fact, optionally only those dated within ``period``."""

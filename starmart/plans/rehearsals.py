@@ -1,0 +1,248 @@
+"""Rehearse a later load on real history, and report what it did to the stored tables.
+
+A rehearsal builds a scratch warehouse as it stood on a past day, runs the ordinary load on the
+full sources, and compares the two stored states. It shows before a release what a refresh will
+insert, overwrite and leave alone, without touching the real warehouse.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.functions.columns import one_row_each
+from starmart.functions.measures import money_sum
+from starmart.model.milestones import MILESTONES, RECEIVED
+from starmart.model.period import DEFAULT_CALENDAR, Period
+from starmart.model.spec import Field, TableSpec
+from starmart.model.tables import (
+    DIM_BOOK,
+    DIM_BOOK_AUTHOR,
+    DIM_CUST_ADD,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_ORDER_LIFE_CYCLE,
+    FACT_ORDER_LINE,
+    FACTS,
+)
+from starmart.operators.merge import compare_versions, fill_unset, stored_name
+from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, Master
+from starmart.plans.loader import Loader
+from starmart.plans.table_loads import (
+    LIFE_CYCLE_PARENTS,
+    ORDER_LINE_PARENTS,
+    life_cycle_with_source_ids,
+    lines_with_source_ids,
+    load_parents,
+    open_loader,
+)
+from starmart.plans.warehouse_loads import per_table
+from starmart.sources.tables import Sources
+from starmart.storage.warehouse import Warehouse
+
+DEFAULT_CUTOFF = date(2025, 7, 1)
+NEXT_YEAR = Period(
+    date(DEFAULT_CALENDAR.last.year + 1, 1, 1), date(DEFAULT_CALENDAR.last.year + 1, 12, 31)
+)
+
+ORDER_KEYS = TableSpec(
+    "order_keys",
+    fields=(Field("order_key"), Field("order_id"), Field("load_run", "int")),
+    grain=("order_id",),
+)
+
+
+def dim_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer after the logged edits, and whether they inserted or updated the row."""
+    compared = _apply_changes(spark, source_dir, CUSTOMERS)
+    return compared.select("customer_pk", *CUSTOMERS.columns, "outcome")
+
+
+def dim_book_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every book after the logged edits, with publisher and language following the new ids."""
+    return _apply_changes(spark, source_dir, BOOKS).select(*DIM_BOOK.columns, "outcome")
+
+
+def dim_cust_add_refresh(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Every link after merging the records since ``cutoff``, beside its earlier status."""
+    first, second = _two_runs(spark, source_dir, cutoff)
+    first.load_masters(CUSTOMERS, ADDRESSES)
+    return _compare_runs(first, second, DIM_CUST_ADD, Loader.load_link).select(
+        *DIM_CUST_ADD.columns,
+        F.col(stored_name("status_id_bk")).alias("previous_status_id"),
+        "outcome",
+    )
+
+
+def dim_book_author_refresh(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Every bridge row after merging the credits since ``cutoff``, beside its earlier weight."""
+    first, second = _two_runs(spark, source_dir, cutoff)
+    first.load_masters(BOOKS, AUTHORS)
+    return _compare_runs(first, second, DIM_BOOK_AUTHOR, Loader.load_bridge).select(
+        *("book_author_pk", "book_bk", "author_bk", "weighting_factor"),
+        F.col(stored_name("weighting_factor")).alias("previous_weight"),
+        *("dwh_insert_date", "outcome"),
+    )
+
+
+def fact_order_line_incremental(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Every sales line with the run that stored it, when dimensions change between two runs.
+
+    The first run loads the orders before ``cutoff``. The second adds the rest at the new
+    shipping costs, along with old lines whose dimension rows have arrived since.
+    """
+    first, second = _two_runs(spark, source_dir, cutoff, with_changes=True)
+    load_parents(first, ORDER_LINE_PARENTS)
+    first.load_order_lines()
+    load_run = _run_that_stored(first.warehouse, FACT_ORDER_LINE)
+    second.load_masters(*ORDER_LINE_PARENTS)
+    second.load_order_lines()
+    return lines_with_source_ids(second.warehouse).select(
+        *("sales_order_pk", "order_line_bk", "order_id_bk", "method_id_bk", "fk_date"),
+        *("price", "ship_method_cost", "total_price", load_run),
+    )
+
+
+def life_cycle_refresh(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The order snapshot after a load at ``cutoff`` and a refresh, with each row's first run."""
+    first, second = _two_runs(spark, source_dir, cutoff)
+    load_parents(first, LIFE_CYCLE_PARENTS)
+    first.load_life_cycle()
+    load_run = _run_that_stored(first.warehouse, FACT_ORDER_LIFE_CYCLE)
+    second.load_life_cycle()
+    return life_cycle_with_source_ids(second.warehouse).select("*", load_run)
+
+
+def refresh_warehouse(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per table, the rows that a full refresh inserts, updates and leaves since ``cutoff``."""
+    first, second = _two_runs(spark, source_dir, cutoff, with_changes=True)
+    warehouse, tables = first.warehouse, DIMENSIONS + FACTS
+    first.load_all()
+    before = {table: warehouse.read(table) for table in tables}
+    second.load_all()
+    outcomes = ("inserted", "updated", "unchanged")
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
+    return per_table(
+        tables, lambda t: compare_versions(before[t], warehouse.read(t), t).agg(*counts)
+    )
+
+
+def load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load both facts twice, and count per step what each run stored. The second adds nothing."""
+    loader = open_loader(spark, source_dir)
+    load_parents(loader, ORDER_LINE_PARENTS)
+    loader.load_facts()
+    once = _dated_rows(loader.warehouse).select("load_step", F.col("rows").alias("first_run_rows"))
+    loader.load_facts()
+    return once.join(_dated_rows(loader.warehouse), "load_step").select(
+        *("load_step", "first_run_rows"),
+        (F.col("rows") - F.col("first_run_rows")).alias("second_run_rows"),
+        *("first_date", "last_date"),
+    )
+
+
+def calendar_extension_backfill(
+    spark: SparkSession, source_dir: str, extension: Period = NEXT_YEAR
+) -> DataFrame:
+    """Per added day, the lines and milestones that load once the calendar has ``extension``."""
+    first = open_loader(spark, source_dir)
+    warehouse = first.warehouse
+    load_parents(first, ORDER_LINE_PARENTS)
+    first.load_facts()
+    second = Loader(first.sources, warehouse)
+    second.load_calendars(extension)
+    second.load_facts()
+
+    days = warehouse.read(DIM_DATE).select("date_sk")
+    lines = warehouse.read(FACT_ORDER_LINE, extension).selectExpr("fk_date AS date_sk", "total_price")
+    milestones = warehouse.read(FACT_ORDER_LIFE_CYCLE).select(
+        one_row_each(
+            {"date_sk": F.col(m.date_key), "opens": F.lit(m is RECEIVED)} for m in MILESTONES
+        )
+    )
+    return (
+        days.unionByName(lines, allowMissingColumns=True)
+        .unionByName(milestones, allowMissingColumns=True)
+        .where(F.col("date_sk").between(*extension.date_keys))
+        .groupBy("date_sk")
+        .agg(
+            F.count("total_price").alias("lines_added"),
+            money_sum("total_price").alias("revenue_added"),
+            F.count_if("opens").alias("orders_opened"),
+            F.count_if(~F.col("opens")).alias("milestones_filled"),
+        )
+    )
+
+
+def assign_surrogate_keys(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Number the orders before ``cutoff`` by id, then continue the keys over all the others."""
+    orders = Sources.from_files(spark, source_dir)["cust_order"]
+    warehouse = Warehouse.create(spark, tables=[ORDER_KEYS])
+    for run, given in enumerate([orders.where(F.col("order_date") < cutoff), orders], start=1):
+        batch = given.select("order_id", F.lit(run).alias("load_run"))
+        changes = fill_unset(warehouse.read(ORDER_KEYS), batch, ORDER_KEYS, [["load_run"]])
+        warehouse.save(ORDER_KEYS, changes)
+    return warehouse.read(ORDER_KEYS).select("order_id", "order_key", "load_run")
+
+
+def _two_runs(
+    spark: SparkSession, source_dir: str, cutoff: date, with_changes: bool = False
+) -> tuple[Loader, Loader]:
+    sources, warehouse = Sources.from_files(spark, source_dir), Warehouse.create(spark)
+    return Loader(sources.as_of(cutoff), warehouse), Loader(sources, warehouse, with_changes)
+
+
+def _compare_runs(
+    first: Loader, second: Loader, table: TableSpec, step: Callable[[Loader], None]
+) -> DataFrame:
+    step(first)
+    before = first.warehouse.read(table)
+    step(second)
+    return compare_versions(before, second.warehouse.read(table), table)
+
+
+def _apply_changes(spark: SparkSession, source_dir: str, master: Master) -> DataFrame:
+    first = open_loader(spark, source_dir)
+    second = Loader(first.sources, first.warehouse, with_changes=True)
+    return _compare_runs(first, second, master.table, lambda run: run.load_masters(master))
+
+
+def _run_that_stored(warehouse: Warehouse, table: TableSpec) -> Column:
+    """``load_run``: 1 for the rows stored by now and 2 for later ones, as keys only ever rise."""
+    is_stored = F.col(table.primary_key) <= warehouse.last_key(table)
+    return F.when(is_stored, 1).otherwise(2).alias("load_run")
+
+
+def _dated_rows(warehouse: Warehouse) -> DataFrame:
+    """For the lines and for each milestone: the stored rows and their range of date keys."""
+
+    def summary(table: TableSpec, steps: dict[str, str]) -> DataFrame:
+        figures = (
+            F.struct(
+                F.lit(step).alias("load_step"),
+                F.count(key).alias("rows"),
+                F.min(key).alias("first_date"),
+                F.max(key).alias("last_date"),
+            )
+            for step, key in steps.items()
+        )
+        return warehouse.read(table).agg(F.array(*figures).alias("steps")).select(F.inline("steps"))
+
+    milestones = {milestone.stem: milestone.date_key for milestone in MILESTONES}
+    lines = summary(FACT_ORDER_LINE, {"order_line": "fk_date"})
+    return lines.union(summary(FACT_ORDER_LIFE_CYCLE, milestones))
