@@ -77,6 +77,30 @@ def load_warehouse(
     return control_totals(loader.warehouse)
 
 
+def resume_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, calendar: Period = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Finish an interrupted load, and show that it kept what had been stored.
+
+    This is the ordinary load: unfinished writes were never published, and finished tables merge
+    to no change. Returns each table's rows before and after, and how many lost their key.
+    """
+    loader = open_loader(spark, source_dir, warehouse_dir)
+    at_stop = {table: loader.warehouse.read(table) for table in TABLES}
+    loader.load_all(calendar)
+
+    def comparison(table: TableSpec) -> DataFrame:
+        before = at_stop[table].selectExpr(*table.grain, f"{table.primary_key} AS old")
+        after = loader.warehouse.read(table).selectExpr(*table.grain, f"{table.primary_key} AS new")
+        return before.join(after, list(table.grain), "full").selectExpr(
+            "count(old) AS rows_at_stop",
+            "count(new) AS rows_at_end",
+            "count_if(old IS NOT NULL AND old IS DISTINCT FROM new) AS keys_changed",
+        )
+
+    return per_table(TABLES, comparison)
+
+
 def create_warehouse(
     spark: SparkSession,
     source_dir: str,

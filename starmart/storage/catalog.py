@@ -22,11 +22,10 @@ def register_database(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
     for table in tables:
         name, storage = f"{_name(database)}.{table.name}", warehouse.storage(table)
-        partitions = ["load string"] + ([f"{storage.partition_by} int"] if table.dated_by else [])
         properties = (f"'{key}' = {_text(value)}" for key, value in _key_properties(table).items())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, table.fields))}) "
-            f"USING parquet PARTITIONED BY ({', '.join(partitions)}) "
+            f"USING parquet PARTITIONED BY (load string, {storage.partition_by} int) "
             f"LOCATION {_text(storage.uri)} TBLPROPERTIES ({', '.join(properties)})"
         )
         published = set(storage.version().folders)

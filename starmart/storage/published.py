@@ -14,27 +14,30 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.folder import Folder
 
+Mark = int | str
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
-    ``mark`` is a number that the writer wants to change together with the rows, such as the
+    ``mark`` is a value that the writer wants to change together with the rows, such as the
     last surrogate key given out.
     """
 
     number: int
     schema: str
     folders: list[str] = field(default_factory=list)
-    mark: int = 0
+    mark: Mark = 0
 
 
 class PublishedTable:
@@ -78,20 +81,25 @@ class PublishedTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders).drop("load")
 
-    def append(self, rows: DataFrame, mark: int | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows, all or nothing."""
         before = self.version()
         self._advance(before, before.folders + self._write(rows, {}), mark)
 
     def replace(
-        self, rows: DataFrame, mark: int | None = None, options: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        mark: Mark | None = None,
+        partitions: Iterable[object] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
-        """Swap in ``rows`` for the partitions they fall in, or for an unpartitioned table."""
+        """Withdraw the given partitions, or else all rows, and add ``rows``, all or nothing."""
         before = self.version()
-        written = self._write(rows, options or {})
-        replaced = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
-        self._advance(before, kept + written, mark)
+        kept = []
+        if partitions is not None:
+            withdrawn = {f"{self.partition_by}={value}" for value in partitions}
+            kept = [name for name in before.folders if unquote(name.split("/")[1]) not in withdrawn]
+        self._advance(before, kept + self._write(rows, options or {}), mark)
 
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> list[str]:
         load = f"load=x{uuid4().hex}"
@@ -103,13 +111,9 @@ class PublishedTable:
         partitions = Folder(self.spark, f"{self.path}/{load}").names(f"{self.partition_by}=*")
         return [f"{load}/{partition}" for partition in partitions]
 
-    def _advance(self, before: Version, folders: list[str], mark: int | None) -> None:
+    def _advance(self, before: Version, folders: list[str], mark: Mark | None) -> None:
         mark = before.mark if mark is None else mark
         self._publish(Version(before.number + 1, self.schema, folders, mark))
 
     def _publish(self, version: Version) -> None:
         self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]

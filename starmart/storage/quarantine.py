@@ -23,7 +23,8 @@ class Quarantine:
 
     def add(self, rejected: DataFrame, batch: str) -> None:
         """File the rows that one batch rejected. Filing the same batch again replaces them."""
-        self._table.replace(rejected.select(*self._columns).withColumn(BATCH, F.lit(batch)))
+        rows = rejected.select(*self._columns).withColumn(BATCH, F.lit(batch))
+        self._table.replace(rows, partitions=[batch])
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rejected rows of one batch, or of all batches."""

@@ -19,7 +19,11 @@ from starmart.storage.folder import Folder
 from starmart.storage.published import PublishedTable
 from starmart.storage.scratch import Workspace, scratch_path
 
+# Facts are partitioned by month and dimensions by blocks of consecutive surrogate keys, so that
+# changing a row rewrites only a part of its table.
 MONTH = "month_key"
+KEY_BLOCK = "key_block"
+KEYS_PER_BLOCK = 10_000_000
 
 
 class ConstraintError(ValueError):
@@ -56,6 +60,14 @@ class Warehouse:
         run_together(spark, *(warehouse.storage(table).create for table in tables))
         return warehouse
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Warehouse:
+        """Open a warehouse that must exist already."""
+        warehouse = cls(spark, location)
+        if not warehouse.exists():
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return warehouse
+
     def exists(self) -> bool:
         """Whether a warehouse has been created at this location."""
         return Folder(self.spark, self.location).has(DIM_DATE.name)
@@ -69,9 +81,8 @@ class Warehouse:
 
     def storage(self, table: TableSpec) -> PublishedTable:
         """The files behind a table. Writing to them directly bypasses the constraints."""
-        if table.dated_by:
-            return self.side_table(table.name, f"{table.ddl}, {MONTH} int", MONTH)
-        return self.side_table(table.name, table.ddl)
+        partition = _partition_column(table)
+        return self.side_table(table.name, f"{table.ddl}, {partition} int", partition)
 
     def read(self, table: TableSpec, period: Period | None = None) -> DataFrame:
         """A table as it is now. With a ``period``, only that part of a fact is scanned."""
@@ -81,7 +92,7 @@ class Warehouse:
                 F.col(MONTH).between(*period.month_keys)
                 & F.col(table.dated_by).between(*period.date_keys)
             )
-        return rows.drop(MONTH)
+        return rows.drop(_partition_column(table))
 
     def read_matching(self, table: TableSpec, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
         """The stored rows that ``batch`` mentions; ``on`` maps table columns to the batch's."""
@@ -112,29 +123,30 @@ class Warehouse:
     def write(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by primary key, all or nothing.
 
-        Raises ``ConstraintError`` before writing if they would break a constraint. New rows are
-        appended; replacing a row rewrites its month of a fact, or its whole dimension. ``rows``
-        is read several times, so it should be materialized.
+        Raises ``ConstraintError`` before writing if they would break a constraint. Only the
+        partitions that hold a replaced row are rewritten. ``rows`` is read several times, so it
+        should be materialized.
         """
-        key = table.primary_key
-        rows = _with_month(rows.select(*table.columns), table)
-        month = F.col(MONTH) if table.dated_by else F.lit(0)
-        lowest, highest, months = rows.agg(F.min(key), F.max(key), F.collect_set(month)).first()
-        if not months:
+        key, partition = table.primary_key, _partition_column(table)
+        rows = _with_partition(rows.select(*table.columns), table)
+        size, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        if size == 0:
             return
         self._check(table, rows)
         storage, last_key = self.storage(table), self.last_key(table)
         if self.is_empty(table) or lowest > last_key:
-            storage.append(rows.sortWithinPartitions(*_sort_columns(table)), highest)
-        else:
-            kept = storage.read().where(month.isin(months)).join(rows, key, "left_anti")
-            storage.replace(_clustered(rows.unionByName(kept), table), max(highest, last_key))
+            storage.append(rows.sortWithinPartitions(partition, *table.grain), highest)
+            return
+        stored = storage.read()
+        (touched,) = stored.join(rows, key, "left_semi").agg(F.collect_set(partition)).first()
+        kept = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
+        storage.replace(_clustered(rows.unionByName(kept), table), max(highest, last_key), touched)
 
     def recluster(self, table: TableSpec) -> None:
-        """Rewrite a table so that each file covers its own range of the business key.
+        """Rewrite a table so that each file of a partition has its own range of business keys.
 
         Appends leave small files with overlapping ranges. Afterwards a lookup skips all others
-        by their minimum and maximum, and by a Bloom filter if it uses the second key column.
+        by their minimum and maximum, or by a Bloom filter if it uses the second key column.
         """
         if not self.is_empty(table):
             options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in table.grain[1:]}
@@ -145,9 +157,8 @@ class Warehouse:
     def _check(self, table: TableSpec, rows: DataFrame) -> None:
         beside = None
         if not self.is_empty(table):
-            same_grain = narrow_to(self.storage(table).read(), rows, same_names(table.grain))
-            same_row = [table.primary_key, MONTH] if table.dated_by else [table.primary_key]
-            beside = same_grain.join(rows, same_row, "left_anti")
+            same_grain = narrow_to(self.read(table), rows, same_names(table.grain))
+            beside = same_grain.join(rows, table.primary_key, "left_anti")
         per_constraint = (
             violations(rows, table, self.read, beside)
             .groupBy("constraint")
@@ -159,20 +170,20 @@ class Warehouse:
 
 
 def layout(table: TableSpec) -> list[Column | str]:
-    """The order in which a table's rows are stored and numbered: by month, then by grain."""
+    """The order in which a table's rows are numbered and stored: by month, then by grain."""
     return [key_to_month(table.dated_by), *table.grain] if table.dated_by else [*table.grain]
 
 
-def _with_month(rows: DataFrame, table: TableSpec) -> DataFrame:
-    if table.dated_by is None:
-        return rows
-    return rows.withColumn(MONTH, F.zeroifnull(key_to_month(table.dated_by)))
+def _partition_column(table: TableSpec) -> str:
+    return MONTH if table.dated_by else KEY_BLOCK
 
 
-def _sort_columns(table: TableSpec) -> list[str]:
-    return [MONTH, *table.grain] if table.dated_by else [*table.grain]
+def _with_partition(rows: DataFrame, table: TableSpec) -> DataFrame:
+    if table.dated_by:
+        return rows.withColumn(MONTH, key_to_month(table.dated_by))
+    return rows.withColumn(KEY_BLOCK, F.expr(f"int({table.primary_key} DIV {KEYS_PER_BLOCK})"))
 
 
 def _clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
-    columns = _sort_columns(table)
+    columns = [_partition_column(table), *table.grain]
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
