@@ -63,23 +63,36 @@ def reference_usage(df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame])
     are counted in one scan and only distinct ids are joined, so a hot id costs no more than any
     other and a role-playing dimension is read once.
     """
-    roles = [(parent, column) for parent, columns in enumerate(parents) for column in columns]
-    cells = ", ".join(f"{parent}, '{c}', CAST({c} AS bigint)" for parent, c in roles)
-    references = df.selectExpr(f"stack({len(roles)}, {cells}) AS (parent, column_name, id)")
-    known = union_all(
-        ids.toDF("id").selectExpr(f"{parent} AS parent", "CAST(id AS bigint)", "true AS found")
-        for parent, ids in enumerate(parents.values())
-    )
-    return (
-        count_by(references.where("id IS NOT NULL"), ["parent", "id", "column_name"])
-        .join(known.distinct(), ["parent", "id"], "left")
-        .selectExpr("column_name", "id", "row_count", "found IS NOT NULL AS found")
+    references, known = _references_and_known_ids(df, parents)
+    found = known.distinct().withColumn("found", F.lit(True))
+    return references.join(found, known.columns, "left").selectExpr(
+        "column_name", "id", "row_count", "found IS NOT NULL AS found"
     )
 
 
 def missing_parents(df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
-    """The rows of ``reference_usage`` whose id has no parent."""
-    return reference_usage(df, parents).where("NOT found").drop("found")
+    """The ``column_name``, ``id`` and ``row_count`` of each ``reference_usage`` not found."""
+    references, known = _references_and_known_ids(df, parents)
+    return references.join(known, known.columns, "left_anti").select("column_name", "id", "row_count")
+
+
+def _references_and_known_ids(
+    df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    # Parents and columns are numbered, as integers are much cheaper to group by than names.
+    roles = [(parent, column) for parent, columns in enumerate(parents) for column in columns]
+    ids = ", ".join(f"bigint({column})" for _, column in roles)
+    cells = df.selectExpr(f"posexplode(array({ids})) AS (role, id)").where("id IS NOT NULL")
+    references = count_by(cells, ["role", "id"]).selectExpr(
+        f"array({', '.join(str(parent) for parent, _ in roles)})[role] AS parent",
+        f"array({', '.join(repr(column) for _, column in roles)})[role] AS column_name",
+        *("id", "row_count"),
+    )
+    known = union_all(
+        keys.selectExpr(f"{parent} AS parent", f"bigint({keys.columns[0]}) AS id")
+        for parent, keys in enumerate(parents.values())
+    )
+    return references, known
 
 
 def declared_parents(table: TableSpec, read: TableReader) -> dict[tuple[str, ...], DataFrame]:

@@ -38,7 +38,9 @@ def overwrite(stored: DataFrame, batch: DataFrame, table: TableSpec) -> DataFram
         for field in table.fields
         if field.name not in given
     }
-    return _changed_rows(_beside_stored(batch, stored, table).withColumns(left_out), table)
+    compared = [column for column in table.columns if column in given - set(table.grain)]
+    changed = _beside_stored(batch, stored, table).where(is_new | _differ(compared))
+    return changed.withColumns(left_out).select(*table.columns)
 
 
 def fill_unset(
@@ -55,13 +57,16 @@ def fill_unset(
     Columns outside the groups keep their stored values.
     """
     values = {c: F.col(stored_name(c)) for c in table.columns if c not in table.grain}
+    is_changed = values[table.primary_key].isNull()
     for group in groups:
         is_open = values[group[0]].isNull()
         if revisable and group[0] in revisable:
             is_open |= revisable[group[0]]
+        is_changed |= is_open & _differ(group)
         for column in group:
             values[column] = F.when(is_open, F.col(column)).otherwise(values[column])
-    return _changed_rows(_beside_stored(batch, stored, table).withColumns(values), table)
+    changed = _beside_stored(batch, stored, table).where(is_changed)
+    return changed.withColumns(values).select(*table.columns)
 
 
 def assign_keys(
@@ -87,7 +92,7 @@ def compare_versions(before: DataFrame, after: DataFrame, table: TableSpec) -> D
     """
     outcome = (
         F.when(F.col(stored_name(table.primary_key)).isNull(), "inserted")
-        .when(_differs(table), "updated")
+        .when(_differ([c for c in table.columns if c not in table.grain]), "updated")
         .otherwise("unchanged")
     )
     return _beside_stored(after, before, table).withColumn("outcome", outcome)
@@ -98,10 +103,6 @@ def _beside_stored(batch: DataFrame, stored: DataFrame, table: TableSpec) -> Dat
     return batch.join(project(stored, names), list(table.grain), "left")
 
 
-def _differs(table: TableSpec) -> Column:
-    values = [column for column in table.columns if column not in table.grain]
-    return F.expr(" OR ".join(f"{c} IS DISTINCT FROM {stored_name(c)}" for c in values))
-
-
-def _changed_rows(merged: DataFrame, table: TableSpec) -> DataFrame:
-    return merged.where(F.col(table.primary_key).isNull() | _differs(table)).select(*table.columns)
+def _differ(columns: Sequence[str]) -> Column:
+    tests = (f"{column} IS DISTINCT FROM {stored_name(column)}" for column in columns)
+    return F.expr(" OR ".join(["false", *tests]))

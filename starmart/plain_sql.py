@@ -13,9 +13,14 @@ _PACKAGE = Path(__file__).parent
 _SHARED_TABLES = _PACKAGE / "plans" / "sql" / "warehouse_tables.sql"
 
 
+def over_warehouse(statement: str) -> str:
+    """A statement preceded by the definitions of the warehouse tables that it may refer to."""
+    return f"{_SHARED_TABLES.read_text()}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, preceded by the warehouse tables that it may refer to."""
+    """The complete statement for ``<name>.sql``."""
     paths = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(paths) != 1:
         raise LookupError(f"expected one {name}.sql, found {len(paths)}")
-    return f"{_SHARED_TABLES.read_text()}SELECT * FROM (\n{paths[0].read_text()})"
+    return over_warehouse(paths[0].read_text())

@@ -26,10 +26,10 @@ def date_rows(spark: SparkSession, period: Period) -> DataFrame:
 
 def time_rows(spark: SparkSession) -> DataFrame:
     """One row per second of the day, keyed by the seconds since midnight."""
+    parts = {"hour": "id DIV 3600", "minute": "id DIV 60 % 60", "second": "id % 60"}
+    digits = ", ".join(f"lpad({part}, 2, '0')" for part in parts.values())
     return spark.range(SECONDS_PER_DAY, numPartitions=1).selectExpr(
         "int(id) AS time_sk",
-        "format_string('%02d:%02d:%02d', id DIV 3600, id DIV 60 % 60, id % 60) AS order_time",
-        "int(id DIV 3600) AS hour",
-        "int(id DIV 60 % 60) AS minute",
-        "int(id % 60) AS second",
+        f"concat_ws(':', {digits}) AS order_time",
+        *(f"int({part}) AS {name}" for name, part in parts.items()),
     )

@@ -59,8 +59,18 @@ class Loader:
 
     def load_all(self, calendar: Period = DEFAULT_CALENDAR) -> None:
         """Load all eleven tables, parents before the tables that refer to them."""
-        run_together(self.spark, partial(self.load_calendars, calendar), self.load_dimensions)
-        self.load_facts()
+
+        def load_people() -> None:
+            self.load_masters(ADDRESSES)
+            self.load_customers_with_address()
+
+        def load_catalogue() -> None:
+            self.load_masters(BOOKS, AUTHORS, SHIP_METHODS)
+            self.load_bridge()
+
+        load_calendars = partial(self.load_calendars, calendar)
+        run_together(self.spark, load_calendars, load_people, load_catalogue)
+        run_together(self.spark, self.load_link, self.load_facts)
 
     def load_calendars(self, calendar: Period = DEFAULT_CALENDAR) -> None:
         """Store the clock if it is missing, and the days of ``calendar`` that are missing."""
@@ -75,20 +85,6 @@ class Loader:
 
         run_together(self.spark, load_days, load_seconds)
 
-    def load_dimensions(self) -> None:
-        """Load the five master dimensions, the link and the bridge."""
-
-        def load_people() -> None:
-            self.load_masters(ADDRESSES)
-            self.load_customers_with_address()
-            self.load_link()
-
-        def load_catalogue() -> None:
-            self.load_masters(BOOKS, AUTHORS, SHIP_METHODS)
-            self.load_bridge()
-
-        run_together(self.spark, load_people, load_catalogue)
-
     def load_facts(self) -> None:
         """Load both facts against the stored dimensions."""
         run_together(self.spark, self.load_order_lines, self.load_life_cycle)

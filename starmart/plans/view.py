@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from starmart.operators.conform import apply_defaults
 from starmart.operators.joins import look_up, same_names
 from starmart.plans import calendars, facts, links
 from starmart.plans.dimensions import MASTERS
+from starmart.session import run_together
 from starmart.sources.tables import Sources
 from starmart.storage.warehouse import Warehouse
 
@@ -44,9 +47,11 @@ class SourceView:
     def read(self, table: TableSpec, period: Period | None = None) -> DataFrame:
         """A table's rows; for a fact, optionally only those dated within ``period``."""
         if table not in self._tables:
-            self._tables[table] = apply_defaults(self._derive(table), table).selectExpr(
-                *table.columns
-            )
+            # Opening a source runs a small job to read its schema, so open them side by side.
+            parents = {key.parent for key in table.foreign_keys} & set(_MASTERS)
+            run_together(self.spark, *(partial(self.read, parent) for parent in parents))
+            rows = apply_defaults(self._derive(table), table)
+            self._tables[table] = rows.selectExpr(*table.columns)
         rows = self._tables[table]
         return rows.where(F.col(table.dated_by).between(*period.date_keys)) if period else rows
 

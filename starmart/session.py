@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs several hundred distinct stages; the default cache of 100 recompiles most.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each stream runs in a session of its own, and isolated sessions share no compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -47,6 +49,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
+    if len(jobs) < 2:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

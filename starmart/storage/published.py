@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -51,6 +52,8 @@ class PublishedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._versions = Folder(spark, f"{path}/_versions")
+        # Published folders never change, so their file listing can be reused.
+        self._scan = lru_cache(maxsize=1)(self._scan_folders)
 
     @property
     def uri(self) -> str:
@@ -74,12 +77,7 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        folders = [f"{self.path}/{folder}" for folder in self.version().folders]
-        reader = self.spark.read.schema(self.schema)
-        if not folders:
-            # The limit tells the planner that there are no rows, so joins with them fall away.
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders).drop("load")
+        return self._scan(tuple(self.version().folders))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows, all or nothing."""
@@ -101,6 +99,14 @@ class PublishedTable:
             kept = [name for name in before.folders if unquote(name.split("/")[1]) not in withdrawn]
         self._advance(before, kept + self._write(rows, options or {}), mark)
 
+    def _scan_folders(self, folders: tuple[str, ...]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if not folders:
+            # The limit tells the planner that there are no rows, so joins with them fall away.
+            return reader.parquet().limit(0)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths).drop("load")
+
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> list[str]:
         load = f"load=x{uuid4().hex}"
         writer = rows.write.options(**options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +130,10 @@ class Warehouse:
         """
         key, partition = table.primary_key, _partition_column(table)
         rows = _with_partition(rows.select(*table.columns), table)
-        size, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        if size == 0:
+        key_range = rows.agg(F.min(key), F.max(key)).first
+        (lowest, highest), _ = run_together(self.spark, key_range, partial(self._check, table, rows))
+        if highest is None:
             return
-        self._check(table, rows)
         storage, last_key = self.storage(table), self.last_key(table)
         if self.is_empty(table) or lowest > last_key:
             storage.append(rows.sortWithinPartitions(partition, *table.grain), highest)
