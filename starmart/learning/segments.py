@@ -54,7 +54,8 @@ def customer_segments(
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=1, maxIter=100, tol=5e-3),
+        # The default block solver fails if there are fewer distinct points than segments.
+        KMeans(k=segments, seed=1, maxIter=100, tol=5e-3, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
     centres = model.stages[-1].clusterCenters()

@@ -16,6 +16,8 @@ from starmart.storage.folder import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,14 +31,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def application_folder(spark: SparkSession) -> str:
-    """The one folder under which this Spark application keeps all its scratch data."""
-    return f"{shared_folder(spark)}/starmart-{spark.sparkContext.applicationId}"
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """The one folder that this process makes in the shared folder, for all its scratch data.
+
+    Results of jobs may read from it, so discard it only once they have been consumed.
+    """
+    key = spark.sparkContext.applicationId, shared_folder(spark)
+    if key not in _application_folders:
+        _application_folders.setdefault(key, OwnFolder(spark, shared_folder(spark), "starmart"))
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{application_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -54,7 +62,7 @@ class Workspace:
     """Scratch tables that are deleted on leaving the ``with`` block that made them."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = OwnFolder(spark, application_folder(spark), "work")
+        self._folder = OwnFolder(spark, application_folder(spark).path, "work")
 
     def __enter__(self) -> Workspace:
         return self

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from starmart.plans.loader import Loader
 from starmart.session import build_session
+from starmart.sources.tables import Sources
+from starmart.storage.warehouse import Warehouse
+from tests.shops import SMALL_SHOP, awkward_tables, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +38,41 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample extracts at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Extracts in which every kind of fault, tie and extreme value is common."""
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def awkward_warehouse(spark, awkward_dir, tmp_path_factory) -> Warehouse:
+    """A warehouse loaded from those extracts, for tests that only read it."""
+    warehouse = Warehouse.create(spark, str(tmp_path_factory.mktemp("warehouse")))
+    Loader(Sources.from_files(spark, awkward_dir), warehouse).load_all()
+    return warehouse
+
+
+@pytest.fixture(scope="session")
+def spread(spark):
+    """A session that keeps small data in many partitions and never broadcasts, as at scale."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def shop(tmp_path_factory):
+    """Write the extracts of a minimal shop, with the given tables replaced, to a new folder."""
+    return lambda **tables: write_extracts(tmp_path_factory.mktemp("shop"), SMALL_SHOP | tables)
+
+
+@pytest.fixture(scope="session")
+def sample_warehouse(spark, data_dir, tmp_path_factory) -> str:
+    """The location of a warehouse loaded from the middle-sized samples."""
+    warehouse = Warehouse.create(spark, str(tmp_path_factory.mktemp("warehouse")))
+    Loader(Sources.from_files(spark, str(data_dir / "sf0.01")), warehouse).load_all()
+    return warehouse.location
