@@ -76,5 +76,6 @@ def _popular_enough(owned: DataFrame, places: int) -> DataFrame:
         f"explode(sequence(1, row_count + {places}, {_RANKS_PER_ROW})) AS first",
     )
     return blocks.repartition("fk_customer", "first").selectExpr(
-        "fk_customer", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank"
+        "fk_customer",
+        f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank",
     )

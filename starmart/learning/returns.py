@@ -36,15 +36,14 @@ def predict_order_return(
     orders = with_customer_record(materialize(order_features(open_star(spark, location))))
     seconds = F.greatest("delivery_seconds", F.lit(SHORTEST_DELIVERY_SECONDS))
     habit = (F.col("past_returns") + PRIOR_RETURNS) / (F.col("past_deliveries") + PRIOR_DELIVERIES)
-    orders = materialize(
-        orders.withColumns({"log_days": F.log(seconds / SECONDS_PER_DAY), "log_habit": F.log(habit)})
-    )
+    numbers = {"log_days": F.log(seconds / SECONDS_PER_DAY), "log_habit": F.log(habit)}
+    orders = materialize(orders.withColumns(numbers))
     past = orders.where(F.greatest("received_on", "delivered_on") < split)
     model = fit(
         LogisticRegression(regParam=3e-4, standardization=False, tol=1e-5, maxIter=60),
         past.withColumn("label", F.when(F.col("returned_on") < split, 1.0).otherwise(0.0)),
         categories=["method_id", "country_id"],
-        numbers=["log_days", "log_habit"],
+        numbers=list(numbers),
     )
     new = orders.where(F.col("delivered_on") >= split)
     scored = score_with_stored(model, new, model_dir) if model else new

@@ -73,7 +73,8 @@ def reference_usage(df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame])
 def missing_parents(df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """The ``column_name``, ``id`` and ``row_count`` of each ``reference_usage`` not found."""
     references, known = _references_and_known_ids(df, parents)
-    return references.join(known, known.columns, "left_anti").select("column_name", "id", "row_count")
+    orphans = references.join(known, known.columns, "left_anti")
+    return orphans.select("column_name", "id", "row_count")
 
 
 def _references_and_known_ids(
@@ -122,11 +123,11 @@ def violations(
     grains = rows.select(*table.grain)
     if beside is not None:
         grains = grains.union(beside.select(*table.grain))
-    primary_key = table.primary_key
+    bad_keys = broken_primary_keys(rows, table.primary_key)
     bad_values = Screened(rows, value_faults(table, table.columns)).rejected()
     found = [
         finding(bad_values, REASON, table.grain, "1L"),
-        finding(broken_primary_keys(rows, primary_key), "'primary_key'", [primary_key], "row_count"),
+        finding(bad_keys, "'primary_key'", [table.primary_key], "row_count"),
         finding(repeated_keys(grains, table.grain), "'grain'", table.grain, "row_count"),
     ]
     if table.foreign_keys:

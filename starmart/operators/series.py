@@ -25,7 +25,7 @@ def fill_days(
         F.when(F.lag(day).over(by_day).isNull(), period.first).otherwise(F.col(day)).alias("_from"),
         F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.lit(period.last)).alias("_to"),
     )
-    offsets = spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("_to", "_from"))))
+    offsets = spans.withColumn("_offset", F.expr("explode(sequence(0, datediff(_to, _from)))"))
     filled = F.date_add("_from", "_offset")
     return offsets.select(
         *keys,

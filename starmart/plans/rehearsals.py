@@ -167,7 +167,9 @@ def calendar_extension_backfill(
     second.load_facts()
 
     days = warehouse.read(DIM_DATE).select("date_sk")
-    lines = warehouse.read(FACT_ORDER_LINE, extension).selectExpr("fk_date AS date_sk", "total_price")
+    lines = warehouse.read(FACT_ORDER_LINE, extension).selectExpr(
+        "fk_date AS date_sk", "total_price"
+    )
     milestones = warehouse.read(FACT_ORDER_LIFE_CYCLE).select(
         one_row_each(
             {"date_sk": F.col(m.date_key), "opens": F.lit(m is RECEIVED)} for m in MILESTONES

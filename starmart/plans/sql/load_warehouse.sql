@@ -8,5 +8,6 @@ UNION ALL SELECT 'dim_cust_add', count(*), NULL FROM link
 UNION ALL SELECT 'dim_author', count(*), NULL FROM writers
 UNION ALL SELECT 'dim_book', count(*), NULL FROM titles
 UNION ALL SELECT 'dim_book_author', count(*), coalesce(sum(weight), 0)::DECIMAL(20, 2) FROM bridge
-UNION ALL SELECT 'fact_order_line', count(*), coalesce(sum(total_price), 0)::DECIMAL(20, 2) FROM sale
+UNION ALL SELECT 'fact_order_line', count(*), coalesce(sum(total_price), 0)::DECIMAL(20, 2)
+FROM sale
 UNION ALL SELECT 'fact_order_life_cycle', count(*), NULL FROM life_cycle

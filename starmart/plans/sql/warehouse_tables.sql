@@ -94,7 +94,8 @@ named_record AS (
     WHERE length(entry_name) <= 50
 ),
 usable_record AS (
-    SELECT * FROM named_record SEMI JOIN buyers USING (customer_id) SEMI JOIN places USING (address_id)
+    SELECT * FROM named_record
+    SEMI JOIN buyers USING (customer_id) SEMI JOIN places USING (address_id)
 ),
 link AS (
     SELECT DISTINCT ON (customer_id, address_id) * EXCLUDE (recorded_at)
@@ -103,7 +104,8 @@ link AS (
 
 -- The bridge. Weights are rounded half up twice, in whole ten-thousandths and hundredths.
 weight AS (
-    SELECT authors, ((((20000 + authors) // (2 * authors)) + 50) // 100 * 0.01)::DECIMAL(3, 2) AS weight
+    SELECT authors,
+           ((((20000 + authors) // (2 * authors)) + 50) // 100 * 0.01)::DECIMAL(3, 2) AS weight
     FROM (SELECT row_number() OVER () AS authors FROM book_author)
 ),
 usable_credit AS (
@@ -121,8 +123,8 @@ headed_line AS (
     SELECT *, year(order_date)::INT AS order_year,
            strftime(order_date, '%Y%m')::INT AS order_month,
            strftime(order_date, '%Y%m%d')::INT AS fk_date,
-           ((datediff('us', order_date::DATE::TIMESTAMP, order_date) + 500000) // 1000000 % 86400)::INT
-               AS fk_time
+           ((datediff('us', order_date::DATE::TIMESTAMP, order_date) + 500000)
+               // 1000000 % 86400)::INT AS fk_time
     FROM (SELECT DISTINCT * FROM order_line)
     JOIN (SELECT * RENAME (shipping_method_id AS method_id, dest_address_id AS address_id)
           FROM cust_order) USING (order_id)
@@ -141,8 +143,8 @@ sale AS (SELECT * FROM sale_of_any_date WHERE order_year BETWEEN 2022 AND 2025),
 -- The order snapshot: one row per reached milestone, then one row per order.
 logged_event AS (
     SELECT *, strftime(status_date, '%Y%m%d')::INT AS date_key,
-           ((datediff('us', status_date::DATE::TIMESTAMP, status_date) + 500000) // 1000000 % 86400)::INT
-               AS time_key
+           ((datediff('us', status_date::DATE::TIMESTAMP, status_date) + 500000)
+               // 1000000 % 86400)::INT AS time_key
     FROM (SELECT DISTINCT * FROM order_history)
     WHERE order_id IS NOT NULL AND status_date IS NOT NULL AND status_id BETWEEN 1 AND 6
 ),

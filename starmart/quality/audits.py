@@ -198,7 +198,7 @@ def milestone_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
     )
     in_sequence = [*combinations((*OPEN_MILESTONES, DELIVERED, RETURNED), 2), (RECEIVED, CANCELLED)]
     anomalies = {
-        "out_of_order": any_of(F.expr(f"{late.stem} < {early.stem}") for early, late in in_sequence),
+        "out_of_order": any_of(F.col(late.stem) < F.col(early.stem) for early, late in in_sequence),
         "cancelled_and_delivered": reached(CANCELLED) & reached(DELIVERED),
         "returned_undelivered": reached(RETURNED) & ~reached(DELIVERED),
     }

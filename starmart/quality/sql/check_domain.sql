@@ -7,7 +7,8 @@ FROM (
     UNION ALL SELECT 'address', address_id, 'street_number', street_number, 20 FROM address
     UNION ALL SELECT 'address', address_id, 'street_name', street_name, 150 FROM address
     UNION ALL SELECT 'address', address_id, 'city', city, 100 FROM address
-    UNION ALL SELECT 'store_customer', customer_id, 'first_name', first_name, 100 FROM store_customer
+    UNION ALL
+    SELECT 'store_customer', customer_id, 'first_name', first_name, 100 FROM store_customer
     UNION ALL SELECT 'store_customer', customer_id, 'last_name', last_name, 100 FROM store_customer
     UNION ALL SELECT 'store_customer', customer_id, 'email', email, 200 FROM store_customer
     UNION ALL

@@ -1,7 +1,8 @@
 WITH reference (child_table, child_column, parent, id) AS (
     SELECT 'book_author', 'book_id', 'book', book_id FROM book_author
     UNION ALL SELECT 'book_author', 'author_id', 'author', author_id FROM book_author
-    UNION ALL SELECT 'customer_address', 'customer_id', 'customer', customer_id FROM customer_address
+    UNION ALL
+    SELECT 'customer_address', 'customer_id', 'customer', customer_id FROM customer_address
     UNION ALL SELECT 'customer_address', 'address_id', 'address', address_id FROM customer_address
     UNION ALL
     SELECT 'customer_address', 'status_id', 'list address_status', status_id FROM customer_address
@@ -9,7 +10,8 @@ WITH reference (child_table, child_column, parent, id) AS (
     UNION ALL SELECT 'book', 'language_id', 'list book_language', language_id FROM book
     UNION ALL SELECT 'book', 'publisher_id', 'list publisher', publisher_id FROM book
     UNION ALL SELECT 'cust_order', 'customer_id', 'customer', customer_id FROM cust_order
-    UNION ALL SELECT 'cust_order', 'shipping_method_id', 'method', shipping_method_id FROM cust_order
+    UNION ALL
+    SELECT 'cust_order', 'shipping_method_id', 'method', shipping_method_id FROM cust_order
     UNION ALL SELECT 'cust_order', 'dest_address_id', 'address', dest_address_id FROM cust_order
     UNION ALL SELECT 'order_line', 'order_id', 'order', order_id FROM order_line
     UNION ALL SELECT 'order_line', 'book_id', 'book', book_id FROM order_line

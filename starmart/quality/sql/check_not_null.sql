@@ -26,7 +26,8 @@ FROM (
         FROM customer_address
         UNION ALL BY NAME
         SELECT 'cust_order' AS table_name, count(*) AS checked_rows,
-               count(COLUMNS(['order_date', 'customer_id', 'shipping_method_id', 'dest_address_id']))
+               count(COLUMNS(['order_date', 'customer_id', 'shipping_method_id',
+                              'dest_address_id']))
         FROM cust_order
         UNION ALL BY NAME
         SELECT 'order_line' AS table_name, count(*) AS checked_rows,

@@ -85,7 +85,7 @@ def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("fk_customer")
         .agg(
             F.count("*").alias("received"),
-            *(F.count(milestone.date_key).alias(milestone.stem) for milestone in CLOSING_MILESTONES),
+            *(F.count(outcome.date_key).alias(outcome.stem) for outcome in CLOSING_MILESTONES),
         )
     )
     summary = (

@@ -54,7 +54,8 @@ def approx_distinct_buyers(
         F.sum("units").alias("units"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
-    estimated = sketches.unionByName(all_years).withColumn("buyers", F.hll_sketch_estimate("sketch"))
+    buyers = F.hll_sketch_estimate("sketch")
+    estimated = sketches.unionByName(all_years).withColumn("buyers", buyers)
     return estimated.drop("sketch")
 
 

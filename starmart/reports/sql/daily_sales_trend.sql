@@ -1,4 +1,6 @@
-WITH placed AS (SELECT country_id, fk_date AS date_sk, price FROM sale JOIN places USING (address_id)),
+WITH placed AS (
+    SELECT country_id, fk_date AS date_sk, price FROM sale JOIN places USING (address_id)
+),
 daily AS (
     SELECT country_id, date_sk, coalesce(sum(price), 0)::DECIMAL(20, 2) AS item_revenue
     FROM (SELECT country_id, unnest((SELECT list(date_sk) FROM calendar)) AS date_sk

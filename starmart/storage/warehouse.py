@@ -131,7 +131,8 @@ class Warehouse:
         key, partition = table.primary_key, _partition_column(table)
         rows = _with_partition(rows.select(*table.columns), table)
         key_range = rows.agg(F.min(key), F.max(key)).first
-        (lowest, highest), _ = run_together(self.spark, key_range, partial(self._check, table, rows))
+        check = partial(self._check, table, rows)
+        (lowest, highest), _ = run_together(self.spark, key_range, check)
         if highest is None:
             return
         storage, last_key = self.storage(table), self.last_key(table)

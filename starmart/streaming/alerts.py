@@ -64,7 +64,7 @@ def _missed_deadlines(events: DataFrame, since: str | None, until: str, days: in
             if moment
         )
 
-    receipts = events.where(F.col("status_id") == RECEIVED.status_id).where(falls_due("recorded_at"))
+    receipts = events.where(f"status_id = {RECEIVED.status_id} AND {falls_due('recorded_at')}")
     first_recorded = pivot_first(
         narrow_to(events, receipts, same_names(["order_id"])),
         key="order_id",

@@ -98,7 +98,8 @@ def stream_life_cycle(
     def merge(batch: DataFrame, label: str) -> None:
         arrived = facts.within_calendar(facts.status_events(batch), warehouse)
         with Workspace(warehouse.spark) as work:
-            first = work.materialize(_first_events(narrow_to(seen.read(), batch, BY_ORDER), arrived))
+            earlier = narrow_to(seen.read(), batch, BY_ORDER)
+            first = work.materialize(_first_events(earlier, arrived))
             times = facts.milestone_times(first).join(_beaten_times(first), "order_id", "left")
             orders = narrow_to(sources["cust_order"], first, BY_ORDER)
             stored = warehouse.read_matching(table, first, {"order_bk": "order_id"})
@@ -129,7 +130,8 @@ def _first_events(seen: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _beaten_times(first: DataFrame) -> DataFrame:
     columns = {f"beaten_{milestone.stem}": milestone.status_id for milestone in MILESTONES}
-    return pivot_first(first.where("beaten IS NOT NULL"), "order_id", "status_id", "beaten", columns)
+    contested = first.where("beaten IS NOT NULL")
+    return pivot_first(contested, "order_id", "status_id", "beaten", columns)
 
 
 def _was_set_by_beaten(milestone: Milestone) -> Column:

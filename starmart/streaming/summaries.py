@@ -44,7 +44,7 @@ class RunningSummary:
         return self._totals.read()
 
     def unseen(self, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
-        """One of each row in ``batch`` that the ledger lacks; ``on`` maps its ids to the batch's."""
+        """Each row of ``batch`` that the ledger lacks, once; ``on`` maps its ids to the batch's."""
         seen = narrow_to(self._ledger.read(), batch, on)
         ids = {column: kept for kept, column in on.items()}
         return keep_unknown(batch.dropDuplicates(list(ids)), seen, ids)
@@ -88,7 +88,7 @@ def stream_daily_sales(
     by_order = same_names(["order_id"])
 
     def summarize(uncounted: DataFrame, counted: DataFrame) -> DataFrame:
-        known = narrow_to(counted, uncounted, by_order).select("order_id").distinct()
+        known = narrow_to(counted.select("order_id").distinct(), uncounted, by_order)
         per_order = uncounted.groupBy("order_id", "date_sk", "method_id").agg(
             units(), item_revenue(), total_revenue()
         )

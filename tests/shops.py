@@ -158,7 +158,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
             ]
         ),
         "cust_order": [
-            (order, moment(), refer(customers), refer(methods), refer(addresses)) for order in orders
+            (order, moment(), refer(customers), refer(methods), refer(addresses))
+            for order in orders
         ],
         "order_line": with_copies([(n, refer(orders), refer(books), price()) for n in ids(900)]),
         "order_history": with_copies(

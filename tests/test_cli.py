@@ -51,4 +51,5 @@ def test_the_module_runs_as_a_program(shop, tmp_path):
         capture_output=True,
         timeout=300,
     )
-    assert pq.read_table(output).to_pylist() == [{"status_path": "1", "orders": 1, "order_share": 1}]
+    paths = pq.read_table(output).to_pylist()
+    assert paths == [{"status_path": "1", "orders": 1, "order_share": 1}]

@@ -73,7 +73,8 @@ def test_line_total_is_null_beyond_the_money_type(spark):
 
 
 def test_ratio_of_nothing_is_null(spark):
-    assert evaluate(spark, "a int, b int", [(1, 4), (1, 0)], measures.ratio("a", "b")) == [0.25, None]
+    ratio = measures.ratio("a", "b")
+    assert evaluate(spark, "a int, b int", [(1, 4), (1, 0)], ratio) == [0.25, None]
 
 
 def test_padding_never_cuts(spark):

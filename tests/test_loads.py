@@ -211,7 +211,8 @@ def test_a_load_that_dies_after_writing_files_resumes(spark, shop, warehouse, mo
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
         patch.setattr(PublishedTable, "_publish", die)
         open_loader(spark, extracts, warehouse.location).load_order_lines()
-    report = {name: figures for name, *figures in resume_load(spark, extracts, warehouse.location).collect()}
+    resumed = resume_load(spark, extracts, warehouse.location)
+    report = {name: figures for name, *figures in resumed.collect()}
     assert report.pop(FACT_ORDER_LINE.name) == [2, 3, 0]
     assert all(before == after and lost == 0 for before, after, lost in report.values())
 

@@ -85,7 +85,8 @@ def test_latest_per_key_takes_all_values_from_one_row(spread):
 def test_group_size_spreads_a_hot_group_over_tasks(spread):
     rows = spread.range(3000).selectExpr("if(id < 2990, -1, id DIV 5) AS g", "id")
     sized = with_group_size(rows, ["g"], "size", spread_by=["id"])
-    assert rows_of(sized.groupBy("g", "size").count()) == [(-1, 2990, 2990), (598, 5, 5), (599, 5, 5)]
+    sizes = rows_of(sized.groupBy("g", "size").count())
+    assert sizes == [(-1, 2990, 2990), (598, 5, 5), (599, 5, 5)]
     assert max(size for _, size in rows_of(sized.groupBy(F.spark_partition_id()).count())) < 1000
 
 
@@ -106,7 +107,9 @@ def test_percentiles_are_exact(spread, rows):
 
 
 @a_few
-@given(st.lists(st.tuples(hot_keys, st.integers(0, 40), st.sampled_from([1, 2, 2, 2])), min_size=40))
+@given(
+    st.lists(st.tuples(hot_keys, st.integers(0, 40), st.sampled_from([1, 2, 2, 2])), min_size=40)
+)
 def test_status_sequences_join_runs_across_slices(spread, rows):
     log = dataframe(spread, "k bigint, at int, status int", rows)
     wanted = [

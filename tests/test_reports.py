@@ -59,7 +59,8 @@ def test_a_shop_without_rows(spark, tmp_path, name):
 def test_a_report_reads_only_the_fact_columns_it_needs(spark, awkward_warehouse):
     plan = plan_of(sales.sales_by_book(spark, awkward_warehouse.location), "formatted")
     (schema,) = re.findall(r"ReadSchema: struct<(order_id_bk.*)>", plan)
-    assert re.findall(r"(\w+):", schema) == ["order_id_bk", "fk_book", "price", "qty", "total_price"]
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["order_id_bk", "fk_book", "price", "qty", "total_price"]
 
 
 def test_distinct_buyers_are_close(spark, sample_warehouse, data_dir, tmp_path):

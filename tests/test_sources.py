@@ -27,7 +27,8 @@ def test_other_formats_give_the_same_rows(spark, awkward_dir, tmp_path, kind, op
 
 
 def test_catalog_tables_are_read_by_name_and_extra_columns_ignored(spark):
-    spark.sql("SELECT 1 AS note, 'Ann' AS AUTHOR_NAME, 9L AS author_id").createGlobalTempView("author")
+    authors = spark.sql("SELECT 1 AS note, 'Ann' AS AUTHOR_NAME, 9L AS author_id")
+    authors.createGlobalTempView("author")
     assert rows_of(Sources.from_catalog(spark, "global_temp")["author"]) == [(9, "Ann")]
 
 

@@ -45,7 +45,7 @@ def warehouse(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path, write):
     table = PublishedTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), mark=2)
-    failing = spark.range(8, numPartitions=4).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException, match="lost"):
         write(table, failing, mark=9)
     assert (rows_of(table.read()), table.version().mark) == ([(0,), (1,)], 2)

@@ -112,7 +112,8 @@ def test_the_newest_address_change_wins(spark, awkward_dir, tmp_path, after_writ
 @pytest.mark.parametrize("after_writing", ["/seen", "/fact_order_life_cycle"])
 def test_the_first_recorded_event_sets_a_milestone(spark, awkward_dir, tmp_path, after_writing):
     loader = prepared(spark, awkward_dir, table_loads.LIFE_CYCLE_PARENTS)
-    life_cycle_feed(spark, tmp_path, loader).deliver_with_a_crash(HISTORY_AS_RECORDED, after_writing)
+    feed = life_cycle_feed(spark, tmp_path, loader)
+    feed.deliver_with_a_crash(HISTORY_AS_RECORDED, after_writing)
     orders = table_loads.life_cycle_with_source_ids(loader.warehouse)
     assert_same(orders, expected("first_recorded_life_cycle", awkward_dir), ignoring=["order_pk"])
 
