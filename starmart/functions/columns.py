@@ -22,6 +22,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def any_sql(conditions: Iterable[str]) -> Column:
+    """The same for conditions written in SQL, which reach Spark in one call however many."""
+    return F.expr(" OR ".join(["false", *conditions]))
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first ``(condition, value)`` whose condition holds, else null."""
     (condition, value), *others = cases

@@ -9,16 +9,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
+from starmart.model.period import Period
 
 SECONDS_PER_DAY = 86_400
 MIDNIGHT_KEY = 0
 
+_MOMENTS_PER_DATE = 100_000
+
 
 def day_of(timestamp: ColumnOrName) -> Column:
     """The calendar day of a timestamp."""
     return as_column(timestamp).cast("date")
 
 
+def falls_within(timestamp: ColumnOrName, period: Period) -> Column:
+    """True if the day of a date or timestamp is in the period; null for a missing one."""
+    return day_of(timestamp).between(period.first, period.last)
+
+
 def month_key(day: ColumnOrName) -> Column:
     """The month of a date or timestamp as the integer ``YYYYMM``."""
     return F.year(day) * 100 + F.month(day)
@@ -35,8 +43,23 @@ def time_key(timestamp: ColumnOrName) -> Column:
     The last half second of a day rounds to 0 while its date key stays put, so such a moment is
     filed at the start of its own day.
     """
-    rounded = as_column(timestamp) + F.expr("INTERVAL '0.5' SECOND")
-    return F.hour(rounded) * 3600 + F.minute(rounded) * 60 + F.second(rounded)
+    return _rounded_seconds(timestamp) % SECONDS_PER_DAY
+
+
+def moment_key(timestamp: ColumnOrName) -> Column:
+    """Both keys of a timestamp in one number, ``YYYYMMDDsssss``, that sorts as timestamps do.
+
+    An aggregate can pick the earliest of these, and both keys are then sure to share one event.
+    """
+    return date_key(timestamp).cast("bigint") * _MOMENTS_PER_DATE + _rounded_seconds(timestamp)
+
+
+def split_moment(moment: str) -> tuple[Column, Column]:
+    """The date key and the time key in a column of ``moment_key`` values."""
+    return (
+        F.expr(f"int({moment} DIV {_MOMENTS_PER_DATE})"),
+        F.expr(f"int({moment} % {_MOMENTS_PER_DATE} % {SECONDS_PER_DAY})"),
+    )
 
 
 def default_time_key(day: ColumnOrName, default: int = MIDNIGHT_KEY) -> Column:
@@ -65,6 +88,13 @@ def key_to_day(key: ColumnOrName) -> Column:
     return F.make_date(key_to_year(key), key_to_month(key) % 100, key % 100)
 
 
+def is_date_key(key: ColumnOrName) -> Column:
+    """False for an integer that stands for no date, such as 20230229; true for a null."""
+    key, zero = as_column(key), F.lit(0)
+    parts = key_to_year(key), key_to_month(key) % 100, key % 100
+    return key.isNull() | F.try_make_timestamp_ntz(*parts, zero, zero, zero).isNotNull()
+
+
 def keys_to_timestamp(date: ColumnOrName, time: ColumnOrName) -> Column:
     """The moment that a date key and a time key stand for."""
     return key_to_day(date).cast("timestamp_ntz") + F.make_dt_interval(secs=as_column(time))
@@ -82,3 +112,9 @@ def months_between_keys(earlier: ColumnOrName, later: ColumnOrName) -> Column:
         return (key / 100).cast("int") * 12 + key % 100
 
     return months(as_column(later)) - months(as_column(earlier))
+
+
+def _rounded_seconds(timestamp: ColumnOrName) -> Column:
+    """The seconds since midnight, rounded half up: from 0 to 86,400."""
+    since_midnight = as_column(timestamp) - day_of(timestamp).cast("timestamp_ntz")
+    return (since_midnight + F.expr("INTERVAL '0.5' SECOND")).cast("int")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, key_to_day
 from starmart.learning.models import fit
 from starmart.model.period import Period
-from starmart.model.star import Star
 from starmart.model.tables import DIM_SHIP_METHOD, FACT_ORDER_LINE
 from starmart.operators.series import fill_days
 from starmart.plans.view import open_star
 from starmart.reports.measures import sales_by
 from starmart.storage.scratch import materialize
+from starmart.storage.star import Star
 
 PEAK_QUARTER = Period(date(2025, 10, 1), date(2025, 12, 31))
 

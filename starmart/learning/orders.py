@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.life_cycle import reached_on, seconds_between
 from starmart.model.milestones import DELIVERED, RECEIVED, RETURNED
-from starmart.model.star import Star
 from starmart.model.tables import DIM_ADDRESS, FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
 from starmart.operators.joins import look_up, same_names
 from starmart.reports.fulfilment import with_method
 from starmart.reports.measures import units
+from starmart.storage.star import Star
 
 
 def order_features(star: Star) -> DataFrame:

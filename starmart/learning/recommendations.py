@@ -12,7 +12,7 @@ from starmart.model.tables import DIM_BOOK, DIM_CUSTOMER, FACT_ORDER_LINE
 from starmart.operators.baskets import top_companions
 from starmart.operators.constraints import count_by
 from starmart.operators.ordering import number_rows, top_per_group
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.storage.scratch import materialize
 
 DEFAULT_SPLIT = date(2025, 7, 1)
@@ -39,7 +39,7 @@ def recommend_books(
     """
     star = open_star(spark, location)
     lines = star.read(FACT_ORDER_LINE, Period(date.min, split - timedelta(days=1)))
-    lines = follow(lines, "fk_book", star, DIM_BOOK, item="book_id_bk")
+    lines = star.follow(lines, "fk_book", DIM_BOOK, item="book_id_bk")
     sold = materialize(lines.selectExpr("fk_customer", "order_id_bk AS basket", "item"))
     owned = materialize(sold.select("fk_customer", "item").distinct())
     popularity = number_rows(count_by(owned, ["item"]), "rank", [F.desc("row_count"), "item"])
@@ -58,7 +58,7 @@ def recommend_books(
         .join(owned.join(popularity, "item"), ["fk_customer", "rank"], "left_anti")
     )
     best = top_per_group(scores, ["fk_customer"], [F.desc("score"), "rank"], places, "place")
-    named = follow(best, "fk_customer", star, DIM_CUSTOMER, customer_id="customer_bk")
+    named = star.follow(best, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
     return named.join(popularity, "rank").selectExpr(
         "customer_id", "place", "item AS book_id", "score"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_to_day
 from starmart.model.tables import DIM_CUSTOMER, FACT_ORDER_LINE
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.reports.measures import total_revenue
 from starmart.storage.scratch import materialize, scratch_path
 
@@ -44,7 +44,7 @@ def customer_segments(
             total_revenue(),
         )
     )
-    named = follow(traits, "fk_customer", star, DIM_CUSTOMER, customer_id="customer_bk")
+    named = star.follow(traits, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
     customers = materialize(named.select("customer_id", *TRAITS))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(None).cast("int"))

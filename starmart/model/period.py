@@ -22,6 +22,15 @@ class Period:
         if self.last < self.first:
             raise ValueError(f"the period ends on {self.last}, before it starts on {self.first}")
 
+    @classmethod
+    def of_keys(cls, first: int, last: int) -> Period:
+        """The period between two ``YYYYMMDD`` keys."""
+        return cls(*(date(key // 10_000, key // 100 % 100, key % 100) for key in (first, last)))
+
+    def spanning(self, other: Period) -> Period:
+        """The shortest period that holds both."""
+        return Period(min(self.first, other.first), max(self.last, other.last))
+
     @property
     def days(self) -> int:
         """The number of days in the period."""

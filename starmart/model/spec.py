@@ -6,6 +6,7 @@ their rows before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 
@@ -85,3 +86,7 @@ class TableSpec:
     def length_limits(self) -> dict[str, int]:
         """The maximum length of each text column."""
         return {field.name: field.max_length for field in self.fields if field.max_length}
+
+    def among(self, names: Collection[str]) -> list[str]:
+        """Those of ``names`` that are columns of this table."""
+        return [column for column in self.columns if column in names]

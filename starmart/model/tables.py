@@ -30,7 +30,7 @@ DIM_TIME = TableSpec(
         Field("minute", "int"),
         Field("second", "int"),
     ),
-    grain=("order_time",),
+    grain=("hour", "minute", "second"),
 )
 
 DIM_SHIP_METHOD = TableSpec(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.functions.columns import any_of, one_row_each
 from starmart.functions.text import longer_than
-from starmart.model.spec import TableSpec
+from starmart.model.spec import ForeignKey, TableSpec
 from starmart.operators.conform import union_all
 from starmart.operators.screening import REASON, Screened, value_faults
 
@@ -55,6 +56,33 @@ def broken_primary_keys(df: DataFrame, key: str) -> DataFrame:
     return count_by(df, [key]).where(F.isnull(key) | (F.col("row_count") > 1))
 
 
+def tally_keys(df: DataFrame, keys: Sequence[str], flag: Column | None = None) -> DataFrame:
+    """One row that tells whether ``keys`` are unique, more cheaply than ``repeated_keys``.
+
+    It has the ``size`` of ``df``, the ``repeats`` beyond the first row of each key, the rows
+    ``flagged`` by a condition, and the ``lowest`` and ``highest`` value of the last key column.
+    If that column is an integer, 64 neighbouring values cross the shuffle as the bits of one word.
+    """
+    *leading, last = keys
+    word, bit = last, "1"
+    if isinstance(df.schema[last].dataType, IntegralType):
+        word, bit = f"shiftright({last}, 6)", f"coalesce(shiftleft(1L, int({last} & 63)), 1)"
+    words = df.groupBy(*leading, F.expr(word)).agg(
+        F.count("*").alias("_size"),
+        F.expr(f"bit_count(bit_or({bit}))").alias("_distinct"),
+        F.count_if(F.lit(False) if flag is None else flag).alias("_flagged"),
+        F.min(last).alias("_lowest"),
+        F.max(last).alias("_highest"),
+    )
+    return words.selectExpr(
+        "zeroifnull(sum(_size)) AS size",
+        "zeroifnull(sum(_size - _distinct)) AS repeats",
+        "zeroifnull(sum(_flagged)) AS flagged",
+        "min(_lowest) AS lowest",
+        "max(_highest) AS highest",
+    )
+
+
 def reference_usage(df: DataFrame, parents: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
     """Each non-null id that ``df`` refers to, and whether its parent table has it.
 
@@ -96,10 +124,12 @@ def _references_and_known_ids(
     return references, known
 
 
-def declared_parents(table: TableSpec, read: TableReader) -> dict[tuple[str, ...], DataFrame]:
-    """The ``parents`` argument that stands for a table's declared foreign keys."""
+def declared_parents(
+    foreign_keys: Iterable[ForeignKey], read: TableReader
+) -> dict[tuple[str, ...], DataFrame]:
+    """The ``parents`` argument that stands for declared foreign keys."""
     columns: dict[tuple[TableSpec, str], list[str]] = {}
-    for key in table.foreign_keys:
+    for key in foreign_keys:
         columns.setdefault((key.parent, key.parent_column), []).append(key.column)
     return {tuple(names): read(parent).select(key) for (parent, key), names in columns.items()}
 
@@ -131,6 +161,6 @@ def violations(
         finding(repeated_keys(grains, table.grain), "'grain'", table.grain, "row_count"),
     ]
     if table.foreign_keys:
-        orphans = missing_parents(rows, declared_parents(table, read))
+        orphans = missing_parents(rows, declared_parents(table.foreign_keys, read))
         found.append(finding(orphans, "'foreign_key ' || column_name", ["id"], "row_count"))
     return union_all(found)

@@ -37,4 +37,5 @@ def with_group_size(
         .agg(F.count("*").alias(name))
         .withColumn(name, F.sum(name).over(Window.partitionBy(*keys)))
     )
-    return salted.join(sizes, [*keys, _SALT]).select(*df.columns, name)
+    # An outer join, because the planner drops that altogether where the size goes unused.
+    return salted.join(sizes, [*keys, _SALT], "left").select(*df.columns, name)

@@ -1,8 +1,7 @@
 """Lookups and existence tests.
 
-Only the calendar and the clock carry a broadcast hint, because the range of dates and the
-seconds of a day bound their size. For any other table Spark broadcasts if the measured size is
-under its threshold, and otherwise shuffles and splits hot keys.
+Nothing that grows with the data carries a broadcast hint. Spark broadcasts a table if its
+measured size is under the threshold, and otherwise shuffles it and splits the hot keys.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, time_key
-from starmart.model.spec import TableSpec
-from starmart.model.star import Star
 from starmart.operators.conform import project
 
 _PROBE = "_probe"
@@ -35,22 +32,11 @@ def look_up(
     return df.join(project(table, {**on, **take}), list(on), "left" if keep_misses else "inner")
 
 
-def look_up_surrogate(
-    df: DataFrame,
-    column: str,
-    star: Star,
-    dimension: TableSpec,
-    name: str,
-    carry: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add as ``name`` the surrogate key of the business key in ``column``, null for a miss."""
-    take = {name: dimension.primary_key, **(carry or {})}
-    on = {column: dimension.lookup_key}
-    return look_up(df, star.read(dimension), on, take, keep_misses=True)
-
-
 def look_up_date(df: DataFrame, timestamp: str, dim_date: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the key of the timestamp's day, null if the calendar lacks that day."""
+    """Add as ``name`` the key of the timestamp's day, null if the calendar lacks that day.
+
+    The standard calendar has no gaps and is keyed by date, so ``date_key`` needs no join.
+    """
     days = project(dim_date, {_PROBE: "order_date", name: "date_sk"})
     probed = df.withColumn(_PROBE, day_of(timestamp))
     return probed.join(F.broadcast(days), _PROBE, "left").drop(_PROBE)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import any_sql
 from starmart.model.spec import TableSpec
 from starmart.operators.conform import default_of, project
 from starmart.operators.ordering import Materializer, number_rows
@@ -104,5 +105,4 @@ def _beside_stored(batch: DataFrame, stored: DataFrame, table: TableSpec) -> Dat
 
 
 def _differ(columns: Sequence[str]) -> Column:
-    tests = (f"{column} IS DISTINCT FROM {stored_name(column)}" for column in columns)
-    return F.expr(" OR ".join(["false", *tests]))
+    return any_sql(f"{column} IS DISTINCT FROM {stored_name(column)}" for column in columns)

@@ -18,7 +18,6 @@ from starmart.storage.scratch import materialize
 
 SLICE = "_slice"
 _POSITION = "_position"
-_SHIFT = "_shift"
 
 Materializer = Callable[[DataFrame], DataFrame]
 
@@ -50,16 +49,15 @@ def number_rows(
         .withColumn(_POSITION, F.monotonically_increasing_id())
     )
     slices = positioned.groupBy(SLICE).agg(F.min(_POSITION), F.count("*")).collect()
-    shifts, next_number = [], after + 1
+    shifts, next_number = {}, after + 1
     for slice_id, first_position, size in sorted(slices):
-        shifts.append((slice_id, next_number - first_position))
+        shifts[slice_id] = next_number - first_position
         next_number += size
-    like = positioned.select(SLICE, F.col(_POSITION).alias(_SHIFT))
-    return (
-        positioned.join(_one_row_per_slice(shifts, like), SLICE)
-        .withColumn(name, F.col(_POSITION) + F.col(_SHIFT))
-        .drop(SLICE, _POSITION, _SHIFT)
-    )
+    # A constant array in place of a join, so that the planner still knows the size of the result.
+    by_slice = ",".join(str(shifts.get(index, 0)) for index in range(max(shifts, default=0) + 1))
+    shift = F.split(F.lit(by_slice), ",").cast("array<bigint>")[F.col(SLICE)]
+    numbered = positioned.withColumn(name, F.col(_POSITION) + shift).drop(SLICE, _POSITION)
+    return numbered if shifts else numbered.limit(0)
 
 
 def running_totals(

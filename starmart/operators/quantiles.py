@@ -7,8 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import any_of
+from starmart.storage.scratch import materialize
+
 BUCKET_BITS = 16
 
+_FIGURES = ("size", "least", "mean", "greatest")
+
 
 def describe_integers(
     df: DataFrame,
@@ -23,25 +28,19 @@ def describe_integers(
     on ``value`` whose rows are to be counted too. Null values are ignored.
 
     Spark's ``percentile`` gathers a group's values in the memory of one task. Here they are
-    counted into a histogram, which is ranked in two levels: buckets of 65,536 neighbouring
-    values within the group, then values within the bucket. A century of seconds makes fewer
-    than 50,000 buckets, however many rows there are.
+    counted into a histogram, and that into buckets of 65,536 neighbouring values. Only the
+    buckets in which a percentile falls are then ranked value by value. A century of seconds
+    makes fewer than 50,000 buckets, however many rows there are.
     """
-    histogram = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group_by, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bucket", F.shiftright(value, BUCKET_BITS))
-    )
-    group = Window.partitionBy(*group_by)
-    buckets = (
-        histogram.groupBy(*group_by, "_bucket")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(
-            *group_by,
-            "_bucket",
-            (F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows")).alias("_below"),
-            F.sum("_rows").over(group).alias("_size"),
+    counts = counts or {}
+    histogram = materialize(
+        df.where(F.isnotnull(value)).groupBy(*group_by, value).agg(F.count("*").alias("_rows"))
+    ).withColumn("_bucket", F.shiftright(value, BUCKET_BITS))
+    positions = {name: (F.col("size") - 1) * float(share) for name, share in percentiles.items()}
+    buckets = _buckets(histogram, group_by, value, counts).where(
+        any_of(
+            (F.col("_below") <= F.ceil(position)) & (F.col("_through") > F.floor(position))
+            for position in positions.values()
         )
     )
     in_bucket = Window.partitionBy(*group_by, "_bucket").orderBy(value)
@@ -52,20 +51,38 @@ def describe_integers(
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("_through") > rank, F.col(value))).cast("double")
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("_size") - 1) * float(fraction)
+    def interpolated(position: Column) -> Column:
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * F.max(position - F.floor(position))
 
-    total = F.sum(F.col(value).cast("decimal(19,0)") * F.col("_rows").cast("decimal(18,0)"))
-    return ranked.groupBy(*group_by).agg(
-        F.sum("_rows").alias("size"),
-        F.min(value).alias("least"),
-        (total.cast("double") / F.sum("_rows")).alias("mean"),
-        F.max(value).alias("greatest"),
-        *(percentile(fraction).alias(name) for name, fraction in percentiles.items()),
-        *(
-            F.sum(F.when(condition, F.col("_rows")).otherwise(0)).alias(name)
-            for name, condition in (counts or {}).items()
-        ),
+    described = ranked.groupBy(*group_by, *_FIGURES, *counts).agg(
+        *(interpolated(position).alias(name) for name, position in positions.items())
+    )
+    return described.select(*group_by, *_FIGURES, *percentiles, *counts)
+
+
+def _buckets(
+    histogram: DataFrame, group_by: Sequence[str], value: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """Each bucket with the rows ``_below`` and ``_through`` it, and its whole group's figures."""
+    rows = F.col("_rows")
+    per_bucket = histogram.groupBy(*group_by, "_bucket").agg(
+        F.sum(rows).alias("_rows"),
+        F.min(value).alias("_least"),
+        F.max(value).alias("_greatest"),
+        F.sum(F.col(value).cast("decimal(19,0)") * rows.cast("decimal(18,0)")).alias("_total"),
+        *(F.sum(F.when(test, rows).otherwise(0)).alias(name) for name, test in counts.items()),
+    )
+    group = Window.partitionBy(*group_by)
+    through = F.sum(rows).over(group.orderBy("_bucket"))
+    return per_bucket.select(
+        *group_by,
+        "_bucket",
+        (through - rows).alias("_below"),
+        through.alias("_through"),
+        F.sum(rows).over(group).alias("size"),
+        F.min("_least").over(group).alias("least"),
+        (F.sum("_total").over(group).cast("double") / F.sum(rows).over(group)).alias("mean"),
+        F.max("_greatest").over(group).alias("greatest"),
+        *(F.sum(name).over(group).alias(name) for name in counts),
     )

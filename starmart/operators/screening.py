@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import any_of, first_match
-from starmart.functions.text import longer_than
+from starmart.functions.columns import any_of, any_sql, first_match
 from starmart.model.spec import TableSpec
 
 REASON = "reason"
@@ -44,11 +43,14 @@ class Screened:
         return self.labelled().where(F.col(REASON).isNotNull())
 
 
-def value_faults(table: TableSpec, columns: Iterable[str]) -> dict[str, Column]:
+def value_faults(table: TableSpec, columns: Collection[str]) -> dict[str, Column]:
     """The faults ``null_value`` and ``too_long`` over those of ``columns`` that the table has."""
-    names = set(columns)
-    fields = [field for field in table.fields if field.name in names]
-    return {
-        "null_value": any_of(F.isnull(field.name) for field in fields if field.required),
-        "too_long": any_of(longer_than(f.name, f.max_length) for f in fields if f.max_length),
-    }
+    fields = [field for field in table.fields if field.name in columns]
+    nulls = [f"{field.name} IS NULL" for field in fields if field.required]
+    excess = [f"(length({f.name}) > {f.max_length}) IS TRUE" for f in fields if f.max_length]
+    return {"null_value": any_sql(nulls), "too_long": any_sql(excess)}
+
+
+def fitting(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows without a value that the table's column of the same name would refuse."""
+    return Screened(rows, value_faults(table, rows.columns)).accepted()

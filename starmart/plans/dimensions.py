@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import any_of
 from starmart.model.spec import TableSpec
 from starmart.model.tables import DIM_ADDRESS, DIM_AUTHOR, DIM_BOOK, DIM_CUSTOMER, DIM_SHIP_METHOD
-from starmart.operators.conform import conform_types
+from starmart.operators.conform import conform_types, project
 from starmart.operators.groups import latest_per_key
 from starmart.operators.joins import look_up
-from starmart.operators.screening import Screened, value_faults
+from starmart.operators.screening import Screened, fitting, value_faults
 from starmart.sources.schemas import SOURCE_COLUMNS, id_column
 from starmart.sources.tables import Sources
 
@@ -36,6 +36,11 @@ class Lookup:
         code = {self.code_column: "entry_code"} if self.code_column else {}
         return {**code, self.name_column: "entry_name"}
 
+    def entries(self, sources: Sources) -> DataFrame:
+        """The list's ids and values, under the dimension's column names."""
+        columns = {self.id_column: "entry_id", **self.values}
+        return project(sources.lookup_list(self.list_name), columns)
+
     def fold_into(self, rows: DataFrame, sources: Sources) -> DataFrame:
         """Add the list's values to ``rows``; ``is_missing`` then tells who found no entry."""
         take = {**self.values, f"_{self.list_name}_entry": "entry_id"}
@@ -62,11 +67,20 @@ class Master:
     lookups: tuple[Lookup, ...] = ()
 
     @property
-    def columns(self) -> list[str]:
-        """The dimension columns that a source row gives."""
+    def reads(self) -> list[str]:
+        """The source tables that a first load reads."""
+        return [self.source, "lookup_entry"] if self.lookups else [self.source]
+
+    @property
+    def own_columns(self) -> list[str]:
+        """The dimension columns that are copied from a source row."""
         _, *attributes = SOURCE_COLUMNS[self.source]
-        folded = [column for lookup in self.lookups for column in lookup.values]
-        return [self.table.lookup_key, *attributes, *folded]
+        return [self.table.lookup_key, *attributes]
+
+    @property
+    def columns(self) -> list[str]:
+        """The dimension columns that a source row gives, with those folded in from lookups."""
+        return [*self.own_columns, *(column for lookup in self.lookups for column in lookup.values)]
 
     def screen(self, sources: Sources) -> Screened:
         """The rows of the master table, tested against the dimension's rules."""
@@ -94,8 +108,23 @@ class Master:
         changed = self.shape(self.latest_changes(self.screen_changes(sources).accepted()))
         return rows.join(changed, self.table.lookup_key, "left_anti").unionByName(changed)
 
+    def loadable(self, sources: Sources) -> DataFrame:
+        """The ``own_columns`` of the loadable rows, for joins that need no folded-in value.
+
+        Semi joins stand in for the lookups. The planner then knows that the result is no larger
+        than the source table, and picks the right side of the next join to broadcast.
+        """
+        rows = fitting(self._with_business_key(sources[self.source]), self.table)
+        for lookup in self.lookups:
+            entries = fitting(lookup.entries(sources), self.table)
+            rows = rows.join(entries, lookup.id_column, "left_semi")
+        return rows
+
+    def _with_business_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.table.lookup_key, F.col(id_column(self.source)))
+
     def _screen(self, rows: DataFrame, sources: Sources) -> Screened:
-        rows = rows.withColumn(self.table.lookup_key, F.col(id_column(self.source)))
+        rows = self._with_business_key(rows)
         for lookup in self.lookups:
             rows = lookup.fold_into(rows, sources)
         missing = any_of(lookup.is_missing() for lookup in self.lookups)

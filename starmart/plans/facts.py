@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, time_key
+from starmart.functions.dates import date_key, falls_within, moment_key, split_moment, time_key
 from starmart.functions.measures import line_total
 from starmart.model.milestones import MILESTONES, RECEIVED, Milestone
-from starmart.model.star import Star
 from starmart.model.tables import (
     DIM_ADDRESS,
     DIM_BOOK,
     DIM_CUSTOMER,
-    DIM_DATE,
     DIM_SHIP_METHOD,
     FACT_ORDER_LIFE_CYCLE,
     FACT_ORDER_LINE,
 )
 from starmart.operators.conform import apply_defaults
 from starmart.operators.events import pivot_first
-from starmart.operators.joins import look_up_date, look_up_surrogate
+from starmart.operators.joins import same_names
 from starmart.operators.merge import fill_unset
 from starmart.operators.screening import Screened
+from starmart.storage.star import Star
 
 # The fact's grain, mapped to the columns of ``order_line``.
 LINE_GRAIN = {"order_id_bk": "order_id", "order_line_bk": "line_id"}
@@ -37,26 +36,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_GRAIN.values()))
 
 
-def screen_lines(lines: DataFrame, orders: DataFrame, star: Star) -> Screened:
+def screen_lines(
+    lines: DataFrame, orders: DataFrame, star: Star, attributes: Collection[str] = ()
+) -> Screened:
     """Distinct order lines with all fact columns, tested for everything that the fact needs.
 
     Customer, address, method and date are resolved once per order, before the lines join in.
     Every line carries the full shipping cost of its order, as it is at the time of the load.
+    ``attributes`` names further columns to take from the book or the destination.
     """
-    headers = look_up_date(orders, "order_date", star.read(DIM_DATE), "fk_date")
-    headers = look_up_surrogate(
-        headers,
-        "shipping_method_id",
-        star,
-        DIM_SHIP_METHOD,
-        "fk_ship_method",
-        carry={"ship_method_cost": "cost"},
+    of_book, of_address = (same_names(table.among(attributes)) for table in (DIM_BOOK, DIM_ADDRESS))
+    resolve = star.look_up_surrogate
+    headers = resolve(
+        orders, "shipping_method_id", DIM_SHIP_METHOD, "fk_ship_method", ship_method_cost="cost"
+    )
+    headers = resolve(headers, "customer_id", DIM_CUSTOMER, "fk_customer")
+    headers = resolve(headers, "dest_address_id", DIM_ADDRESS, "fk_address", **of_address)
+    headers = headers.withColumns(
+        {
+            "fk_date": F.when(falls_within("order_date", star.calendar), date_key("order_date")),
+            "fk_time": time_key("order_date"),
+            "_header": F.col("order_id"),
+        }
     )
-    headers = look_up_surrogate(headers, "customer_id", star, DIM_CUSTOMER, "fk_customer")
-    headers = look_up_surrogate(headers, "dest_address_id", star, DIM_ADDRESS, "fk_address")
-    headers = headers.withColumns({"fk_time": time_key("order_date"), "_header": F.col("order_id")})
 
-    rows = look_up_surrogate(lines, "book_id", star, DIM_BOOK, "fk_book")
+    rows = resolve(lines, "book_id", DIM_BOOK, "fk_book", **of_book)
     rows = rows.join(headers, "order_id", "left")
     rows = rows.withColumns({key: F.col(source) for key, source in LINE_GRAIN.items()})
     rows = apply_defaults(rows, FACT_ORDER_LINE)
@@ -81,34 +85,37 @@ def status_events(history: DataFrame, milestones: Sequence[Milestone] = MILESTON
     return complete.where(F.col("status_id").isin(status_ids))
 
 
-def within_calendar(events: DataFrame, star: Star) -> DataFrame:
-    """The events whose day the calendar has. The others wait until it is extended."""
-    dated = look_up_date(events, "status_date", star.read(DIM_DATE), "_date_sk")
-    return dated.where("_date_sk IS NOT NULL").drop("_date_sk")
+def dated_events(
+    history: DataFrame, star: Star, milestones: Sequence[Milestone] = MILESTONES
+) -> DataFrame:
+    """The ``status_events`` whose day the calendar has. The others wait until it is extended."""
+    return status_events(history, milestones).where(falls_within("status_date", star.calendar))
 
 
-def milestone_times(events: DataFrame) -> DataFrame:
-    """One row per order, with the earliest time of each milestone."""
-    columns = {milestone.time_column: milestone.status_id for milestone in MILESTONES}
-    return pivot_first(events, "order_id", "status_id", "status_date", columns)
+def milestone_moments(events: DataFrame, when: str = "status_date", prefix: str = "") -> DataFrame:
+    """One row per order, with each milestone's earliest ``moment_key`` under the milestone's stem.
+
+    Deriving the keys before the pivot takes one copy of the date arithmetic and not six, which
+    keeps the generated code small enough for the JVM to compile.
+    """
+    columns = {prefix + milestone.stem: milestone.status_id for milestone in MILESTONES}
+    return pivot_first(events, "order_id", "status_id", moment_key(when), columns)
 
 
 def with_order_keys(orders: DataFrame, star: Star) -> DataFrame:
     """Each order's id with the snapshot's customer and method keys, null where unknown."""
-    keyed = look_up_surrogate(
-        orders, "shipping_method_id", star, DIM_SHIP_METHOD, "fk_shipping_method"
-    )
-    keyed = look_up_surrogate(keyed, "customer_id", star, DIM_CUSTOMER, "fk_customer")
+    resolve = star.look_up_surrogate
+    keyed = resolve(orders, "shipping_method_id", DIM_SHIP_METHOD, "fk_shipping_method")
+    keyed = resolve(keyed, "customer_id", DIM_CUSTOMER, "fk_customer")
     return keyed.select("order_id", *_ORDER_KEYS)
 
 
-def life_cycle_batch(times: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
-    """``milestone_times`` in the snapshot's columns. Both keys of a milestone share one event."""
+def life_cycle_batch(moments: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
+    """``milestone_moments`` in the snapshot's columns."""
     keys = {"order_bk": F.col("order_id")}
     for milestone in MILESTONES:
-        keys[milestone.date_key] = date_key(milestone.time_column)
-        keys[milestone.time_key] = time_key(milestone.time_column)
-    return times.join(with_order_keys(orders, star), "order_id", "left").withColumns(keys)
+        keys.update(zip(milestone.keys, split_moment(milestone.stem)))
+    return moments.join(with_order_keys(orders, star), "order_id", "left").withColumns(keys)
 
 
 def received_orders(rows: DataFrame) -> DataFrame:

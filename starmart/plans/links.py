@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import equal_weight
-from starmart.model.star import Star
 from starmart.model.tables import DIM_ADDRESS, DIM_AUTHOR, DIM_BOOK, DIM_CUST_ADD, DIM_CUSTOMER
 from starmart.operators.conform import project
 from starmart.operators.groups import latest_per_key, with_group_size
-from starmart.operators.joins import look_up, look_up_surrogate, same_names
+from starmart.operators.joins import look_up, same_names
 from starmart.operators.screening import Screened, value_faults
 from starmart.plans.dimensions import ADDRESS_STATUS, MISSING_LOOKUP
 from starmart.sources.tables import Sources
+from starmart.storage.star import Star
 
 
 def screen_address_records(sources: Sources, star: Star) -> Screened:
     """The ``customer_address`` records, tested for a known customer, address and status."""
     usable = _screen_address_and_status(sources, star)
-    rows = look_up_surrogate(usable.rows, "customer_id", star, DIM_CUSTOMER, "fk_customer")
+    rows = star.look_up_surrogate(usable.rows, "customer_id", DIM_CUSTOMER, "fk_customer")
     return Screened(rows, {"no_customer": F.isnull("fk_customer"), **usable.faults})
 
 
@@ -46,7 +46,7 @@ def with_latest_address(customers: DataFrame, sources: Sources, star: Star) -> D
 
 def _screen_address_and_status(sources: Sources, star: Star) -> Screened:
     rows = ADDRESS_STATUS.fold_into(sources["customer_address"], sources)
-    rows = look_up_surrogate(rows, "address_id", star, DIM_ADDRESS, "fk_address")
+    rows = star.look_up_surrogate(rows, "address_id", DIM_ADDRESS, "fk_address")
     faults = {
         "no_address": F.isnull("fk_address"),
         MISSING_LOOKUP: ADDRESS_STATUS.is_missing(),
@@ -57,8 +57,8 @@ def _screen_address_and_status(sources: Sources, star: Star) -> Screened:
 
 def screen_credits(sources: Sources, star: Star) -> Screened:
     """The ``book_author`` credits, tested for a known book and author."""
-    rows = look_up_surrogate(sources["book_author"], "book_id", star, DIM_BOOK, "book_key_fk")
-    rows = look_up_surrogate(rows, "author_id", star, DIM_AUTHOR, "author_key_fk")
+    rows = star.look_up_surrogate(sources["book_author"], "book_id", DIM_BOOK, "book_key_fk")
+    rows = star.look_up_surrogate(rows, "author_id", DIM_AUTHOR, "author_key_fk")
     faults = {"no_book": F.isnull("book_key_fk"), "no_author": F.isnull("author_key_fk")}
     return Screened(rows, faults)
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import falls_within
 from starmart.model.milestones import MILESTONES, Milestone
 from starmart.model.period import DEFAULT_CALENDAR, Period
 from starmart.model.spec import TableSpec
@@ -24,7 +25,7 @@ from starmart.model.tables import (
     FACT_ORDER_LIFE_CYCLE,
     FACT_ORDER_LINE,
 )
-from starmart.operators.joins import keep_unknown, same_names
+from starmart.operators.joins import keep_unknown
 from starmart.operators.merge import overwrite
 from starmart.operators.ordering import number_rows
 from starmart.operators.screening import REASON, Screened
@@ -64,20 +65,25 @@ class Loader:
             self.load_masters(ADDRESSES)
             self.load_customers_with_address()
 
-        def load_catalogue() -> None:
-            self.load_masters(BOOKS, AUTHORS, SHIP_METHODS)
-            self.load_bridge()
-
-        load_calendars = partial(self.load_calendars, calendar)
-        run_together(self.spark, load_calendars, load_people, load_catalogue)
-        run_together(self.spark, self.load_link, self.load_facts)
+        run_together(
+            self.spark,
+            load_people,
+            partial(self.load_masters, BOOKS, AUTHORS, SHIP_METHODS),
+            partial(self.load_calendars, calendar),
+        )
+        run_together(self.spark, self.load_link, self.load_bridge, self.load_facts)
 
     def load_calendars(self, calendar: Period = DEFAULT_CALENDAR) -> None:
-        """Store the clock if it is missing, and the days of ``calendar`` that are missing."""
+        """Store the clock if it is missing, and extend the days without a gap to ``calendar``."""
 
         def load_days() -> None:
-            days, stored = calendars.date_rows(self.spark, calendar), self.warehouse.read(DIM_DATE)
-            self.warehouse.write(DIM_DATE, keep_unknown(days, stored, same_names(["date_sk"])))
+            if self.warehouse.is_empty(DIM_DATE):
+                self.warehouse.write(DIM_DATE, calendars.date_rows(self.spark, calendar))
+                return
+            stored = self.warehouse.calendar
+            if stored.spanning(calendar) != stored:
+                days = calendars.date_rows(self.spark, stored.spanning(calendar))
+                self.warehouse.write(DIM_DATE, days.where(~falls_within("order_date", stored)))
 
         def load_seconds() -> None:
             if self.warehouse.is_empty(DIM_TIME):
@@ -147,10 +153,10 @@ class Loader:
         when the order's receipt arrives.
         """
         table = FACT_ORDER_LIFE_CYCLE
-        events = facts.status_events(self.sources["order_history"], milestones)
+        events = facts.dated_events(self.sources["order_history"], self.warehouse, milestones)
         stored = self.warehouse.read_matching(table, events, {"order_bk": "order_id"})
-        times = facts.milestone_times(facts.within_calendar(events, self.warehouse))
-        batch = facts.life_cycle_batch(times, self.sources["cust_order"], self.warehouse)
+        moments = facts.milestone_moments(events)
+        batch = facts.life_cycle_batch(moments, self.sources["cust_order"], self.warehouse)
         self.warehouse.save(table, facts.life_cycle_changes(stored, batch))
 
     def _store_master(self, master: Master, rows: DataFrame) -> None:

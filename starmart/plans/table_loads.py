@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.milestones import MILESTONES
-from starmart.model.star import Star
 from starmart.model.tables import (
     DIM_ADDRESS,
     DIM_BOOK,
@@ -24,9 +23,9 @@ from starmart.model.tables import (
 )
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, SHIP_METHODS, Master
 from starmart.plans.loader import Loader
-from starmart.plans.view import follow
 from starmart.session import run_together
 from starmart.sources.tables import Sources
+from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse
 
 LIFE_CYCLE_PARENTS = (CUSTOMERS, SHIP_METHODS)
@@ -127,10 +126,10 @@ def fact_order_life_cycle(
 def lines_with_source_ids(star: Star) -> DataFrame:
     """The sales fact read through its dimensions, so that it shows the shop's own ids."""
     rows = star.read(FACT_ORDER_LINE)
-    rows = follow(rows, "fk_ship_method", star, DIM_SHIP_METHOD, "method_id_bk")
-    rows = follow(rows, "fk_book", star, DIM_BOOK, "book_id_bk")
-    rows = follow(rows, "fk_customer", star, DIM_CUSTOMER, "customer_bk")
-    rows = follow(rows, "fk_address", star, DIM_ADDRESS, "address_bk")
+    rows = star.follow(rows, "fk_ship_method", DIM_SHIP_METHOD, "method_id_bk")
+    rows = star.follow(rows, "fk_book", DIM_BOOK, "book_id_bk")
+    rows = star.follow(rows, "fk_customer", DIM_CUSTOMER, "customer_bk")
+    rows = star.follow(rows, "fk_address", DIM_ADDRESS, "address_bk")
     return rows.select(
         *("sales_order_pk", "order_line_bk", "order_id_bk"),
         *("book_id_bk", "customer_bk", "address_bk", "method_id_bk", "fk_date", "fk_time"),
@@ -141,8 +140,8 @@ def lines_with_source_ids(star: Star) -> DataFrame:
 def life_cycle_with_source_ids(star: Star) -> DataFrame:
     """The order snapshot read through its dimensions, so that it shows the shop's own ids."""
     rows = star.read(FACT_ORDER_LIFE_CYCLE)
-    rows = follow(rows, "fk_shipping_method", star, DIM_SHIP_METHOD, "method_id_bk")
-    rows = follow(rows, "fk_customer", star, DIM_CUSTOMER, "customer_bk")
+    rows = star.follow(rows, "fk_shipping_method", DIM_SHIP_METHOD, "method_id_bk")
+    rows = star.follow(rows, "fk_customer", DIM_CUSTOMER, "customer_bk")
     milestone_keys = [column for milestone in MILESTONES for column in milestone.keys]
     return rows.select("order_pk", "order_bk", "customer_bk", "method_id_bk", *milestone_keys)
 

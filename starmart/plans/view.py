@@ -1,15 +1,15 @@
-"""The warehouse as an unstored view of the sources, and reading either kind alike."""
+"""The warehouse as an unstored view of the sources, and opening either kind alike."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.period import DEFAULT_CALENDAR, Period
 from starmart.model.spec import TableSpec
-from starmart.model.star import Star
 from starmart.model.tables import (
     DIM_BOOK_AUTHOR,
     DIM_CUST_ADD,
@@ -19,17 +19,24 @@ from starmart.model.tables import (
     FACT_ORDER_LINE,
 )
 from starmart.operators.conform import apply_defaults
-from starmart.operators.joins import look_up, same_names
 from starmart.plans import calendars, facts, links
-from starmart.plans.dimensions import MASTERS
-from starmart.session import run_together
+from starmart.plans.dimensions import MASTERS, Master
 from starmart.sources.tables import Sources
+from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse
 
 _MASTERS = {master.table: master for master in MASTERS}
 
+# The sources of the tables that have parents, apart from the parents' own.
+_OWN_SOURCES = {
+    DIM_CUST_ADD: ("customer_address",),
+    DIM_BOOK_AUTHOR: ("book_author",),
+    FACT_ORDER_LINE: ("order_line", "cust_order"),
+    FACT_ORDER_LIFE_CYCLE: ("order_history", "cust_order"),
+}
 
-class SourceView:
+
+class SourceView(Star):
     """The tables that a first load of ``sources`` would store, as lazy DataFrames.
 
     Nothing is numbered or written: business keys stand in for surrogate keys, and the link and
@@ -39,42 +46,66 @@ class SourceView:
     """
 
     def __init__(self, sources: Sources, calendar: Period = DEFAULT_CALENDAR) -> None:
-        self.spark = sources.spark
+        super().__init__(sources.spark)
         self.sources = sources
-        self.calendar = calendar
-        self._tables: dict[TableSpec, DataFrame] = {}
+        self._calendar = calendar
+        self._rows = cache(self._derive)
+        self._keyed = cache(self._derive_keyed)
+
+    @property
+    def calendar(self) -> Period:
+        return self._calendar
 
     def read(self, table: TableSpec, period: Period | None = None) -> DataFrame:
-        """A table's rows; for a fact, optionally only those dated within ``period``."""
-        if table not in self._tables:
-            # Opening a source runs a small job to read its schema, so open them side by side.
-            parents = {key.parent for key in table.foreign_keys} & set(_MASTERS)
-            run_together(self.spark, *(partial(self.read, parent) for parent in parents))
-            rows = apply_defaults(self._derive(table), table)
-            self._tables[table] = rows.selectExpr(*table.columns)
-        rows = self._tables[table]
-        return rows.where(F.col(table.dated_by).between(*period.date_keys)) if period else rows
-
-    def _derive(self, table: TableSpec) -> DataFrame:
-        sources = self.sources
+        return _during(self._rows(table), table, period)
+
+    def lines_with(self, *attributes: str, period: Period | None = None) -> DataFrame:
+        # The attributes ride on the joins that screen the lines, which saves shuffling them again.
+        return _during(self._rows(FACT_ORDER_LINE, *attributes), FACT_ORDER_LINE, period)
+
+    def follow(
+        self, df: DataFrame, column: str, dimension: TableSpec, *columns: str, **renamed: str
+    ) -> DataFrame:
+        if dimension in _MASTERS and {*columns, *renamed.values()} == {dimension.lookup_key}:
+            return df.withColumns(dict.fromkeys([*renamed, *columns], F.col(column)))
+        return super().follow(df, column, dimension, *columns, **renamed)
+
+    def _for_lookup(self, dimension: TableSpec, columns: Collection[str]) -> DataFrame:
+        master = _MASTERS.get(dimension)
+        if master and {*columns} <= {dimension.primary_key, *master.own_columns}:
+            return self._keyed(master)
+        return super()._for_lookup(dimension, columns)
+
+    def _derive_keyed(self, master: Master) -> DataFrame:
+        return _self_keyed(master.loadable(self.sources), master.table)
+
+    def _derive(self, table: TableSpec, *attributes: str) -> DataFrame:
         if table is DIM_DATE:
             return calendars.date_rows(self.spark, self.calendar)
         if table is DIM_TIME:
             return calendars.time_rows(self.spark)
+        if table in _MASTERS:
+            rows = _self_keyed(_MASTERS[table].rows(self.sources), table)
+        else:
+            parents = [_MASTERS[key.parent] for key in table.foreign_keys if key.parent in _MASTERS]
+            self.sources.tables(*_OWN_SOURCES[table], *(name for p in parents for name in p.reads))
+            rows = self._derive_child(table, attributes)
+        return apply_defaults(rows, table).selectExpr(*table.columns, *attributes)
+
+    def _derive_child(self, table: TableSpec, attributes: Collection[str]) -> DataFrame:
+        sources = self.sources
         if table is DIM_CUST_ADD:
             return links.link_rows(links.screen_address_records(sources, self).accepted())
         if table is DIM_BOOK_AUTHOR:
             return links.bridge_rows(links.screen_credits(sources, self).accepted())
+        orders = sources["cust_order"]
         if table is FACT_ORDER_LINE:
             lines = facts.distinct_lines(sources["order_line"])
-            rows = facts.screen_lines(lines, sources["cust_order"], self).accepted()
-        elif table is FACT_ORDER_LIFE_CYCLE:
-            events = facts.within_calendar(facts.status_events(sources["order_history"]), self)
-            times = facts.milestone_times(events)
-            rows = facts.received_orders(facts.life_cycle_batch(times, sources["cust_order"], self))
+            rows = facts.screen_lines(lines, orders, self, attributes).accepted()
         else:
-            rows = _MASTERS[table].rows(sources)
-        return rows.withColumn(table.primary_key, F.col(table.grain[-1]))
+            moments = facts.milestone_moments(facts.dated_events(sources["order_history"], self))
+            rows = facts.received_orders(facts.life_cycle_batch(moments, orders, self))
+        return _self_keyed(rows, table)
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
@@ -83,15 +114,9 @@ def open_star(spark: SparkSession, location: str) -> Star:
     return warehouse if warehouse.exists() else SourceView(Sources.from_files(spark, location))
 
 
-def follow(
-    df: DataFrame, column: str, star: Star, table: TableSpec, *columns: str, **renamed: str
-) -> DataFrame:
-    """Follow the foreign key ``column`` and add columns of its dimension ``table``.
+def _self_keyed(rows: DataFrame, table: TableSpec) -> DataFrame:
+    return rows.withColumn(table.primary_key, F.col(table.grain[-1]))
 
-    ``columns`` keep their names, and ``renamed`` maps new names to the dimension's.
-    """
-    take = {**renamed, **same_names(columns)}
-    only_business_key = table in _MASTERS and set(take.values()) == {table.lookup_key}
-    if only_business_key and isinstance(star, SourceView):
-        return df.withColumns({name: F.col(column) for name in take})
-    return look_up(df, star.read(table), {column: table.primary_key}, take)
+
+def _during(rows: DataFrame, table: TableSpec, period: Period | None) -> DataFrame:
+    return rows.where(F.col(table.dated_by).between(*period.date_keys)) if period else rows

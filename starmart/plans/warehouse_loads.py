@@ -33,9 +33,10 @@ from starmart.plans import links
 from starmart.plans.dimensions import MASTERS, MISSING_LOOKUP, SHIP_METHODS, Master
 from starmart.plans.table_loads import open_loader
 from starmart.session import run_together
+from starmart.storage.admission import ConstraintError
 from starmart.storage.catalog import register_database
 from starmart.storage.quarantine import Quarantine
-from starmart.storage.warehouse import ConstraintError, Warehouse
+from starmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

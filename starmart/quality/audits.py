@@ -48,7 +48,7 @@ from starmart.plans.table_loads import (
     load_parents,
     open_loader,
 )
-from starmart.plans.view import SourceView, follow, open_star
+from starmart.plans.view import SourceView, open_star
 from starmart.plans.warehouse_loads import per_table
 from starmart.reports.authors import revenue_per_book
 from starmart.reports.fulfilment import with_method
@@ -82,7 +82,7 @@ def key_summary(warehouse: Warehouse) -> DataFrame:
             ),
         ]
         if table.foreign_keys:
-            references = reference_usage(rows, declared_parents(table, warehouse.read))
+            references = reference_usage(rows, declared_parents(table.foreign_keys, warehouse.read))
             parts.append(references.selectExpr("column_name", "id", "row_count", "NOT found"))
         values = union_all(part.toDF("column_name", "id", "row_count", "broken") for part in parts)
         return values.selectExpr("*", f"if(column_name = '{key}', 'primary', 'foreign') key_kind")
@@ -251,8 +251,8 @@ def publisher_sales_restatement(spark: SparkSession, source_dir: str) -> DataFra
     """
     sources = Sources.from_files(spark, source_dir)
     view = SourceView(sources)
-    books = follow(
-        revenue_per_book(view), "book_key_fk", view, DIM_BOOK, "book_id_bk", old="publisher_id"
+    books = view.follow(
+        revenue_per_book(view), "book_key_fk", DIM_BOOK, "book_id_bk", old="publisher_id"
     )
     books = look_up(
         books,

@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import falls_within
 from starmart.model.milestones import RECEIVED, STATUS_IDS
-from starmart.model.tables import DIM_DATE, FACT_ORDER_LINE
+from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators.conform import union_all
-from starmart.operators.joins import look_up_date
 from starmart.operators.screening import REASON, Screened
 from starmart.plans import facts
 from starmart.plans.dimensions import MASTERS, Master
@@ -61,15 +61,12 @@ def orders_without_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame
     sources = Sources.from_files(spark, source_dir)
     view = SourceView(sources)
     history = sources["order_history"].where(F.col("status_id").isin(STATUS_IDS))
-    is_receipt, is_dated = F.col("status_id") == RECEIVED.status_id, F.isnotnull("date_sk")
-    events = (
-        look_up_date(history, "status_date", view.read(DIM_DATE), "date_sk")
-        .groupBy("order_id")
-        .agg(
-            F.count_if(is_receipt).alias("receipts"),
-            F.count_if(is_receipt & is_dated).alias("dated_receipts"),
-            F.count_distinct(F.when(~is_receipt & is_dated, F.col("history_id"))).alias("waiting"),
-        )
+    is_receipt = F.col("status_id") == RECEIVED.status_id
+    is_dated = falls_within("status_date", view.calendar)
+    events = history.groupBy("order_id").agg(
+        F.count_if(is_receipt).alias("receipts"),
+        F.count_if(is_receipt & is_dated).alias("dated_receipts"),
+        F.count_distinct(F.when(~is_receipt & is_dated, F.col("history_id"))).alias("waiting"),
     )
     orders = facts.with_order_keys(sources["cust_order"], view).join(events, "order_id", "left")
     faults = {

@@ -67,10 +67,13 @@ IDENTIFIED_TABLES = (
 
 MONEY_DIGITS = 8
 
+_MASTER_SOURCES = [name for master in MASTERS for name in master.reads]
+_REPEATING_SOURCES = ("order_line", "order_history", "book_author", "customer_address")
+
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows checked and the nulls found in each source column that the warehouse needs."""
-    sources = Sources.from_files(spark, source_dir)
+    sources = _open(spark, source_dir, *NEEDED_COLUMNS)
     return union_all(
         _of_table(table, count_nulls(sources[table], columns))
         for table, columns in NEEDED_COLUMNS.items()
@@ -83,7 +86,7 @@ def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     Texts are measured in characters and line totals in digits before the decimal point. Lookup
     entries are reported under the name of their list.
     """
-    sources = Sources.from_files(spark, source_dir)
+    sources = _open(spark, source_dir, "order_line", "cust_order", *_MASTER_SOURCES)
     found = [_of_table("order_line", _oversized_totals(sources))]
     for master in MASTERS:
         columns = SOURCE_COLUMNS[master.source]
@@ -100,7 +103,7 @@ def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids that are null or occur more than once in a source table, with their row counts."""
-    sources = Sources.from_files(spark, source_dir)
+    sources = _open(spark, source_dir, *IDENTIFIED_TABLES)
     return union_all(
         _of_table(
             table, broken_primary_keys(sources[table], id_column(table)).toDF("row_id", "row_count")
@@ -114,7 +117,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``distinct_rows`` is 1 if the key's rows are exact copies, and more if they conflict.
     """
-    sources = Sources.from_files(spark, source_dir)
+    sources = _open(spark, source_dir, *_REPEATING_SOURCES)
     receipts = sources["order_history"].where(
         f"status_id = {RECEIVED.status_id} AND order_id IS NOT NULL"
     )
@@ -142,7 +145,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids that source rows refer to but their parent lacks. A faulty parent row counts."""
-    sources = Sources.from_files(spark, source_dir)
+    sources = _open(spark, source_dir, *SOURCE_REFERENCES, *_MASTER_SOURCES)
 
     def ids(parent: str | Lookup | list[int]) -> DataFrame:
         if isinstance(parent, str):
@@ -159,6 +162,11 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.toDF("child_table", "child_column", "missing_id", "child_rows")
 
 
+def _open(spark: SparkSession, source_dir: str, *names: str) -> Sources:
+    sources = Sources.from_files(spark, source_dir)
+    return sources.replacing(**sources.tables(*names))
+
+
 def _oversized_totals(sources: Sources) -> DataFrame:
     methods = sources["shipping_method"]
     # Only a price within the largest shipping cost of the limit can overflow, which leaves next

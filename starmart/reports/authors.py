@@ -6,32 +6,46 @@ once to the whole circle of authors who write together. Books without authors co
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import WEIGHTED_TOTAL, money_sum, ratio
 from starmart.model.period import Period
-from starmart.model.star import Star
 from starmart.model.tables import DIM_AUTHOR, DIM_BOOK_AUTHOR, FACT_ORDER_LINE
 from starmart.operators.components import linked_groups
+from starmart.operators.constraints import count_by
 from starmart.operators.groups import with_group_size
-from starmart.operators.joins import look_up
-from starmart.plans.view import follow, open_star
-from starmart.reports.measures import SALES_MEASURES, order_year, sales_by, total_revenue
+from starmart.plans.view import open_star
+from starmart.reports.measures import add_up, order_year, sales_by, total_revenue
+from starmart.session import run_together
 from starmart.storage.scratch import materialize
+from starmart.storage.star import Star
+
+AUTHOR = "author_key_fk"
+
+# A book with more authors than this is too crowded to repeat its lines for each of them.
+CROWD = 500
 
 
-def sales_by_author(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
-    """Yearly sales per author. Each co-author gets full credit, so authors do not add up."""
+def sales_by_author(
+    spark: SparkSession, location: str, period: Period | None = None, crowd: int = CROWD
+) -> DataFrame:
+    """Yearly sales per author. Each co-author gets full credit, so authors do not add up.
+
+    ``crowd`` only chooses between two plans, and does not affect the result.
+    """
     star = open_star(spark, location)
-    credited = look_up(
-        star.read(FACT_ORDER_LINE, period),
-        star.read(DIM_BOOK_AUTHOR),
-        on={"fk_book": "book_key_fk"},
-        take={"author_key_fk": "author_key_fk"},
+    credits = star.read(DIM_BOOK_AUTHOR).selectExpr("book_key_fk AS fk_book", AUTHOR)
+    credits, lines = run_together(
+        spark, partial(materialize, credits), partial(star.read, FACT_ORDER_LINE, period)
     )
-    sales = _with_author(sales_by(credited, "author_key_fk", order_year()), star)
-    return sales.select("author_id", "author_name", "order_year", *SALES_MEASURES)
+    if count_by(credits, ["fk_book"]).where(F.col("row_count") > crowd).isEmpty():
+        sales = sales_by(lines.join(credits, "fk_book"), AUTHOR, order_year())
+    else:
+        sales = _sales_around_lead_books(lines, credits)
+    return _with_author(sales, star).select("author_id", "author_name", *sales.columns[1:])
 
 
 def author_revenue_attribution(
@@ -45,7 +59,7 @@ def author_revenue_attribution(
     bridge = with_group_size(star.read(DIM_BOOK_AUTHOR), ["book_bk"], "authors", ["author_bk"])
     shares = (
         bridge.join(revenue_per_book(star, period), "book_key_fk")
-        .groupBy("author_key_fk")
+        .groupBy(AUTHOR)
         .agg(
             F.count("*").alias("books"),
             F.expr("sum(total_revenue * weighting_factor)")
@@ -87,5 +101,33 @@ def revenue_per_book(star: Star, period: Period | None = None) -> DataFrame:
     return lines.groupBy(F.col("fk_book").alias("book_key_fk")).agg(total_revenue())
 
 
+def _sales_around_lead_books(lines: DataFrame, credits: DataFrame) -> DataFrame:
+    """Yearly sales per author, without pairing a bestseller's lines with all of its authors.
+
+    An author's lead is their best-selling book, whose figures are taken over whole. Only the
+    lines of their other books are credited one by one, and those add an order only if it lacks
+    the lead.
+    """
+    order = "order_id_bk"
+    lines = materialize(lines.select(order, "fk_book", "fk_date", "qty", "price", "total_price"))
+    per_book = materialize(sales_by(lines, F.col("fk_book").alias("lead"), order_year()))
+    popularity = materialize(add_up(per_book, F.col("lead").alias("fk_book")))
+    leads = materialize(
+        credits.join(popularity, "fk_book")
+        .groupBy(AUTHOR)
+        .agg(F.max_by("fk_book", "units").alias("lead"))
+    )
+    other_books = credits.join(leads, AUTHOR).where("fk_book != lead")
+    with_lead = materialize(lines.selectExpr(order, "fk_book AS lead", "1 AS has_lead").distinct())
+    other_lines = (
+        lines.join(other_books, "fk_book")
+        .join(with_lead, [order, "lead"], "left")
+        .withColumn(order, F.when(F.isnull("has_lead"), F.col(order)))
+    )
+    from_leads = leads.join(per_book, "lead").drop("lead")
+    from_others = sales_by(other_lines, AUTHOR, order_year())
+    return add_up(from_leads.unionByName(from_others), AUTHOR, "order_year")
+
+
 def _with_author(df: DataFrame, star: Star) -> DataFrame:
-    return follow(df, "author_key_fk", star, DIM_AUTHOR, "author_name", author_id="author_bk")
+    return star.follow(df, AUTHOR, DIM_AUTHOR, "author_name", author_id="author_bk")

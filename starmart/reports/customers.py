@@ -19,7 +19,7 @@ from starmart.model.tables import (
 from starmart.operators.components import linked_groups
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.ordering import running_totals
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.reports.measures import item_revenue, order_month, total_revenue, units, with_zeros
 from starmart.storage.scratch import materialize
 
@@ -48,13 +48,13 @@ def customer_order_history(spark: SparkSession, location: str) -> DataFrame:
     )
     orders = star.read(FACT_ORDER_LIFE_CYCLE).drop("order_pk", "fk_shipping_method")
     numbered = running_totals(
-        orders,
+        orders.join(values, "order_bk", "left"),
         order_by=[*RECEIVED.keys, "order_bk"],
         totals={"order_number": F.lit(1)},
         group_by=["fk_customer"],
     )
-    named = follow(numbered, "fk_customer", star, DIM_CUSTOMER, customer_id="customer_bk")
-    return with_zeros(named.join(values, "order_bk", "left")).select(
+    named = star.follow(numbered, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
+    return with_zeros(named).select(
         "customer_id",
         F.col("order_bk").alias("order_id"),
         "order_number",

@@ -14,12 +14,12 @@ from starmart.functions.dates import key_to_month
 from starmart.functions.life_cycle import reached, seconds_between
 from starmart.model.milestones import DELIVERED, RECEIVED
 from starmart.model.period import Period
-from starmart.model.star import Star
 from starmart.model.tables import DIM_BOOK, FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.reports.fulfilment import METHOD, with_method
 from starmart.reports.measures import order_year, units
 from starmart.storage.scratch import scratch_path, write_and_read
+from starmart.storage.star import Star
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB per sketch.
 REGISTER_BITS = 14
@@ -31,7 +31,7 @@ RANK_ERROR = 0.0005
 
 def buyer_sketches(star: Star, period: Period | None = None) -> DataFrame:
     """Per publisher and year: the exact ``units`` and a HyperLogLog ``sketch`` of the buyers."""
-    lines = follow(star.read(FACT_ORDER_LINE, period), "fk_book", star, DIM_BOOK, "publisher_id")
+    lines = star.lines_with("publisher_id", period=period)
     sketch = F.hll_sketch_agg("fk_customer", REGISTER_BITS).alias("sketch")
     return lines.groupBy("publisher_id", order_year()).agg(units(), sketch)
 
@@ -99,5 +99,5 @@ def approx_bestsellers(
         .selectExpr("order_year", "inline(frequent) AS (fk_book, units)", "year_units")
         .where(F.col("units") >= 0.75 * share * F.col("year_units"))
     )
-    named = follow(heavy, "fk_book", star, DIM_BOOK, book_id="book_id_bk")
+    named = star.follow(heavy, "fk_book", DIM_BOOK, book_id="book_id_bk")
     return named.select("order_year", "book_id", "units", "year_units")

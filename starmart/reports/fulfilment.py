@@ -23,7 +23,6 @@ from starmart.model.milestones import (
     RETURNED,
 )
 from starmart.model.period import Period
-from starmart.model.star import Star
 from starmart.model.tables import (
     DIM_ADDRESS,
     DIM_CUSTOMER,
@@ -33,8 +32,9 @@ from starmart.model.tables import (
 )
 from starmart.operators.quantiles import describe_integers
 from starmart.operators.series import fill_days
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.reports.measures import sales_by, with_zeros
+from starmart.storage.star import Star
 
 METHOD = "fk_shipping_method"
 
@@ -49,7 +49,7 @@ STAGES = (
 
 def with_method(df: DataFrame, star: Star, *columns: str) -> DataFrame:
     """Add the shipping method's ``method_id``, and any other of its columns."""
-    return follow(df, METHOD, star, DIM_SHIP_METHOD, *columns, method_id="method_id_bk")
+    return star.follow(df, METHOD, DIM_SHIP_METHOD, *columns, method_id="method_id_bk")
 
 
 def order_funnel(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
@@ -136,8 +136,8 @@ def delivery_days_by_country(
         .agg(F.min("fk_address").alias("fk_address"))
     )
     delivered = star.read(FACT_ORDER_LIFE_CYCLE, period).where(reached(DELIVERED))
-    placed = follow(
-        delivered.join(destinations, "order_bk"), "fk_address", star, DIM_ADDRESS, "country_id"
+    placed = star.follow(
+        delivered.join(destinations, "order_bk"), "fk_address", DIM_ADDRESS, "country_id"
     )
     days = F.datediff(reached_on(DELIVERED), reached_on(RECEIVED)).alias("delivery_days")
     counts = placed.groupBy("country_id", METHOD, days).agg(F.count("*").alias("orders"))
@@ -189,7 +189,7 @@ def open_order_aging(spark: SparkSession, location: str, today: date | None = No
     star = open_star(spark, location)
     report_day = F.lit(today or star.calendar.last)
     waiting = star.read(FACT_ORDER_LIFE_CYCLE).where(~any_of(map(reached, CLOSING_MILESTONES)))
-    named = follow(waiting, "fk_customer", star, DIM_CUSTOMER, customer_id="customer_bk")
+    named = star.follow(waiting, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
     last_news = key_to_day(F.greatest(*(milestone.date_key for milestone in OPEN_MILESTONES)))
     return with_method(named, star).select(
         F.col("order_bk").alias("order_id"),

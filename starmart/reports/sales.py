@@ -23,7 +23,7 @@ from starmart.model.tables import (
 )
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.series import fill_days, with_subtotals
-from starmart.plans.view import follow, open_star
+from starmart.plans.view import open_star
 from starmart.reports.measures import (
     SALES_MEASURES,
     add_up,
@@ -43,7 +43,7 @@ def sales_by_book(spark: SparkSession, location: str, period: Period | None = No
     """The sales measures of every book that sold."""
     star = open_star(spark, location)
     sales = sales_by(star.read(FACT_ORDER_LINE, period), "fk_book")
-    named = follow(sales, "fk_book", star, DIM_BOOK, "title", "isbn13", book_id="book_id_bk")
+    named = star.follow(sales, "fk_book", DIM_BOOK, "title", "isbn13", book_id="book_id_bk")
     return named.select("book_id", "title", "isbn13", *SALES_MEASURES)
 
 
@@ -52,7 +52,7 @@ def sales_by_language(
 ) -> DataFrame:
     """Monthly sales per language. An order with books in several languages counts in each."""
     star = open_star(spark, location)
-    lines = follow(star.read(FACT_ORDER_LINE, period), "fk_book", star, DIM_BOOK, "language_id")
+    lines = star.lines_with("language_id", period=period)
     names = _names(star.read(DIM_BOOK), "language_id", "language_code", "language_name")
     return names.join(sales_by(lines, "language_id", order_month()), "language_id")
 
@@ -62,7 +62,7 @@ def sales_by_publisher(
 ) -> DataFrame:
     """Yearly sales per publisher. An order with books of several publishers counts for each."""
     star = open_star(spark, location)
-    lines = follow(star.read(FACT_ORDER_LINE, period), "fk_book", star, DIM_BOOK, "publisher_id")
+    lines = star.lines_with("publisher_id", period=period)
     names = _names(star.read(DIM_BOOK), "publisher_id", "publisher_name")
     return names.join(sales_by(lines, "publisher_id", order_year()), "publisher_id")
 
@@ -70,10 +70,9 @@ def sales_by_publisher(
 def sales_by_period(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Sales per month, with subtotals for quarters and years and a grand total."""
     star = open_star(spark, location)
-    daily = follow(
+    daily = star.follow(
         sales_by(star.read(FACT_ORDER_LINE, period), "fk_date"),
         "fk_date",
-        star,
         DIM_DATE,
         order_year="year",
         quarter_of_year="quarter",
@@ -92,7 +91,7 @@ def sales_by_geography(
     """
     star = open_star(spark, location)
     per_address = sales_by(star.read(FACT_ORDER_LINE, period), "fk_address")
-    placed = follow(per_address, "fk_address", star, DIM_ADDRESS, "country_id", "city")
+    placed = star.follow(per_address, "fk_address", DIM_ADDRESS, "country_id", "city")
     levels = {"country": ["country_id"], "city": ["city"]}
     sales = materialize(with_zeros(with_subtotals(placed, levels, SALES_MEASURES)))
     overall = sales.where("grain = 'total'").select("total_revenue").scalar()
@@ -108,13 +107,13 @@ def sales_by_weekday_hour(
 ) -> DataFrame:
     """Sales in each of the 168 hours of the week, Monday being day 1."""
     star = open_star(spark, location)
-    lines = follow(star.read(FACT_ORDER_LINE, period), "fk_date", star, DIM_DATE, "iso_weekday")
-    per_second = sales_by(lines, "iso_weekday", "fk_time")
-    timed = follow(per_second, "fk_time", star, DIM_TIME, hour_of_day="hour")
+    lines = star.follow(star.read(FACT_ORDER_LINE, period), "fk_date", DIM_DATE, "iso_weekday")
+    lines = star.follow(lines, "fk_time", DIM_TIME, hour_of_day="hour")
     week = spark.range(HOURS_PER_WEEK, numPartitions=1).selectExpr(
         "int(id DIV 24 + 1) AS iso_weekday", "int(id % 24) AS hour_of_day"
     )
-    return add_up(timed.unionByName(week, allowMissingColumns=True), *week.columns)
+    sales = sales_by(lines, *week.columns)
+    return add_up(sales.unionByName(week, allowMissingColumns=True), *week.columns)
 
 
 def sales_by_address_status(
@@ -123,8 +122,8 @@ def sales_by_address_status(
     """Yearly sales by the status of the buyer's link to the destination; null if there is none."""
     star = open_star(spark, location)
     sales = sales_by(star.read(FACT_ORDER_LINE, period), "fk_customer", "fk_address", order_year())
-    sales = follow(sales, "fk_customer", star, DIM_CUSTOMER, customer_id="customer_bk")
-    sales = follow(sales, "fk_address", star, DIM_ADDRESS, address_id="address_bk")
+    sales = star.follow(sales, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
+    sales = star.follow(sales, "fk_address", DIM_ADDRESS, address_id="address_bk")
     status = {"status_id": "status_id_bk", "address_status": "address_status"}
     pair = same_names(DIM_CUST_ADD.grain)
     linked = look_up(sales, star.read(DIM_CUST_ADD), pair, status, keep_misses=True)
@@ -156,8 +155,8 @@ def shipping_cost_analysis(
         money_sum("on_lines").alias("shipping_on_lines"),
         money_sum("once").alias("shipping_on_orders"),
     )
-    named = follow(
-        per_method, "fk_ship_method", star, DIM_SHIP_METHOD, "method_name", method_id="method_id_bk"
+    named = star.follow(
+        per_method, "fk_ship_method", DIM_SHIP_METHOD, "method_name", method_id="method_id_bk"
     )
     return named.select(
         *("method_id", "method_name", *per_method.columns[1:]),
@@ -174,7 +173,7 @@ def daily_sales_trend(spark: SparkSession, location: str) -> DataFrame:
     star = open_star(spark, location)
     per_address = star.read(FACT_ORDER_LINE).groupBy("fk_address", "fk_date").agg(item_revenue())
     daily = (
-        follow(per_address, "fk_address", star, DIM_ADDRESS, "country_id")
+        star.follow(per_address, "fk_address", DIM_ADDRESS, "country_id")
         .groupBy("country_id", key_to_day("fk_date").alias("day"))
         .agg(F.sum("item_revenue").alias("revenue"))
     )

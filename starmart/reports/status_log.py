@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from starmart.functions.life_cycle import status_label
 from starmart.functions.measures import ratio
-from starmart.operators.events import status_sequences
+from starmart.model.milestones import MILESTONES
+from starmart.operators.events import pivot_first, status_sequences
 from starmart.operators.groups import latest_per_key
-from starmart.plans.facts import milestone_times, status_events
+from starmart.plans.facts import status_events
 from starmart.sources.tables import Sources
 from starmart.storage.scratch import materialize
 
 
 def pivot_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order, with the first time of each status, unrounded."""
-    return milestone_times(_events(spark, source_dir))
+    columns = {milestone.time_column: milestone.status_id for milestone in MILESTONES}
+    return pivot_first(_events(spark, source_dir), "order_id", "status_id", "status_date", columns)
 
 
 def latest_order_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def stage(sources: Sources, staging_dir: str) -> DataFrame:
     All schemas are checked before anything is written. Faulty rows are staged too. Returns,
     per table, the rows read, the rows read back and the null values among those.
     """
-    tables = {name: sources[name] for name in SOURCE_COLUMNS}
+    tables = sources.tables(*SOURCE_COLUMNS)
 
     def stage_table(name: str, rows: DataFrame) -> DataFrame:
         staged = write_and_read(rows.distinct(), f"{staging_dir}/{name}.parquet")

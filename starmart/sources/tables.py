@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import split_skewed_joins
+from starmart.session import run_together, split_skewed_joins
 from starmart.sources.schemas import as_declared, source_ddl
 
 # Text formats carry no types, so they are parsed as declared and a bad record fails the read.
@@ -57,6 +57,11 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Several tables by name. Opening one runs a small job, so they are opened side by side."""
+        openers = {name: partial(self._open, name) for name in names}
+        return dict(zip(openers, run_together(self.spark, *openers.values())))
+
     def lookup_list(self, list_name: str) -> DataFrame:
         """One list of ``lookup_entry``, such as the countries or the publishers."""
         return self["lookup_entry"].where(F.col("list_name") == list_name)

@@ -14,7 +14,7 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from urllib.parse import unquote
@@ -24,21 +24,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.folder import Folder
 
-Mark = int | str
+Marks = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
-    ``mark`` is a value that the writer wants to change together with the rows, such as the
+    ``marks`` are values that the writer wants to change together with the rows, such as the
     last surrogate key given out.
     """
 
     number: int
     schema: str
     folders: list[str] = field(default_factory=list)
-    mark: Mark = 0
+    marks: Marks = field(default_factory=dict)
 
 
 class PublishedTable:
@@ -52,6 +52,7 @@ class PublishedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._versions = Folder(spark, f"{path}/_versions")
+        self._latest = Version(0, schema)
         # Published folders never change, so their file listing can be reused.
         self._scan = lru_cache(maxsize=1)(self._scan_folders)
 
@@ -62,13 +63,15 @@ class PublishedTable:
 
     def version(self) -> Version:
         """The latest published version; number 0 if the table has not been created."""
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return Version(0, self.schema)
-        version = Version(**json.loads(self._versions.read_text(name)))
-        if version.schema != self.schema:
-            raise ValueError(f"{self.path} is stored as ({version.schema}), not ({self.schema})")
-        return version
+        known = self._latest.number
+        if known and not self._versions.has(_file_name(known + 1)):
+            return self._latest
+        if name := self._versions.last_name("*.json"):
+            found = Version(**json.loads(self._versions.read_text(name)))
+            if found.schema != self.schema:
+                raise ValueError(f"{self.path} is stored as ({found.schema}), not ({self.schema})")
+            self._latest = found
+        return self._latest
 
     def create(self) -> None:
         """Record the table's schema, unless the table exists already."""
@@ -79,17 +82,13 @@ class PublishedTable:
         """The rows of the latest version."""
         return self._scan(tuple(self.version().folders))
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, all or nothing."""
         before = self.version()
-        self._advance(before, before.folders + self._write(rows, {}), mark)
+        self._advance(before, before.folders + self._write(rows, {}), marks)
 
     def replace(
-        self,
-        rows: DataFrame,
-        mark: Mark | None = None,
-        partitions: Iterable[object] | None = None,
-        options: Mapping[str, str] | None = None,
+        self, rows: DataFrame, marks: Marks | None = None, partitions: Iterable | None = None
     ) -> None:
         """Withdraw the given partitions, or else all rows, and add ``rows``, all or nothing."""
         before = self.version()
@@ -97,7 +96,25 @@ class PublishedTable:
         if partitions is not None:
             withdrawn = {f"{self.partition_by}={value}" for value in partitions}
             kept = [name for name in before.folders if unquote(name.split("/")[1]) not in withdrawn]
-        self._advance(before, kept + self._write(rows, options or {}), mark)
+        self._advance(before, kept + self._write(rows, {}), marks)
+
+    def compact(
+        self,
+        sort_by: Sequence[str],
+        newest: int | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Rewrite the ``newest`` folders, or else all, as ``clustered`` files of even size."""
+        before = self.version()
+        kept = before.folders[:-newest] if newest else []
+        if merged := before.folders[len(kept) :]:
+            rows = self.clustered(self._scan_folders(tuple(merged)), sort_by)
+            self._advance(before, kept + self._write(rows, options or {}), None)
+
+    def clustered(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+        """Arrange rows so that each file of a partition gets its own range of ``sort_by``."""
+        columns = [self.partition_by, *sort_by] if self.partition_by else sort_by
+        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
     def _scan_folders(self, folders: tuple[str, ...]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -117,9 +134,14 @@ class PublishedTable:
         partitions = Folder(self.spark, f"{self.path}/{load}").names(f"{self.partition_by}=*")
         return [f"{load}/{partition}" for partition in partitions]
 
-    def _advance(self, before: Version, folders: list[str], mark: Mark | None) -> None:
-        mark = before.mark if mark is None else mark
-        self._publish(Version(before.number + 1, self.schema, folders, mark))
+    def _advance(self, before: Version, folders: list[str], marks: Marks | None) -> None:
+        marks = {**before.marks, **(marks or {})}
+        self._publish(Version(before.number + 1, self.schema, folders, marks))
 
     def _publish(self, version: Version) -> None:
-        self._versions.create_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._latest = version
+
+
+def _file_name(number: int) -> str:
+    return f"{number:09d}.json"

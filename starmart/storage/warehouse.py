@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from starmart.functions.dates import key_to_month
 from starmart.model.period import Period
 from starmart.model.spec import TableSpec
 from starmart.model.tables import DIM_DATE, TABLES
-from starmart.operators.constraints import violations
-from starmart.operators.joins import narrow_to, same_names
+from starmart.operators.joins import narrow_to
 from starmart.operators.merge import assign_keys
-from starmart.session import run_together, split_skewed_joins
+from starmart.session import run_together
+from starmart.storage.admission import KeyRange, admit
 from starmart.storage.folder import Folder
 from starmart.storage.published import PublishedTable
 from starmart.storage.scratch import Workspace, scratch_path
+from starmart.storage.star import Star
 
 # Facts are partitioned by month and dimensions by blocks of consecutive surrogate keys, so that
 # changing a row rewrites only a part of its table.
@@ -27,25 +28,11 @@ KEY_BLOCK = "key_block"
 KEYS_PER_BLOCK = 10_000_000
 
 
-class ConstraintError(ValueError):
-    """A batch was refused, and its table is unchanged.
-
-    ``findings`` maps each broken constraint to its number of rows and one offending key.
-    """
-
-    def __init__(self, table: TableSpec, findings: Mapping[str, tuple[int, str]]) -> None:
-        self.table = table
-        self.findings = dict(findings)
-        details = (f"{name} ({rows} rows, such as {key})" for name, (rows, key) in findings.items())
-        super().__init__(f"{table.name} refused a batch: {'; '.join(details)}")
-
-
-class Warehouse:
+class Warehouse(Star):
     """The warehouse in the folder ``location``, with one subfolder per table."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        split_skewed_joins(spark)
-        self.spark = spark
+        super().__init__(spark)
         self.location = str(location).rstrip("/")
         self._tables: dict[str, PublishedTable] = {}
 
@@ -104,16 +91,21 @@ class Warehouse:
         """Whether the table has no rows; answered without a scan."""
         return not self.storage(table).version().folders
 
+    def key_range(self, table: TableSpec) -> KeyRange:
+        """The number and range of the table's primary keys; answered without a scan."""
+        return KeyRange(**self.storage(table).version().marks)
+
     def last_key(self, table: TableSpec) -> int:
-        """The greatest primary key in the table, or 0; answered without a scan."""
-        return self.storage(table).version().mark
+        """The greatest primary key in the table, or 0."""
+        return self.key_range(table).highest
 
     @property
     def calendar(self) -> Period:
         """The days from the first to the last one of the stored calendar."""
-        if self.is_empty(DIM_DATE):
+        days = self.key_range(DIM_DATE)
+        if not days.size:
             raise ValueError(f"the warehouse at {self.location} has no calendar yet")
-        return Period(*self.read(DIM_DATE).agg(F.min("order_date"), F.max("order_date")).first())
+        return Period.of_keys(days.lowest, days.highest)
 
     def save(self, table: TableSpec, changes: DataFrame) -> None:
         """Give the new rows among ``changes`` the next surrogate keys, then ``write`` them all."""
@@ -130,19 +122,24 @@ class Warehouse:
         """
         key, partition = table.primary_key, _partition_column(table)
         rows = _with_partition(rows.select(*table.columns), table)
-        key_range = rows.agg(F.min(key), F.max(key)).first
-        check = partial(self._check, table, rows)
-        (lowest, highest), _ = run_together(self.spark, key_range, check)
-        if highest is None:
+        batch = admit(rows, table, self.read, self.key_range)
+        if not batch.size:
             return
-        storage, last_key = self.storage(table), self.last_key(table)
-        if self.is_empty(table) or lowest > last_key:
-            storage.append(rows.sortWithinPartitions(partition, *table.grain), highest)
+        storage, before = self.storage(table), self.key_range(table)
+        if not before.size or batch.lowest > before.highest:
+            in_order = rows.sortWithinPartitions(partition, *table.grain)
+            storage.append(in_order, asdict(before.merged(batch)))
             return
         stored = storage.read()
-        (touched,) = stored.join(rows, key, "left_semi").agg(F.collect_set(partition)).first()
+        replaced, touched = (
+            stored.where(F.col(key).between(batch.lowest, batch.highest))
+            .join(rows, key, "left_semi")
+            .agg(F.count("*"), F.collect_set(partition))
+            .first()
+        )
         kept = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
-        storage.replace(_clustered(rows.unionByName(kept), table), max(highest, last_key), touched)
+        rewritten = storage.clustered(rows.unionByName(kept), table.grain)
+        storage.replace(rewritten, asdict(before.merged(batch, replaced)), touched)
 
     def recluster(self, table: TableSpec) -> None:
         """Rewrite a table so that each file of a partition has its own range of business keys.
@@ -150,25 +147,9 @@ class Warehouse:
         Appends leave small files with overlapping ranges. Afterwards a lookup skips all others
         by their minimum and maximum, or by a Bloom filter if it uses the second key column.
         """
-        if not self.is_empty(table):
-            options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in table.grain[1:]}
-            options["parquet.bloom.filter.adaptive.enabled"] = "true"
-            storage = self.storage(table)
-            storage.replace(_clustered(storage.read(), table), options=options)
-
-    def _check(self, table: TableSpec, rows: DataFrame) -> None:
-        beside = None
-        if not self.is_empty(table):
-            same_grain = narrow_to(self.read(table), rows, same_names(table.grain))
-            beside = same_grain.join(rows, table.primary_key, "left_anti")
-        per_constraint = (
-            violations(rows, table, self.read, beside)
-            .groupBy("constraint")
-            .agg(F.sum("row_count"), F.min("key"))
-            .collect()
-        )
-        if per_constraint:
-            raise ConstraintError(table, {row[0]: row[1:] for row in sorted(per_constraint)})
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.grain[1:]}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        self.storage(table).compact(table.grain, options=options)
 
 
 def layout(table: TableSpec) -> list[Column | str]:
@@ -184,8 +165,3 @@ def _with_partition(rows: DataFrame, table: TableSpec) -> DataFrame:
     if table.dated_by:
         return rows.withColumn(MONTH, key_to_month(table.dated_by))
     return rows.withColumn(KEY_BLOCK, F.expr(f"int({table.primary_key} DIV {KEYS_PER_BLOCK})"))
-
-
-def _clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
-    columns = [_partition_column(table), *table.grain]
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -13,6 +13,7 @@ from starmart.operators.joins import narrow_to, same_names
 from starmart.storage.published import PublishedTable
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
+from starmart.streaming.ledger import Ledger
 
 JOB = "overdue_orders"
 
@@ -34,21 +35,22 @@ def stream_overdue_orders(
     none is raised twice. Later events withdraw no alert.
     """
     alerts = overdue_orders(warehouse)
-    seen = warehouse.side_table(
-        f"streams/{JOB}/seen", "order_id bigint, status_id int, recorded_at timestamp_ntz"
-    )
+    schema = "order_id bigint, status_id int, recorded_at timestamp_ntz"
+    seen = Ledger(warehouse, JOB, schema, keys=["order_id"])
 
     def merge(batch: DataFrame, label: str) -> None:
         (latest,) = batch.agg(F.max("recorded_at")).first()
         if latest is None:
             return
         events = batch.where(F.isnotnull("order_id") & F.col("status_id").isin(STATUS_IDS))
-        seen.append(
+        seen.add(
             events.groupBy("order_id", "status_id").agg(F.min("recorded_at").alias("recorded_at"))
         )
-        judged_until, clock = alerts.version().mark or None, latest.isoformat(" ", "microseconds")
+        judged_until = alerts.version().marks.get("clock")
+        clock = latest.isoformat(" ", "microseconds")
         if judged_until is None or clock > judged_until:
-            alerts.append(_missed_deadlines(seen.read(), judged_until, clock, days_allowed), clock)
+            missed = _missed_deadlines(seen.read(), judged_until, clock, days_allowed)
+            alerts.append(missed, {"clock": clock})
 
     return merge_batches(history, "order_history", warehouse, JOB, merge, interval)
 

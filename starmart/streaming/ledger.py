@@ -1,0 +1,64 @@
+"""What a stream must remember of its earlier batches, kept in a table beside the warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import narrow_to, same_names
+from starmart.storage.warehouse import Warehouse
+
+ENTRY = "entry"
+
+
+class Ledger:
+    """Rows in numbered entries, one entry per batch. They are looked up by ``keys``.
+
+    Whenever ``merge_width`` folders of the same age have gathered, they are merged into one that
+    is sorted by key. The number of folders that a batch must open, and the number of times that
+    a row is rewritten, therefore grow only with the logarithm of the stream's age.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        job: str,
+        schema: str,
+        keys: Sequence[str],
+        merge_width: int = 16,
+    ) -> None:
+        self._table = warehouse.side_table(f"streams/{job}/seen", f"{schema}, {ENTRY} int")
+        self._keys = list(keys)
+        self._merge_width = merge_width
+
+    @property
+    def last_entry(self) -> int:
+        """The number of the latest entry, or 0."""
+        return self._table.version().marks.get(ENTRY, 0)
+
+    def read(self) -> DataFrame:
+        """All rows, each with the number of its ``entry``."""
+        return self._table.read()
+
+    def about(self, batch: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``batch``."""
+        rows = self.read().drop(ENTRY)
+        return narrow_to(rows, batch, same_names(self._keys)) if self.last_entry else rows
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """One row of ``batch`` for each key that the ledger lacks."""
+        return batch.dropDuplicates(self._keys).join(self.about(batch), self._keys, "left_anti")
+
+    def add(self, rows: DataFrame) -> int:
+        """Make ``rows`` the next entry, and return its number."""
+        entry = self.last_entry + 1
+        self._table.append(rows.withColumn(ENTRY, F.lit(entry)), {ENTRY: entry})
+        folders, remainder = 1, entry
+        while remainder % self._merge_width == 0:
+            folders += self._merge_width - 1
+            remainder //= self._merge_width
+        if folders > 1:
+            self._table.compact(self._keys, newest=folders)
+        return entry

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import date_key, time_key
+from starmart.functions.dates import split_moment
 from starmart.model.milestones import MILESTONES, Milestone
 from starmart.model.tables import FACT_ORDER_LIFE_CYCLE
-from starmart.operators.events import pivot_first
 from starmart.operators.joins import narrow_to, same_names
 from starmart.operators.merge import overwrite, stored_name
 from starmart.plans import facts
@@ -23,6 +22,7 @@ from starmart.storage.quarantine import Quarantine
 from starmart.storage.scratch import Workspace
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
+from starmart.streaming.ledger import ENTRY, Ledger
 
 BY_ORDER = same_names(["order_id"])
 
@@ -55,16 +55,15 @@ def stream_master_changes(
     table, job = master.table, f"{master.source}_changes"
     types = {field.name: field.type for field in table.fields}
     columns = ", ".join(f"{name} {types[name]}" for name in master.columns)
-    seen = warehouse.side_table(
-        f"streams/{job}/seen", f"changed_at timestamp_ntz, change_id bigint, {columns}"
-    )
+    schema = f"changed_at timestamp_ntz, change_id bigint, {columns}"
+    seen = Ledger(warehouse, job, schema, keys=table.grain)
     quarantine = Quarantine(warehouse, table, "source_change")
-    by_key = same_names(table.grain)
 
     def apply(accepted: DataFrame) -> None:
-        seen.append(master.latest_changes(accepted))
-        winners = master.latest_changes(narrow_to(seen.read(), accepted, by_key))
-        stored = warehouse.read_matching(table, accepted, by_key)
+        entry = seen.add(master.latest_changes(accepted))
+        arrived = seen.read().where(F.col(ENTRY) == entry)
+        winners = master.latest_changes(seen.about(arrived))
+        stored = warehouse.read_matching(table, arrived, same_names(table.grain))
         warehouse.save(table, overwrite(stored, master.shape(winners), table))
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -89,24 +88,22 @@ def stream_life_cycle(
     stream set from them; no other set milestone ever changes.
     """
     table, job = FACT_ORDER_LIFE_CYCLE, "life_cycle"
-    seen = warehouse.side_table(
-        f"streams/{job}/seen",
-        "order_id bigint, status_id int, recorded_at timestamp_ntz, status_date timestamp_ntz",
-    )
+    schema = "order_id bigint, status_id int, recorded_at timestamp_ntz, status_date timestamp_ntz"
+    seen = Ledger(warehouse, job, schema, keys=["order_id"])
     revisable = {milestone.date_key: _was_set_by_beaten(milestone) for milestone in MILESTONES}
 
     def merge(batch: DataFrame, label: str) -> None:
-        arrived = facts.within_calendar(facts.status_events(batch), warehouse)
+        arrived = facts.dated_events(batch, warehouse)
         with Workspace(warehouse.spark) as work:
-            earlier = narrow_to(seen.read(), batch, BY_ORDER)
-            first = work.materialize(_first_events(earlier, arrived))
-            times = facts.milestone_times(first).join(_beaten_times(first), "order_id", "left")
+            first = work.materialize(_first_events(seen.about(batch), arrived))
+            beaten = facts.milestone_moments(first.where("beaten IS NOT NULL"), "beaten", "beaten_")
+            moments = facts.milestone_moments(first).join(beaten, "order_id", "left")
             orders = narrow_to(sources["cust_order"], first, BY_ORDER)
             stored = warehouse.read_matching(table, first, {"order_bk": "order_id"})
-            rows = facts.life_cycle_batch(times, orders, warehouse)
+            rows = facts.life_cycle_batch(moments, orders, warehouse)
             warehouse.save(table, facts.life_cycle_changes(stored, rows, revisable))
             # Remembered last: a batch that is repeated after a crash must find the same losers.
-            seen.append(first.where("is_new").drop("is_new", "beaten"))
+            seen.add(first.where("is_new").drop("is_new", "beaten"))
 
     return merge_batches(history, "order_history", warehouse, job, merge, interval)
 
@@ -128,13 +125,7 @@ def _first_events(seen: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def _beaten_times(first: DataFrame) -> DataFrame:
-    columns = {f"beaten_{milestone.stem}": milestone.status_id for milestone in MILESTONES}
-    contested = first.where("beaten IS NOT NULL")
-    return pivot_first(contested, "order_id", "status_id", "beaten", columns)
-
-
 def _was_set_by_beaten(milestone: Milestone) -> Column:
-    beaten = f"beaten_{milestone.stem}"
+    beaten_date, beaten_time = split_moment(f"beaten_{milestone.stem}")
     stored_date, stored_time = (F.col(stored_name(key)) for key in milestone.keys)
-    return (stored_date == date_key(beaten)) & (stored_time == time_key(beaten))
+    return (stored_date == beaten_date) & (stored_time == beaten_time)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import day_of, hour_start
+from starmart.functions.dates import falls_within, hour_start
 from starmart.model.milestones import STATUS_IDS
 from starmart.model.period import DEFAULT_CALENDAR, Period
-from starmart.model.star import Star
 from starmart.model.tables import DIM_SHIP_METHOD
-from starmart.operators.joins import keep_unknown, narrow_to, same_names
+from starmart.operators.joins import narrow_to, same_names
 from starmart.plans import facts
-from starmart.plans.view import follow
 from starmart.reports.measures import add_up, item_revenue, total_revenue, units
+from starmart.storage.published import PublishedTable
+from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
+from starmart.streaming.ledger import ENTRY, Ledger
+
+DAILY_SALES = "daily_sales"
+HOURLY_STATUS_COUNTS = "hourly_status_counts"
 
 LATE_AFTER_HOURS = 24
 
@@ -31,45 +35,40 @@ class RunningSummary:
     neither loses an entry nor adds it twice.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, keys: Sequence[str], schema: str, ledger_schema: str
-    ) -> None:
-        self.name = name
+    def __init__(self, totals: PublishedTable, keys: Sequence[str], ledger: Ledger) -> None:
+        self._totals = totals
         self._keys = keys
-        self._totals = warehouse.side_table(name, schema)
-        self._ledger = warehouse.side_table(f"streams/{name}/seen", f"{ledger_schema}, entry int")
+        self.ledger = ledger
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
         return self._totals.read()
 
-    def unseen(self, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
-        """Each row of ``batch`` that the ledger lacks, once; ``on`` maps its ids to the batch's."""
-        seen = narrow_to(self._ledger.read(), batch, on)
-        ids = {column: kept for kept, column in on.items()}
-        return keep_unknown(batch.dropDuplicates(list(ids)), seen, ids)
-
     def add(self, rows: DataFrame, summarize: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Enter unseen ``rows``, and add ``summarize(uncounted, counted)`` to the sums."""
-        entry = self._ledger.version().mark + 1
-        self._ledger.append(rows.withColumn("entry", F.lit(entry)), entry)
-        ledger, totals = self._ledger.read(), self.read()
-        is_counted = F.col("entry") <= self._totals.version().mark
-        increase = summarize(ledger.where(~is_counted), ledger.where(is_counted))
+        entry = self.ledger.add(rows)
+        entered, totals = self.ledger.read(), self.read()
+        is_counted = F.col(ENTRY) <= self._totals.version().marks.get(ENTRY, 0)
+        increase = summarize(entered.where(~is_counted), entered.where(is_counted))
         sums = [F.sum(c).cast(kind).alias(c) for c, kind in totals.dtypes if c not in self._keys]
-        self._totals.replace(totals.unionByName(increase).groupBy(*self._keys).agg(*sums), entry)
+        updated = totals.unionByName(increase).groupBy(*self._keys).agg(*sums)
+        self._totals.replace(updated, {ENTRY: entry})
 
 
 def daily_sales(warehouse: Warehouse) -> RunningSummary:
     """The sales measures per order day and shipping method."""
+    totals = (
+        "date_sk int, method_id bigint, units bigint, orders bigint, "
+        "item_revenue decimal(20,2), total_revenue decimal(20,2)"
+    )
+    lines = (
+        "order_id bigint, line_id bigint, date_sk int, method_id bigint, "
+        "qty smallint, price decimal(10,2), total_price decimal(10,2)"
+    )
     return RunningSummary(
-        warehouse,
-        "daily_sales",
+        warehouse.side_table(DAILY_SALES, totals),
         keys=["date_sk", "method_id"],
-        schema="date_sk int, method_id bigint, units bigint, orders bigint, "
-        "item_revenue decimal(20,2), total_revenue decimal(20,2)",
-        ledger_schema="order_id bigint, line_id bigint, date_sk int, method_id bigint, "
-        "qty smallint, price decimal(10,2), total_price decimal(10,2)",
+        ledger=Ledger(warehouse, DAILY_SALES, lines, keys=["order_id", "line_id"]),
     )
 
 
@@ -96,25 +95,25 @@ def stream_daily_sales(
         return add_up(marked.fillna(1, ["orders"]), "date_sk", "method_id")
 
     def merge(batch: DataFrame, label: str) -> None:
-        fresh = summary.unseen(batch, same_names(["order_id", "line_id"]))
+        fresh = summary.ledger.unseen(batch)
         sold = facts.screen_lines(fresh, narrow_to(orders, batch, by_order), dimensions).accepted()
-        sold = follow(sold, "fk_ship_method", dimensions, DIM_SHIP_METHOD, method_id="method_id_bk")
+        sold = dimensions.follow(sold, "fk_ship_method", DIM_SHIP_METHOD, method_id="method_id_bk")
         entries = sold.selectExpr(
             "order_id", "line_id", "fk_date AS date_sk", "method_id", "qty", "price", "total_price"
         )
         summary.add(entries, summarize)
 
-    return merge_batches(lines, "order_line", warehouse, summary.name, merge, interval)
+    return merge_batches(lines, "order_line", warehouse, DAILY_SALES, merge, interval)
 
 
 def hourly_status_counts(warehouse: Warehouse) -> RunningSummary:
     """The events per hour and status, and how many were recorded over a day after they happened."""
+    totals = "hour_start timestamp_ntz, status_id int, event_count bigint, late_events bigint"
+    events = "history_id bigint, hour_start timestamp_ntz, status_id int, is_late boolean"
     return RunningSummary(
-        warehouse,
-        "hourly_status_counts",
+        warehouse.side_table(HOURLY_STATUS_COUNTS, totals),
         keys=["hour_start", "status_id"],
-        schema="hour_start timestamp_ntz, status_id int, event_count bigint, late_events bigint",
-        ledger_schema="history_id bigint, hour_start timestamp_ntz, status_id int, is_late boolean",
+        ledger=Ledger(warehouse, HOURLY_STATUS_COUNTS, events, keys=["history_id"]),
     )
 
 
@@ -134,10 +133,9 @@ def stream_hourly_status_counts(
 
     def merge(batch: DataFrame, label: str) -> None:
         usable = batch.where(
-            F.col("status_id").isin(STATUS_IDS)
-            & day_of("status_date").between(calendar.first, calendar.last)
+            F.col("status_id").isin(STATUS_IDS) & falls_within("status_date", calendar)
         )
-        entries = summary.unseen(usable, same_names(["history_id"])).select(
+        entries = summary.ledger.unseen(usable).select(
             "history_id",
             hour_start("status_date").alias("hour_start"),
             "status_id",
@@ -145,4 +143,4 @@ def stream_hourly_status_counts(
         )
         summary.add(entries, summarize)
 
-    return merge_batches(history, "order_history", warehouse, summary.name, merge, interval)
+    return merge_batches(history, "order_history", warehouse, HOURLY_STATUS_COUNTS, merge, interval)

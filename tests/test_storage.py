@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from starmart.model.period import Period
 from starmart.model.spec import Field, TableSpec, refers_to, text
+from starmart.storage.admission import ConstraintError
 from starmart.storage.catalog import register_database
 from starmart.storage.folder import Folder
 from starmart.storage.published import PublishedTable
 from starmart.storage.scratch import Workspace, materialize, shared_folder
-from starmart.storage.warehouse import KEYS_PER_BLOCK, ConstraintError, Warehouse
+from starmart.storage.warehouse import KEYS_PER_BLOCK, Warehouse
 from tests.comparing import rows_of
 from tests.plans import plan_of
 from tests.shops import dataframe
@@ -44,11 +45,11 @@ def warehouse(spark, tmp_path):
 @pytest.mark.parametrize("write", [PublishedTable.append, PublishedTable.replace])
 def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path, write):
     table = PublishedTable(spark, str(tmp_path), "id bigint")
-    table.append(spark.range(2), mark=2)
+    table.append(spark.range(2), marks={"last": 2})
     failing = spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException, match="lost"):
-        write(table, failing, mark=9)
-    assert (rows_of(table.read()), table.version().mark) == ([(0,), (1,)], 2)
+        write(table, failing, marks={"last": 9})
+    assert (rows_of(table.read()), table.version().marks) == ([(0,), (1,)], {"last": 2})
 
 
 def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
