@@ -66,6 +66,12 @@ def recluster(spark: SparkSession, args: Namespace) -> None:
     warehouse_loads.recluster(Warehouse.open(spark, args.warehouse))
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any more, for a clean-up while no job is running."""
+    for folder in Warehouse.open(spark, args.warehouse).superseded_folders():
+        print(folder)
+
+
 def audit(spark: SparkSession, args: Namespace) -> int:
     """List the stored keys that break a constraint, and exit with status 1 if there are any."""
     offending = materialize(audits.offending_keys(Warehouse.open(spark, args.warehouse)))
@@ -157,6 +163,7 @@ def build_parser() -> ArgumentParser:
     argument("--with-changes", action="store_true", help="apply the edits in source_change too")
     argument("--database", help="also publish the tables under this name in the Spark catalog")
     add(recluster, stored)
+    add(superseded, stored)
     add(audit, stored, shows)
     argument = add(run, shows)
     argument("job", choices=jobs.JOBS, metavar="job", help="a name listed by the jobs command")

@@ -88,13 +88,6 @@ def key_to_day(key: ColumnOrName) -> Column:
     return F.make_date(key_to_year(key), key_to_month(key) % 100, key % 100)
 
 
-def is_date_key(key: ColumnOrName) -> Column:
-    """False for an integer that stands for no date, such as 20230229; true for a null."""
-    key, zero = as_column(key), F.lit(0)
-    parts = key_to_year(key), key_to_month(key) % 100, key % 100
-    return key.isNull() | F.try_make_timestamp_ntz(*parts, zero, zero, zero).isNotNull()
-
-
 def keys_to_timestamp(date: ColumnOrName, time: ColumnOrName) -> Column:
     """The moment that a date key and a time key stand for."""
     return key_to_day(date).cast("timestamp_ntz") + F.make_dt_interval(secs=as_column(time))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starmart.learning import deliveries, demand, recommendations, returns, segments
 from starmart.plans import rehearsals, steps, table_loads, warehouse_loads
-from starmart.quality import audits, rejects, source_checks
+from starmart.quality import audits, masters, rejects, source_checks
 from starmart.reports import authors, books, customers, estimates, fulfilment, sales, status_log
 from starmart.sources import staging
 
@@ -35,7 +35,7 @@ JOB_GROUPS = {
     "Reports": jobs_in(sales, books, authors, customers, fulfilment, status_log),
     "Estimates": jobs_in(estimates),
     "Models": jobs_in(deliveries, returns, demand, recommendations, segments),
-    "Data quality": jobs_in(source_checks, rejects, audits),
+    "Data quality": jobs_in(source_checks, rejects, masters, audits),
     "Loads": jobs_in(staging, warehouse_loads, table_loads),
     "Rehearsals": jobs_in(rehearsals),
     "Load steps": jobs_in(steps),

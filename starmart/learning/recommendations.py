@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from starmart.model.period import Period
 from starmart.model.tables import DIM_BOOK, DIM_CUSTOMER, FACT_ORDER_LINE
 from starmart.operators.baskets import top_companions
+from starmart.operators.conform import union_all
 from starmart.operators.constraints import count_by
 from starmart.operators.ordering import number_rows, top_per_group
 from starmart.plans.view import open_star
+from starmart.session import run_together
 from starmart.storage.scratch import materialize
 
 DEFAULT_SPLIT = date(2025, 7, 1)
@@ -20,6 +23,9 @@ DEFAULT_SPLIT = date(2025, 7, 1)
 # Imaginary further orders of each book, which mute the votes of books that were rarely sold.
 SHRINKAGE = 10
 
+# The vote against a book that the customer has already, which outweighs any votes for it.
+_VETO = -(2**62)
+
 _RANKS_PER_ROW = 1_000
 
 
@@ -41,21 +47,24 @@ def recommend_books(
     lines = star.read(FACT_ORDER_LINE, Period(date.min, split - timedelta(days=1)))
     lines = star.follow(lines, "fk_book", DIM_BOOK, item="book_id_bk")
     sold = materialize(lines.selectExpr("fk_customer", "order_id_bk AS basket", "item"))
-    owned = materialize(sold.select("fk_customer", "item").distinct())
-    popularity = number_rows(count_by(owned, ["item"]), "rank", [F.desc("row_count"), "item"])
+    (owned, popularity), companions = run_together(
+        spark, partial(_ownership, sold), partial(top_companions, sold, neighbours)
+    )
     model = materialize(
-        top_companions(sold, neighbours)
-        .join(popularity.selectExpr("item AS companion", "rank"), "companion")
+        companions.join(popularity.selectExpr("item AS companion", "rank"), "companion")
         # Votes are whole millionths, so that their sum does not depend on the order of adding.
         .selectExpr("item", "rank", f"shared * 1000000 DIV (baskets + {SHRINKAGE}) AS vote")
     )
+    ballots = [
+        owned.join(model, "item"),
+        _popular_enough(owned, places).withColumn("vote", F.lit(0)),
+        owned.join(popularity, "item").withColumn("vote", F.lit(_VETO)),
+    ]
     scores = (
-        owned.join(model, "item")
-        .select("fk_customer", "rank", "vote")
-        .unionByName(_popular_enough(owned, places).withColumn("vote", F.lit(0)))
+        union_all(ballot.select("fk_customer", "rank", "vote") for ballot in ballots)
         .groupBy("fk_customer", "rank")
         .agg((F.sum("vote") / 1e6).alias("score"))
-        .join(owned.join(popularity, "item"), ["fk_customer", "rank"], "left_anti")
+        .where("score >= 0")
     )
     best = top_per_group(scores, ["fk_customer"], [F.desc("score"), "rank"], places, "place")
     named = star.follow(best, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
@@ -64,6 +73,12 @@ def recommend_books(
     )
 
 
+def _ownership(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who owns which book, and the books with their ``rank`` by number of owners."""
+    owned = materialize(sold.select("fk_customer", "item").distinct())
+    return owned, number_rows(count_by(owned, ["item"]), "rank", [F.desc("row_count"), "item"])
+
+
 def _popular_enough(owned: DataFrame, places: int) -> DataFrame:
     """For each customer, enough of the top popularity ranks to hold ``places`` unowned books.
 

@@ -4,18 +4,28 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 (ICDE 2020). In each pass every node joins the neighbour with the lowest pseudo-random rank, and
 the graph is rebuilt on those representatives. It shrinks by a constant factor each time, so the
 passes grow with the logarithm of its size and not with the length of its longest chain.
+
+The contracted graph is also flattened within each of its partitions. That does little while it is
+large, but saves the many last passes that would each handle only a few edges.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import look_up
 from starmart.storage.scratch import Workspace, materialize
 
+# A million edges, at Spark's default Arrow batch size.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge ``(a, b)`` ties to another node.
@@ -29,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes = []
         for seed in count():
             passes.append(work.materialize(_representatives(edges, seed)))
-            edges = work.materialize(_simple(_contract(edges, passes[-1])))
+            edges = work.materialize(_flatten(_simple(_contract(edges, passes[-1])), seed + 1))
             if edges.isEmpty():
                 break
         labels = passes.pop()
@@ -69,7 +79,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's lowest-ranked neighbour, counting itself."""
-    rank = f"xxhash64({{}}, {seed})".format
+    rank = partial(_rank, seed=seed)
     candidates = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if({rank('a')} <= {rank('b')}, a, b) AS better"
     )
@@ -82,3 +92,33 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     edges = look_up(edges, representatives, {"a": "node"}, {"new_a": "component"})
     edges = look_up(edges, representatives, {"b": "node"}, {"new_b": "component"})
     return edges.selectExpr("new_a AS a", "new_b AS b")
+
+
+def _flatten(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace what each partition's edges connect by a star around its lowest-ranked node."""
+
+    # Closures are shipped with the task, so executors need not have this package installed.
+    def stars(part: pa.Table) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in part.columns)
+        _, first, ends = np.unique(np.r_[rank_a, rank_b], return_index=True, return_inverse=True)
+        nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+        is_leaf = nodes[root] != nodes
+        return pa.record_batch({"a": nodes[root][is_leaf], "b": nodes[is_leaf]})
+
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while part := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield stars(pa.Table.from_batches(part))
+
+    # The hash of a 64-bit integer is a bijection, so a node's rank also identifies it.
+    ranked = edges.selectExpr("a", "b", f"{_rank('a', seed)} AS x", f"{_rank('b', seed)} AS y")
+    return ranked.mapInArrow(in_parts, edges.schema)
+
+
+def _rank(node: str, seed: int) -> str:
+    return f"xxhash64({seed}, bigint({node}))"

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import ColumnOrName
+
+SALTS = 4096
+
 _SALT = "_salt"
 
 
@@ -23,19 +27,31 @@ def latest_per_key(
     return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
 
 
-def with_group_size(
-    df: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str], salts: int = 256
+def with_group_figures(
+    df: DataFrame,
+    keys: Sequence[str],
+    figures: Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]],
+    spread_by: Sequence[str],
 ) -> DataFrame:
-    """Add as ``name`` the number of rows that share the row's non-null ``keys``.
+    """Add each ``{name: (aggregate, value)}`` over the rows that share the row's non-null ``keys``.
 
-    Each group is counted in up to ``salts`` parts, chosen by the ``spread_by`` columns. The
-    parts are added up and joined back part by part, so no task holds a whole group.
+    The aggregate must be able to merge its own results, as ``sum``, ``min`` and ``max`` can. Each
+    group is aggregated in up to ``SALTS`` parts, chosen by the ``spread_by`` columns. The parts
+    are merged and joined back part by part, so no task holds a whole group as a window's would.
     """
-    salted = df.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    sizes = (
+    salted = df.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    group = Window.partitionBy(*keys)
+    parts = (
         salted.groupBy(*keys, _SALT)
-        .agg(F.count("*").alias(name))
-        .withColumn(name, F.sum(name).over(Window.partitionBy(*keys)))
+        .agg(*(merge(value).alias(name) for name, (merge, value) in figures.items()))
+        .withColumns({name: merge(name).over(group) for name, (merge, _) in figures.items()})
     )
-    # An outer join, because the planner drops that altogether where the size goes unused.
-    return salted.join(sizes, [*keys, _SALT], "left").select(*df.columns, name)
+    # An outer join, because the planner drops that altogether where the figures go unused.
+    return salted.join(parts, [*keys, _SALT], "left").select(*df.columns, *figures)
+
+
+def with_group_size(
+    df: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add as ``name`` the number of rows in the row's group; see ``with_group_figures``."""
+    return with_group_figures(df, keys, {name: (F.sum, F.lit(1))}, spread_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, falls_within, moment_key, split_moment, time_key
 from starmart.functions.measures import line_total
-from starmart.model.milestones import MILESTONES, RECEIVED, Milestone
+from starmart.model.milestones import MILESTONES, RECEIVED, STATUS_IDS, Milestone
 from starmart.model.tables import (
     DIM_ADDRESS,
     DIM_BOOK,
@@ -78,6 +78,17 @@ def screen_lines(
     return Screened(rows, {reason: F.isnull(column) for reason, column in needed.items()})
 
 
+def screen_events(history: DataFrame, orders: DataFrame, star: Star) -> Screened:
+    """The rows of the status log, tested for a known order, status and day."""
+    known = orders.selectExpr("order_id", "order_id AS _header")
+    faults = {
+        "no_order": F.isnull("_header"),
+        "unknown_status": ~F.col("status_id").isin(STATUS_IDS).eqNullSafe(True),
+        "no_date": ~falls_within("status_date", star.calendar).eqNullSafe(True),
+    }
+    return Screened(history.join(known, "order_id", "left"), faults)
+
+
 def status_events(history: DataFrame, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
     """The log rows that name an order, a time and one of the milestones."""
     status_ids = [milestone.status_id for milestone in milestones]

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import equal_weight
-from starmart.model.tables import DIM_ADDRESS, DIM_AUTHOR, DIM_BOOK, DIM_CUST_ADD, DIM_CUSTOMER
+from starmart.model.spec import TableSpec
+from starmart.model.tables import (
+    DIM_ADDRESS,
+    DIM_AUTHOR,
+    DIM_BOOK,
+    DIM_BOOK_AUTHOR,
+    DIM_CUST_ADD,
+    DIM_CUSTOMER,
+)
 from starmart.operators.conform import project
 from starmart.operators.groups import latest_per_key, with_group_size
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.screening import Screened, value_faults
 from starmart.plans.dimensions import ADDRESS_STATUS, MISSING_LOOKUP
+from starmart.sources.schemas import SOURCE_COLUMNS
 from starmart.sources.tables import Sources
 from starmart.storage.star import Star
 
@@ -75,3 +87,23 @@ def bridge_rows(credits: DataFrame, stored: DataFrame | None = None) -> DataFram
         pairs = pairs.union(stored.select(*pairs.columns))
     sized = with_group_size(pairs.distinct(), ["book_bk"], "authors", spread_by=["author_bk"])
     return sized.withColumn("weighting_factor", equal_weight("authors")).drop("authors")
+
+
+@dataclass(frozen=True)
+class Link:
+    """A many-to-many table, its source table, and the test that the source's rows must pass."""
+
+    table: TableSpec
+    source: str
+    screen: Callable[[Sources, Star], Screened]
+
+    @property
+    def pair(self) -> list[str]:
+        """The two source columns that identify a row of the table."""
+        return list(SOURCE_COLUMNS[self.source])[:2]
+
+
+ADDRESS_LINK = Link(DIM_CUST_ADD, "customer_address", screen_address_records)
+AUTHOR_BRIDGE = Link(DIM_BOOK_AUTHOR, "book_author", screen_credits)
+
+LINKS = (ADDRESS_LINK, AUTHOR_BRIDGE)

@@ -6,7 +6,7 @@ the restart of a load that was interrupted. A step that finds nothing new change
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -71,7 +71,8 @@ class Loader:
             partial(self.load_masters, BOOKS, AUTHORS, SHIP_METHODS),
             partial(self.load_calendars, calendar),
         )
-        run_together(self.spark, self.load_link, self.load_bridge, self.load_facts)
+        children = (self.load_link, self.load_bridge, self.load_facts)
+        run_together(self.spark, *children, self.quarantine_status_events)
 
     def load_calendars(self, calendar: Period = DEFAULT_CALENDAR) -> None:
         """Store the clock if it is missing, and extend the days without a gap to ``calendar``."""
@@ -143,7 +144,7 @@ class Loader:
             run_together(
                 self.spark,
                 partial(self.warehouse.write, table, numbered.where(~is_rejected)),
-                self._quarantine(table, "order_line", rejected),
+                partial(self._quarantine, table, "order_line", rejected),
             )
 
     def load_life_cycle(self, milestones: Sequence[Milestone] = MILESTONES) -> None:
@@ -159,6 +160,12 @@ class Loader:
         batch = facts.life_cycle_batch(moments, self.sources["cust_order"], self.warehouse)
         self.warehouse.save(table, facts.life_cycle_changes(stored, batch))
 
+    def quarantine_status_events(self) -> None:
+        """File the rows of the status log that can set no milestone, which the snapshot skips."""
+        history, orders = self.sources["order_history"], self.sources["cust_order"]
+        rejected = facts.screen_events(history, orders, self.warehouse).rejected().distinct()
+        self._quarantine(FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
+
     def _store_master(self, master: Master, rows: DataFrame) -> None:
         screened = {master.source: master.screen(self.sources)}
         if self.with_changes:
@@ -172,8 +179,11 @@ class Loader:
         run_together(
             self.spark,
             partial(self.warehouse.save, table, changes),
-            *(self._quarantine(table, name, each.rejected()) for name, each in screened.items()),
+            *(
+                partial(self._quarantine, table, source, candidates.rejected())
+                for source, candidates in screened.items()
+            ),
         )
 
-    def _quarantine(self, table: TableSpec, source: str, rejected: DataFrame) -> Callable[[], None]:
-        return partial(Quarantine(self.warehouse, table, source).add, rejected, self.batch)
+    def _quarantine(self, table: TableSpec, source: str, rejected: DataFrame) -> None:
+        Quarantine(self.warehouse, table, source).add(rejected, self.batch)

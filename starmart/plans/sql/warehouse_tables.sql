@@ -86,6 +86,35 @@ titles_now AS (
     FROM book_version ORDER BY changed_at DESC NULLS LAST, change_id DESC
 ),
 
+-- The master rows that a first load rejects.
+rejected_master AS (
+    -- Concatenation gives null exactly if one of the required values is null.
+    SELECT table_name, business_key,
+           CASE WHEN unresolved THEN 'missing_lookup' WHEN required IS NULL THEN 'null_value'
+                ELSE 'too_long' END AS reason
+    FROM (
+        SELECT 'dim_ship_method', method_id, false, method_name || cost
+        FROM shipping_method ANTI JOIN methods USING (method_id)
+        UNION ALL
+        SELECT 'dim_customer', customer_id, false, first_name || last_name || email
+        FROM store_customer ANTI JOIN buyers USING (customer_id)
+        UNION ALL
+        SELECT 'dim_author', author_id, false, author_name
+        FROM author ANTI JOIN writers USING (author_id)
+        UNION ALL
+        SELECT 'dim_address', address_id, entry_id IS NULL,
+               street_number || street_name || city || entry_name
+        FROM address ANTI JOIN places USING (address_id)
+        LEFT JOIN lookup_entry ON list_name = 'country' AND entry_id = country_id
+        UNION ALL
+        SELECT 'dim_book', book_id, l.entry_id IS NULL OR p.entry_id IS NULL,
+               title || l.entry_code || l.entry_name || p.entry_name
+        FROM book ANTI JOIN titles USING (book_id)
+        LEFT JOIN lookup_entry l ON l.list_name = 'book_language' AND l.entry_id = language_id
+        LEFT JOIN lookup_entry p ON p.list_name = 'publisher' AND p.entry_id = publisher_id
+    ) AS rejected (table_name, business_key, unresolved, required)
+),
+
 -- The link between customers and addresses.
 named_record AS (
     SELECT customer_address.*, entry_name AS address_status

@@ -19,7 +19,6 @@ from starmart.model.period import DEFAULT_CALENDAR, Period
 from starmart.model.spec import TableSpec
 from starmart.model.tables import (
     DIM_BOOK_AUTHOR,
-    DIM_CUST_ADD,
     DIM_SHIP_METHOD,
     DIMENSIONS,
     FACT_ORDER_LINE,
@@ -29,8 +28,8 @@ from starmart.model.tables import (
 from starmart.operators.conform import union_all
 from starmart.operators.merge import overwrite
 from starmart.operators.screening import REASON
-from starmart.plans import links
 from starmart.plans.dimensions import MASTERS, MISSING_LOOKUP, SHIP_METHODS, Master
+from starmart.plans.links import LINKS
 from starmart.plans.table_loads import open_loader
 from starmart.session import run_together
 from starmart.storage.admission import ConstraintError
@@ -144,12 +143,8 @@ def load_dimensions(
     sources, warehouse = loader.sources, loader.warehouse
     loader.load_masters(*MASTERS)
     run_together(spark, loader.load_link, loader.load_bridge)
-    source_of = {master.table: master.source for master in MASTERS}
-    source_of |= {DIM_CUST_ADD: "customer_address", DIM_BOOK_AUTHOR: "book_author"}
-    pair_screens = {
-        DIM_CUST_ADD: links.screen_address_records,
-        DIM_BOOK_AUTHOR: links.screen_credits,
-    }
+    source_of = {load.table: load.source for load in MASTERS + LINKS}
+    links = {link.table: link for link in LINKS}
 
     def tally(rows: DataFrame, kind: str, each: str = "1L") -> DataFrame:
         return rows.selectExpr(f"'{kind}' AS kind", f"{each} AS amount")
@@ -162,8 +157,8 @@ def load_dimensions(
             tally(rejected, "rejected_rows"),
             tally(warehouse.read(table), "loaded_rows"),
         ]
-        if table in pair_screens:
-            pairs = pair_screens[table](sources, warehouse).accepted().groupBy(source.columns[:2])
+        if link := links.get(table):
+            pairs = link.screen(sources, warehouse).accepted().groupBy(link.pair)
             parts.append(tally(pairs.count(), "merged_rows", each="count - 1"))
         return union_all([*parts, tally(spark.range(1, numPartitions=1), "source_rows", "0L")])
 

@@ -1,6 +1,6 @@
 """What the loads leave out, and why.
 
-The two quarantine jobs screen the sources by the same rules as the loads, but store only the
+The quarantine jobs screen the sources by the same rules as the loads, but store only the
 rejects, so the effect of an extract can be reviewed before it is loaded.
 """
 
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import falls_within
 from starmart.model.milestones import RECEIVED, STATUS_IDS
-from starmart.model.tables import FACT_ORDER_LINE
+from starmart.model.spec import TableSpec
+from starmart.model.tables import FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
 from starmart.operators.conform import union_all
+from starmart.operators.constraints import count_by
 from starmart.operators.screening import REASON, Screened
 from starmart.plans import facts
 from starmart.plans.dimensions import MASTERS, Master
+from starmart.plans.links import LINKS, Link
+from starmart.plans.loader import Loader
 from starmart.plans.table_loads import open_loader
 from starmart.plans.view import SourceView
 from starmart.session import run_together
@@ -33,9 +37,8 @@ def rejected_dimension_rows(
     run = open_loader(spark, source_dir, warehouse_dir)
 
     def file_rejects(master: Master) -> DataFrame:
-        quarantine = Quarantine(run.warehouse, master.table, master.source)
-        quarantine.add(master.screen(run.sources).rejected(), run.batch)
-        return quarantine.read(run.batch).selectExpr(
+        rejected = master.screen(run.sources).rejected()
+        return _filed(run, master.table, master.source, rejected).selectExpr(
             f"'{master.table.name}' AS table_name",
             f"{id_column(master.source)} AS business_key",
             REASON,
@@ -44,6 +47,21 @@ def rejected_dimension_rows(
     return union_all(run_together(spark, *(partial(file_rejects, master) for master in MASTERS)))
 
 
+def rejected_link_rows(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the address records and author credits that cannot load; count them by pair."""
+    run = open_loader(spark, source_dir, warehouse_dir)
+    view = SourceView(run.sources)
+
+    def file_rejects(link: Link) -> DataFrame:
+        rejected = _filed(run, link.table, link.source, link.screen(run.sources, view).rejected())
+        counted = count_by(rejected, [*link.pair, REASON]).select(F.lit(link.table.name), "*")
+        return counted.toDF("table_name", "key_1", "key_2", REASON, "row_count")
+
+    return union_all(run_together(spark, *(partial(file_rejects, link) for link in LINKS)))
+
+
 def rejected_order_lines(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -51,9 +69,17 @@ def rejected_order_lines(
     run = open_loader(spark, source_dir, warehouse_dir)
     lines = facts.distinct_lines(run.sources["order_line"])
     screened = facts.screen_lines(lines, run.sources["cust_order"], SourceView(run.sources))
-    quarantine = Quarantine(run.warehouse, FACT_ORDER_LINE, "order_line")
-    quarantine.add(screened.rejected(), run.batch)
-    return quarantine.read(run.batch).drop(BATCH)
+    return _filed(run, FACT_ORDER_LINE, "order_line", screened.rejected())
+
+
+def rejected_status_events(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the rows of the status log that can set no milestone, and list them."""
+    run = open_loader(spark, source_dir, warehouse_dir)
+    history, orders = run.sources["order_history"], run.sources["cust_order"]
+    rejected = facts.screen_events(history, orders, SourceView(run.sources)).rejected()
+    return _filed(run, FACT_ORDER_LIFE_CYCLE, "order_history", rejected.distinct())
 
 
 def orders_without_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +103,10 @@ def orders_without_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame
     }
     left_out = Screened(orders.fillna(0, events.columns[1:]), faults).rejected()
     return left_out.selectExpr("order_id", REASON, "waiting AS waiting_events")
+
+
+def _filed(run: Loader, table: TableSpec, source: str, rejected: DataFrame) -> DataFrame:
+    """Put rejected rows into the quarantine, and read them back from it."""
+    quarantine = Quarantine(run.warehouse, table, source)
+    quarantine.add(rejected, run.batch)
+    return quarantine.read(run.batch).drop(BATCH)

@@ -79,8 +79,12 @@ def coauthor_circles(spark: SparkSession, location: str, period: Period | None =
     """
     star = open_star(spark, location)
     credits = star.read(DIM_BOOK_AUTHOR).selectExpr("author_bk AS author_id", "book_key_fk")
-    authors, books = linked_groups(credits, "author_id", "book_key_fk", "circle")
-    sold_books = books.join(revenue_per_book(star, period), "book_key_fk", "left")
+    (authors, books), revenue = run_together(
+        spark,
+        partial(linked_groups, credits, "author_id", "book_key_fk", "circle"),
+        partial(materialize, revenue_per_book(star, period)),
+    )
+    sold_books = books.join(revenue, "book_key_fk", "left")
     circles = (
         authors.unionByName(sold_books, allowMissingColumns=True)
         .groupBy("circle")

@@ -2,8 +2,8 @@
 
 Nearly all batches pass, so the check is built to say so cheaply. Surrogate keys have no gaps and
 rows are never removed, which makes a reference sound exactly if it lies within its parent's range
-of keys: a comparison in the scan that tests the values, and no join. Only a batch that fails is
-examined key by key, to say what is wrong with it.
+of keys: a comparison in the scan that tests the values. Only references to dates and to business
+keys take a join, and only a batch that fails is examined key by key, to say what is wrong.
 """
 
 from __future__ import annotations
@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import any_of
-from starmart.functions.dates import is_date_key
-from starmart.model.period import Period
 from starmart.model.spec import ForeignKey, TableSpec
-from starmart.model.tables import DIM_DATE
 from starmart.operators.constraints import (
     TableReader,
     declared_parents,
@@ -52,6 +49,11 @@ class KeyRange:
     lowest: int = 1
     highest: int = 0
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether every number from the lowest to the highest is a key."""
+        return self.size == self.highest - self.lowest + 1
+
     def merged(self, other: KeyRange, shared: int = 0) -> KeyRange:
         """The keys of both, of which ``shared`` occur in each."""
         if not self.size:
@@ -92,11 +94,6 @@ def admit(
 
 def _within_parent(reference: ForeignKey, keys: KeyRange) -> Column | None:
     """A test of the reference against its parent's range, or None if it takes a join."""
-    if reference.parent_column != reference.parent.primary_key:
-        return None
-    within = F.col(reference.column).between(keys.lowest, keys.highest)
-    if keys.size == keys.highest - keys.lowest + 1:
-        return within
-    if reference.parent is DIM_DATE and keys.size == Period.of_keys(keys.lowest, keys.highest).days:
-        return within & is_date_key(reference.column)
+    if reference.parent_column == reference.parent.primary_key and keys.is_dense:
+        return F.col(reference.column).between(keys.lowest, keys.highest)
     return None

@@ -31,6 +31,11 @@ class Folder:
         """The last path component of everything that matches a glob, sorted."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern))]
 
+    def holders(self, pattern: str) -> list[str]:
+        """The full path of the folder around everything that matches a glob."""
+        matches = self._files.globStatus(self._at(pattern))
+        return [entry.getPath().getParent().toString() for entry in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others."""
         matches = self._files.globStatus(self._at(pattern))

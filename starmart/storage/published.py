@@ -23,6 +23,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.folder import Folder
+from starmart.storage.scratch import parquet_writer
+
+VERSIONS = "_versions"
 
 Marks = Mapping[str, int | str]
 
@@ -51,7 +54,7 @@ class PublishedTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._versions = Folder(spark, f"{path}/{VERSIONS}")
         self._latest = Version(0, schema)
         # Published folders never change, so their file listing can be reused.
         self._scan = lru_cache(maxsize=1)(self._scan_folders)
@@ -66,8 +69,7 @@ class PublishedTable:
         known = self._latest.number
         if known and not self._versions.has(_file_name(known + 1)):
             return self._latest
-        if name := self._versions.last_name("*.json"):
-            found = Version(**json.loads(self._versions.read_text(name)))
+        if found := _latest_in(self._versions):
             if found.schema != self.schema:
                 raise ValueError(f"{self.path} is stored as ({found.schema}), not ({self.schema})")
             self._latest = found
@@ -126,11 +128,11 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> list[str]:
         load = f"load=x{uuid4().hex}"
-        writer = rows.write.options(**options)
+        writer = parquet_writer(rows).options(**options)
         if self.partition_by is None:
-            writer.parquet(f"{self.path}/{load}")
+            writer.save(f"{self.path}/{load}")
             return [load]
-        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{load}")
+        writer.partitionBy(self.partition_by).save(f"{self.path}/{load}")
         partitions = Folder(self.spark, f"{self.path}/{load}").names(f"{self.partition_by}=*")
         return [f"{load}/{partition}" for partition in partitions]
 
@@ -143,5 +145,23 @@ class PublishedTable:
         self._latest = version
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of the table at ``path`` that its latest version does not use.
+
+    They are left by replaced rows and by failed writes, but include those of a running write.
+    """
+    table, version = Folder(spark, path), _latest_in(Folder(spark, f"{path}/{VERSIONS}"))
+    in_use = set(version.folders if version else [])
+    partitioned = {folder.split("/")[0] for folder in in_use if "/" in folder}
+    present = [load for load in table.names("load=*") if load not in partitioned]
+    present += [f"{load}/{name}" for load in partitioned for name in table.names(f"{load}/*=*")]
+    return [f"{path}/{folder}" for folder in sorted(present) if folder not in in_use]
+
+
+def _latest_in(versions: Folder) -> Version | None:
+    name = versions.last_name("*.json")
+    return Version(**json.loads(versions.read_text(name))) if name else None
+
+
 def _file_name(number: int) -> str:
     return f"{number:09d}.json"

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.storage.folder import OwnFolder
 
@@ -47,9 +47,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark).path}/{label}-{uuid4().hex}"
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for ids, which rarely repeat enough to repay them."""
+    ids = (name for name, kind in df.dtypes if kind == "bigint")
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in ids}
+    return df.write.format("parquet").options(**options)
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return a scan of that folder."""
-    df.write.parquet(path)
+    parquet_writer(df).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

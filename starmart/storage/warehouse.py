@@ -17,7 +17,7 @@ from starmart.operators.merge import assign_keys
 from starmart.session import run_together
 from starmart.storage.admission import KeyRange, admit
 from starmart.storage.folder import Folder
-from starmart.storage.published import PublishedTable
+from starmart.storage.published import VERSIONS, PublishedTable, superseded_folders
 from starmart.storage.scratch import Workspace, scratch_path
 from starmart.storage.star import Star
 
@@ -151,6 +151,14 @@ class Warehouse(Star):
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         self.storage(table).compact(table.grain, options=options)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table's latest version uses, side tables included.
+
+        The library never deletes them. Doing so is safe while no job reads or writes here.
+        """
+        tables = Folder(self.spark, self.location).holders(f"{{*,*/*/*}}/{VERSIONS}")
+        return [folder for table in tables for folder in superseded_folders(self.spark, table)]
+
 
 def layout(table: TableSpec) -> list[Column | str]:
     """The order in which a table's rows are numbered and stored: by month, then by grain."""

@@ -31,6 +31,8 @@ def test_load_stream_recluster_audit_and_query(spark, shop, tmp_path, capsys):
     write_rows(feed / "1.parquet", "order_line", [(103, 10, 40, "1000.00")])
     command(spark, "stream", extracts, warehouse, "order_lines", feed)
     command(spark, "recluster", warehouse)
+    command(spark, "superseded", warehouse)
+    assert capsys.readouterr().out.count("/fact_order_line/load=") == 2
     assert command(spark, "audit", warehouse) == 0
     capsys.readouterr()
     command(spark, "sql", warehouse, "SELECT sum(total_price) FROM fact_order_line")

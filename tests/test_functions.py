@@ -31,6 +31,14 @@ def evaluate(spark, schema, rows, column):
 def test_time_rounds_while_the_day_stays(spark, moment, keys):
     moments = dataframe(spark, "t timestamp_ntz", [(moment,)])
     assert moments.select(dates.date_key("t"), dates.time_key("t")).first() == keys
+    packed = moments.select(dates.moment_key("t").alias("moment"))
+    assert packed.select(*dates.split_moment("moment")).first() == keys
+
+
+def test_a_days_last_half_second_sorts_last_although_its_time_key_is_zero(spark):
+    rows = [("2024-02-29 23:59:59.499",), ("2024-02-29 23:59:59.750",), ("2024-03-01 00:00:00",)]
+    first, second, third = evaluate(spark, "t timestamp_ntz", rows, dates.moment_key("t"))
+    assert first < second < third
 
 
 def test_keys_lead_back_to_the_moment_in_a_daylight_saving_gap(spark):

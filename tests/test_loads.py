@@ -87,10 +87,17 @@ def test_loading_again_publishes_nothing(spark, awkward_dir, awkward_warehouse):
     assert [awkward_warehouse.storage(table).version() for table in TABLES] == before
 
 
-def test_a_load_quarantines_every_rejected_line(awkward_dir, awkward_warehouse):
-    rejected = Quarantine(awkward_warehouse, FACT_ORDER_LINE, "order_line").read()
+@pytest.mark.parametrize(
+    ("table", "source", "statement"),
+    [
+        (FACT_ORDER_LINE, "order_line", "rejected_order_lines"),
+        (FACT_ORDER_LIFE_CYCLE, "order_history", "rejected_status_events"),
+    ],
+)
+def test_a_load_quarantines_every_reject(awkward_dir, awkward_warehouse, table, source, statement):
+    rejected = Quarantine(awkward_warehouse, table, source).read()
     (first_batch,) = rejected.agg(F.min("batch")).first()
-    wanted = expected("rejected_order_lines", awkward_dir)
+    wanted = expected(statement, awkward_dir)
     assert_same(rejected.where(F.col("batch") == first_batch), wanted, ignoring=["batch"])
 
 
@@ -193,6 +200,12 @@ def test_extending_the_calendar_appends_days_and_lets_a_milestone_in(warehouse,
     assert files < set(warehouse.read(DIM_DATE).inputFiles())
 
 
+def test_the_calendar_is_extended_without_a_gap(warehouse, later_load):
+    later_load().load_calendars(Period(date(2020, 1, 1), date(2020, 1, 31)))
+    assert warehouse.calendar == Period(date(2020, 1, 1), date(2025, 12, 31))
+    assert warehouse.read(DIM_DATE).count() == warehouse.calendar.days
+
+
 def test_one_pass_per_milestone_equals_one_pass_for_all(spark, awkward_dir, awkward_warehouse):
     loader = open_loader(spark, awkward_dir)
     load_parents(loader, LIFE_CYCLE_PARENTS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.model.period import Period
 from starmart.operators.baskets import top_companions
 from starmart.operators.components import connected_components, linked_groups
+from starmart.operators.constraints import tally_keys
 from starmart.operators.events import status_sequences
 from starmart.operators.groups import latest_per_key, with_group_size
 from starmart.operators.joins import look_up_time, narrow_to
@@ -68,6 +69,22 @@ def test_running_totals_without_groups_and_descending(spread):
     assert rows_of(totals) == [(n, sum(range(n, 100))) for n in range(100)]
 
 
+@a_few
+@given(st.lists(st.tuples(hot_keys, st.none() | hot_keys | st.integers(-130, 130)), min_size=40))
+@example([(5, -(2**63)), (5, -1), (5, 0), (5, 63), (5, 64), (5, 2**63 - 1), (5, None)])
+def test_tally_keys_counts_exactly_the_repeats(spread, rows):
+    tally = tally_keys(dataframe(spread, "a bigint, b bigint", rows), ["a", "b"], F.isnull("b"))
+    last = [b for _, b in rows if b is not None]
+    repeats, nulls = len(rows) - len(set(rows)), len(rows) - len(last)
+    extremes = min(last, default=None), max(last, default=None)
+    assert tally.first() == (len(rows), repeats, nulls, *extremes)
+
+
+def test_tally_keys_of_text(spark):
+    names = dataframe(spark, "name string", [("a",), ("A",), ("a",)])
+    assert tally_keys(names, ["name"]).first() == (3, 1, 0, "A", "a")
+
+
 def test_top_per_group_limits_before_the_shuffle(spread):
     rows = spread.range(100).selectExpr("id < 90 AS g", "id")
     top = top_per_group(rows, ["g"], [F.desc("id")], 2, "place")

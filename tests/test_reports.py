@@ -11,11 +11,12 @@ import pytest
 from starmart.jobs import JOBS, accepts
 from starmart.model.period import Period
 from starmart.plain_sql import plain_sql
-from starmart.reports import estimates, fulfilment, sales
+from starmart.plans.view import open_star
+from starmart.reports import authors, estimates, fulfilment, sales
 from tests.accuracy import frame
 from tests.comparing import assert_same, expected, run_sql
 from tests.plans import assert_scales, plan_of
-from tests.shops import write_extracts
+from tests.shops import SMALL_SHOP, write_extracts
 
 PERIOD = Period(date(2024, 2, 29), date(2025, 6, 30))
 ONLY_SALES_IN_PERIOD = (
@@ -63,6 +64,27 @@ def test_a_report_reads_only_the_fact_columns_it_needs(spark, awkward_warehouse)
     assert columns == ["order_id_bk", "fk_book", "price", "qty", "total_price"]
 
 
+def test_a_report_on_extracts_joins_the_books_once(spark, awkward_dir):
+    sketches = estimates.buyer_sketches(open_star(spark, awkward_dir))
+    assert plan_of(sketches, "formatted").count("/book.parquet") == 1
+
+
+def test_the_plan_for_crowded_books_gives_the_same_author_sales(spread, awkward_dir):
+    result = authors.sales_by_author(spread, awkward_dir, crowd=1)
+    assert_same(result, expected("sales_by_author", awkward_dir))
+
+
+def test_a_crowded_bestseller_is_not_paired_with_all_its_authors(spark, shop):
+    size, (book, *_) = 100_000, SMALL_SHOP["book"][0]
+    extracts = shop(
+        author=[(author, "Ann") for author in range(size)],
+        book_author=[(book, author, "2022-01-01") for author in range(size)],
+        order_line=[(line, 10, book, "1.00") for line in range(size)],
+    )
+    figures = authors.sales_by_author(spark, extracts).groupBy("units", "orders").count()
+    assert figures.collect() == [(size, 1, size)]
+
+
 def test_distinct_buyers_are_close(spark, sample_warehouse, data_dir, tmp_path):
     sketches = str(tmp_path / "sketches")
     result = estimates.approx_distinct_buyers(spark, sample_warehouse, sketch_dir=sketches)

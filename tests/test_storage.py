@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.model.period import Period
 from starmart.model.spec import Field, TableSpec, refers_to, text
-from starmart.storage.admission import ConstraintError
+from starmart.storage.admission import ConstraintError, KeyRange
 from starmart.storage.catalog import register_database
 from starmart.storage.folder import Folder
 from starmart.storage.published import PublishedTable
@@ -83,6 +83,7 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
         (VISITS, [(3, 30, 1, 20240105), (4, 30, 1, 20240105)], "grain"),
         (VISITS, [(3, 10, 1, 20250105)], "grain"),
         (VISITS, [(3, 30, 70, 20240105)], "foreign_key shop"),
+        (VISITS, [(3, 30, 0, 20240105)], "foreign_key shop"),
     ],
 )
 def test_a_batch_that_breaks_a_constraint_is_refused(spark, warehouse, table, rows, constraint):
@@ -93,6 +94,38 @@ def test_a_batch_that_breaks_a_constraint_is_refused(spark, warehouse, table, ro
     assert warehouse.storage(table).version() == before
 
 
+def test_a_reference_into_a_gap_of_the_parents_keys_is_refused(spark, warehouse):
+    warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, [(1, 70, "b"), (3, 72, "c")]))
+    assert warehouse.key_range(SHOPS) == KeyRange(size=2, lowest=1, highest=3)
+    visit = dataframe(spark, VISITS.ddl, [(3, 30, 2, 20240105)])
+    with pytest.raises(ConstraintError, match="foreign_key shop"):
+        warehouse.write(VISITS, visit)
+    warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, [(2, 71, "b")]))
+    assert warehouse.key_range(SHOPS).is_dense
+    warehouse.write(VISITS, visit)
+
+
+def test_a_reader_sees_what_another_writer_publishes(spark, warehouse):
+    Warehouse(spark, warehouse.location).write(SHOPS, dataframe(spark, SHOPS.ddl, [(2, 71, "b")]))
+    assert rows_of(warehouse.read(SHOPS), "id") == [(70,), (71,)]
+
+
+def test_superseded_folders_hold_only_replaced_rows(spark, warehouse):
+    notes = warehouse.side_table("streams/job/notes", "id bigint")
+    notes.append(spark.range(1))
+    assert warehouse.superseded_folders() == []
+
+    def folders():
+        files = [*warehouse.read(VISITS).inputFiles(), *notes.read().inputFiles()]
+        return {Path(urlparse(file).path).parent for file in files}
+
+    before = folders()
+    warehouse.write(VISITS, dataframe(spark, VISITS.ddl, [(2, 20, 1, 20240205)]))
+    notes.replace(spark.range(2))
+    superseded = {Path(urlparse(folder).path) for folder in warehouse.superseded_folders()}
+    assert superseded == before - folders() and len(superseded) == 2
+
+
 def test_an_empty_batch_publishes_nothing(spark, warehouse):
     before = warehouse.storage(VISITS).version()
     warehouse.save(VISITS, dataframe(spark, VISITS.ddl, []))

@@ -19,6 +19,7 @@ from starmart.storage.quarantine import Quarantine
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import alerts, loads, summaries
 from starmart.streaming.feeds import read_feed
+from starmart.streaming.ledger import Ledger
 from tests.comparing import assert_same, expected, rows_of
 from tests.shops import awkward_tables, write_rows
 
@@ -182,3 +183,14 @@ def test_an_alert_waits_until_its_deadline_has_passed(overdue):
     assert rows_of(raised.read()) == [alert]
     feed.deliver([(6, 1, 1, None, "2024-02-01")], [(7, 1, 4, None, "2024-03-01")])
     assert rows_of(raised.read()) == [alert]
+
+
+def test_a_ledger_merges_its_folders_and_forgets_nothing(spark, tmp_path):
+    ledger = Ledger(Warehouse(spark, str(tmp_path)), "job", "id bigint", ["id"], merge_width=2)
+    folders = []
+    for number in range(8):
+        ledger.add(spark.range(number, number + 1))
+        folders.append(len({os.path.dirname(file) for file in ledger.read().inputFiles()}))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert rows_of(ledger.read()) == [(number, number + 1) for number in range(8)]
+    assert rows_of(ledger.unseen(spark.range(6, 9).union(spark.range(8, 9)))) == [(8,)]
