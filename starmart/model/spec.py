@@ -46,8 +46,8 @@ class TableSpec:
     """A warehouse table, whose first field is its primary key.
 
     ``grain`` lists the business key columns that identify a row. Files are sorted by them, so
-    the column that is looked up most comes first. ``dated_by`` names a date key that never
-    changes once stored; its month partitions the table.
+    the column that is looked up most comes first. ``dated_by`` names the date key by which a
+    period selects rows of a fact. An ``accumulating`` fact revises its rows after storing them.
     """
 
     name: str
@@ -55,6 +55,7 @@ class TableSpec:
     grain: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     dated_by: str | None = None
+    accumulating: bool = False
 
     def __post_init__(self) -> None:
         named = {*self.grain, *(key.column for key in self.foreign_keys), self.dated_by}

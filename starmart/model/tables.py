@@ -179,6 +179,7 @@ FACT_ORDER_LIFE_CYCLE = TableSpec(
         *(refers_to(milestone.time_key, DIM_TIME) for milestone in MILESTONES),
     ),
     dated_by=RECEIVED.date_key,
+    accumulating=True,
 )
 
 CALENDARS = (DIM_DATE, DIM_TIME)

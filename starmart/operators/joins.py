@@ -6,6 +6,7 @@ measured size is under the threshold, and otherwise shuffles it and splits the h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -63,20 +64,22 @@ def keep_unknown(df: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Data
     return df.join(project(table, on), list(on), "left_anti")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def narrow_to(
+    table: DataFrame, batch: DataFrame, on: Mapping[str, str], exact_up_to: float = math.inf
+) -> DataFrame:
     """The rows of a large stored ``table`` that a ``batch`` mentions.
 
     Spark cannot broadcast the preserved side of an outer or anti join, so testing a small batch
     against a table would shuffle the whole table. Here the batch's range of the first key
     prunes the scan, and a semi join, which can broadcast a small batch, leaves only the
-    matches. Runs one small job, and reads the keys of ``batch`` twice.
+    matches. A batch of more than ``exact_up_to`` rows gets the whole range and skips that join.
+    Runs one small job, and reads the keys of ``batch`` twice.
     """
     keys = project(batch, on)
     leading = next(iter(on))
-    low, high = keys.agg(F.min(leading), F.max(leading)).first()
-    return table.where(F.col(leading).between(low, high)).join(
-        keys.distinct(), list(on), "left_semi"
-    )
+    low, high, size = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
+    in_range = table.where(F.col(leading).between(low, high))
+    return in_range if size > exact_up_to else in_range.join(keys.distinct(), list(on), "left_semi")
 
 
 def same_names(columns: Sequence[str]) -> dict[str, str]:

@@ -35,6 +35,7 @@ from starmart.session import run_together
 from starmart.sources.tables import Sources
 from starmart.storage.quarantine import Quarantine
 from starmart.storage.scratch import Workspace
+from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse, layout
 
 
@@ -122,13 +123,17 @@ class Loader:
         rows = links.bridge_rows(credits.accepted(), self.warehouse.read(DIM_BOOK_AUTHOR))
         self._store_dimension(DIM_BOOK_AUTHOR, rows, {"book_author": credits})
 
-    def load_order_lines(self) -> None:
-        """Append the lines that are not stored yet. Stored lines keep their shipping cost."""
+    def load_order_lines(self, dimensions: Star | None = None) -> None:
+        """Append the lines that are not stored yet. Stored lines keep their shipping cost.
+
+        ``dimensions`` may be a part of the warehouse that holds all that the lines refer to.
+        """
         table, lines = FACT_ORDER_LINE, self.sources["order_line"]
         source_names = {source: key for key, source in facts.LINE_GRAIN.items()}
-        stored = self.warehouse.read_matching(table, lines, facts.LINE_GRAIN)
+        stored = self.warehouse.read_near(table, lines, facts.LINE_GRAIN)
         unloaded = keep_unknown(facts.distinct_lines(lines), stored, source_names)
-        screened = facts.screen_lines(unloaded, self.sources["cust_order"], self.warehouse)
+        orders = self.sources["cust_order"]
+        screened = facts.screen_lines(unloaded, orders, dimensions or self.warehouse)
         is_rejected = F.col(REASON).isNotNull()
         with Workspace(self.spark) as work:
             # Rejected lines sort last and so use up no key. That lets the fact and the
@@ -155,7 +160,7 @@ class Loader:
         """
         table = FACT_ORDER_LIFE_CYCLE
         events = facts.dated_events(self.sources["order_history"], self.warehouse, milestones)
-        stored = self.warehouse.read_matching(table, events, {"order_bk": "order_id"})
+        stored = self.warehouse.read_near(table, events, {"order_bk": "order_id"})
         moments = facts.milestone_moments(events)
         batch = facts.life_cycle_batch(moments, self.sources["cust_order"], self.warehouse)
         self.warehouse.save(table, facts.life_cycle_changes(stored, batch))

@@ -78,12 +78,12 @@ def denormalized_books(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conformed_books(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same books in the dimension's column order and types."""
+    """The books with a language and publisher, in the dimension's column order and types."""
     return conform_types(denormalized_books(spark, source_dir), DIM_BOOK)
 
 
 def padded_language_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each of those books' language code, as typed and at the dimension's fixed width."""
+    """Each book's language code, as typed and at the dimension's fixed width."""
     padded = pad_code(LANGUAGE.code_column, DIM_BOOK.length_limits[LANGUAGE.code_column])
     books = denormalized_books(spark, source_dir)
     return books.select("book_id_bk", LANGUAGE.code_column, padded.alias("padded_code"))
@@ -193,7 +193,7 @@ def lines_with_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price plus shipping for those lines whose method exists; null where it does not fit."""
+    """Price plus shipping for each line with an order and method; null where it does not fit."""
     costed = joins.look_up(
         lines_with_headers(spark, source_dir),
         read_source(spark, source_dir, "shipping_method"),

@@ -136,9 +136,8 @@ def delivery_days_by_country(
         .agg(F.min("fk_address").alias("fk_address"))
     )
     delivered = star.read(FACT_ORDER_LIFE_CYCLE, period).where(reached(DELIVERED))
-    placed = star.follow(
-        delivered.join(destinations, "order_bk"), "fk_address", DIM_ADDRESS, "country_id"
-    )
+    delivered = delivered.join(destinations, "order_bk")
+    placed = star.follow(delivered, "fk_address", DIM_ADDRESS, "country_id")
     days = F.datediff(reached_on(DELIVERED), reached_on(RECEIVED)).alias("delivery_days")
     counts = placed.groupBy("country_id", METHOD, days).agg(F.count("*").alias("orders"))
     lane = Window.partitionBy("country_id", METHOD)

@@ -191,6 +191,5 @@ def daily_sales_trend(spark: SparkSession, location: str) -> DataFrame:
 
 def _names(dimension: DataFrame, key: str, *names: str) -> DataFrame:
     """One row per value of ``key``, with the names that the dimension repeats beside it."""
-    return dimension.select(key, *names).distinct().groupBy(key).agg(
-        *(F.max(name).alias(name) for name in names)
-    )
+    variants = dimension.select(key, *names).distinct()
+    return variants.groupBy(key).agg(*(F.max(name).alias(name) for name in names))

@@ -8,25 +8,23 @@ keys take a join, and only a batch that fails is examined key by key, to say wha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import any_of
-from starmart.model.spec import ForeignKey, TableSpec
-from starmart.operators.constraints import (
-    TableReader,
-    declared_parents,
-    missing_parents,
-    tally_keys,
-    violations,
-)
-from starmart.operators.joins import narrow_to, same_names
+from starmart.model.spec import TableSpec
+from starmart.operators.constraints import declared_parents, missing_parents, tally_keys, violations
+from starmart.operators.joins import same_names
 from starmart.operators.screening import value_faults
 from starmart.session import run_together
 
+if TYPE_CHECKING:
+    from starmart.storage.warehouse import Warehouse
+
 
 class ConstraintError(ValueError):
     """A batch was refused, and its table is unchanged.
@@ -54,6 +52,14 @@ class KeyRange:
         """Whether every number from the lowest to the highest is a key."""
         return self.size == self.highest - self.lowest + 1
 
+    def covers(self, column: str) -> Column:
+        """True where the column lies within the range."""
+        return F.col(column).between(self.lowest, self.highest)
+
+    def overlaps(self, other: KeyRange) -> bool:
+        """Whether some number lies within both ranges."""
+        return max(self.lowest, other.lowest) <= min(self.highest, other.highest)
+
     def merged(self, other: KeyRange, shared: int = 0) -> KeyRange:
         """The keys of both, of which ``shared`` occur in each."""
         if not self.size:
@@ -62,38 +68,37 @@ class KeyRange:
         return KeyRange(size, min(self.lowest, other.lowest), max(self.highest, other.highest))
 
 
-def admit(
-    rows: DataFrame, table: TableSpec, read: TableReader, key_range: Callable[[TableSpec], KeyRange]
-) -> KeyRange:
-    """The keys of a batch that is to insert or replace rows; else raises ``ConstraintError``.
-
-    ``read`` and ``key_range`` tell what is stored in ``table`` and in its parents.
-    """
-    key, grain = table.primary_key, table.grain
-    in_range = {fk: _within_parent(fk, key_range(fk.parent)) for fk in table.foreign_keys}
-    faults = [*value_faults(table, table.columns).values()]
-    faults += [~test for test in in_range.values() if test is not None]
-    parents = declared_parents([fk for fk, test in in_range.items() if test is None], read)
-    grains, beside = rows.select(*grain), None
-    if key_range(table).size:
-        beside = narrow_to(read(table), rows, same_names(grain)).join(rows, key, "left_anti")
-        grains = grains.union(beside.select(*grain))
-
-    by_key, by_grain, orphans = run_together(
-        rows.sparkSession,
-        tally_keys(rows, [key], any_of(faults)).first,
-        tally_keys(grains, grain).select("repeats").first,
-        lambda: missing_parents(rows, parents).count() if parents else 0,
-    )
-    if by_key.flagged or by_key.repeats or by_grain.repeats or orphans:
-        found = violations(rows, table, read, beside).groupBy("constraint")
-        summary = found.agg(F.sum("row_count"), F.min("key")).collect()
+def admit(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> KeyRange:
+    """The keys of a batch that is to insert or replace rows; else raises ``ConstraintError``."""
+    faults, joined = [*value_faults(table, table.columns).values()], []
+    for reference in table.foreign_keys:
+        known = warehouse.key_range(reference.parent)
+        if reference.parent_column == reference.parent.primary_key and known.is_dense:
+            faults.append(~known.covers(reference.column))
+        else:
+            joined.append(reference)
+
+    def count_repeated_grains() -> int:
+        grains = rows.select(*table.grain).union(_grains_beside(rows, table, warehouse))
+        return tally_keys(grains, table.grain).select("repeats").first().repeats
+
+    def count_orphans() -> int:
+        parents = declared_parents(joined, warehouse.read)
+        return missing_parents(rows, parents).count() if parents else 0
+
+    scan = tally_keys(rows, [table.primary_key], any_of(faults)).first
+    keys, *other_faults = run_together(warehouse.spark, scan, count_repeated_grains, count_orphans)
+    if keys.flagged or keys.repeats or any(other_faults):
+        found = violations(rows, table, warehouse.read, _grains_beside(rows, table, warehouse))
+        summary = found.groupBy("constraint").agg(F.sum("row_count"), F.min("key")).collect()
         raise ConstraintError(table, {row[0]: row[1:] for row in sorted(summary)})
-    return KeyRange(by_key.size, by_key.lowest, by_key.highest) if by_key.size else KeyRange()
+    return KeyRange(keys.size, keys.lowest, keys.highest) if keys.size else KeyRange()
 
 
-def _within_parent(reference: ForeignKey, keys: KeyRange) -> Column | None:
-    """A test of the reference against its parent's range, or None if it takes a join."""
-    if reference.parent_column == reference.parent.primary_key and keys.is_dense:
-        return F.col(reference.column).between(keys.lowest, keys.highest)
-    return None
+def _grains_beside(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> DataFrame:
+    """The grain of the stored rows that the batch might repeat, less those that it replaces."""
+    key, stored = table.primary_key, warehouse.key_range(table)
+    near = warehouse.read_near(table, rows, same_names(table.grain))
+    if stored.size and not rows.where(stored.covers(key)).isEmpty():
+        near = near.join(rows, key, "left_anti")
+    return near.select(*table.grain)

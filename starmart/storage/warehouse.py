@@ -21,12 +21,14 @@ from starmart.storage.published import VERSIONS, PublishedTable, superseded_fold
 from starmart.storage.scratch import Workspace, scratch_path
 from starmart.storage.star import Star
 
-# Facts are partitioned by month and dimensions by blocks of consecutive surrogate keys, so that
-# changing a row rewrites only a part of its table.
+# A fact that only grows is partitioned by month. Dimensions and accumulating facts are partitioned
+# by blocks of consecutive surrogate keys, so that changing a row rewrites a bounded part of them.
 MONTH = "month_key"
 KEY_BLOCK = "key_block"
 KEYS_PER_BLOCK = 10_000_000
 
+SMALL_BATCH_SHARE = 0.1
+
 
 class Warehouse(Star):
     """The warehouse in the folder ``location``, with one subfolder per table."""
@@ -76,16 +78,18 @@ class Warehouse(Star):
         """A table as it is now. With a ``period``, only that part of a fact is scanned."""
         rows = self.storage(table).read()
         if period:
-            rows = rows.where(
-                F.col(MONTH).between(*period.month_keys)
-                & F.col(table.dated_by).between(*period.date_keys)
-            )
+            rows = rows.where(F.col(table.dated_by).between(*period.date_keys))
+            if _partition_column(table) == MONTH:
+                rows = rows.where(F.col(MONTH).between(*period.month_keys))
         return rows.drop(_partition_column(table))
 
-    def read_matching(self, table: TableSpec, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
-        """The stored rows that ``batch`` mentions; ``on`` maps table columns to the batch's."""
-        stored = self.read(table)
-        return stored if self.is_empty(table) else narrow_to(stored, batch, on)
+    def read_near(self, table: TableSpec, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
+        """At least the stored rows that ``batch`` mentions; ``on`` maps table columns to its own.
+
+        They are singled out only if the batch is so much smaller than the table that this pays.
+        """
+        stored, size = self.read(table), self.key_range(table).size
+        return narrow_to(stored, batch, on, size * SMALL_BATCH_SHARE) if size else stored
 
     def is_empty(self, table: TableSpec) -> bool:
         """Whether the table has no rows; answered without a scan."""
@@ -122,24 +126,23 @@ class Warehouse(Star):
         """
         key, partition = table.primary_key, _partition_column(table)
         rows = _with_partition(rows.select(*table.columns), table)
-        batch = admit(rows, table, self.read, self.key_range)
+        batch = admit(rows, table, self)
         if not batch.size:
             return
         storage, before = self.storage(table), self.key_range(table)
-        if not before.size or batch.lowest > before.highest:
+        if not before.overlaps(batch):
             in_order = rows.sortWithinPartitions(partition, *table.grain)
             storage.append(in_order, asdict(before.merged(batch)))
             return
         stored = storage.read()
-        replaced, touched = (
-            stored.where(F.col(key).between(batch.lowest, batch.highest))
-            .join(rows, key, "left_semi")
-            .agg(F.count("*"), F.collect_set(partition))
-            .first()
-        )
+        if partition == KEY_BLOCK and before.is_dense:
+            replaced = rows.where(before.covers(key))
+        else:
+            replaced = stored.where(batch.covers(key)).join(rows, key, "left_semi")
+        shared, touched = replaced.agg(F.count("*"), F.collect_set(partition)).first()
         kept = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
         rewritten = storage.clustered(rows.unionByName(kept), table.grain)
-        storage.replace(rewritten, asdict(before.merged(batch, replaced)), touched)
+        storage.replace(rewritten, asdict(before.merged(batch, shared)), touched)
 
     def recluster(self, table: TableSpec) -> None:
         """Rewrite a table so that each file of a partition has its own range of business keys.
@@ -161,15 +164,18 @@ class Warehouse(Star):
 
 
 def layout(table: TableSpec) -> list[Column | str]:
-    """The order in which a table's rows are numbered and stored: by month, then by grain."""
+    """The order in which a table's rows are numbered: by month, then by grain.
+
+    A block of keys thus spans few months, and a period skips the other blocks by their statistics.
+    """
     return [key_to_month(table.dated_by), *table.grain] if table.dated_by else [*table.grain]
 
 
 def _partition_column(table: TableSpec) -> str:
-    return MONTH if table.dated_by else KEY_BLOCK
+    return MONTH if table.dated_by and not table.accumulating else KEY_BLOCK
 
 
 def _with_partition(rows: DataFrame, table: TableSpec) -> DataFrame:
-    if table.dated_by:
+    if _partition_column(table) == MONTH:
         return rows.withColumn(MONTH, key_to_month(table.dated_by))
     return rows.withColumn(KEY_BLOCK, F.expr(f"int({table.primary_key} DIV {KEYS_PER_BLOCK})"))

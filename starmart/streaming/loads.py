@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import split_moment
 from starmart.model.milestones import MILESTONES, Milestone
 from starmart.model.tables import FACT_ORDER_LIFE_CYCLE
-from starmart.operators.joins import narrow_to, same_names
+from starmart.operators.joins import same_names
 from starmart.operators.merge import overwrite, stored_name
 from starmart.plans import facts
 from starmart.plans.dimensions import Master
@@ -23,8 +23,7 @@ from starmart.storage.scratch import Workspace
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
 from starmart.streaming.ledger import ENTRY, Ledger
-
-BY_ORDER = same_names(["order_id"])
+from starmart.streaming.surroundings import surroundings_of
 
 
 def stream_order_lines(
@@ -33,9 +32,9 @@ def stream_order_lines(
     """Append arriving ``order_line`` rows to the sales fact, each once; quarantine the faulty."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        orders = narrow_to(sources["cust_order"], batch, BY_ORDER)
-        batch_sources = sources.replacing(order_line=batch, cust_order=orders)
-        Loader(batch_sources, warehouse, batch=label).load_order_lines()
+        with surroundings_of(batch, sources["cust_order"], warehouse) as near:
+            batch_sources = sources.replacing(order_line=batch, cust_order=near.orders)
+            Loader(batch_sources, warehouse, batch=label).load_order_lines(near)
 
     return merge_batches(lines, "order_line", warehouse, "order_lines", merge, interval)
 
@@ -63,7 +62,7 @@ def stream_master_changes(
         entry = seen.add(master.latest_changes(accepted))
         arrived = seen.read().where(F.col(ENTRY) == entry)
         winners = master.latest_changes(seen.about(arrived))
-        stored = warehouse.read_matching(table, arrived, same_names(table.grain))
+        stored = warehouse.read_near(table, arrived, same_names(table.grain))
         warehouse.save(table, overwrite(stored, master.shape(winners), table))
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -98,10 +97,10 @@ def stream_life_cycle(
             first = work.materialize(_first_events(seen.about(batch), arrived))
             beaten = facts.milestone_moments(first.where("beaten IS NOT NULL"), "beaten", "beaten_")
             moments = facts.milestone_moments(first).join(beaten, "order_id", "left")
-            orders = narrow_to(sources["cust_order"], first, BY_ORDER)
-            stored = warehouse.read_matching(table, first, {"order_bk": "order_id"})
-            rows = facts.life_cycle_batch(moments, orders, warehouse)
-            warehouse.save(table, facts.life_cycle_changes(stored, rows, revisable))
+            stored = warehouse.read_near(table, first, {"order_bk": "order_id"})
+            with surroundings_of(first, sources["cust_order"], warehouse) as near:
+                rows = facts.life_cycle_batch(moments, near.orders, near)
+                warehouse.save(table, facts.life_cycle_changes(stored, rows, revisable))
             # Remembered last: a batch that is repeated after a crash must find the same losers.
             seen.add(first.where("is_new").drop("is_new", "beaten"))
 

@@ -11,15 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import falls_within, hour_start
 from starmart.model.milestones import STATUS_IDS
 from starmart.model.period import DEFAULT_CALENDAR, Period
-from starmart.model.tables import DIM_SHIP_METHOD
 from starmart.operators.joins import narrow_to, same_names
 from starmart.plans import facts
 from starmart.reports.measures import add_up, item_revenue, total_revenue, units
 from starmart.storage.published import PublishedTable
-from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
 from starmart.streaming.ledger import ENTRY, Ledger
+from starmart.streaming.surroundings import surroundings_of
 
 DAILY_SALES = "daily_sales"
 HOURLY_STATUS_COUNTS = "hourly_status_counts"
@@ -75,13 +74,14 @@ def daily_sales(warehouse: Warehouse) -> RunningSummary:
 def stream_daily_sales(
     lines: DataFrame,
     orders: DataFrame,
-    dimensions: Star,
+    dimensions: Warehouse,
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_sales`` current from those arriving lines that the sales fact would take.
 
-    A late line updates its own day, and an order that arrives in parts is counted once.
+    A late line updates its own day, and an order that arrives in parts is counted once. The
+    lines are tested against ``dimensions``, which may be the warehouse that keeps the summary.
     """
     summary = daily_sales(warehouse)
     by_order = same_names(["order_id"])
@@ -95,13 +95,13 @@ def stream_daily_sales(
         return add_up(marked.fillna(1, ["orders"]), "date_sk", "method_id")
 
     def merge(batch: DataFrame, label: str) -> None:
-        fresh = summary.ledger.unseen(batch)
-        sold = facts.screen_lines(fresh, narrow_to(orders, batch, by_order), dimensions).accepted()
-        sold = dimensions.follow(sold, "fk_ship_method", DIM_SHIP_METHOD, method_id="method_id_bk")
-        entries = sold.selectExpr(
-            "order_id", "line_id", "fk_date AS date_sk", "method_id", "qty", "price", "total_price"
-        )
-        summary.add(entries, summarize)
+        with surroundings_of(batch, orders, dimensions) as near:
+            sold = facts.screen_lines(summary.ledger.unseen(batch), near.orders, near).accepted()
+            entries = sold.selectExpr(
+                *("order_id", "line_id", "fk_date AS date_sk", "shipping_method_id AS method_id"),
+                *("qty", "price", "total_price"),
+            )
+            summary.add(entries, summarize)
 
     return merge_batches(lines, "order_line", warehouse, DAILY_SALES, merge, interval)
 

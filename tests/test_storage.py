@@ -105,6 +105,12 @@ def test_a_reference_into_a_gap_of_the_parents_keys_is_refused(spark, warehouse)
     warehouse.write(VISITS, visit)
 
 
+def test_a_small_batch_is_checked_against_the_grain_of_a_large_table(spark, warehouse):
+    warehouse.write(SHOPS, spark.range(2, 50).selectExpr("id AS key", "id", "'a' AS name"))
+    with pytest.raises(ConstraintError, match="grain .2 rows, such as 30"):
+        warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, [(2, 2, "b"), (50, 30, "b")]))
+
+
 def test_a_reader_sees_what_another_writer_publishes(spark, warehouse):
     Warehouse(spark, warehouse.location).write(SHOPS, dataframe(spark, SHOPS.ddl, [(2, 71, "b")]))
     assert rows_of(warehouse.read(SHOPS), "id") == [(70,), (71,)]

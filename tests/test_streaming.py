@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmart.model.milestones import PENDING, RECEIVED
-from starmart.model.tables import DIM_ADDRESS, FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
+from starmart.model.tables import DIM_ADDRESS, DIM_BOOK, FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
 from starmart.plans import table_loads
 from starmart.plans.dimensions import ADDRESSES
 from starmart.sources.tables import Sources
@@ -20,8 +20,9 @@ from starmart.storage.warehouse import Warehouse
 from starmart.streaming import alerts, loads, summaries
 from starmart.streaming.feeds import read_feed
 from starmart.streaming.ledger import Ledger
+from starmart.streaming.surroundings import surroundings_of
 from tests.comparing import assert_same, expected, rows_of
-from tests.shops import awkward_tables, write_rows
+from tests.shops import SMALL_SHOP, awkward_tables, write_rows
 
 AWKWARD = awkward_tables(seed=1)
 # Many events share a recording time, so equal thirds of this end in the middle of such ties.
@@ -194,3 +195,17 @@ def test_a_ledger_merges_its_folders_and_forgets_nothing(spark, tmp_path):
     assert folders == [1, 1, 2, 1, 2, 2, 3, 1]
     assert rows_of(ledger.read()) == [(number, number + 1) for number in range(8)]
     assert rows_of(ledger.unseen(spark.range(6, 9).union(spark.range(8, 9)))) == [(8,)]
+
+
+def test_a_small_batch_is_joined_to_only_the_rows_it_mentions(spark, shop):
+    books = [(book, *SMALL_SHOP["book"][0][1:]) for book in range(100)]
+    lines = [(101, 10, 7, "1.00"), (102, 10, 93, "1.00"), (103, 10, 404, "1.00")]
+    orders = [(order, "2024-01-02", 50, 30, 700) for order in range(20)]
+    extracts = shop(book=books, order_line=lines, cust_order=orders)
+    loader = prepared(spark, extracts, table_loads.ORDER_LINE_PARENTS)
+    sources, warehouse = loader.sources, loader.warehouse
+    with surroundings_of(sources["order_line"], sources["cust_order"], warehouse) as near:
+        assert rows_of(near.orders, "order_id") == [(10,)]
+        assert rows_of(near.read(DIM_BOOK), "book_id_bk") == [(7,), (93,)]
+        loader.load_order_lines(near)
+    assert rows_of(warehouse.read(FACT_ORDER_LINE), "fk_book") == [(8,), (94,)]
