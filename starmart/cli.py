@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import jobs
-from starmart.model.period import DEFAULT_CALENDAR, Period
+from starmart.model.period import Period
 from starmart.model.tables import TABLES
 from starmart.plans import warehouse_loads
 from starmart.plans.dimensions import MASTERS
@@ -43,7 +44,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the source tables from a database into a new folder, and print its path."""
     lines = args.options_file.read_text().splitlines() if args.options_file else []
     options = dict(line.split("=", 1) for line in lines if line.strip())
-    print(extract_snapshot(spark, Database(args.url, options), args.extracts))
+    database = Database(args.url, options, args.connections, args.append_only)
+    print(extract_snapshot(spark, database, args.extracts))
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -54,7 +56,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Create, load, refresh or finish loading a warehouse."""
     warehouse = Warehouse.create(spark, args.warehouse)
-    calendar = Period(*args.calendar) if args.calendar else DEFAULT_CALENDAR
+    calendar = Period(*args.calendar) if args.calendar else None
     Loader(_sources(spark, args), warehouse, args.with_changes).load_all(calendar)
     if args.database:
         register_database(warehouse, args.database)
@@ -156,6 +158,8 @@ def build_parser() -> ArgumentParser:
     argument("url", help="JDBC URL of the order database")
     argument("extracts", help="folder below which the snapshot is written")
     argument("--options-file", type=Path, help="JDBC options such as the user, as key=value lines")
+    argument("--connections", type=int, default=Database.connections, help="most to open at once")
+    argument("--append-only", action="store_true", help="skip the check for updates in place")
     argument = add(stage, reads, shows)
     argument("staging", help="new folder for the staged tables")
     argument = add(load, reads, stored, shows)
@@ -186,6 +190,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command is list_jobs:
         list_jobs()
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"starmart {args.command.__name__}")
     scratch = application_folder(spark)
     try:

@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from starmart.learning import deliveries, demand, recommendations, returns, segments
-from starmart.plans import rehearsals, steps, table_loads, warehouse_loads
+from starmart.plans import refreshes, steps, table_loads, warehouse_loads
 from starmart.quality import audits, masters, rejects, source_checks
 from starmart.reports import authors, books, customers, estimates, fulfilment, sales, status_log
 from starmart.sources import staging
@@ -37,7 +37,7 @@ JOB_GROUPS = {
     "Models": jobs_in(deliveries, returns, demand, recommendations, segments),
     "Data quality": jobs_in(source_checks, rejects, masters, audits),
     "Loads": jobs_in(staging, warehouse_loads, table_loads),
-    "Rehearsals": jobs_in(rehearsals),
+    "Refreshes": jobs_in(refreshes),
     "Load steps": jobs_in(steps),
 }
 JOBS = {name: job for group in JOB_GROUPS.values() for name, job in group.items()}

@@ -24,8 +24,8 @@ def describe_integers(
 ) -> DataFrame:
     """Per group: ``size``, ``least``, ``mean``, ``greatest`` and each ``{name: fraction}``.
 
-    Percentiles are exact and interpolate like ``percentile_cont``. ``counts`` names conditions
-    on ``value`` whose rows are to be counted too. Null values are ignored.
+    The percentiles, one at least, are exact and interpolate like ``percentile_cont``. ``counts``
+    names conditions on ``value`` whose rows are to be counted too. Null values are ignored.
 
     Spark's ``percentile`` gathers a group's values in the memory of one task. Here they are
     counted into a histogram, and that into buckets of 65,536 neighbouring values. Only the

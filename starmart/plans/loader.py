@@ -59,7 +59,7 @@ class Loader:
         self.with_changes = with_changes
         self.batch = batch or datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
 
-    def load_all(self, calendar: Period = DEFAULT_CALENDAR) -> None:
+    def load_all(self, calendar: Period | None = None) -> None:
         """Load all eleven tables, parents before the tables that refer to them."""
 
         def load_people() -> None:
@@ -75,15 +75,19 @@ class Loader:
         children = (self.load_link, self.load_bridge, self.load_facts)
         run_together(self.spark, *children, self.quarantine_status_events)
 
-    def load_calendars(self, calendar: Period = DEFAULT_CALENDAR) -> None:
-        """Store the clock if it is missing, and extend the days without a gap to ``calendar``."""
+    def load_calendars(self, calendar: Period | None = None) -> None:
+        """Store the clock if it is missing, and extend the days without a gap to ``calendar``.
+
+        By default a new warehouse gets ``DEFAULT_CALENDAR`` and a loaded one keeps its days.
+        """
 
         def load_days() -> None:
             if self.warehouse.is_empty(DIM_DATE):
-                self.warehouse.write(DIM_DATE, calendars.date_rows(self.spark, calendar))
+                days = calendars.date_rows(self.spark, calendar or DEFAULT_CALENDAR)
+                self.warehouse.write(DIM_DATE, days)
                 return
             stored = self.warehouse.calendar
-            if stored.spanning(calendar) != stored:
+            if calendar and stored.spanning(calendar) != stored:
                 days = calendars.date_rows(self.spark, stored.spanning(calendar))
                 self.warehouse.write(DIM_DATE, days.where(~falls_within("order_date", stored)))
 

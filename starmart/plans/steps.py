@@ -42,7 +42,7 @@ from starmart.operators.groups import latest_per_key, with_group_size
 from starmart.operators.merge import compare_versions, overwrite
 from starmart.plans import calendars, facts
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, LANGUAGE, MISSING_LOOKUP
-from starmart.plans.rehearsals import DEFAULT_CUTOFF
+from starmart.plans.refreshes import CUTOFF
 from starmart.plans.table_loads import LIFE_CYCLE_PARENTS, load_parents, open_loader
 from starmart.plans.view import SourceView
 from starmart.sources.tables import Sources
@@ -229,9 +229,7 @@ def orders_short_of(
     return orders.where(~reached(milestone)).select("order_bk", *RECEIVED.keys)
 
 
-def orders_not_loaded(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def orders_not_loaded(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The orders that a snapshot loaded at ``cutoff`` has no row for."""
     sources = Sources.from_files(spark, source_dir)
     earlier = SourceView(sources.as_of(cutoff)).read(FACT_ORDER_LIFE_CYCLE)
@@ -239,7 +237,7 @@ def orders_not_loaded(
 
 
 def pending_milestone_updates(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """The rows of a snapshot loaded at ``cutoff`` that a refresh fills, as they will then be."""
     view = _view(spark, source_dir)

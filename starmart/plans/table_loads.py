@@ -6,6 +6,8 @@ new warehouse in the cluster's scratch folder, which shows what a real load woul
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +39,44 @@ def open_loader(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return Loader(Sources.from_files(spark, source_dir), Warehouse.create(spark, warehouse_dir))
 
 
+def open_loaded(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    first_load: Callable[[Loader], None],
+    cutoff: date | None = None,
+    with_changes: bool = False,
+) -> Loader:
+    """A loader into the existing warehouse at ``warehouse_dir``, or else into a trial one.
+
+    ``first_load`` fills the trial warehouse, from the sources as of ``cutoff`` if there is one.
+    """
+    sources = Sources.from_files(spark, source_dir)
+    if warehouse_dir:
+        warehouse = Warehouse.open(spark, warehouse_dir)
+    else:
+        warehouse = Warehouse.create(spark)
+        first_load(Loader(sources.as_of(cutoff) if cutoff else sources, warehouse))
+    return Loader(sources, warehouse, with_changes)
+
+
 def load_parents(loader: Loader, masters: tuple[Master, ...]) -> None:
     """Load what a fact refers to: the calendar, the clock and the given dimensions."""
     run_together(loader.spark, loader.load_calendars, partial(loader.load_masters, *masters))
 
 
+def load_sales(loader: Loader) -> None:
+    """Load the sales fact with its parents."""
+    load_parents(loader, ORDER_LINE_PARENTS)
+    loader.load_order_lines()
+
+
+def load_snapshot(loader: Loader) -> None:
+    """Load the order snapshot with its parents."""
+    load_parents(loader, LIFE_CYCLE_PARENTS)
+    loader.load_life_cycle()
+
+
 def dim_ship_method(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -108,8 +143,7 @@ def fact_order_line(
 ) -> DataFrame:
     """Load the sales fact, and return it with source ids in place of its surrogate references."""
     loader = open_loader(spark, source_dir, warehouse_dir)
-    load_parents(loader, ORDER_LINE_PARENTS)
-    loader.load_order_lines()
+    load_sales(loader)
     return lines_with_source_ids(loader.warehouse)
 
 
@@ -118,8 +152,7 @@ def fact_order_life_cycle(
 ) -> DataFrame:
     """Load the order snapshot, and return it with source ids for its customer and method."""
     loader = open_loader(spark, source_dir, warehouse_dir)
-    load_parents(loader, LIFE_CYCLE_PARENTS)
-    loader.load_life_cycle()
+    load_snapshot(loader)
     return life_cycle_with_source_ids(loader.warehouse)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_to_month
 from starmart.functions.measures import MONEY_TOTAL, money_sum
-from starmart.model.period import DEFAULT_CALENDAR, Period
+from starmart.model.period import Period
 from starmart.model.spec import TableSpec
 from starmart.model.tables import (
     DIM_BOOK_AUTHOR,
@@ -69,7 +69,7 @@ def load_warehouse(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    calendar: Period = DEFAULT_CALENDAR,
+    calendar: Period | None = None,
 ) -> DataFrame:
     """Create the warehouse if absent, load all eleven tables, and return their control totals."""
     loader = open_loader(spark, source_dir, warehouse_dir)
@@ -78,7 +78,7 @@ def load_warehouse(
 
 
 def resume_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, calendar: Period = DEFAULT_CALENDAR
+    spark: SparkSession, source_dir: str, warehouse_dir: str, calendar: Period | None = None
 ) -> DataFrame:
     """Finish an interrupted load, and show that it kept what had been stored.
 

@@ -41,13 +41,8 @@ from starmart.operators.joins import look_up
 from starmart.operators.merge import compare_versions, stored_name
 from starmart.plans.dimensions import BOOKS
 from starmart.plans.loader import Loader
-from starmart.plans.rehearsals import DEFAULT_CUTOFF
-from starmart.plans.table_loads import (
-    LIFE_CYCLE_PARENTS,
-    ORDER_LINE_PARENTS,
-    load_parents,
-    open_loader,
-)
+from starmart.plans.refreshes import CUTOFF
+from starmart.plans.table_loads import load_sales, load_snapshot, open_loaded
 from starmart.plans.view import SourceView, open_star
 from starmart.plans.warehouse_loads import per_table
 from starmart.reports.authors import revenue_per_book
@@ -61,11 +56,7 @@ def audit_warehouse_keys(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The ``key_summary`` of a stored warehouse; ``offending_keys`` lists what it counts."""
-    if warehouse_dir:
-        return key_summary(Warehouse.open(spark, warehouse_dir))
-    loader = open_loader(spark, source_dir)
-    loader.load_all()
-    return key_summary(loader.warehouse)
+    return key_summary(open_loaded(spark, source_dir, warehouse_dir, Loader.load_all).warehouse)
 
 
 def key_summary(warehouse: Warehouse) -> DataFrame:
@@ -110,14 +101,8 @@ def reconcile_source_to_fact(
 
     The loaded figures are the stored fact's own. Lines without a dated order fall in month 0.
     """
-    sources = Sources.from_files(spark, source_dir)
-    if warehouse_dir:
-        warehouse = Warehouse.open(spark, warehouse_dir)
-    else:
-        warehouse = Warehouse.create(spark)
-        loader = Loader(sources, warehouse)
-        load_parents(loader, ORDER_LINE_PARENTS)
-        loader.load_order_lines()
+    run = open_loaded(spark, source_dir, warehouse_dir, load_sales)
+    sources, warehouse = run.sources, run.warehouse
     lines = look_up(
         sources["order_line"]
         .groupBy("order_id", "line_id")
@@ -208,24 +193,15 @@ def milestone_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
 
 
 def life_cycle_drift(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    cutoff: date = DEFAULT_CUTOFF,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """The stored milestones that a rebuild would change, as an earlier event arrived too late.
 
     A trial load sees the history recorded before ``cutoff``.
     """
-    table, sources = FACT_ORDER_LIFE_CYCLE, Sources.from_files(spark, source_dir)
-    if warehouse_dir:
-        warehouse = Warehouse.open(spark, warehouse_dir)
-    else:
-        warehouse = Warehouse.create(spark)
-        loader = Loader(sources.as_of(cutoff), warehouse)
-        load_parents(loader, LIFE_CYCLE_PARENTS)
-        loader.load_life_cycle()
-    rebuilt = SourceView(sources, warehouse.calendar).read(table)
+    run = open_loaded(spark, source_dir, warehouse_dir, load_snapshot, cutoff)
+    table, warehouse = FACT_ORDER_LIFE_CYCLE, run.warehouse
+    rebuilt = SourceView(run.sources, warehouse.calendar).read(table)
     milestones = one_row_each(
         {
             "status_id": F.lit(milestone.status_id),

@@ -84,6 +84,11 @@ class PublishedTable:
         """The rows of the latest version."""
         return self._scan(tuple(self.version().folders))
 
+    def difference(self, earlier: Version) -> list[DataFrame]:
+        """The rows in the folders kept, withdrawn and added since an ``earlier`` version."""
+        then, now = set(earlier.folders), set(self.version().folders)
+        return [self._scan_folders(sorted(part)) for part in (then & now, then - now, now - then)]
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, all or nothing."""
         before = self.version()
@@ -110,7 +115,7 @@ class PublishedTable:
         before = self.version()
         kept = before.folders[:-newest] if newest else []
         if merged := before.folders[len(kept) :]:
-            rows = self.clustered(self._scan_folders(tuple(merged)), sort_by)
+            rows = self.clustered(self._scan_folders(merged), sort_by)
             self._advance(before, kept + self._write(rows, options or {}), None)
 
     def clustered(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
@@ -118,7 +123,7 @@ class PublishedTable:
         columns = [self.partition_by, *sort_by] if self.partition_by else sort_by
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
-    def _scan_folders(self, folders: tuple[str, ...]) -> DataFrame:
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not folders:
             # The limit tells the planner that there are no rows, so joins with them fall away.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 
@@ -21,6 +22,8 @@ from starmart.storage.published import VERSIONS, PublishedTable, superseded_fold
 from starmart.storage.scratch import Workspace, scratch_path
 from starmart.storage.star import Star
 
+log = logging.getLogger(__name__)
+
 # A fact that only grows is partitioned by month. Dimensions and accumulating facts are partitioned
 # by blocks of consecutive surrogate keys, so that changing a row rewrites a bounded part of them.
 MONTH = "month_key"
@@ -133,6 +136,7 @@ class Warehouse(Star):
         if not before.overlaps(batch):
             in_order = rows.sortWithinPartitions(partition, *table.grain)
             storage.append(in_order, asdict(before.merged(batch)))
+            log.info("%s: %d rows inserted", table.name, batch.size)
             return
         stored = storage.read()
         if partition == KEY_BLOCK and before.is_dense:
@@ -143,6 +147,7 @@ class Warehouse(Star):
         kept = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
         rewritten = storage.clustered(rows.unionByName(kept), table.grain)
         storage.replace(rewritten, asdict(before.merged(batch, shared)), touched)
+        log.info("%s: %d rows inserted, %d updated", table.name, batch.size - shared, shared)
 
     def recluster(self, table: TableSpec) -> None:
         """Rewrite a table so that each file of a partition has its own range of business keys.

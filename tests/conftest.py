@@ -10,6 +10,7 @@ import pytest
 from starmart.plans.loader import Loader
 from starmart.session import build_session
 from starmart.sources.tables import Sources
+from starmart.storage.scratch import application_folder
 from starmart.storage.warehouse import Warehouse
 from tests.shops import SMALL_SHOP, awkward_tables, write_extracts
 
@@ -31,7 +32,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    application_folder(session).discard()
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -49,6 +50,7 @@ def test_the_module_runs_as_a_program(shop, tmp_path):
     subprocess.run(
         [sys.executable, "-m", "starmart", "run", "order_status_paths", shop(), "--output", output],
         cwd=Path(starmart.__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
         check=True,
         capture_output=True,
         timeout=300,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.jobs import JOB_GROUPS, JOBS, accepts
@@ -14,9 +16,19 @@ REPORTS = [name for name in EXACT if accepts(JOBS[name], "location")]
 STATED_AS = {"clustered_books": "dim_book"}
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    """The selected jobs, started a few at a time because one alone leaves most cores idle."""
+    selected = (i for i in request.session.items if i.function is test_job_on_awkward_extracts)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {name: pool.submit(JOBS[name], spark, awkward_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_job_on_awkward_extracts(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
+def test_job_on_awkward_extracts(awkward_runs, awkward_dir, name):
+    result = awkward_runs[name].result()
     wanted = expected(STATED_AS.get(name, name), awkward_dir)
     assert wanted.num_rows > 0
     assert_same(result, wanted, ignoring=["dwh_insert_date"])

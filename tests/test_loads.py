@@ -25,6 +25,7 @@ from starmart.model.tables import (
 )
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, SHIP_METHODS
 from starmart.plans.loader import Loader
+from starmart.plans.refreshes import refresh_warehouse
 from starmart.plans.table_loads import LIFE_CYCLE_PARENTS, load_parents, open_loader
 from starmart.plans.warehouse_loads import resume_load, strict_dimension_load
 from starmart.quality.audits import key_summary, offending_keys, reconcile_source_to_fact
@@ -172,6 +173,21 @@ def test_new_credits_reweight_a_book_and_keep_its_stamp(warehouse, later_load):
     assert all(row.dwh_insert_date > before.dwh_insert_date for row in added)
 
 
+def test_a_refresh_of_a_stored_warehouse_counts_what_it_changed(spark, shop, warehouse):
+    extracts = shop(
+        source_change=[change(1, "2025-08-01", "author", (90, "Ann B. Author"))],
+        order_line=[(103, 10, 40, "9.00")],
+        order_history=[event(1, 10, PENDING, "2024-01-04")],
+    )
+    counts = refresh_warehouse(spark, extracts, warehouse.location)
+    assert rows_of(counts.where("inserted + updated > 0")) == [
+        ("dim_author", 0, 1, 0),
+        ("fact_order_life_cycle", 0, 1, 0),
+        ("fact_order_line", 1, 0, 2),
+    ]
+    assert rows_of(warehouse.read(DIM_AUTHOR), "author_name") == [("Ann B. Author",)]
+
+
 def test_a_set_milestone_ignores_an_earlier_correction(warehouse, later_load):
     later_load(order_history=[event(1, 10, PENDING, "2024-01-04")]).load_life_cycle()
     corrections = [event(2, 10, PENDING, "2024-01-03"), event(3, 10, DELIVERED, "2024-01-09")]
