@@ -79,14 +79,14 @@ def screen_lines(
 
 
 def screen_events(history: DataFrame, orders: DataFrame, star: Star) -> Screened:
-    """The rows of the status log, tested for a known order, status and day."""
+    """The distinct rows of the status log, tested for a known order, status and day."""
     known = orders.selectExpr("order_id", "order_id AS _header")
     faults = {
         "no_order": F.isnull("_header"),
         "unknown_status": ~F.col("status_id").isin(STATUS_IDS).eqNullSafe(True),
         "no_date": ~falls_within("status_date", star.calendar).eqNullSafe(True),
     }
-    return Screened(history.join(known, "order_id", "left"), faults)
+    return Screened(history.distinct().join(known, "order_id", "left"), faults)
 
 
 def status_events(history: DataFrame, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The two many-to-many tables: customers to addresses, and books to authors."""
+"""The two many-to-many tables: customers to addresses, and books to authors.
+
+Exact copies among their source rows are screened as one row with a ``row_count``. Copies compress
+so well that Spark would not notice, and so not split, a join partition full of them.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,7 @@ from starmart.model.tables import (
     DIM_CUSTOMER,
 )
 from starmart.operators.conform import project
+from starmart.operators.constraints import count_by
 from starmart.operators.groups import latest_per_key, with_group_size
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.screening import Screened, value_faults
@@ -57,7 +62,7 @@ def with_latest_address(customers: DataFrame, sources: Sources, star: Star) -> D
 
 
 def _screen_address_and_status(sources: Sources, star: Star) -> Screened:
-    rows = ADDRESS_STATUS.fold_into(sources["customer_address"], sources)
+    rows = ADDRESS_STATUS.fold_into(_counted(sources["customer_address"]), sources)
     rows = star.look_up_surrogate(rows, "address_id", DIM_ADDRESS, "fk_address")
     faults = {
         "no_address": F.isnull("fk_address"),
@@ -67,9 +72,14 @@ def _screen_address_and_status(sources: Sources, star: Star) -> Screened:
     return Screened(rows, faults)
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return count_by(rows, rows.columns)
+
+
 def screen_credits(sources: Sources, star: Star) -> Screened:
     """The ``book_author`` credits, tested for a known book and author."""
-    rows = star.look_up_surrogate(sources["book_author"], "book_id", DIM_BOOK, "book_key_fk")
+    rows = _counted(sources["book_author"])
+    rows = star.look_up_surrogate(rows, "book_id", DIM_BOOK, "book_key_fk")
     rows = star.look_up_surrogate(rows, "author_id", DIM_AUTHOR, "author_key_fk")
     faults = {"no_book": F.isnull("book_key_fk"), "no_author": F.isnull("author_key_fk")}
     return Screened(rows, faults)

@@ -172,7 +172,7 @@ class Loader:
     def quarantine_status_events(self) -> None:
         """File the rows of the status log that can set no milestone, which the snapshot skips."""
         history, orders = self.sources["order_history"], self.sources["cust_order"]
-        rejected = facts.screen_events(history, orders, self.warehouse).rejected().distinct()
+        rejected = facts.screen_events(history, orders, self.warehouse).rejected()
         self._quarantine(FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
 
     def _store_master(self, master: Master, rows: DataFrame) -> None:

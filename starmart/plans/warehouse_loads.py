@@ -154,12 +154,12 @@ def load_dimensions(
         rejected = Quarantine(warehouse, table, source_of[table]).read(loader.batch)
         parts = [
             tally(source, "source_rows"),
-            tally(rejected, "rejected_rows"),
+            tally(rejected, "rejected_rows", each="row_count" if table in links else "1L"),
             tally(warehouse.read(table), "loaded_rows"),
         ]
         if link := links.get(table):
             pairs = link.screen(sources, warehouse).accepted().groupBy(link.pair)
-            parts.append(tally(pairs.count(), "merged_rows", each="count - 1"))
+            parts.append(tally(pairs.agg(F.sum("row_count").alias("n")), "merged_rows", "n - 1"))
         return union_all([*parts, tally(spark.range(1, numPartitions=1), "source_rows", "0L")])
 
     kinds = ("source_rows", "rejected_rows", "merged_rows", "loaded_rows")

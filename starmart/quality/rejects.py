@@ -16,7 +16,6 @@ from starmart.model.milestones import RECEIVED, STATUS_IDS
 from starmart.model.spec import TableSpec
 from starmart.model.tables import FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
 from starmart.operators.conform import union_all
-from starmart.operators.constraints import count_by
 from starmart.operators.screening import REASON, Screened
 from starmart.plans import facts
 from starmart.plans.dimensions import MASTERS, Master
@@ -56,7 +55,7 @@ def rejected_link_rows(
 
     def file_rejects(link: Link) -> DataFrame:
         rejected = _filed(run, link.table, link.source, link.screen(run.sources, view).rejected())
-        counted = count_by(rejected, [*link.pair, REASON]).select(F.lit(link.table.name), "*")
+        counted = rejected.groupBy(F.lit(link.table.name), *link.pair, REASON).sum("row_count")
         return counted.toDF("table_name", "key_1", "key_2", REASON, "row_count")
 
     return union_all(run_together(spark, *(partial(file_rejects, link) for link in LINKS)))
@@ -79,7 +78,7 @@ def rejected_status_events(
     run = open_loader(spark, source_dir, warehouse_dir)
     history, orders = run.sources["order_history"], run.sources["cust_order"]
     rejected = facts.screen_events(history, orders, SourceView(run.sources)).rejected()
-    return _filed(run, FACT_ORDER_LIFE_CYCLE, "order_history", rejected.distinct())
+    return _filed(run, FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
 
 
 def orders_without_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame:

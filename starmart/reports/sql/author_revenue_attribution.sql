@@ -1,5 +1,7 @@
-SELECT author_id, author_name, count(DISTINCT book_id) AS books,
-       sum(total_price * weight)::DECIMAL(24, 4) AS weighted_revenue,
-       sum(total_price / authors) AS exact_revenue
-FROM sale JOIN bridge USING (book_id) JOIN writers USING (author_id)
+SELECT author_id, author_name, count(*) AS books,
+       sum(revenue * weight)::DECIMAL(24, 4) AS weighted_revenue,
+       sum(revenue / authors) AS exact_revenue
+FROM (SELECT book_id, sum(total_price) AS revenue FROM sale GROUP BY book_id)
+JOIN bridge USING (book_id)
+JOIN writers USING (author_id)
 GROUP BY ALL

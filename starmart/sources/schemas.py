@@ -72,6 +72,9 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# These tables have no id. Their rows are pairs of other ids, with a time of recording.
+PAIR_TABLES = ("book_author", "customer_address")
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column, or has it with another type."""

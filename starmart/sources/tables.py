@@ -73,8 +73,8 @@ class Sources:
     def as_of(self, day: date) -> Sources:
         """The sources as a load saw them at the start of ``day``.
 
-        Links and status events recorded since then are left out, as are the lines of orders
-        that are not dated before it. The other tables keep no such time and are unchanged.
+        Links and status events recorded since then are left out, as are copies of lines and the
+        lines of orders not dated before it. The other tables keep no such time and are unchanged.
         """
 
         def open_table(name: str) -> DataFrame:
@@ -83,7 +83,8 @@ class Sources:
                 return self[name].where(F.col("recorded_at") < start)
             if name == "order_line":
                 earlier_orders = self["cust_order"].where(F.col("order_date") < start)
-                return self[name].join(earlier_orders, "order_id", "left_semi")
+                lines = self[name].dropDuplicates(["order_id", "line_id"])
+                return lines.join(earlier_orders, "order_id", "left_semi")
             return self[name]
 
         return Sources(self.spark, open_table)

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from starmart.model.spec import TableSpec
 from starmart.operators.screening import REASON
-from starmart.sources.schemas import SOURCE_COLUMNS, source_ddl
+from starmart.sources.schemas import PAIR_TABLES, SOURCE_COLUMNS
 from starmart.storage.warehouse import Warehouse
 
 BATCH = "batch"
 
 
 class Quarantine:
-    """The rows of the source table ``source`` that the warehouse table ``table`` rejected."""
+    """The rows of the source table ``source`` that the warehouse table ``table`` rejected.
+
+    A pair table's exact copies are kept as one row with their ``row_count``.
+    """
 
     def __init__(self, warehouse: Warehouse, table: TableSpec, source: str) -> None:
-        self._columns = [*SOURCE_COLUMNS[source], REASON]
-        schema = f"{source_ddl(source)}, {REASON} string, {BATCH} string"
+        copies = {"row_count": "bigint"} if source in PAIR_TABLES else {}
+        self._columns = {**SOURCE_COLUMNS[source], **copies, REASON: "string", BATCH: "string"}
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
         self._table = warehouse.side_table(f"quarantine/{table.name}/{source}", schema, BATCH)
 
     def add(self, rejected: DataFrame, batch: str) -> None:
         """File the rows that one batch rejected. Filing the same batch again replaces them."""
-        rows = rejected.select(*self._columns).withColumn(BATCH, F.lit(batch))
+        rows = rejected.withColumn(BATCH, F.lit(batch)).select(*self._columns)
         self._table.replace(rows, partitions=[batch])
 
     def read(self, batch: str | None = None) -> DataFrame:
