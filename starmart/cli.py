@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import jobs
 from starmart.model.period import Period
-from starmart.model.tables import TABLES
 from starmart.plans import warehouse_loads
 from starmart.plans.dimensions import MASTERS
 from starmart.plans.loader import Loader
@@ -21,6 +20,7 @@ from starmart.session import build_session
 from starmart.sources import staging
 from starmart.sources.database import Database, extract_snapshot
 from starmart.sources.tables import FILE_FORMATS, Sources
+from starmart.sql_views import create_views
 from starmart.storage.catalog import register_database
 from starmart.storage.scratch import application_folder, materialize
 from starmart.storage.warehouse import Warehouse
@@ -93,10 +93,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query over a warehouse's tables."""
-    warehouse = Warehouse.open(spark, args.warehouse)
-    for table in TABLES:
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    """Run a Spark SQL query over a warehouse's tables, rejected rows and stream results."""
+    create_views(Warehouse.open(spark, args.warehouse))
     _deliver(spark.sql(args.query), args)
 
 

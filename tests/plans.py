@@ -21,3 +21,8 @@ def assert_scales(df: DataFrame) -> None:
     plan = plan_of(df)
     assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+def longest_generated_method(df: DataFrame) -> int:
+    """Its size in bytes of bytecode. The session must have adaptive execution turned off."""
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))))

@@ -29,7 +29,7 @@ def test_load_stream_recluster_audit_and_query(spark, shop, tmp_path, capsys):
     extracts, warehouse, feed = shop(), tmp_path / "warehouse", tmp_path / "feed"
     command(spark, "load", extracts, warehouse, "--calendar", "2024-01-01", "2024-01-31")
     feed.mkdir()
-    write_rows(feed / "1.parquet", "order_line", [(103, 10, 40, "1000.00")])
+    write_rows(feed / "1.parquet", "order_line", [(103, 10, 40, "1000.00"), (104, 10, 404, "1")])
     command(spark, "stream", extracts, warehouse, "order_lines", feed)
     command(spark, "recluster", warehouse)
     command(spark, "superseded", warehouse)
@@ -38,6 +38,8 @@ def test_load_stream_recluster_audit_and_query(spark, shop, tmp_path, capsys):
     capsys.readouterr()
     command(spark, "sql", warehouse, "SELECT sum(total_price) FROM fact_order_line")
     assert "1047.70" in capsys.readouterr().out
+    command(spark, "sql", warehouse, "SELECT reason FROM rejected_order_line")
+    assert "no_book" in capsys.readouterr().out
 
 
 def test_an_option_that_a_job_lacks_is_refused(spark, shop):

@@ -23,6 +23,7 @@ from starmart.model.tables import (
     FACT_ORDER_LINE,
     TABLES,
 )
+from starmart.plans import facts
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, SHIP_METHODS
 from starmart.plans.loader import Loader
 from starmart.plans.refreshes import refresh_warehouse
@@ -34,6 +35,7 @@ from starmart.storage.published import PublishedTable
 from starmart.storage.quarantine import Quarantine
 from starmart.storage.warehouse import Warehouse
 from tests.comparing import assert_same, expected, rows_of
+from tests.plans import longest_generated_method
 from tests.shops import SMALL_SHOP, change, write_extracts
 
 RECEIPT = SMALL_SHOP["order_history"][0]
@@ -231,6 +233,16 @@ def test_one_pass_per_milestone_equals_one_pass_for_all(spark, awkward_dir, awkw
     assert rows_of(loader.warehouse.read(table)) == rows_of(awkward_warehouse.read(table))
 
 
+def test_the_milestone_merge_is_short_enough_for_the_jvm_to_compile(spark, shop, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sources, star = Sources.from_files(session, shop()), Warehouse(session, warehouse.location)
+    moments = facts.milestone_moments(facts.dated_events(sources["order_history"], star))
+    batch = facts.life_cycle_batch(moments, sources["cust_order"], star)
+    changes = facts.life_cycle_changes(star.read(FACT_ORDER_LIFE_CYCLE), batch)
+    assert longest_generated_method(changes) < 8000
+
+
 def test_a_load_that_dies_after_writing_files_resumes(spark, shop, warehouse, monkeypatch):
     extracts = shop(order_line=[*SMALL_SHOP["order_line"], (103, 10, 40, "9.00")])
 

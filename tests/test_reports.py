@@ -69,6 +69,11 @@ def test_a_report_on_extracts_joins_the_books_once(spark, awkward_dir):
     assert plan_of(sketches, "formatted").count("/book.parquet") == 1
 
 
+def test_a_report_on_extracts_broadcasts_the_books_and_not_the_lines(spark, data_dir):
+    plan = plan_of(sales.sales_by_period(spark, str(data_dir / "sf0.1")))
+    assert re.findall(r"BroadcastHashJoin \[book_id.*(Build\w+)", plan) == ["BuildRight"]
+
+
 def test_the_plan_for_crowded_books_gives_the_same_author_sales(spread, awkward_dir):
     result = authors.sales_by_author(spread, awkward_dir, crowd=1)
     assert_same(result, expected("sales_by_author", awkward_dir))
