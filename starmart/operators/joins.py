@@ -1,7 +1,7 @@
 """Lookups and existence tests.
 
-Nothing that grows with the data carries a broadcast hint. Spark broadcasts a table if its
-measured size is under the threshold, and otherwise shuffles it and splits the hot keys.
+A broadcast is asked for only where the size is bounded or has been counted. For any other table
+Spark goes by its measured size, and above the threshold shuffles it and splits the hot keys.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of, time_key
 from starmart.operators.conform import project
 
+# Keys are one or two integers, so this many take a few tens of megabytes at most.
+MOST_KEYS_TO_BROADCAST = 500_000
+
 _PROBE = "_probe"
 
 
@@ -71,15 +74,18 @@ def narrow_to(
 
     Spark cannot broadcast the preserved side of an outer or anti join, so testing a small batch
     against a table would shuffle the whole table. Here the batch's range of the first key
-    prunes the scan, and a semi join, which can broadcast a small batch, leaves only the
-    matches. A batch of more than ``exact_up_to`` rows gets the whole range and skips that join.
-    Runs one small job, and reads the keys of ``batch`` twice.
+    prunes the scan, and a semi join, which broadcasts the keys if there are few enough, leaves
+    only the matches. A batch of more than ``exact_up_to`` rows gets the whole range and skips
+    that join. Runs one small job, and reads the keys of ``batch`` twice.
     """
     keys = project(batch, on)
     leading = next(iter(on))
     low, high, size = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
     in_range = table.where(F.col(leading).between(low, high))
-    return in_range if size > exact_up_to else in_range.join(keys.distinct(), list(on), "left_semi")
+    if size > exact_up_to:
+        return in_range
+    keys = F.broadcast(keys) if size <= MOST_KEYS_TO_BROADCAST else keys.distinct()
+    return in_range.join(keys, list(on), "left_semi")
 
 
 def same_names(columns: Sequence[str]) -> dict[str, str]:

@@ -20,7 +20,7 @@ from starmart.operators.components import connected_components, linked_groups
 from starmart.operators.constraints import tally_keys
 from starmart.operators.events import status_sequences
 from starmart.operators.groups import latest_per_key, with_group_size
-from starmart.operators.joins import look_up_time, narrow_to
+from starmart.operators.joins import MOST_KEYS_TO_BROADCAST, look_up_time, narrow_to
 from starmart.operators.ordering import number_rows, running_totals, top_per_group
 from starmart.operators.quantiles import describe_integers
 from starmart.operators.series import fill_days, with_subtotals
@@ -172,6 +172,14 @@ def test_narrow_to_prunes_the_scan_and_keeps_each_match_once(spark, tmp_path):
     assert narrow_to(table, batch.limit(0), {"id": "key"}).isEmpty()
 
 
+@pytest.mark.parametrize("excess", [0, 1])
+def test_narrow_to_broadcasts_a_batch_only_up_to_a_counted_size(spread, excess):
+    batch = spread.range(MOST_KEYS_TO_BROADCAST + excess).selectExpr("id * 2 AS key")
+    narrowed = narrow_to(spread.range(5), batch, {"id": "key"})
+    assert ("BroadcastHashJoin" in plan_of(narrowed)) == (excess == 0)
+    assert rows_of(narrowed) == [(0,), (2,), (4,)]
+
+
 def groups_of(labels):
     groups = defaultdict(set)
     for node, label in labels:
