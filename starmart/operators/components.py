@@ -5,8 +5,8 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 the graph is rebuilt on those representatives. It shrinks by a constant factor each time, so the
 passes grow with the logarithm of its size and not with the length of its longest chain.
 
-The contracted graph is also flattened within each of its partitions. That does little while it is
-large, but saves the many last passes that would each handle only a few edges.
+Before each pass the graph is also flattened within partitions of a million edges. That does little
+while it is large, but saves the many last passes that would each handle only a few edges.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import look_up
 from starmart.storage.scratch import Workspace, materialize
 
-# A million edges, at Spark's default Arrow batch size.
+_EDGES_PER_TASK = 1_000_000
+# As many edges, at Spark's default Arrow batch size.
 _BATCHES_IN_MEMORY = 100
 
 
@@ -36,11 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Workspace(edges.sparkSession) as work:
         edges = work.materialize(_simple(edges))
-        passes = []
+        size, passes = edges.count(), []
         for seed in count():
+            edges = work.materialize(_flatten(edges.coalesce(size // _EDGES_PER_TASK + 1), seed))
             passes.append(work.materialize(_representatives(edges, seed)))
-            edges = work.materialize(_flatten(_simple(_contract(edges, passes[-1])), seed + 1))
-            if edges.isEmpty():
+            edges = work.materialize(_simple(_contract(edges, passes[-1])))
+            size = edges.count()
+            if not size:
                 break
         labels = passes.pop()
         for earlier in reversed(passes):
