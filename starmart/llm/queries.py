@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe import BytePairCodec
+from starmart.llm.embedding_dedup import embedding_classes
+from starmart.llm.html_text import visible_text
+from starmart.llm.jaccard_join import similarity_classes
+from starmart.llm.licenses import license_findings
 from starmart.llm.mixing import mix_sources
 from starmart.llm.quality_rules import judge_quality
 from starmart.llm.text import whole_text, words
 from starmart.llm.token_store import write_token_store
+from starmart.llm.toxicity import THRESHOLD, train_toxicity
 from starmart.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from starmart.llm.word_cache import ID_BYTES
 from starmart.storage.scratch import materialize, scratch_path
@@ -31,6 +36,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# A third of the labels never trains a classifier, so that it can be evaluated on them.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -42,6 +50,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block the URL of every page.
 
@@ -55,6 +68,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, url_labels, URL_RULES)
 
 
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every vector among those of its label with a cosine of 0.98 or more."""
+    return embedding_classes(read_table(spark, folder, "embeddings"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and keep or reject it by cutoffs calibrated for its language."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -72,6 +90,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("document.doc_id", "document.source", *drawn.columns[1:])
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the labels that are not held out, and score every document."""
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity(docs, training_labels(spark, folder))
+    scored = docs.select("doc_id", model.score("text").alias("score"))
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}D) AS predicted"
+    )
+
+
 def stored_token_digests(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -97,3 +125,21 @@ def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
         "sha2(trip.packed_ids, 256) AS ids_sha256",
         "sha2(trip.decoded, 256) AS decoded_sha256",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, in its layout."""
+    pages = read_table(spark, folder, "pages")
+    rendered = pages.select("page_id", "url", visible_text("html").alias("text"))
+    return rendered.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices and tags of every document, and how much they restrict its use."""
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", license_findings("text").alias("found")).select("doc_id", "found.*")
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those whose five-word shingles are 80 % similar."""
+    return similarity_classes(read_table(spark, folder, "documents"))
