@@ -56,10 +56,10 @@ def mix_sources(
     quota is met to within one document, and within a source the numbers of draws differ by at
     most one. ``tokens`` gives a document's size, by default its number of words.
 
-    Returns the unchanged row as the struct ``document``, with ``n_tokens``, the source's ``weight``,
-    ``epoch``, ``block``, ``offset`` (the source's tokens drawn before it) and ``progress`` (the
-    share of the quota drawn before its block). Ordering by ``progress``, source and ``offset``
-    interleaves the blocks, so that every long stretch has the target mix.
+    Returns the unchanged row as the struct ``document``, with ``n_tokens``, its source's
+    ``weight``, ``epoch``, ``block``, ``offset`` (the source's tokens drawn before it) and
+    ``progress`` (the share of the quota drawn before its block). Ordering by ``progress``, source
+    and ``offset`` interleaves the blocks, so that every long stretch has the target mix.
 
     Null is a source of its own. Documents without tokens, as with a null or empty text, are never
     drawn, nor is one that is longer than its source's quota. Repeated rows and rows with a null id
@@ -83,7 +83,9 @@ def mix_sources(
         dealt = frame.join(dealing.toDF("source", "blocks"), "source")
         return dealt.withColumn("block", F.pmod("key", "blocks"))
 
-    blocks = in_blocks(sizes).groupBy("source", "block").agg(F.sum("n_tokens").alias("size"))
+    # One column as the key, or Spark could keep all blocks of a source in the task of its join.
+    blocks = in_blocks(sizes).groupBy(F.struct("source", "block").alias("place"))
+    blocks = blocks.agg(F.sum("n_tokens").alias("size")).select("place.*", "size")
     drawn = in_blocks(rows).join(_schedule(blocks, sources, recipe.seed), ["source", "block"])
     in_block = Window.partitionBy("source", "block", "epoch")
     before = _sum_before("n_tokens", in_block.orderBy(F.xxhash64("key", "epoch"), "n_tokens"))
@@ -133,7 +135,7 @@ def _bisect_exponent(totals: DataFrame, recipe: Recipe, budget: int) -> float:
 
 
 def _schedule(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each reading of a block that begins within the quota, with the tokens before it as ``start``."""
+    """Each reading of a block that begins within the quota, and the token of its ``start``."""
     epochs = F.explode(F.expr("sequence(0, int((quota - 1) div tokens))"))
     turn = F.xxhash64(F.lit(seed), "source", "epoch", "block")
     readings = blocks.join(sources.where("quota > 0"), "source").withColumn("epoch", epochs)

@@ -97,22 +97,24 @@ def template_tree(evidence: DataFrame, settings: TreeSettings = TreeSettings())
         totals = shapes.agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("bad")).first()
         depth, labelled, bad = (total or 0 for total in totals)
         for level in range(depth):
-            shapes = work.materialize(_descend(shapes, level, settings))
+            shapes = work.materialize(_descend(shapes, level, settings, work))
 
         prior = settings.smoothing * (bad + 1) / (labelled + 2)
         purity = F.try_divide(F.col("bad") + prior, F.col("labelled") + settings.smoothing)
-        leaves = _tally(shapes, "host", "template").withColumn("purity", purity)
+        leaves = work.materialize(_tally(shapes, "host", "template").withColumn("purity", purity))
         tree = shapes.select("host", "shape", "template").join(leaves, ["host", "template"])
         return materialize(tree.select("host", "shape", "template", "labelled", "purity"))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _descend(shapes: DataFrame, level: int, settings: TreeSettings, work: Workspace) -> DataFrame:
     """Extend each shape's template by its segment on this level, or by the wildcard."""
     node = ["host", "template"]
     ended = shapes.where(F.size("segments") <= level)
     going = shapes.where(F.size("segments") > level).withColumn("segment", F.get("segments", level))
     branches = _tally(going, *node, "segment")
     parents = going.groupBy(*node).agg(*(F.sum(name).alias(f"all_{name}") for name in _TALLIES))
+    # Stored first, as Spark splits a join's hot key only if both sides are shuffled for the join.
+    parents = work.materialize(parents)
 
     is_rare = F.col("pages") < settings.min_pages
     has_siblings = F.expr("pages + labelled < all_pages + all_labelled")
