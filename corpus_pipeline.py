@@ -55,7 +55,7 @@ def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of each row; a null text has no ids."""
+    """Each row's ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``; a null text has none."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_TOKENIZER))
     encoded = docs.select("doc_id", "source", codec.encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

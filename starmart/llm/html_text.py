@@ -1,4 +1,4 @@
-"""The visible text of a page, laid out as a text browser would: blocks, lists and aligned tables."""
+"""The visible text of a page, laid out as in a text browser: blocks, lists and aligned tables."""
 
 from __future__ import annotations
 

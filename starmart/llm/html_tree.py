@@ -23,8 +23,9 @@ LISTS = _tags("ul ol menu dir")
 CELLS = _tags("td th")
 ROW_GROUPS = _tags("thead tbody tfoot")
 BLOCKS = HEADINGS | LISTS | _tags(
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
-    " footer form header hgroup hr legend li listing main nav p pre search section summary table xmp"
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption"
+    " figure footer form header hgroup hr legend li listing main nav p pre search section summary"
+    " table xmp"
 )
 _VOID = _tags("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = _tags("script style title textarea xmp iframe noembed noframes noscript")
@@ -56,7 +57,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _MATTERS = re.compile("hidden|style|span|align|start|value|open|type", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([\w-]+)")
+_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([\w-]+)")
 
 _ANY_BLOCK = "any block"
 
@@ -108,7 +109,7 @@ def _traits(attributes: str) -> dict[str, str]:
         return {}
     found = reversed(_ATTRIBUTE.findall(attributes))
     traits = {name.lower(): "".join(values) for name, *values in found}
-    return traits | dict(_DECLARATION.findall(traits.get("style", "").lower()))
+    return traits | dict(_STYLE.findall(traits.get("style", "").lower()))
 
 
 def _is_hidden(element: Element, parent: Element) -> bool:
@@ -158,7 +159,8 @@ class _TreeBuilder:
         element = Element(tag, traits, shows_text)
         if not _is_hidden(element, parent):
             parent.children.append(element)
-        if tag in _VOID or (attributes.endswith("/") and (tag in _FOREIGN or self._depth(_FOREIGN))):
+        closes_itself = attributes.endswith("/") and (tag in _FOREIGN or self._depth(_FOREIGN))
+        if tag in _VOID or closes_itself:
             return False
         for name in self._names(tag):
             self._depths[name].append(len(self._stack))

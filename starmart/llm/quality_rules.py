@@ -87,7 +87,8 @@ def judge_quality(
     measured = docs.select(*_identity(stratum), text_counts(whole_text("text")).alias("counts"))
     measured = materialize(measured).select("*", "counts.*")
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    measured = measured.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | too_repetitive)
+    too_short = F.col("n_words") < FEWEST_WORDS
+    measured = measured.withColumn("base_failed", too_short | too_repetitive)
 
     known = labels.where(F.col("quality").isin(0, 1))
     is_good = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
@@ -117,9 +118,9 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
     rejected = judge_quality(docs, labels, stratum, guarantee, rules).where("NOT kept")
-    rejected = rejected.select(F.struct("doc_id", group_key("stratum").alias("stratum"), "text_hash"))
+    key = F.struct("doc_id", group_key("stratum").alias("stratum"), "text_hash").alias("key")
     rows = docs.select(F.struct(*_identity(stratum)).alias("key"), F.struct("*").alias("document"))
-    return rows.join(rejected.toDF("key").distinct(), "key", "left_anti").select("document.*")
+    return rows.join(rejected.select(key).distinct(), "key", "left_anti").select("document.*")
 
 
 def _identity(stratum: ColumnOrName) -> list[Column]:

@@ -137,7 +137,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices and tags of every document, and how much they restrict its use."""
     docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", license_findings("text").alias("found")).select("doc_id", "found.*")
+    scanned = docs.select("doc_id", license_findings("text").alias("found"))
+    return scanned.select("doc_id", "found.*")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

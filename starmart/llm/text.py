@@ -29,7 +29,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def group_key(column: ColumnOrName) -> Column:
-    """A key for joins in which null is a value like any other. Its field ``value`` is the column."""
+    """A join key in which null is a value like any other. Its field ``value`` is the column."""
     return F.struct(as_column(column).alias("value"))
 
 

@@ -4,7 +4,7 @@ A store is a folder with ``shards/*.dac`` and a Parquet table ``manifest``, whic
 with the position of their first token. A shard is, little-endian::
 
     8 bytes "TOKDAC01", uint64 documents
-    int64 id per document, uint8 per document that is 1 if its id is null, uint32 tokens per document
+    three arrays over the documents: int64 id, uint8 that is 1 for a null id, uint32 tokens
     the token ids of all its documents, as directly addressable codes
 
 Tasks write the shards themselves, under names that no other attempt uses, and Spark commits the
@@ -117,7 +117,8 @@ class TokenStore:
             " AS stretch",
         )
         holds = f"position div {SHARD_TOKENS} = stretch AND position >= start AND position < stop"
-        wanted = positions.select(F.col("position").cast("long")).join(shards, F.expr(holds), "left")
+        wanted = positions.select(F.col("position").cast("long"))
+        wanted = wanted.join(shards, F.expr(holds), "left")
         by_file = wanted.select("position", "file", "start").sortWithinPartitions("position")
         read = partial(_read_tokens, self.shard_folder)
         return by_file.mapInArrow(read, "position long, token_id long")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the n-grams, their weights with the ratios folded in, and the intercept."""
+    """The n-grams' sorted hashes, their weights with the ratios folded in, and the intercept."""
 
     ngrams: np.ndarray
     weights: np.ndarray

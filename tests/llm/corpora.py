@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "Two  WORDS\n",
-    "no break space   \u0085 x\x1cy \x00 z",
-    "ÉCOLE école école İstanbul ΣΟΦΟΣ ß 漢字かな 👩‍👩‍👧 🎉",
+    "no\u00a0break\u2003space \u00a0 \u0085 x\x1cy \x00 z",
+    "ÉCOLE école e\u0301cole İstanbul ΣΟΦΟΣ ß 漢字かな 👩\u200d👩\u200d👧 🎉",
     "it's we'LL 'tis, a.b., 12,345.67 ...  \n\n \n end ",
     "a<|endoftext|>b <|endoftext|> <|ENDOFTEXT|> <|startoftext|>",
     "ab" * 6_000,

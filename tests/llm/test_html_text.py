@@ -22,15 +22,20 @@ LAYOUTS = {
     ),
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>": "a\n    b\nc\n\n    d",
     "<pre>\n a  b\n\n  c</pre>d  e": " a  b\n\n  c\n\nd e",
-    "<table><caption>C<tr><th>name<th>n<tr><td>x<br>y<td align=right>100<tr><td>漢字字<td align=right>2": (
+    "<table><caption>C<tr><th>name<th>n<tr><td>x<br>y<td align=right>100"
+    "<tr><td>漢字字<td align=right>2": (
         "C\nname    n\nx       100\ny\n漢字字    2"
     ),
     "<table><tr><td rowspan=2>a<td colspan=2>wide cell<td>e<tr><td>b<td>c<td>d</table>": (
         "a  wide cell  e\n   b  c       d"
     ),
-    "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
+    "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": (
+        "a  b   c  f\n   dd  e"
+    ),
     "<table>stray<tfoot><td>b<tbody><td>a</table>": "stray\na\nb",
-    "1 < 2 &amp;&nbsp;3 &copy; &#x41;&#66; <a title='a>b' x=it's>c</a></b></div>": "1 < 2 &\xa03 © AB c",
+    "1 < 2 &amp;&nbsp;3 &copy; &#x41;&#66; <a title='a>b' x=it's>c</a></b></div>": (
+        "1 < 2 &\xa03 © AB c"
+    ),
     "<b><p>a</b>b</p>c<svg><title/><text>d</text></svg><a href='": "ab\n\ncd",
 }
 
@@ -49,10 +54,11 @@ def test_very_long_or_deep_pages_keep_all_text_in_bounded_space(unit):
 
 
 TAGS = "p div b ul ol li table tr td tbody caption pre h1 dd br select option".split()
+PARTS = ["x", " ", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(["x", " ", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_no_order_of_tags_loses_or_repeats_text(parts):
     assert render_html("x".join(parts)).count("x") == "x".join(parts).count("x")
 
@@ -60,4 +66,4 @@ def test_no_order_of_tags_loses_or_repeats_text(parts):
 def test_null_empty_and_repeated_pages(spark):
     pages = numbered(spark, [None, "", "<p>a", "<p>a", "&#" + "9" * 5_000])
     found = [row[0] for row in pages.select(visible_text("text")).collect()]
-    assert found == ["", "", "a", "a", "�"]
+    assert found == ["", "", "a", "a", "\ufffd"]

@@ -42,7 +42,7 @@ def shingles_of(text):
 
 def true_links(sets):
     pairs = combinations(enumerate(sets), 2)
-    return {(i, j) for (i, a), (j, b) in pairs if (n := len(a & b)) and 9 * n >= 4 * (len(a) + len(b))}
+    return {(i, j) for (i, a), (j, b) in pairs if a and 9 * len(a & b) >= 4 * (len(a) + len(b))}
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +115,7 @@ def test_shingle_codes_overlap_as_the_shingles_do(sample):
 
 
 def tree_over(sets, groups):
-    counts = np.array([np.bincount([token % groups for token in s], minlength=groups) for s in sets])
+    counts = np.array([np.bincount([t % groups for t in s], minlength=groups) for s in sets])
     return CountTree(counts, counts.sum(axis=1), np.ones(len(sets), bool), 80)
 
 

@@ -28,7 +28,7 @@ def scanned(spark, texts):
 def test_base_phrases_equal_brute_force(spark):
     rng = random.Random(1)
     parts = [*BASE_PHRASES, "GNU", "General", "public", "LICENSE", "cc", "by", "mit", "é", "x1"]
-    gaps = [" ", "-", "\n * ", "_", "", " ", "\x7f"]
+    gaps = [" ", "-", "\n * ", "_", "", "\u00a0", "\x7f"]
     texts = [
         *ODD_TEXTS * 2,
         *("".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n % 30)) for n in range(300)),

@@ -24,7 +24,8 @@ def test_the_exponent_meets_the_target_entropy(spark):
     found = quotas(spark, Recipe(target_entropy=0.8, max_epochs=1000))
     entropy = -sum(row.weight * math.log(row.weight) for row in found.values())
     assert entropy == pytest.approx(0.8 * math.log(4), abs=1e-6)
-    assert found["hot"].weight / found["middle"].weight == pytest.approx(10 ** found["hot"].exponent)
+    hot, middle = found["hot"], found["middle"]
+    assert hot.weight / middle.weight == pytest.approx(10**hot.exponent)
 
 
 def test_the_repetition_limit_stops_the_flattening_first(spark):
@@ -68,5 +69,6 @@ def test_draws_fill_each_quota_evenly_and_interleave(spark, spread):
 def test_odd_rows_are_drawn_unchanged(spark):
     drawn = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c " * 200_000, None, None)]
     without_words = [(2, None, None, "y"), (3, " ", "blank", "z")]
-    docs = table(spark, drawn + without_words, "doc_id long, text string, source string, epoch string")
+    schema = "doc_id long, text string, source string, epoch string"
+    docs = table(spark, drawn + without_words, schema)
     assert Counter(row.document for row in mix_sources(docs).collect()) == Counter(drawn)

@@ -81,8 +81,10 @@ def test_each_stratum_keeps_its_good_documents(spark):
 @pytest.mark.parametrize("level", [1e-5, 0.05])
 def test_tolerated_rejections_are_the_exact_binomial_quantiles(spark, level):
     def quantile(n):
-        masses = (math.comb(n, k) * 19 ** (n - k) for k in range(n // 10 + 1))
-        return sum(Fraction(total, 20**n) <= level for total in accumulate(masses)) - 1
+        steps = range(n // 10)
+        masses = accumulate(steps, lambda m, k: m * (n - k) // (19 * k + 19), initial=19**n)
+        most = math.floor(Fraction(level) * 20**n)
+        return sum(total <= most for total in accumulate(masses)) - 1
 
     sizes = [0, 1, 58, 59, 224, 225, 1000, 20_000]
     strata = table(spark, zip(sizes, sizes), "stratum long, n_good long")

@@ -21,7 +21,7 @@ from starmart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from starmart.llm.token_store import write_token_store
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, table
 
-TRICKY = st.sampled_from([*" \n\t\r.,' ́\x1c1aSé", "'s", "  ", "the", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t\r.,'\u00a0\u0301\x1c1aSé", "'s", "  ", "the", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(TRICKY | st.characters(codec="utf-8")).map("".join), min_size=1)
 
 

@@ -58,7 +58,8 @@ def test_templates_carry_labels_over_to_unseen_pages(spark):
     }
     unlabelled = [f"http://farm.org/{name}/{n}" for name in names[:9] for n in range(2, 10)]
     urls = [*expected, *unlabelled, *(url for url, _ in labels)]
-    judged = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, labels, LABELS), URL_RULES)
+    pages = table(spark, enumerate(urls), PAGES)
+    judged = judge_urls(pages, table(spark, labels, LABELS), URL_RULES)
     found = {urls[row.page_id]: (row.template, row.verdict) for row in judged.collect()}
     assert {url: found[url] for url in expected} == expected
 
