@@ -55,3 +55,14 @@ def with_group_size(
 ) -> DataFrame:
     """Add as ``name`` the number of rows in the row's group; see ``with_group_figures``."""
     return with_group_figures(df, keys, {name: (F.sum, F.lit(1))}, spread_by)
+
+
+def lowest_with_same_set(pairs: DataFrame, member: str, element: str, name: str) -> DataFrame:
+    """Each ``member`` of distinct pairs, and as ``name`` the lowest one with the same elements.
+
+    Sets are compared by a 128-bit digest that is built up like a sum, so none is ever gathered.
+    """
+    halves = {f"_half_{seed}": F.xxhash64(F.lit(seed), element) for seed in (1, 2)}
+    digests = pairs.groupBy(member).agg(*(F.bit_xor(h).alias(half) for half, h in halves.items()))
+    grouped = with_group_figures(digests, list(halves), {name: (F.min, member)}, [member])
+    return grouped.select(member, name)

@@ -232,8 +232,8 @@ def brute_force_companions(members, places):
 
 @pytest.mark.parametrize(
     ("large_baskets", "chunk_size", "block_work"),
-    [(2, 1_000, 4_000_000), (3, 8, 4_000_000), (14, 8, 60)],
-    ids=["no giants", "giants", "chunks and split items"],
+    [(2, 1_000, 4_000_000), (3, 8, 4_000_000), (14, 8, 4_000_000), (14, 8, 60)],
+    ids=["no giants", "giants", "many classes", "chunks and split items"],
 )
 def test_top_companions_are_exact(spread, large_baskets, chunk_size, block_work):
     random = Random(large_baskets)
@@ -241,13 +241,14 @@ def test_top_companions_are_exact(spread, large_baskets, chunk_size, block_work)
     sizes += [random.randint(1, 5) for _ in range(60)]
     members = [(b, random.randrange(-5, 110)) for b, size in enumerate(sizes) for _ in range(size)]
     members += [(basket, 2**62) for basket in range(0, len(sizes), 2)]
+    members += [(-1 - basket, item) for basket, item in members if basket < 2]
     df = dataframe(spread, "basket bigint, item bigint", members)
     found = top_companions(df, 3, chunk_size, block_work)
     assert rows_of(found) == brute_force_companions(members, 3)
 
 
-def test_a_giant_basket_is_not_expanded(spark):
-    members = spark.range(200_000).selectExpr("1L AS basket", "id AS item")
+def test_giant_baskets_are_not_expanded_however_many(spark):
+    members = spark.range(200_000).selectExpr("explode(sequence(1L, 11L)) AS basket", "id AS item")
     counts = top_companions(members, 2).groupBy("place", "companion").count()
     assert rows_of(counts) == [(1, 0, 199_999), (1, 1, 1), (2, 1, 199_998), (2, 2, 2)]
 
