@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from starmart.learning.models import fit, score_with_stored
 from starmart.learning.orders import order_features
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.storage.scratch import materialize
 
 DEFAULT_SPLIT = date(2025, 1, 1)
 
+# Faulty clocks give durations of zero or less, which have no logarithm. They count as this long.
+SHORTEST_SECONDS = 3_600
+
 
 def predict_delivery_time(
-    spark: SparkSession, location: str, split: date = DEFAULT_SPLIT, model_dir: str | None = None
+    spark: SparkSession,
+    location: Location,
+    split: date = DEFAULT_SPLIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predicted and actual delivery seconds of the orders received from ``split`` on.
 
@@ -28,10 +34,9 @@ def predict_delivery_time(
     orders = materialize(order_features(open_star(spark, location))).withColumns(
         {"weekday": F.weekday("received_on"), "month": F.month("received_on")}
     )
-    past = orders.where((F.col("delivered_on") < split) & (F.col("delivery_seconds") > 0))
     model = fit(
         LinearRegression(solver="normal", regParam=1e-4, standardization=False),
-        past.withColumn("label", F.log("delivery_seconds")),
+        past_deliveries(orders, split),
         categories=["method_id", "country_id", "weekday", "month"],
         numbers=["log_units"],
     )
@@ -42,3 +47,9 @@ def predict_delivery_time(
         F.col("delivery_seconds").alias("actual_seconds"),
         (F.exp("prediction") if model else F.lit(0.0)).alias("predicted_seconds"),
     )
+
+
+def past_deliveries(orders: DataFrame, split: date) -> DataFrame:
+    """Every order that was both received and delivered before ``split``, with its ``label``."""
+    past = orders.where((F.col("received_on") < split) & (F.col("delivered_on") < split))
+    return past.withColumn("label", F.log(F.greatest("delivery_seconds", F.lit(SHORTEST_SECONDS))))

@@ -13,7 +13,7 @@ from starmart.learning.models import fit
 from starmart.model.period import Period
 from starmart.model.tables import DIM_SHIP_METHOD, FACT_ORDER_LINE
 from starmart.operators.series import fill_days
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.reports.measures import sales_by
 from starmart.storage.scratch import materialize
 from starmart.storage.star import Star
@@ -22,7 +22,7 @@ PEAK_QUARTER = Period(date(2025, 10, 1), date(2025, 12, 31))
 
 
 def forecast_daily_orders(
-    spark: SparkSession, location: str, horizon: Period = PEAK_QUARTER
+    spark: SparkSession, location: Location, horizon: Period = PEAK_QUARTER
 ) -> DataFrame:
     """Forecast and actual orders for each shipping method and day of ``horizon``.
 

@@ -14,7 +14,7 @@ from starmart.operators.baskets import top_companions
 from starmart.operators.conform import union_all
 from starmart.operators.constraints import count_by
 from starmart.operators.ordering import number_rows, top_per_group
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.session import run_together
 from starmart.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ _RANKS_PER_ROW = 1_000
 
 def recommend_books(
     spark: SparkSession,
-    location: str,
+    location: Location,
     split: date = DEFAULT_SPLIT,
     places: int = 10,
     neighbours: int = 20,

@@ -13,7 +13,7 @@ from starmart.functions.dates import SECONDS_PER_DAY
 from starmart.learning.deliveries import DEFAULT_SPLIT
 from starmart.learning.models import fit, score_with_stored
 from starmart.learning.orders import order_features
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.storage.scratch import materialize
 
 # Every customer is credited with this much imaginary history, so that one return in a short
@@ -25,7 +25,10 @@ SHORTEST_DELIVERY_SECONDS = 3600
 
 
 def predict_order_return(
-    spark: SparkSession, location: str, split: date = DEFAULT_SPLIT, model_dir: str | None = None
+    spark: SparkSession,
+    location: Location,
+    split: date = DEFAULT_SPLIT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The chance of a return, and the outcome, of the orders delivered from ``split`` on.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_to_day
 from starmart.model.tables import DIM_CUSTOMER, FACT_ORDER_LINE
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.reports.measures import total_revenue
 from starmart.storage.scratch import materialize, scratch_path
 
@@ -22,7 +22,7 @@ TRAITS = ("recency_days", "orders", "total_revenue")
 
 def customer_segments(
     spark: SparkSession,
-    location: str,
+    location: Location,
     segments: int = 5,
     today: date | None = None,
     centres_dir: str | None = None,

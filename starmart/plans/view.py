@@ -21,10 +21,14 @@ from starmart.model.tables import (
 from starmart.operators.conform import apply_defaults
 from starmart.plans import calendars, facts, links
 from starmart.plans.dimensions import MASTERS, Master
+from starmart.session import split_skewed_joins
 from starmart.sources.tables import Sources
 from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse
 
+# What a report reads: the folder of a warehouse or of extracts, or one that is open already.
+Location = str | Star
+
 _MASTERS = {master.table: master for master in MASTERS}
 
 # The sources of the tables that have parents, apart from the parents' own.
@@ -108,10 +112,20 @@ class SourceView(Star):
         return _self_keyed(rows, table)
 
 
-def open_star(spark: SparkSession, location: str) -> Star:
-    """The warehouse stored at ``location``, or else a view of the Parquet extracts there."""
+def open_star(spark: SparkSession, location: Location, period: Period | None = None) -> Star:
+    """The warehouse stored at ``location``, or else a view of the Parquet extracts there.
+
+    A view has the default calendar, extended to cover ``period``. For any other calendar, pass a
+    ``SourceView`` as the location.
+    """
+    split_skewed_joins(spark)
+    if isinstance(location, Star):
+        return location
     warehouse = Warehouse(spark, location)
-    return warehouse if warehouse.exists() else SourceView(Sources.from_files(spark, location))
+    if warehouse.exists():
+        return warehouse
+    calendar = DEFAULT_CALENDAR.spanning(period or DEFAULT_CALENDAR)
+    return SourceView(Sources.from_files(spark, location), calendar)
 
 
 def _self_keyed(rows: DataFrame, table: TableSpec) -> DataFrame:
