@@ -88,6 +88,13 @@ def key_to_day(key: ColumnOrName) -> Column:
     return F.make_date(key_to_year(key), key_to_month(key) % 100, key % 100)
 
 
+def is_date_key(key: str) -> Column:
+    """Whether a positive number names a day that exists, which 20240230 does not."""
+    month, day = f"int({key} DIV 100 % 100)", f"{key} % 100"
+    last = f"dayofmonth(last_day(make_date(int({key} DIV 10000), {month}, 1)))"
+    return F.expr(f"if({month} NOT BETWEEN 1 AND 12, false, {day} > 0 AND {day} <= {last})")
+
+
 def keys_to_timestamp(date: ColumnOrName, time: ColumnOrName) -> Column:
     """The moment that a date key and a time key stand for."""
     return key_to_day(date).cast("timestamp_ntz") + F.make_dt_interval(secs=as_column(time))

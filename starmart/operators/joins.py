@@ -7,17 +7,23 @@ Spark goes by its measured size, and above the threshold shuffles it and splits
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import any_of
 from starmart.functions.dates import day_of, time_key
 from starmart.operators.conform import project
 
 # Keys are one or two integers, so this many take a few tens of megabytes at most.
 MOST_KEYS_TO_BROADCAST = 500_000
 
+MOST_SPANS = 16
+# A shorter gap between keys rarely holds a whole Parquet page, so skipping it saves nothing.
+LEAST_GAP = 10_000
+
 _PROBE = "_probe"
 
 
@@ -68,26 +74,48 @@ def keep_unknown(df: DataFrame, table: DataFrame, on: Mapping[str, str]) -> Data
 
 
 def narrow_to(
-    table: DataFrame, batch: DataFrame, on: Mapping[str, str], exact_up_to: float = math.inf
+    table: DataFrame,
+    batch: DataFrame,
+    on: Mapping[str, str],
+    exact_up_to: float = math.inf,
+    derived: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """The rows of a large stored ``table`` that a ``batch`` mentions.
 
     Spark cannot broadcast the preserved side of an outer or anti join, so testing a small batch
-    against a table would shuffle the whole table. Here the batch's range of the first key
-    prunes the scan, and a semi join, which broadcasts the keys if there are few enough, leaves
-    only the matches. A batch of more than ``exact_up_to`` rows gets the whole range and skips
-    that join. Runs one small job, and reads the keys of ``batch`` twice.
+    against a table would shuffle the whole table. Here a few spans around the batch's values of
+    the first key prune the scan, so a late row does not widen it to all keys since. A semi join,
+    which broadcasts the keys if there are few enough, then leaves only the matches; a batch of more
+    than ``exact_up_to`` rows skips it. ``derived`` names partition columns that rise with the first
+    key, and computes them from it. Runs one or two small jobs on the keys of ``batch``.
     """
     keys = project(batch, on)
     leading = next(iter(on))
     low, high, size = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
-    in_range = table.where(F.col(leading).between(low, high))
+    may_have_gaps = isinstance(low, int) and size <= exact_up_to and high - low > LEAST_GAP
+    spans = _spans(keys, leading, low, high) if may_have_gaps else [(low, high)]
+    in_range = table
+    for column, of_key in {leading: lambda key: key, **(derived or {})}.items():
+        bounds = ((of_key(F.lit(end)) for end in span) for span in spans)
+        in_range = in_range.where(any_of(F.col(column).between(*ends) for ends in bounds))
     if size > exact_up_to:
         return in_range
     keys = F.broadcast(keys) if size <= MOST_KEYS_TO_BROADCAST else keys.distinct()
     return in_range.join(keys, list(on), "left_semi")
 
 
+def _spans(keys: DataFrame, key: str, low: int, high: int) -> list[tuple[int, int]]:
+    """At most ``MOST_SPANS`` intervals that hold all keys and leave out their widest gaps."""
+    # The bins widen with the distance from the newest key, so there are about 4,000 at most.
+    distance = F.greatest(high - F.col(key).cast("double"), F.lit(1))
+    bins = keys.dropna(subset=key).groupBy(F.floor(64 * F.log2(distance)))
+    filled = sorted(row[1:] for row in bins.agg(F.min(key), F.max(key)).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(filled) if start - end > LEAST_GAP]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_SPANS - 1]
+    ends = [low, *(end for gap in sorted(widest) for end in gap), high]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def same_names(columns: Sequence[str]) -> dict[str, str]:
     """An ``on`` or ``take`` mapping for columns that are named alike on both sides."""
     return {column: column for column in columns}

@@ -84,12 +84,12 @@ class Master:
 
     def screen(self, sources: Sources) -> Screened:
         """The rows of the master table, tested against the dimension's rules."""
-        return self._screen(sources[self.source], sources)
+        return self.screen_rows(sources[self.source], sources)
 
     def screen_changes(self, sources: Sources) -> Screened:
         """This table's rows of ``source_change``, tested against the same rules."""
         changes = sources["source_change"].where(F.col("source_table") == self.source)
-        return self._screen(changes, sources)
+        return self.screen_rows(changes, sources)
 
     def latest_changes(self, changes: DataFrame) -> DataFrame:
         """Of accepted changes, the last one for each business key."""
@@ -123,7 +123,8 @@ class Master:
     def _with_business_key(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.table.lookup_key, F.col(id_column(self.source)))
 
-    def _screen(self, rows: DataFrame, sources: Sources) -> Screened:
+    def screen_rows(self, rows: DataFrame, sources: Sources) -> Screened:
+        """Any rows with the master table's columns, tested against the dimension's rules."""
         rows = self._with_business_key(rows)
         for lookup in self.lookups:
             rows = lookup.fold_into(rows, sources)

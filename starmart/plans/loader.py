@@ -30,6 +30,7 @@ from starmart.operators.merge import overwrite
 from starmart.operators.ordering import number_rows
 from starmart.operators.screening import REASON, Screened
 from starmart.plans import calendars, facts, links
+from starmart.plans.changes import AppliedChanges
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, SHIP_METHODS, Master
 from starmart.session import run_together
 from starmart.sources.tables import Sources
@@ -38,12 +39,15 @@ from starmart.storage.scratch import Workspace
 from starmart.storage.star import Star
 from starmart.storage.warehouse import Warehouse, layout
 
+_UNFINISHED = "unfinished_load"
+
 
 class Loader:
     """One run of the load from ``sources`` into ``warehouse``.
 
-    With ``with_changes`` the master dimensions also take the edits in ``source_change``.
-    Rejected rows are quarantined under the label ``batch``, by default the time of the run.
+    With ``with_changes`` the master dimensions also take the edits in ``source_change``. Edits
+    that the warehouse has taken once stay either way. Rejected rows are quarantined under the label
+    ``batch``, by default the time of the run.
     """
 
     def __init__(
@@ -61,6 +65,10 @@ class Loader:
 
     def load_all(self, calendar: Period | None = None) -> None:
         """Load all eleven tables, parents before the tables that refer to them."""
+        has_options = self.with_changes or calendar
+        if has_options:
+            options = {"with_changes": self.with_changes, "days": calendar and calendar.date_keys}
+            self.warehouse.settings.mark({_UNFINISHED: options})
 
         def load_people() -> None:
             self.load_masters(ADDRESSES)
@@ -74,6 +82,17 @@ class Loader:
         )
         children = (self.load_link, self.load_bridge, self.load_facts)
         run_together(self.spark, *children, self.quarantine_status_events)
+        if has_options:
+            self.warehouse.settings.mark({_UNFINISHED: None})
+
+    def resume(self, calendar: Period | None = None) -> None:
+        """Load all tables with the edits and the calendar that an interrupted load was given."""
+        options = self.warehouse.settings.version().marks.get(_UNFINISHED) or {}
+        with_changes = self.with_changes or options.get("with_changes", False)
+        if options.get("days"):
+            days = Period.of_keys(*options["days"])
+            calendar = days.spanning(calendar or days)
+        Loader(self.sources, self.warehouse, with_changes, self.batch).load_all(calendar)
 
     def load_calendars(self, calendar: Period | None = None) -> None:
         """Store the clock if it is missing, and extend the days without a gap to ``calendar``.
@@ -105,14 +124,13 @@ class Loader:
         """Add new rows to master dimensions and overwrite changed ones. None is removed."""
 
         def load(master: Master) -> None:
-            self._store_master(master, master.rows(self.sources, self.with_changes))
+            self._store_master(master, self._master_rows(master))
 
         run_together(self.spark, *(partial(load, master) for master in masters))
 
     def load_customers_with_address(self) -> None:
         """Load the customers, each with their most recent address among those stored."""
-        customers = CUSTOMERS.rows(self.sources, self.with_changes)
-        rows = links.with_latest_address(customers, self.sources, self.warehouse)
+        rows = links.with_latest_address(self._master_rows(CUSTOMERS), self.sources, self.warehouse)
         self._store_master(CUSTOMERS, rows)
 
     def load_link(self) -> None:
@@ -127,17 +145,20 @@ class Loader:
         rows = links.bridge_rows(credits.accepted(), self.warehouse.read(DIM_BOOK_AUTHOR))
         self._store_dimension(DIM_BOOK_AUTHOR, rows, {"book_author": credits})
 
+    def unloaded_lines(self) -> DataFrame:
+        """The distinct ``order_line`` rows that the sales fact does not hold."""
+        lines = self.sources["order_line"]
+        source_names = {source: key for key, source in facts.LINE_GRAIN.items()}
+        stored = self.warehouse.read_near(FACT_ORDER_LINE, lines, facts.LINE_GRAIN)
+        return keep_unknown(facts.distinct_lines(lines), stored, source_names)
+
     def load_order_lines(self, dimensions: Star | None = None) -> None:
         """Append the lines that are not stored yet. Stored lines keep their shipping cost.
 
         ``dimensions`` may be a part of the warehouse that holds all that the lines refer to.
         """
-        table, lines = FACT_ORDER_LINE, self.sources["order_line"]
-        source_names = {source: key for key, source in facts.LINE_GRAIN.items()}
-        stored = self.warehouse.read_near(table, lines, facts.LINE_GRAIN)
-        unloaded = keep_unknown(facts.distinct_lines(lines), stored, source_names)
-        orders = self.sources["cust_order"]
-        screened = facts.screen_lines(unloaded, orders, dimensions or self.warehouse)
+        table, orders = FACT_ORDER_LINE, self.sources["cust_order"]
+        screened = facts.screen_lines(self.unloaded_lines(), orders, dimensions or self.warehouse)
         is_rejected = F.col(REASON).isNotNull()
         with Workspace(self.spark) as work:
             # Rejected lines sort last and so use up no key. That lets the fact and the
@@ -175,6 +196,12 @@ class Loader:
         rejected = facts.screen_events(history, orders, self.warehouse).rejected()
         self._quarantine(FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
 
+    def _master_rows(self, master: Master) -> DataFrame:
+        applied = AppliedChanges(self.warehouse, master)
+        if self.with_changes:
+            applied.record(master.screen_changes(self.sources).accepted())
+        return applied.over(master.rows(self.sources), self.sources)
+
     def _store_master(self, master: Master, rows: DataFrame) -> None:
         screened = {master.source: master.screen(self.sources)}
         if self.with_changes:

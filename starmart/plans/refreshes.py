@@ -150,7 +150,7 @@ def count_changes(warehouse: Warehouse, table: TableSpec, since: Version) -> Dat
 
     Only files that were withdrawn or added are compared, so an append needs no join.
     """
-    kept, withdrawn, added = warehouse.storage(table).difference(since)
+    kept, withdrawn, added = warehouse.difference(table, since)
     compared = compare_versions(withdrawn, added, table).select("outcome")
     outcomes = ("inserted", "updated", "unchanged")
     return compared.union(kept.select(F.lit("unchanged"))).agg(

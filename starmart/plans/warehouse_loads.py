@@ -8,19 +8,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import key_to_month
 from starmart.functions.measures import MONEY_TOTAL, money_sum
+from starmart.model.milestones import MILESTONES
 from starmart.model.period import Period
 from starmart.model.spec import TableSpec
 from starmart.model.tables import (
+    DIM_ADDRESS,
+    DIM_AUTHOR,
+    DIM_BOOK,
     DIM_BOOK_AUTHOR,
+    DIM_CUST_ADD,
+    DIM_CUSTOMER,
     DIM_SHIP_METHOD,
     DIMENSIONS,
+    FACT_ORDER_LIFE_CYCLE,
     FACT_ORDER_LINE,
     FACTS,
     TABLES,
@@ -28,12 +34,13 @@ from starmart.model.tables import (
 from starmart.operators.conform import union_all
 from starmart.operators.merge import overwrite
 from starmart.operators.screening import REASON
+from starmart.plans.changes import AppliedChanges
 from starmart.plans.dimensions import MASTERS, MISSING_LOOKUP, SHIP_METHODS, Master
 from starmart.plans.links import LINKS
 from starmart.plans.table_loads import open_loader
 from starmart.session import run_together
 from starmart.storage.admission import ConstraintError
-from starmart.storage.catalog import register_database
+from starmart.storage.catalog import quoted
 from starmart.storage.quarantine import Quarantine
 from starmart.storage.warehouse import Warehouse
 
@@ -46,6 +53,16 @@ CONTROL_COLUMNS = {
     FACT_ORDER_LINE: "total_price",
 }
 
+# For the other tables whose rows can change, an amount that most edits alter.
+CONTROL_AMOUNTS = {
+    DIM_ADDRESS: "length(city)",
+    DIM_CUSTOMER: "length(email)",
+    DIM_CUST_ADD: "length(address_status)",
+    DIM_AUTHOR: "length(author_name)",
+    DIM_BOOK: "length(title)",
+    FACT_ORDER_LIFE_CYCLE: " + ".join(f"int({m.date_key} IS NOT NULL)" for m in MILESTONES),
+}
+
 
 def per_table(tables: Iterable[TableSpec], summary: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """The summaries of several tables, each led by its ``table_name``."""
@@ -65,15 +82,31 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return per_table(TABLES, totals)
 
 
+def database_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Each table's row count and control total as the users of a database see them now."""
+
+    def totals(table: TableSpec) -> DataFrame:
+        amount = (CONTROL_COLUMNS | CONTROL_AMOUNTS).get(table)
+        total = f"zeroifnull(sum({amount}))" if amount else "NULL"
+        return spark.sql(
+            f"SELECT count(*) AS row_count, CAST({total} AS {MONEY_TOTAL}) AS control_total "
+            f"FROM {quoted(database)}.{table.name}"
+        )
+
+    return per_table(TABLES, totals)
+
+
 def load_warehouse(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     calendar: Period | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Create the warehouse if absent, load all eleven tables, and return their control totals."""
+    """Create the warehouse and its database if absent, load all tables, and give control totals."""
     loader = open_loader(spark, source_dir, warehouse_dir)
     loader.load_all(calendar)
+    loader.warehouse.register_database(database)
     return control_totals(loader.warehouse)
 
 
@@ -82,12 +115,14 @@ def resume_load(
 ) -> DataFrame:
     """Finish an interrupted load, and show that it kept what had been stored.
 
-    This is the ordinary load: unfinished writes were never published, and finished tables merge
-    to no change. Returns each table's rows before and after, and how many lost their key.
+    This is the same load or refresh again: unfinished writes were never published, and finished
+    tables merge to no change. Returns each table's rows before and after, and how many lost their
+    key.
     """
     loader = open_loader(spark, source_dir, warehouse_dir)
     at_stop = {table: loader.warehouse.read(table) for table in TABLES}
-    loader.load_all(calendar)
+    loader.resume(calendar)
+    loader.warehouse.register_database()
 
     def comparison(table: TableSpec) -> DataFrame:
         before = at_stop[table].selectExpr(*table.grain, f"{table.primary_key} AS old")
@@ -112,14 +147,13 @@ def create_warehouse(
     The shipping methods are loaded and the set-up is run once more, as a redeployment would,
     to confirm that it leaves stored rows alone. The listing is read from the catalog.
     """
-    database = database or f"starmart_{uuid4().hex}"
     loader = open_loader(spark, source_dir, warehouse_dir)
-    register_database(loader.warehouse, database)
+    loader.warehouse.register_database(database)
     loader.load_masters(SHIP_METHODS)
-    register_database(Warehouse.create(spark, loader.warehouse.location), database)
+    database = Warehouse.create(spark, loader.warehouse.location).register_database()
 
     def listing(table: TableSpec) -> DataFrame:
-        name = f"`{database}`.{table.name}"
+        name = f"{quoted(database)}.{table.name}"
         declared = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
         return spark.table(name).agg(
             F.lit(declared["primary_key"]).alias("primary_key"),
@@ -182,8 +216,9 @@ def strict_dimension_load(
         table = master.table
         labelled = master.screen(loader.sources).labelled()
         candidates = labelled.where(~F.col(REASON).eqNullSafe(MISSING_LOOKUP))
+        offered = AppliedChanges(warehouse, master).unedited(master.shape(candidates))
         try:
-            warehouse.save(table, overwrite(warehouse.read(table), master.shape(candidates), table))
+            warehouse.save(table, overwrite(warehouse.read(table), offered, table))
         except ConstraintError as refusal:
             log.warning("%s", refusal)
         return candidates.agg(
@@ -204,9 +239,10 @@ def recluster(warehouse: Warehouse) -> None:
 def cluster_warehouse_tables(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the warehouse, lay it out for lookups, and return its ``key_ranges``."""
+    """Lay a warehouse out for lookups, loading it first if it is new; give its ``key_ranges``."""
     loader = open_loader(spark, source_dir, warehouse_dir)
-    loader.load_all()
+    if not loader.warehouse.has_calendar():
+        loader.load_all()
     recluster(loader.warehouse)
     return key_ranges(loader.warehouse)
 

@@ -38,7 +38,8 @@ def split_skewed_joins(spark: SparkSession) -> None:
 
     By default Spark leaves a hot join key in one task when the next step groups by that key,
     which is just what a star join followed by an aggregate does. The setting costs a shuffle
-    only in a join that turns out to be skewed, and changes no result.
+    only in a join that turns out to be skewed, and changes no result. The ready-made jobs call
+    this; the classes and operators leave the session alone.
     """
     if spark.conf.get(FORCE_SKEW_JOINS, None) is None:
         spark.conf.set(FORCE_SKEW_JOINS, "true")

@@ -2,8 +2,9 @@
 
 Nearly all batches pass, so the check is built to say so cheaply. Surrogate keys have no gaps and
 rows are never removed, which makes a reference sound exactly if it lies within its parent's range
-of keys: a comparison in the scan that tests the values. Only references to dates and to business
-keys take a join, and only a batch that fails is examined key by key, to say what is wrong.
+of keys: a comparison in the scan that tests the values. The same goes for the days of a calendar
+without gaps. Only references to business keys take a join, and only a batch that fails is examined
+key by key, to say what is wrong.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import any_of
+from starmart.functions.dates import is_date_key
 from starmart.model.spec import TableSpec
+from starmart.model.tables import DIM_DATE
 from starmart.operators.constraints import declared_parents, missing_parents, tally_keys, violations
 from starmart.operators.joins import same_names
 from starmart.operators.screening import value_faults
@@ -75,6 +78,8 @@ def admit(rows: DataFrame, table: TableSpec, warehouse: Warehouse) -> KeyRange:
         known = warehouse.key_range(reference.parent)
         if reference.parent_column == reference.parent.primary_key and known.is_dense:
             faults.append(~known.covers(reference.column))
+        elif reference.parent is DIM_DATE and known.size == warehouse.calendar.days:
+            faults.append(~(known.covers(reference.column) & is_date_key(reference.column)))
         else:
             joined.append(reference)
 

@@ -1,54 +1,63 @@
-"""Make a stored warehouse available to SQL users as a database in the Spark catalog."""
+"""The tables of a stored warehouse as views in a database of the Spark catalog.
+
+A view names the folders of one published version, and a single statement points it at the next.
+A reader therefore sees a table wholly before or wholly after a write. No rows are copied, and
+dropping the database deletes none.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from starmart.model.spec import Field, TableSpec
-from starmart.model.tables import TABLES
-from starmart.storage.warehouse import Warehouse
 
 
-def register_database(
-    warehouse: Warehouse, database: str, tables: Iterable[TableSpec] = TABLES
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database if absent; raises if one of that name is kept somewhere else."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(location)}")
+    described = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())
+    if described["Location"] != location:
+        raise ValueError(f"the database {database} belongs to {described['Location']}")
+
+
+def point_view(
+    spark: SparkSession, database: str, table: TableSpec, root: str, layers: Sequence[Sequence[str]]
 ) -> None:
-    """Create ``database`` and its tables if absent, and point them at the published rows.
+    """Let a table's view read the folders below ``root``, of which later ``layers`` override rows.
 
-    The tables are external, so no rows are copied and dropping one deletes none. Keys are
-    recorded as table properties; required values, limits and defaults as column comments. Call
-    this again after a load to show the new rows.
+    A new view records the table's keys, required values, limits and defaults as its properties.
     """
-    spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
-    for table in tables:
-        name, storage = f"{_name(database)}.{table.name}", warehouse.storage(table)
-        properties = (f"'{key}' = {_text(value)}" for key, value in _key_properties(table).items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, table.fields))}) "
-            f"USING parquet PARTITIONED BY (load string, {storage.partition_by} int) "
-            f"LOCATION {_text(storage.uri)} TBLPROPERTIES ({', '.join(properties)})"
-        )
-        published = set(storage.version().folders)
-        registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if stale := registered - published:
-            spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition, stale))}")
-        if fresh := published - registered:
-            spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, fresh))}")
-
-
-def _column(field: Field) -> str:
-    rules = [
-        "required" if field.required else "optional",
-        *([f"at most {field.max_length} characters"] if field.max_length else []),
-        *([f"default {field.default}"] if field.default else []),
-    ]
-    return f"{field.name} {field.type} COMMENT {_text(', '.join(rules))}"
+
+    def scan(folders: Sequence[str]) -> str:
+        paths = quoted(f"{root}/{{{','.join(folders)}}}")
+        return f"SELECT {', '.join(table.columns)} FROM parquet.{paths}"
+
+    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+    query = scan(layers[0]) if layers[0] else f"SELECT {nulls} WHERE false"
+    for newer in map(scan, layers[1:]):
+        kept = f"SELECT * FROM ({query}) ANTI JOIN ({newer}) USING ({table.primary_key})"
+        query = f"{kept} UNION ALL {newer}"
+
+    name = f"{quoted(database)}.{table.name}"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        declared = ", ".join(f"'{key}' = {_text(text)}" for key, text in _properties(table).items())
+        spark.sql(f"CREATE VIEW {name} TBLPROPERTIES ({declared}) AS {query}")
 
 
-def _key_properties(table: TableSpec) -> dict[str, str]:
+def quoted(identifier: str) -> str:
+    """A name as SQL takes it, whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def _properties(table: TableSpec) -> dict[str, str]:
     return {
         "primary_key": table.primary_key,
         "grain": ", ".join(table.grain),
+        **{f"column.{field.name}": _rules(field) for field in table.fields},
         **{
             f"foreign_key.{key.column}": f"{key.parent.name}.{key.parent_column}"
             for key in table.foreign_keys
@@ -56,13 +65,13 @@ def _key_properties(table: TableSpec) -> dict[str, str]:
     }
 
 
-def _partition(folder: str) -> str:
-    values = (part.split("=") for part in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_text(value)}' for column, value in values)})"
-
-
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _rules(field: Field) -> str:
+    rules = [
+        "required" if field.required else "optional",
+        *([f"at most {field.max_length} characters"] if field.max_length else []),
+        *([f"default {field.default}"] if field.default else []),
+    ]
+    return ", ".join(rules)
 
 
 def _text(value: str) -> str:

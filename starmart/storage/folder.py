@@ -23,6 +23,11 @@ class Folder:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._at(name))

@@ -14,20 +14,22 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
+from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folder import Folder
+from starmart.storage.folder import Folder, OwnFolder
 from starmart.storage.scratch import parquet_writer
 
 VERSIONS = "_versions"
 
-Marks = Mapping[str, int | str]
+MOST_LOADS = 24
+
+Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -43,17 +45,31 @@ class Version:
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable) -> list[str]:
+        """The folders that hold the given values of the partition column."""
+        wanted = set(map(str, partitions))
+        return [name for name in self.folders if unquote(name.rsplit("=", 1)[1]) in wanted]
+
 
 class PublishedTable:
-    """The table at ``path``. ``schema`` is DDL and includes the partition column, if any."""
+    """The table at ``path``. ``schema`` is DDL and includes the partition column, if any.
+
+    ``on_publish`` is called after each new version.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        on_publish: Callable[[], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._on_publish = on_publish
         self._versions = Folder(spark, f"{path}/{VERSIONS}")
         self._latest = Version(0, schema)
         # Published folders never change, so their file listing can be reused.
@@ -75,14 +91,20 @@ class PublishedTable:
             self._latest = found
         return self._latest
 
+    def earlier_version(self, number: int) -> Version:
+        """The version that was published under that number."""
+        if not number:
+            return Version(0, self.schema)
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+
     def create(self) -> None:
         """Record the table's schema, unless the table exists already."""
         if self.version().number == 0:
             self._publish(Version(1, self.schema))
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version."""
-        return self._scan(tuple(self.version().folders))
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        return self._scan(tuple((version or self.version()).folders))
 
     def difference(self, earlier: Version) -> list[DataFrame]:
         """The rows in the folders kept, withdrawn and added since an ``earlier`` version."""
@@ -94,29 +116,48 @@ class PublishedTable:
         before = self.version()
         self._advance(before, before.folders + self._write(rows, {}), marks)
 
-    def replace(
-        self, rows: DataFrame, marks: Marks | None = None, partitions: Iterable | None = None
-    ) -> None:
-        """Withdraw the given partitions, or else all rows, and add ``rows``, all or nothing."""
+    def mark(self, marks: Marks) -> None:
+        """Change marks and no rows."""
         before = self.version()
-        kept = []
-        if partitions is not None:
-            withdrawn = {f"{self.partition_by}={value}" for value in partitions}
-            kept = [name for name in before.folders if unquote(name.split("/")[1]) not in withdrawn]
-        self._advance(before, kept + self._write(rows, {}), marks)
+        self._advance(before, before.folders, marks)
 
-    def compact(
+    def replace(
         self,
-        sort_by: Sequence[str],
-        newest: int | None = None,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        partitions: Iterable | None = None,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        """Rewrite the ``newest`` folders, or else all, as ``clustered`` files of even size."""
+        """Withdraw the given partitions, or else all rows, and add ``rows``, all or nothing."""
         before = self.version()
-        kept = before.folders[:-newest] if newest else []
-        if merged := before.folders[len(kept) :]:
-            rows = self.clustered(self._scan_folders(merged), sort_by)
-            self._advance(before, kept + self._write(rows, options or {}), None)
+        withdrawn = set(before.folders if partitions is None else before.folders_of(partitions))
+        kept = [name for name in before.folders if name not in withdrawn]
+        self._advance(before, kept + self._write(rows, options or {}), marks)
+
+    def replace_last(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the latest write, all or nothing."""
+        before = self.version()
+        kept = [name for name in before.folders if _load(name) != _load(before.folders[-1])]
+        self._advance(before, kept + self._write(rows, {}), None)
+
+    def merge_small_loads(self, sort_by: Sequence[str], marks: Marks | None = None) -> None:
+        """Once ``MOST_LOADS`` writes have gathered, rewrite the small ones as one that is sorted.
+
+        Beyond the smaller half, a write is taken in only if that doubles its size. So a row is
+        rewritten a number of times that grows with the logarithm of the table's age.
+        """
+        before = self.version()
+        loads = set(map(_load, before.folders))
+        if len(loads) < MOST_LOADS:
+            return
+        small, total = set(), 0
+        for size, load in sorted((Folder(self.spark, f"{self.path}/{n}").size, n) for n in loads):
+            if size <= total or len(small) <= len(loads) // 2:
+                small.add(load)
+                total += size
+        kept = [name for name in before.folders if _load(name) not in small]
+        rows = self._scan_folders([name for name in before.folders if _load(name) in small])
+        self._advance(before, kept + self._write(self.clustered(rows, sort_by), {}), marks)
 
     def clustered(self, rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
         """Arrange rows so that each file of a partition gets its own range of ``sort_by``."""
@@ -132,13 +173,16 @@ class PublishedTable:
         return reader.option("basePath", self.path).parquet(*paths).drop("load")
 
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> list[str]:
-        load = f"load=x{uuid4().hex}"
+        folder = OwnFolder(self.spark, self.path, "load=x")
+        load = folder.path.rsplit("/", 1)[1]
         writer = parquet_writer(rows).options(**options)
         if self.partition_by is None:
-            writer.save(f"{self.path}/{load}")
+            writer.save(folder.path)
             return [load]
-        writer.partitionBy(self.partition_by).save(f"{self.path}/{load}")
-        partitions = Folder(self.spark, f"{self.path}/{load}").names(f"{self.partition_by}=*")
+        writer.partitionBy(self.partition_by).save(folder.path)
+        partitions = folder.names(f"{self.partition_by}=*")
+        if not partitions:
+            folder.discard()
         return [f"{load}/{partition}" for partition in partitions]
 
     def _advance(self, before: Version, folders: list[str], marks: Marks | None) -> None:
@@ -148,6 +192,8 @@ class PublishedTable:
     def _publish(self, version: Version) -> None:
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._latest = version
+        if self._on_publish:
+            self._on_publish()
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -157,7 +203,7 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """
     table, version = Folder(spark, path), _latest_in(Folder(spark, f"{path}/{VERSIONS}"))
     in_use = set(version.folders if version else [])
-    partitioned = {folder.split("/")[0] for folder in in_use if "/" in folder}
+    partitioned = {_load(folder) for folder in in_use if "/" in folder}
     present = [load for load in table.names("load=*") if load not in partitioned]
     present += [f"{load}/{name}" for load in partitioned for name in table.names(f"{load}/*=*")]
     return [f"{path}/{folder}" for folder in sorted(present) if folder not in in_use]
@@ -168,5 +214,9 @@ def _latest_in(versions: Folder) -> Version | None:
     return Version(**json.loads(versions.read_text(name))) if name else None
 
 
+def _load(folder: str) -> str:
+    return folder.split("/")[0]
+
+
 def _file_name(number: int) -> str:
     return f"{number:09d}.json"

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.spec import TableSpec
+from starmart.operators.groups import latest_per_key
 from starmart.operators.screening import REASON
-from starmart.sources.schemas import PAIR_TABLES, SOURCE_COLUMNS
+from starmart.sources.schemas import PAIR_TABLES, SOURCE_COLUMNS, id_column
 from starmart.storage.warehouse import Warehouse
 
 BATCH = "batch"
 
+_FILING = "filing"
+
+
+def identity(source: str) -> list[str]:
+    """The columns that tell the rows of a source table apart."""
+    return list(SOURCE_COLUMNS[source]) if source in PAIR_TABLES else [id_column(source)]
+
 
 class Quarantine:
     """The rows of the source table ``source`` that the warehouse table ``table`` rejected.
@@ -23,14 +31,25 @@ class Quarantine:
         copies = {"row_count": "bigint"} if source in PAIR_TABLES else {}
         self._columns = {**SOURCE_COLUMNS[source], **copies, REASON: "string", BATCH: "string"}
         schema = ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
-        self._table = warehouse.side_table(f"quarantine/{table.name}/{source}", schema, BATCH)
+        name = f"quarantine/{table.name}/{source}"
+        self._table, self._source = warehouse.side_table(name, f"{schema}, {_FILING} int"), source
 
     def add(self, rejected: DataFrame, batch: str) -> None:
-        """File the rows that one batch rejected. Filing the same batch again replaces them."""
-        rows = rejected.withColumn(BATCH, F.lit(batch)).select(*self._columns)
-        self._table.replace(rows, partitions=[batch])
+        """File the rows that one batch rejected. Filing the last batch again replaces them."""
+        before = self._table.version()
+        rows = rejected.withColumns({BATCH: F.lit(batch), _FILING: F.lit(before.number)})
+        rows = rows.select(*self._columns, _FILING)
+        if before.marks.get(BATCH) == batch:
+            self._table.replace_last(rows)
+        else:
+            self._table.merge_small_loads([BATCH, *identity(self._source)], {BATCH: None})
+            self._table.append(rows, {BATCH: batch})
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rejected rows of one batch, or of all batches."""
-        rows = self._table.read()
+        rows = self._table.read().drop(_FILING)
         return rows if batch is None else rows.where(F.col(BATCH) == batch)
+
+    def latest(self) -> DataFrame:
+        """Each rejected row once, as it was last filed."""
+        return latest_per_key(self._table.read(), identity(self._source), [_FILING]).drop(_FILING)

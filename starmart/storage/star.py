@@ -12,14 +12,12 @@ from starmart.model.period import Period
 from starmart.model.spec import TableSpec
 from starmart.model.tables import CALENDARS, FACT_ORDER_LINE
 from starmart.operators.joins import look_up, same_names
-from starmart.session import split_skewed_joins
 
 
 class Star(ABC):
     """The warehouse tables, and the joins between the facts and their dimensions."""
 
     def __init__(self, spark: SparkSession) -> None:
-        split_skewed_joins(spark)
         self.spark = spark
 
     @property

@@ -1,10 +1,18 @@
-"""The stored warehouse: typed tables that accept only rows which keep their constraints."""
+"""The stored warehouse: typed tables that accept only rows which keep their constraints.
+
+Rewriting a block of rows to change a few would make a micro-batch cost as much as its table. So a
+small batch of changes is stored as a *revision*: a partition of its own, numbered from -1 down,
+whose rows override older ones when the table is read. Revisions of similar size are merged, and
+all are folded into their blocks once they amount to a tenth of the table, or by ``recluster``.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +25,9 @@ from starmart.operators.joins import narrow_to
 from starmart.operators.merge import assign_keys
 from starmart.session import run_together
 from starmart.storage.admission import KeyRange, admit
+from starmart.storage.catalog import create_database, point_view, quoted
 from starmart.storage.folder import Folder
-from starmart.storage.published import VERSIONS, PublishedTable, superseded_folders
+from starmart.storage.published import VERSIONS, PublishedTable, Version, superseded_folders
 from starmart.storage.scratch import Workspace, scratch_path
 from starmart.storage.star import Star
 
@@ -32,14 +41,23 @@ KEYS_PER_BLOCK = 10_000_000
 
 SMALL_BATCH_SHARE = 0.1
 
+# The mark that lists the rows of each revision, oldest first; each is this many times the next.
+REVISIONS = "revisions"
+REVISION_RATIO = 4
+
 
 class Warehouse(Star):
     """The warehouse in the folder ``location``, with one subfolder per table."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, tables: Iterable[TableSpec] = TABLES
+    ) -> None:
         super().__init__(spark)
+        self._model = tuple(tables)
         self.location = str(location).rstrip("/")
         self._tables: dict[str, PublishedTable] = {}
+        # A table without rows, whose marks are what the warehouse remembers about itself.
+        self.settings = self.side_table("settings", schema="")
 
     @classmethod
     def create(
@@ -49,8 +67,9 @@ class Warehouse(Star):
 
         Without a location the warehouse is a new one in the cluster's scratch folder.
         """
-        warehouse = cls(spark, location or scratch_path(spark, "warehouse"))
-        run_together(spark, *(warehouse.storage(table).create for table in tables))
+        warehouse = cls(spark, location or scratch_path(spark, "warehouse"), tables)
+        warehouse._restore_database()
+        run_together(spark, *(warehouse.storage(table).create for table in warehouse._model))
         return warehouse
 
     @classmethod
@@ -59,6 +78,7 @@ class Warehouse(Star):
         warehouse = cls(spark, location)
         if not warehouse.exists():
             raise FileNotFoundError(f"there is no warehouse at {location}")
+        warehouse._restore_database()
         return warehouse
 
     def exists(self) -> bool:
@@ -74,18 +94,69 @@ class Warehouse(Star):
 
     def storage(self, table: TableSpec) -> PublishedTable:
         """The files behind a table. Writing to them directly bypasses the constraints."""
-        partition = _partition_column(table)
-        return self.side_table(table.name, f"{table.ddl}, {partition} int", partition)
+        if table.name not in self._tables:
+            path, partition = f"{self.location}/{table.name}", _partition_column(table)
+            schema, show = f"{table.ddl}, {partition} int", partial(self._update_view, table)
+            self._tables[table.name] = PublishedTable(self.spark, path, schema, partition, show)
+        return self._tables[table.name]
+
+    @property
+    def database(self) -> str | None:
+        """The name of the warehouse's database. A copy of its folder does not inherit it."""
+        recorded = self.settings.version().marks.get("database")
+        return recorded and recorded.get(self.settings.uri)
+
+    def register_database(self, name: str | None = None) -> str:
+        """Show the tables in a database of the Spark catalog, and return its name.
+
+        A warehouse has one database, by default named after its location. From now on every write
+        to a table, by any job, switches that table's view to the new rows.
+        """
+        uri, known = self.settings.uri, self.database
+        name = name or known or f"starmart_{sha256(uri.encode()).hexdigest()[:16]}"
+        if known not in (None, name):
+            raise ValueError(f"the warehouse at {self.location} has the database {known} already")
+        create_database(self.spark, name, Folder(self.spark, f"{self.location}/database").uri)
+        if not known:
+            self.settings.mark({"database": {uri: name}})
+        run_together(self.spark, *(partial(self._update_view, table) for table in self._model))
+        return name
+
+    def _restore_database(self) -> None:
+        """Bring the database back in a catalog that does not outlast its session."""
+        if self.database and not self.spark.catalog.databaseExists(quoted(self.database)):
+            self.register_database()
+
+    def _update_view(self, table: TableSpec) -> None:
+        if database := self.database:
+            self._restore_database()
+            storage = self.storage(table)
+            version = storage.version()
+            revised = [version.folders_of([number]) for number in _revision_numbers(version)]
+            blocks = sorted(set(version.folders).difference(*revised))
+            point_view(self.spark, database, table, storage.uri, [blocks, *revised])
 
     def read(self, table: TableSpec, period: Period | None = None) -> DataFrame:
         """A table as it is now. With a ``period``, only that part of a fact is scanned."""
-        rows = self.storage(table).read()
+        rows = self._rows(table, self.storage(table).version())
         if period:
             rows = rows.where(F.col(table.dated_by).between(*period.date_keys))
             if _partition_column(table) == MONTH:
                 rows = rows.where(F.col(MONTH).between(*period.month_keys))
         return rows.drop(_partition_column(table))
 
+    def _rows(self, table: TableSpec, version: Version) -> DataFrame:
+        stored = self.storage(table).read(version)
+        revisions = [stored.where(F.col(KEY_BLOCK) == n) for n in _revision_numbers(version)]
+        blocks = stored.where(F.col(KEY_BLOCK) >= 0) if revisions else stored
+        return reduce(partial(_overlay, table), revisions, blocks)
+
+    def difference(self, table: TableSpec, earlier: Version) -> list[DataFrame]:
+        """The rows surely unchanged since ``earlier``, and the others as they were and are."""
+        if not _revision_numbers(earlier) and not _revision_numbers(self.storage(table).version()):
+            return self.storage(table).difference(earlier)
+        return [self.read(table).limit(0), self._rows(table, earlier), self.read(table)]
+
     def read_near(self, table: TableSpec, batch: DataFrame, on: Mapping[str, str]) -> DataFrame:
         """At least the stored rows that ``batch`` mentions; ``on`` maps table columns to its own.
 
@@ -100,12 +171,17 @@ class Warehouse(Star):
 
     def key_range(self, table: TableSpec) -> KeyRange:
         """The number and range of the table's primary keys; answered without a scan."""
-        return KeyRange(**self.storage(table).version().marks)
+        marks = self.storage(table).version().marks
+        return KeyRange(**{name: value for name, value in marks.items() if name != REVISIONS})
 
     def last_key(self, table: TableSpec) -> int:
         """The greatest primary key in the table, or 0."""
         return self.key_range(table).highest
 
+    def has_calendar(self) -> bool:
+        """Whether the date dimension has been loaded, which every fact needs."""
+        return not self.is_empty(DIM_DATE)
+
     @property
     def calendar(self) -> Period:
         """The days from the first to the last one of the stored calendar."""
@@ -123,7 +199,7 @@ class Warehouse(Star):
     def write(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by primary key, all or nothing.
 
-        Raises ``ConstraintError`` before writing if they would break a constraint. Only the
+        Raises ``ConstraintError`` before writing if they would break a constraint. At most the
         partitions that hold a replaced row are rewritten. ``rows`` is read several times, so it
         should be materialized.
         """
@@ -133,22 +209,48 @@ class Warehouse(Star):
         if not batch.size:
             return
         storage, before = self.storage(table), self.key_range(table)
+        storage.merge_small_loads(table.grain)
         if not before.overlaps(batch):
             in_order = rows.sortWithinPartitions(partition, *table.grain)
             storage.append(in_order, asdict(before.merged(batch)))
             log.info("%s: %d rows inserted", table.name, batch.size)
             return
-        stored = storage.read()
         if partition == KEY_BLOCK and before.is_dense:
             replaced = rows.where(before.covers(key))
         else:
-            replaced = stored.where(batch.covers(key)).join(rows, key, "left_semi")
+            stored = self._rows(table, storage.version()).where(batch.covers(key))
+            replaced = _with_partition(stored, table).join(rows, key, "left_semi")
         shared, touched = replaced.agg(F.count("*"), F.collect_set(partition)).first()
-        kept = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
-        rewritten = storage.clustered(rows.unionByName(kept), table.grain)
-        storage.replace(rewritten, asdict(before.merged(batch, shared)), touched)
+        after = before.merged(batch, shared)
+        revised = batch.size + sum(storage.version().marks.get(REVISIONS, []))
+        if partition == KEY_BLOCK and revised <= SMALL_BATCH_SHARE * before.size:
+            self._add_revision(table, rows, batch.size, after)
+        else:
+            self._rewrite(table, rows, touched, after)
         log.info("%s: %d rows inserted, %d updated", table.name, batch.size - shared, shared)
 
+    def _add_revision(self, table: TableSpec, rows: DataFrame, size: int, after: KeyRange) -> None:
+        storage = self.storage(table)
+        sizes, merged = [*storage.version().marks.get(REVISIONS, [])], []
+        while sizes and sizes[-1] < REVISION_RATIO * size:
+            merged.append(-len(sizes))
+            rows = _overlay(table, storage.read().where(F.col(KEY_BLOCK) == merged[-1]), rows)
+            size += sizes.pop()
+        rows = rows.withColumn(KEY_BLOCK, F.lit(-len(sizes) - 1))
+        marks = {**asdict(after), REVISIONS: [*sizes, size]}
+        storage.replace(storage.clustered(rows, table.grain), marks, merged)
+
+    def _rewrite(self, table: TableSpec, rows: DataFrame, touched: list, after: KeyRange) -> None:
+        storage, partition = self.storage(table), F.col(_partition_column(table))
+        stored, numbers = storage.read(), _revision_numbers(storage.version())
+        if numbers:
+            revisions = [stored.where(partition == number) for number in numbers]
+            rows = _with_partition(reduce(partial(_overlay, table), [*revisions, rows]), table)
+            (touched,) = rows.agg(F.collect_set(partition)).first()
+        rows = _overlay(table, stored.where(partition.isin(touched)), rows)
+        marks = {**asdict(after), REVISIONS: []}
+        storage.replace(storage.clustered(rows, table.grain), marks, [*touched, *numbers])
+
     def recluster(self, table: TableSpec) -> None:
         """Rewrite a table so that each file of a partition has its own range of business keys.
 
@@ -157,13 +259,19 @@ class Warehouse(Star):
         """
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.grain[1:]}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        self.storage(table).compact(table.grain, options=options)
+        if not self.is_empty(table):
+            storage = self.storage(table)
+            rows = storage.clustered(_with_partition(self.read(table), table), table.grain)
+            storage.replace(rows, {REVISIONS: []}, options=options)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no table's latest version uses, side tables included.
 
         The library never deletes them. Doing so is safe while no job reads or writes here.
+        The database is brought up to date first, in case a writer died before it could do that.
         """
+        if self.database:
+            self.register_database()
         tables = Folder(self.spark, self.location).holders(f"{{*,*/*/*}}/{VERSIONS}")
         return [folder for table in tables for folder in superseded_folders(self.spark, table)]
 
@@ -176,6 +284,15 @@ def layout(table: TableSpec) -> list[Column | str]:
     return [key_to_month(table.dated_by), *table.grain] if table.dated_by else [*table.grain]
 
 
+def _revision_numbers(version: Version) -> range:
+    """The partitions of a version's revisions, oldest first."""
+    return range(-1, -1 - len(version.marks.get(REVISIONS, [])), -1)
+
+
+def _overlay(table: TableSpec, older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.join(newer, table.primary_key, "left_anti").unionByName(newer)
+
+
 def _partition_column(table: TableSpec) -> str:
     return MONTH if table.dated_by and not table.accumulating else KEY_BLOCK
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.columns import first_match
+from starmart.functions.dates import month_key
 from starmart.model.milestones import MILESTONES, OPEN_MILESTONES, RECEIVED, STATUS_IDS
 from starmart.operators.events import pivot_first
-from starmart.operators.joins import narrow_to, same_names
+from starmart.storage.ledger import Ledger
 from starmart.storage.published import PublishedTable
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import MONTH, Warehouse
 from starmart.streaming.feeds import merge_batches
-from starmart.streaming.ledger import Ledger
 
 JOB = "overdue_orders"
 
@@ -37,38 +39,45 @@ def stream_overdue_orders(
     alerts = overdue_orders(warehouse)
     schema = "order_id bigint, status_id int, recorded_at timestamp_ntz"
     seen = Ledger(warehouse, JOB, schema, keys=["order_id"])
+    # The receipts once more, by month, so that finding those that fall due reads no old ones.
+    receipts = warehouse.side_table(f"ledgers/{JOB}/receipts", f"{schema}, {MONTH} int", MONTH)
 
     def merge(batch: DataFrame, label: str) -> None:
         (latest,) = batch.agg(F.max("recorded_at")).first()
         if latest is None:
             return
         events = batch.where(F.isnotnull("order_id") & F.col("status_id").isin(STATUS_IDS))
-        seen.add(
-            events.groupBy("order_id", "status_id").agg(F.min("recorded_at").alias("recorded_at"))
-        )
+        first_recorded = F.min("recorded_at").alias("recorded_at")
+        events = events.groupBy("order_id", "status_id").agg(first_recorded)
+        seen.add(events)
+        received = events.where(F.col("status_id") == RECEIVED.status_id)
+        receipts.merge_small_loads(["recorded_at"])
+        receipts.append(received.withColumn(MONTH, month_key("recorded_at")))
         judged_until = alerts.version().marks.get("clock")
         clock = latest.isoformat(" ", "microseconds")
         if judged_until is None or clock > judged_until:
-            missed = _missed_deadlines(seen.read(), judged_until, clock, days_allowed)
+            missed = _missed_deadlines(seen, receipts.read(), judged_until, clock, days_allowed)
+            alerts.merge_small_loads(["deadline"])
             alerts.append(missed, {"clock": clock})
 
     return merge_batches(history, "order_history", warehouse, JOB, merge, interval)
 
 
-def _missed_deadlines(events: DataFrame, since: str | None, until: str, days: int) -> DataFrame:
+def _missed_deadlines(
+    seen: Ledger, receipts: DataFrame, since: str | None, until: str, days: int
+) -> DataFrame:
     """The orders that were still open at a deadline from ``since`` to just before ``until``."""
+    first, stop = (
+        F.expr(f"TIMESTAMP_NTZ '{moment}' - INTERVAL {days} DAYS")
+        for moment in (since or datetime.min, until)
+    )
 
-    def falls_due(started: str) -> str:
-        bounds = {"<": until, ">=": since}
-        return " AND ".join(
-            f"{started} {test} TIMESTAMP_NTZ '{moment}' - INTERVAL {days} DAYS"
-            for test, moment in bounds.items()
-            if moment
-        )
+    def falls_due(started: str) -> Column:
+        return (F.col(started) >= first) & (F.col(started) < stop)
 
-    receipts = events.where(f"status_id = {RECEIVED.status_id} AND {falls_due('recorded_at')}")
+    in_months = F.col(MONTH).between(month_key(first), month_key(stop))
     first_recorded = pivot_first(
-        narrow_to(events, receipts, same_names(["order_id"])),
+        seen.about(receipts.where(in_months & falls_due("recorded_at"))),
         key="order_id",
         status="status_id",
         when="recorded_at",

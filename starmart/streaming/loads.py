@@ -11,18 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import split_moment
 from starmart.model.milestones import MILESTONES, Milestone
 from starmart.model.tables import FACT_ORDER_LIFE_CYCLE
-from starmart.operators.joins import same_names
 from starmart.operators.merge import overwrite, stored_name
 from starmart.plans import facts
+from starmart.plans.changes import AppliedChanges
 from starmart.plans.dimensions import Master
 from starmart.plans.loader import Loader
 from starmart.session import run_together
+from starmart.sources.schemas import id_column
 from starmart.sources.tables import Sources
+from starmart.storage.ledger import ENTRY, Ledger
 from starmart.storage.quarantine import Quarantine
 from starmart.storage.scratch import Workspace
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import merge_batches
-from starmart.streaming.ledger import ENTRY, Ledger
 from starmart.streaming.surroundings import surroundings_of
 
 
@@ -48,22 +49,18 @@ def stream_master_changes(
 ) -> StreamingQuery:
     """Apply arriving ``source_change`` rows to one master dimension, in whatever order they come.
 
-    The dimension does not record when a row was changed, so each batch's winning changes are
-    remembered. A change that arrives after a newer one then loses to it.
+    A change that arrives after a newer one loses to it, whether a stream or a load applied that.
     """
     table, job = master.table, f"{master.source}_changes"
-    types = {field.name: field.type for field in table.fields}
-    columns = ", ".join(f"{name} {types[name]}" for name in master.columns)
-    schema = f"changed_at timestamp_ntz, change_id bigint, {columns}"
-    seen = Ledger(warehouse, job, schema, keys=table.grain)
+    applied, on = AppliedChanges(warehouse, master), {table.lookup_key: id_column(master.source)}
     quarantine = Quarantine(warehouse, table, "source_change")
 
     def apply(accepted: DataFrame) -> None:
-        entry = seen.add(master.latest_changes(accepted))
-        arrived = seen.read().where(F.col(ENTRY) == entry)
-        winners = master.latest_changes(seen.about(arrived))
-        stored = warehouse.read_near(table, arrived, same_names(table.grain))
-        warehouse.save(table, overwrite(stored, master.shape(winners), table))
+        with Workspace(warehouse.spark) as work:
+            arrived = work.materialize(accepted)
+            applied.record(arrived)
+            stored = warehouse.read_near(table, arrived, on)
+            warehouse.save(table, overwrite(stored, applied.rows(sources, arrived), table))
 
     def merge(batch: DataFrame, label: str) -> None:
         screened = master.screen_changes(sources.replacing(source_change=batch))
@@ -94,7 +91,7 @@ def stream_life_cycle(
     def merge(batch: DataFrame, label: str) -> None:
         arrived = facts.dated_events(batch, warehouse)
         with Workspace(warehouse.spark) as work:
-            first = work.materialize(_first_events(seen.about(batch), arrived))
+            first = work.materialize(_first_events(seen.about(batch).drop(ENTRY), arrived))
             beaten = facts.milestone_moments(first.where("beaten IS NOT NULL"), "beaten", "beaten_")
             moments = facts.milestone_moments(first).join(beaten, "order_id", "left")
             stored = warehouse.read_near(table, first, {"order_bk": "order_id"})

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import falls_within, hour_start
+from starmart.functions.dates import falls_within, hour_start, key_to_month, month_key
 from starmart.model.milestones import STATUS_IDS
 from starmart.model.period import DEFAULT_CALENDAR, Period
-from starmart.operators.joins import narrow_to, same_names
 from starmart.plans import facts
 from starmart.reports.measures import add_up, item_revenue, total_revenue, units
+from starmart.storage.ledger import ENTRY, Ledger
 from starmart.storage.published import PublishedTable
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import MONTH, Warehouse
 from starmart.streaming.feeds import merge_batches
-from starmart.streaming.ledger import ENTRY, Ledger
 from starmart.streaming.surroundings import surroundings_of
 
 DAILY_SALES = "daily_sales"
@@ -31,27 +30,33 @@ class RunningSummary:
 
     Each batch becomes a numbered entry of the ledger, and the summary is published together with
     the number of the last entry that it includes. A crash between the two writes therefore
-    neither loses an entry nor adds it twice.
+    neither loses an entry nor adds it twice. ``month`` computes the partition of a row of either
+    table, and a batch rewrites only the months that it has rows for.
     """
 
-    def __init__(self, totals: PublishedTable, keys: Sequence[str], ledger: Ledger) -> None:
+    def __init__(
+        self, totals: PublishedTable, keys: Sequence[str], month: Column, ledger: Ledger
+    ) -> None:
         self._totals = totals
-        self._keys = keys
+        self._keys = [*keys, MONTH]
+        self._month = month
         self.ledger = ledger
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
-        return self._totals.read()
+        return self._totals.read().drop(MONTH)
 
-    def add(self, rows: DataFrame, summarize: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Enter unseen ``rows``, and add ``summarize(uncounted, counted)`` to the sums."""
+    def add(self, rows: DataFrame, summarize: Callable[[DataFrame, int], DataFrame]) -> None:
+        """Enter unseen ``rows``, and add ``summarize(uncounted rows, last counted entry)``."""
         entry = self.ledger.add(rows)
-        entered, totals = self.ledger.read(), self.read()
-        is_counted = F.col(ENTRY) <= self._totals.version().marks.get(ENTRY, 0)
-        increase = summarize(entered.where(~is_counted), entered.where(is_counted))
+        counted = self._totals.version().marks.get(ENTRY, 0)
+        uncounted = self.ledger.since(counted)
+        (months,) = uncounted.agg(F.collect_set(self._month)).first()
+        totals = self._totals.read().where(F.col(MONTH).isin(months))
+        increase = summarize(uncounted, counted).withColumn(MONTH, self._month)
         sums = [F.sum(c).cast(kind).alias(c) for c, kind in totals.dtypes if c not in self._keys]
-        updated = totals.unionByName(increase).groupBy(*self._keys).agg(*sums)
-        self._totals.replace(updated, {ENTRY: entry})
+        updated = totals.unionByName(increase).repartition(MONTH).groupBy(*self._keys).agg(*sums)
+        self._totals.replace(updated, {ENTRY: entry}, months)
 
 
 def daily_sales(warehouse: Warehouse) -> RunningSummary:
@@ -65,8 +70,9 @@ def daily_sales(warehouse: Warehouse) -> RunningSummary:
         "qty smallint, price decimal(10,2), total_price decimal(10,2)"
     )
     return RunningSummary(
-        warehouse.side_table(DAILY_SALES, totals),
+        warehouse.side_table(DAILY_SALES, f"{totals}, {MONTH} int", MONTH),
         keys=["date_sk", "method_id"],
+        month=key_to_month("date_sk"),
         ledger=Ledger(warehouse, DAILY_SALES, lines, keys=["order_id", "line_id"]),
     )
 
@@ -84,10 +90,10 @@ def stream_daily_sales(
     lines are tested against ``dimensions``, which may be the warehouse that keeps the summary.
     """
     summary = daily_sales(warehouse)
-    by_order = same_names(["order_id"])
 
-    def summarize(uncounted: DataFrame, counted: DataFrame) -> DataFrame:
-        known = narrow_to(counted.select("order_id").distinct(), uncounted, by_order)
+    def summarize(uncounted: DataFrame, counted: int) -> DataFrame:
+        earlier = summary.ledger.about(uncounted, ["order_id"]).where(F.col(ENTRY) <= counted)
+        known = earlier.select("order_id").distinct()
         per_order = uncounted.groupBy("order_id", "date_sk", "method_id").agg(
             units(), item_revenue(), total_revenue()
         )
@@ -111,8 +117,9 @@ def hourly_status_counts(warehouse: Warehouse) -> RunningSummary:
     totals = "hour_start timestamp_ntz, status_id int, event_count bigint, late_events bigint"
     events = "history_id bigint, hour_start timestamp_ntz, status_id int, is_late boolean"
     return RunningSummary(
-        warehouse.side_table(HOURLY_STATUS_COUNTS, totals),
+        warehouse.side_table(HOURLY_STATUS_COUNTS, f"{totals}, {MONTH} int", MONTH),
         keys=["hour_start", "status_id"],
+        month=month_key("hour_start"),
         ledger=Ledger(warehouse, HOURLY_STATUS_COUNTS, events, keys=["history_id"]),
     )
 
@@ -126,7 +133,7 @@ def stream_hourly_status_counts(
     """Keep ``hourly_status_counts`` current from arriving events, whatever order they name."""
     summary = hourly_status_counts(warehouse)
 
-    def summarize(uncounted: DataFrame, counted: DataFrame) -> DataFrame:
+    def summarize(uncounted: DataFrame, counted: int) -> DataFrame:
         return uncounted.groupBy("hour_start", "status_id").agg(
             F.count("*").alias("event_count"), F.count_if("is_late").alias("late_events")
         )

@@ -23,6 +23,14 @@ def assert_scales(df: DataFrame) -> None:
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def scanned(df: DataFrame, metric: str) -> int:
+    """Run ``df`` and sum a metric of its file scans. Adaptive execution must be turned off."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(s.metrics().apply(metric).value() for s in scans if "parquet" in s.nodeName())
+
+
 def longest_generated_method(df: DataFrame) -> int:
     """Its size in bytes of bytecode. The session must have adaptive execution turned off."""
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))))

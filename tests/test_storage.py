@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from starmart.model.period import Period
 from starmart.model.spec import Field, TableSpec, refers_to, text
+from starmart.model.tables import DIM_DATE
+from starmart.plans.calendars import date_rows
+from starmart.plans.refreshes import count_changes
+from starmart.storage import published
 from starmart.storage.admission import ConstraintError, KeyRange
-from starmart.storage.catalog import register_database
 from starmart.storage.folder import Folder
+from starmart.storage.ledger import Ledger
 from starmart.storage.published import PublishedTable
 from starmart.storage.scratch import Workspace, materialize, shared_folder
 from starmart.storage.warehouse import KEYS_PER_BLOCK, Warehouse
 from tests.comparing import rows_of
-from tests.plans import plan_of
+from tests.plans import plan_of, scanned
 from tests.shops import dataframe
 
 SHOPS = TableSpec("shops", (Field("key"), Field("id"), text("name", 3)), grain=("id",))
@@ -181,17 +185,88 @@ def test_reclustering_gives_each_file_its_own_key_range(spread, tmp_path):
     assert (rows_of(stored), warehouse.last_key(SHOPS)) == (before, 200)
 
 
-def test_the_catalog_follows_the_published_version(spark, warehouse):
-    register_database(warehouse, "visits_mart", [SHOPS, VISITS])
+def test_the_catalog_follows_every_write(spark, warehouse):
+    warehouse.register_database("visits_mart")
     query = "SELECT name, day FROM visits_mart.visits JOIN visits_mart.shops s ON shop = s.key"
     assert rows_of(spark.sql(query)) == [("a", 20240105)]
-    warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, [(1, 70, "b")]))
-    register_database(warehouse, "visits_mart", [SHOPS, VISITS])
+    Warehouse(spark, warehouse.location).write(SHOPS, dataframe(spark, SHOPS.ddl, [(1, 70, "b")]))
     assert rows_of(spark.sql(query)) == [("b", 20240105)]
+    with pytest.raises(ValueError, match="has the database visits_mart"):
+        warehouse.register_database("second_mart")
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse.create(spark, tables=[]).register_database("visits_mart")
     spark.sql("DROP DATABASE visits_mart CASCADE")
     assert rows_of(warehouse.read(VISITS)) == STORED_VISITS
 
 
+def test_a_folder_that_the_catalog_reads_is_never_superseded(spark, warehouse, monkeypatch):
+    view = f"{warehouse.register_database()}.shops"
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_update_view", lambda self, table: None)
+        dying = Warehouse(spark, warehouse.location)
+        dying.write(SHOPS, dataframe(spark, SHOPS.ddl, [(1, 70, "b")]))
+    (superseded,) = (urlparse(folder).path for folder in warehouse.superseded_folders())
+    assert not any(superseded in file for file in spark.table(view).inputFiles())
+
+
+def test_small_changes_are_written_alone_and_folded_in_later(spark, warehouse):
+    warehouse.write(SHOPS, spark.range(2, 200).selectExpr("id AS key", "id + 99 id", "'a' name"))
+    view = f"{warehouse.register_database()}.shops"
+    storage, wanted = warehouse.storage(SHOPS), rows_of(warehouse.read(SHOPS))
+    loaded, written = storage.version(), []
+    for key, name in [(5, "b"), (6, "c"), (5, "d"), (7, "e"), (5, "f")]:
+        wanted[key - 1], before = (key, key + 99, name), storage.version()
+        warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, [wanted[key - 1]]))
+        written.append(storage.difference(before)[2].count())
+    assert written == [1, 2, 2, 3, 1] and len(storage.version().folders) == len(loaded.folders) + 2
+    assert rows_of(warehouse.read(SHOPS)) == rows_of(spark.table(view)) == wanted
+    assert count_changes(warehouse, SHOPS, loaded).collect() == [(0, 3, 196)]
+
+    wanted[100:] = [(key, number, "g") for key, number, _ in wanted[100:]]
+    warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, wanted[100:]))
+    assert rows_of(storage.read(), *SHOPS.columns) == wanted
+    wanted[0] = (1, 70, "h")
+    warehouse.write(SHOPS, dataframe(spark, SHOPS.ddl, wanted[:1]))
+    warehouse.recluster(SHOPS)
+    assert rows_of(storage.read(), *SHOPS.columns) == rows_of(spark.table(view)) == wanted
+
+
+def test_a_very_late_row_does_not_widen_a_lookup(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse = Warehouse.create(session, str(tmp_path), [SHOPS])
+    keys = session.range(1, 3001, numPartitions=30)
+    rows = keys.selectExpr("id AS key", "id * 99999 AS id", "'a' AS name")
+    warehouse.write(SHOPS, rows)
+    ledger = Ledger(warehouse, "job", "id bigint", ["id"])
+    ledger.add(rows.select("id").coalesce(1))
+    batch = dataframe(session, "id bigint", [(99999,), (3000 * 99999,)])
+    assert scanned(warehouse.read_near(SHOPS, batch, {"id": "id"}), "numOutputRows") == 200
+    assert scanned(ledger.about(batch), "numFiles") == 2 < 30 < len(ledger.read().inputFiles())
+
+
+def test_a_ledger_keeps_few_folders_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MOST_LOADS", 3)
+    ledger, entries = Ledger(Warehouse(spark, str(tmp_path)), "job", "id bigint", ["id"]), []
+    for number in range(8):
+        entries.append(ledger.add(spark.range(number, number + 1)))
+        assert len({Path(file).parent for file in ledger.read().inputFiles()}) <= 3
+    assert rows_of(ledger.read()) == list(enumerate(entries))
+    assert rows_of(ledger.since(entries[2]), "id") == [(number,) for number in range(3, 8)]
+    assert rows_of(ledger.unseen(spark.range(6, 9).union(spark.range(8, 9)))) == [(8,)]
+
+
+def test_a_date_key_that_names_no_day_is_refused(spark, tmp_path):
+    fields = Field("key"), Field("day", "int")
+    days = TableSpec("days", fields, grain=("day",), foreign_keys=(refers_to("day", DIM_DATE),))
+    warehouse = Warehouse.create(spark, str(tmp_path), [DIM_DATE, days])
+    warehouse.write(DIM_DATE, date_rows(spark, Period(date(2023, 1, 1), date(2024, 12, 31))))
+    warehouse.write(days, dataframe(spark, days.ddl, [(1, 20240229)]))
+    for day in (20230229, 20231301, 20240100):
+        with pytest.raises(ConstraintError, match="foreign_key day"):
+            warehouse.write(days, dataframe(spark, days.ddl, [(2, day)]))
+
+
 def test_opening_a_missing_warehouse_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse.open(spark, str(tmp_path))

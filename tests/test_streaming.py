@@ -19,10 +19,9 @@ from starmart.storage.quarantine import Quarantine
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import alerts, loads, summaries
 from starmart.streaming.feeds import read_feed
-from starmart.streaming.ledger import Ledger
 from starmart.streaming.surroundings import surroundings_of
 from tests.comparing import assert_same, expected, rows_of
-from tests.shops import SMALL_SHOP, awkward_tables, write_rows
+from tests.shops import SMALL_SHOP, awkward_tables, change, write_rows
 
 AWKWARD = awkward_tables(seed=1)
 # Many events share a recording time, so equal thirds of this end in the middle of such ties.
@@ -186,15 +185,38 @@ def test_an_alert_waits_until_its_deadline_has_passed(overdue):
     assert rows_of(raised.read()) == [alert]
 
 
-def test_a_ledger_merges_its_folders_and_forgets_nothing(spark, tmp_path):
-    ledger = Ledger(Warehouse(spark, str(tmp_path)), "job", "id bigint", ["id"], merge_width=2)
-    folders = []
-    for number in range(8):
-        ledger.add(spark.range(number, number + 1))
-        folders.append(len({os.path.dirname(file) for file in ledger.read().inputFiles()}))
-    assert folders == [1, 1, 2, 1, 2, 2, 3, 1]
-    assert rows_of(ledger.read()) == [(number, number + 1) for number in range(8)]
-    assert rows_of(ledger.unseen(spark.range(6, 9).union(spark.range(8, 9)))) == [(8,)]
+def test_a_late_event_rewrites_only_its_month_of_a_summary(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    summary = summaries.hourly_status_counts(warehouse)
+
+    def start(events):
+        return summaries.stream_hourly_status_counts(events, warehouse)
+
+    feed = Feed(spark, tmp_path, "order_history", start)
+    feed.deliver([(month, 1, 1, f"2024-{month:02}-01", "2024-12-31") for month in range(1, 13)])
+    before = set(summary.read().inputFiles())
+    feed.deliver([(99, 1, 1, "2024-02-01", "2025-01-01")])
+    (new,) = set(summary.read().inputFiles()) - before
+    assert "month_key=202402" in new and rows_of(summary.read(), "event_count")[-2:] == [(1,), (2,)]
+
+
+def test_a_streamed_change_loses_to_a_newer_one_that_a_load_applied(spark, shop, tmp_path):
+    def moved(number, day, city):
+        return change(number, day, "address", (700, "1", "High Street", city, 5))
+
+    loader = table_loads.open_loader(spark, shop(source_change=[moved(2, "2025-09-01", "Newer")]))
+    loader.with_changes = True
+    loader.load_masters(ADDRESSES)
+
+    def start(changes):
+        return loads.stream_master_changes(changes, ADDRESSES, loader.sources, loader.warehouse)
+
+    feed = Feed(spark, tmp_path, "source_change", start)
+    feed.deliver([moved(3, "2025-07-01", "Older")])
+    assert rows_of(loader.warehouse.read(DIM_ADDRESS), "city") == [("Newer",)]
+    feed.deliver([moved(1, "2025-10-01", "Newest")])
+    loader.load_masters(ADDRESSES)
+    assert rows_of(loader.warehouse.read(DIM_ADDRESS), "city") == [("Newest",)]
 
 
 def test_a_small_batch_is_joined_to_only_the_rows_it_mentions(spark, shop):
