@@ -15,13 +15,15 @@ from starmart.model.period import Period
 from starmart.plans import warehouse_loads
 from starmart.plans.dimensions import MASTERS
 from starmart.plans.loader import Loader
+from starmart.plans.view import SourceView
 from starmart.quality import audits
+from starmart.reports.marts import SHARED_DIMENSIONS
+from starmart.reports.measures import GRAINS, WHOLE_PERIOD
 from starmart.session import build_session
 from starmart.sources import staging
 from starmart.sources.database import Database, extract_snapshot
 from starmart.sources.tables import FILE_FORMATS, Sources
 from starmart.sql_views import create_views
-from starmart.storage.catalog import register_database
 from starmart.storage.scratch import application_folder, materialize
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import alerts, loads, summaries
@@ -57,9 +59,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Create, load, refresh or finish loading a warehouse."""
     warehouse = Warehouse.create(spark, args.warehouse)
     calendar = Period(*args.calendar) if args.calendar else None
-    Loader(_sources(spark, args), warehouse, args.with_changes).load_all(calendar)
-    if args.database:
-        register_database(warehouse, args.database)
+    warehouse.register_database(args.database)
+    Loader(_sources(spark, args), warehouse, args.with_changes).resume(calendar)
     _deliver(warehouse_loads.control_totals(warehouse), args)
 
 
@@ -83,13 +84,23 @@ def audit(spark: SparkSession, args: Namespace) -> int:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a report, check, model or other job by name."""
-    job = jobs.JOBS[args.job]
-    given = {"period": args.period and Period(*args.period), "warehouse_dir": args.warehouse}
+    job, location = jobs.JOBS[args.job], args.location
+    given = {
+        "period": args.period and Period(*args.period),
+        "calendar": args.calendar and Period(*args.calendar),
+        "grain": args.grain,
+        "dimensions": args.dimensions,
+        "warehouse_dir": args.warehouse,
+    }
     options = {name: value for name, value in given.items() if value}
+    if args.calendar and jobs.accepts(job, "location"):
+        if Warehouse(spark, location).exists():
+            raise SystemExit("a stored warehouse has its own calendar; extend it with a load")
+        location = SourceView(Sources.from_files(spark, location), options.pop("calendar"))
     for name in options:
         if not jobs.accepts(job, name):
             raise SystemExit(f"{args.job} takes no {name.removesuffix('_dir')}")
-    _deliver(job(spark, args.location, **options), args)
+    _deliver(job(spark, location, **options), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -163,7 +174,7 @@ def build_parser() -> ArgumentParser:
     argument = add(load, reads, stored, shows)
     argument("--calendar", **days, help="days that the date dimension must cover")
     argument("--with-changes", action="store_true", help="apply the edits in source_change too")
-    argument("--database", help="also publish the tables under this name in the Spark catalog")
+    argument("--database", help="name for the warehouse's database in the Spark catalog")
     add(recluster, stored)
     add(superseded, stored)
     add(audit, stored, shows)
@@ -171,6 +182,9 @@ def build_parser() -> ArgumentParser:
     argument("job", choices=jobs.JOBS, metavar="job", help="a name listed by the jobs command")
     argument("location", help="folder of source extracts or, for a report, of a warehouse")
     argument("--period", **days, help="restrict a report to these days")
+    argument("--calendar", **days, help="the days that count as valid, for a job on extracts")
+    argument("--grain", choices=(*GRAINS, WHOLE_PERIOD), help="the unit of time of a sales report")
+    argument("--dimensions", nargs="+", choices=SHARED_DIMENSIONS, help="what to drill across by")
     argument("--warehouse", help="the warehouse to load or examine, instead of a trial one")
     argument = add(sql, stored, shows)
     argument("query")

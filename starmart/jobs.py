@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame
 
 from starmart.learning import deliveries, demand, recommendations, returns, segments
 from starmart.plans import refreshes, steps, table_loads, warehouse_loads
-from starmart.quality import audits, masters, rejects, source_checks
-from starmart.reports import authors, books, customers, estimates, fulfilment, sales, status_log
+from starmart.quality import audits, masters, outstanding, rejects, source_checks
+from starmart.reports import (
+    authors,
+    books,
+    customers,
+    estimates,
+    fulfilment,
+    marts,
+    sales,
+    status_log,
+)
 from starmart.sources import staging
 
 Job = Callable[..., DataFrame]
@@ -32,12 +41,12 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOB_GROUPS = {
-    "Reports": jobs_in(sales, books, authors, customers, fulfilment, status_log),
+    "Reports": jobs_in(sales, books, authors, customers, fulfilment, marts, status_log),
     "Estimates": jobs_in(estimates),
     "Models": jobs_in(deliveries, returns, demand, recommendations, segments),
     "Data quality": jobs_in(source_checks, rejects, masters, audits),
     "Loads": jobs_in(staging, warehouse_loads, table_loads),
-    "Refreshes": jobs_in(refreshes),
+    "Refreshes": jobs_in(refreshes, outstanding),
     "Load steps": jobs_in(steps),
 }
 JOBS = {name: job for group in JOB_GROUPS.values() for name, job in group.items()}

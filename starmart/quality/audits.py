@@ -1,12 +1,13 @@
 """Audits of what the warehouse holds: keys, completeness, and the side effects of its rules.
 
 Those that take a ``location`` work on a stored warehouse or on extracts, as reports do. Those
-that take a ``warehouse_dir`` examine the warehouse there without changing it, or else make a
-trial load of the sources and examine that.
+that take a ``warehouse_dir`` examine the warehouse there without changing its tables, or else make
+a trial load of the sources and examine that.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from itertools import combinations
 
@@ -37,26 +38,58 @@ from starmart.model.tables import (
 )
 from starmart.operators.conform import union_all
 from starmart.operators.constraints import count_by, declared_parents, reference_usage, violations
-from starmart.operators.joins import look_up
+from starmart.operators.joins import keep_known, keep_unknown, look_up
 from starmart.operators.merge import compare_versions, stored_name
 from starmart.plans.dimensions import BOOKS
 from starmart.plans.loader import Loader
 from starmart.plans.refreshes import CUTOFF
 from starmart.plans.table_loads import load_sales, load_snapshot, open_loaded
-from starmart.plans.view import SourceView, open_star
+from starmart.plans.view import Location, SourceView, open_star
 from starmart.plans.warehouse_loads import per_table
 from starmart.reports.authors import revenue_per_book
 from starmart.reports.fulfilment import with_method
 from starmart.reports.measures import units
 from starmart.sources.tables import Sources
+from starmart.storage.published import PublishedTable
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def audit_warehouse_keys(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The ``key_summary`` of a stored warehouse; ``offending_keys`` lists what it counts."""
-    return key_summary(open_loaded(spark, source_dir, warehouse_dir, Loader.load_all).warehouse)
+    """The ``key_summary`` of a stored warehouse. The rows at fault go to its ``offending_rows``."""
+    warehouse = open_loaded(spark, source_dir, warehouse_dir, Loader.load_all).warehouse
+    summary, report = materialize(key_summary(warehouse)), offending_rows(warehouse)
+    if broken := summary.where("violations > 0").select("table_name", "column_name").collect():
+        tables = {table.name: table for table in DIMENSIONS + FACTS}
+        report.replace(union_all(_rows_at_fault(warehouse, tables[t], c) for t, c in broken))
+        log.warning("%d key columns are violated; see the rows in %s", len(broken), report.path)
+    elif report.version().folders:
+        report.replace(report.read().limit(0))
+    return summary
+
+
+def offending_rows(warehouse: Warehouse) -> PublishedTable:
+    """The rows, as JSON, in which the last audit found a broken primary or foreign key."""
+    schema = "column_name string, stored_row string, table_name string"
+    return warehouse.side_table("offending_rows", schema, "table_name")
+
+
+def _rows_at_fault(warehouse: Warehouse, table: TableSpec, column: str) -> DataFrame:
+    rows = warehouse.read(table)
+    if column == table.primary_key:
+        repeated = count_by(rows, [column]).where("row_count > 1")
+        unkeyed = rows.where(F.isnull(column))
+        rows = keep_known(rows, repeated, {column: column}).unionByName(unkeyed)
+    else:
+        (key,) = (key for key in table.foreign_keys if key.column == column)
+        parent = warehouse.read(key.parent)
+        rows = keep_unknown(rows.dropna(subset=column), parent, {column: key.parent_column})
+    found = rows.select(F.lit(column), F.to_json(F.struct(*table.columns)), F.lit(table.name))
+    return found.toDF("column_name", "stored_row", "table_name")
 
 
 def key_summary(warehouse: Warehouse) -> DataFrame:
@@ -128,7 +161,7 @@ def reconcile_source_to_fact(
     )
 
 
-def reconcile_facts(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_facts(spark: SparkSession, location: Location) -> DataFrame:
     """The orders that only one fact has, or whose order day is not their day of receipt."""
     star = open_star(spark, location)
     sold = (
@@ -154,28 +187,38 @@ def reconcile_facts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def bridge_weight_audit(spark: SparkSession, location: str) -> DataFrame:
-    """By number of authors, the revenue that rounded weights and authorless books add or lose."""
+def bridge_weight_audit(spark: SparkSession, location: Location) -> DataFrame:
+    """By number of authors, the revenue that rounded weights and authorless books add or lose.
+
+    Each book counts with its stored weights. Should books with as many authors differ in them,
+    ``weight_sum`` is that of the book which is furthest from what a load would store.
+    """
     star = open_star(spark, location)
-    authors = count_by(star.read(DIM_BOOK_AUTHOR), ["book_key_fk"])
+    credits = star.read(DIM_BOOK_AUTHOR).groupBy("book_key_fk")
+    credits = credits.agg(F.count("*").alias("authors"), F.sum("weighting_factor").alias("stored"))
+    stored = F.zeroifnull("stored").cast(MONEY)
+    deviation = F.abs(stored - F.zeroifnull(equal_weight("authors") * F.col("authors")))
     groups = (
         star.read(DIM_BOOK)
         .selectExpr("book_key_pk AS book_key_fk")
-        .join(authors, "book_key_fk", "left")
+        .join(credits, "book_key_fk", "left")
         .join(revenue_per_book(star), "book_key_fk", "left")
-        .groupBy(F.zeroifnull("row_count").cast("int").alias("author_count"))
-        .agg(F.count("*").alias("books"), money_sum("total_revenue").alias("total_revenue"))
+        .groupBy(F.zeroifnull("authors").cast("int").alias("author_count"))
+        .agg(
+            F.count("*").alias("books"),
+            F.max_by(stored, F.struct(deviation, stored)).alias("weight_sum"),
+            money_sum("total_revenue").alias("total_revenue"),
+            F.zeroifnull(F.sum(F.col("total_revenue") * stored)).alias("attributed"),
+        )
     )
-    weight_sum = F.zeroifnull(equal_weight("author_count") * F.col("author_count")).cast(MONEY)
-    attributed = F.col("total_revenue") * weight_sum
     return groups.select(
-        *("author_count", "books", weight_sum.alias("weight_sum"), "total_revenue"),
-        attributed.cast(WEIGHTED_TOTAL).alias("attributed_revenue"),
-        (attributed - F.col("total_revenue")).cast(WEIGHTED_TOTAL).alias("revenue_gap"),
+        *groups.columns[:-1],
+        F.col("attributed").cast(WEIGHTED_TOTAL).alias("attributed_revenue"),
+        F.expr("attributed - total_revenue").cast(WEIGHTED_TOTAL).alias("revenue_gap"),
     )
 
 
-def milestone_order_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def milestone_order_anomalies(spark: SparkSession, location: Location) -> DataFrame:
     """The orders whose milestones contradict each other, one row per order and contradiction."""
     star = open_star(spark, location)
     orders = star.read(FACT_ORDER_LIFE_CYCLE).withColumns(

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import money_sum
+from starmart.functions.dates import falls_within
+from starmart.functions.measures import line_total, money_sum
+from starmart.model.period import DEFAULT_CALENDAR, Period
 from starmart.model.tables import DIM_BOOK, DIM_CUSTOMER
 from starmart.operators.conform import union_all
 from starmart.operators.groups import with_group_figures
+from starmart.operators.joins import look_up, same_names
 from starmart.operators.screening import REASON
 from starmart.plans import facts
 from starmart.plans.dimensions import ADDRESSES, BOOKS, CUSTOMERS, SHIP_METHODS
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.sources.tables import Sources
 
 # The columns of an order line and its header that refer to a master table.
@@ -24,18 +27,24 @@ LINE_REFERENCES = {
 }
 
 
-def missing_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_dimension_rows(
+    spark: SparkSession, source_dir: str, calendar: Period = DEFAULT_CALENDAR
+) -> DataFrame:
     """The master rows whose lack keeps order lines out of the fact, and the sales at stake.
 
     ``reason`` is ``absent``, or why the dimension rejects the row. ``fix_pending`` is true if a
-    logged change will supply it. A line that lacks several rows counts for each of them.
+    logged change will supply it. A line that lacks several rows counts for each of them. One
+    that no repair could load, for its date, its price or a null reference, does not count.
     """
     sources, masters = Sources.from_files(spark, source_dir), LINE_REFERENCES.values()
+    lines = facts.distinct_lines(sources["order_line"]).join(sources["cust_order"], "order_id")
+    methods, on = sources["shipping_method"], {"shipping_method_id": "method_id"}
+    total = line_total("price", F.lit(1), F.zeroifnull("cost"))
     demand = (
-        facts.distinct_lines(sources["order_line"])
-        .join(sources["cust_order"], "order_id")
+        look_up(lines, methods, on, same_names(["cost"]), keep_misses=True)
+        .where(falls_within("order_date", calendar) & total.isNotNull())
+        .dropna(subset=list(LINE_REFERENCES))
         .selectExpr(f"posexplode(array({', '.join(LINE_REFERENCES)})) AS (master, id)", "price")
-        .where("id IS NOT NULL")
         .groupBy("master", "id")
         .agg(F.count("*").alias("blocked_lines"), money_sum("price").alias("blocked_revenue"))
     )
@@ -59,7 +68,7 @@ def missing_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def duplicate_customer_accounts(spark: SparkSession, location: str) -> DataFrame:
+def duplicate_customer_accounts(spark: SparkSession, location: Location) -> DataFrame:
     """The accounts that share an email, apart from case and outer spaces, and the first of each.
 
     The customer reports count such a person once per account.
@@ -69,7 +78,7 @@ def duplicate_customer_accounts(spark: SparkSession, location: str) -> DataFrame
     return found.toDF("customer_id", "first_customer_id", "accounts")
 
 
-def duplicate_books(spark: SparkSession, location: str) -> DataFrame:
+def duplicate_books(spark: SparkSession, location: Location) -> DataFrame:
     """The books that share an ISBN, apart from hyphens and spaces, and the first of each.
 
     The book reports split such an edition's sales over its entries.

@@ -1,7 +1,8 @@
 """What the loads leave out, and why.
 
 The quarantine jobs screen the sources by the same rules as the loads, but store only the
-rejects, so the effect of an extract can be reviewed before it is loaded.
+rejects, so the effect of an extract can be reviewed before it is loaded. Given a warehouse that has
+been loaded, they judge by its dimensions and its calendar, and leave out the lines that it holds.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from starmart.session import run_together
 from starmart.sources.schemas import id_column
 from starmart.sources.tables import Sources
 from starmart.storage.quarantine import BATCH, Quarantine
+from starmart.storage.star import Star
 
 
 def rejected_dimension_rows(
@@ -51,7 +53,7 @@ def rejected_link_rows(
 ) -> DataFrame:
     """Quarantine the address records and author credits that cannot load; count them by pair."""
     run = open_loader(spark, source_dir, warehouse_dir)
-    view = SourceView(run.sources)
+    view = _judge(run)
 
     def file_rejects(link: Link) -> DataFrame:
         rejected = _filed(run, link.table, link.source, link.screen(run.sources, view).rejected())
@@ -66,8 +68,7 @@ def rejected_order_lines(
 ) -> DataFrame:
     """Quarantine the order lines that the sales fact cannot take, and list them."""
     run = open_loader(spark, source_dir, warehouse_dir)
-    lines = facts.distinct_lines(run.sources["order_line"])
-    screened = facts.screen_lines(lines, run.sources["cust_order"], SourceView(run.sources))
+    screened = facts.screen_lines(run.unloaded_lines(), run.sources["cust_order"], _judge(run))
     return _filed(run, FACT_ORDER_LINE, "order_line", screened.rejected())
 
 
@@ -77,7 +78,7 @@ def rejected_status_events(
     """Quarantine the rows of the status log that can set no milestone, and list them."""
     run = open_loader(spark, source_dir, warehouse_dir)
     history, orders = run.sources["order_history"], run.sources["cust_order"]
-    rejected = facts.screen_events(history, orders, SourceView(run.sources)).rejected()
+    rejected = facts.screen_events(history, orders, _judge(run)).rejected()
     return _filed(run, FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
 
 
@@ -104,6 +105,11 @@ def orders_without_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame
     return left_out.selectExpr("order_id", REASON, "waiting AS waiting_events")
 
 
+def _judge(run: Loader) -> Star:
+    """The stored warehouse, or what a first load would store if there has been none."""
+    return run.warehouse if run.warehouse.has_calendar() else SourceView(run.sources)
+
+
 def _filed(run: Loader, table: TableSpec, source: str, rejected: DataFrame) -> DataFrame:
     """Put rejected rows into the quarantine, and read them back from it."""
     quarantine = Quarantine(run.warehouse, table, source)

@@ -1,4 +1,12 @@
-WITH line AS (SELECT * FROM (SELECT DISTINCT * FROM order_line) JOIN cust_order USING (order_id)),
+WITH line AS (
+    SELECT book_id, price, customer_id, dest_address_id, shipping_method_id
+    FROM (SELECT DISTINCT * FROM order_line)
+    JOIN cust_order USING (order_id)
+    LEFT JOIN shipping_method ON method_id = shipping_method_id
+    WHERE year(order_date) BETWEEN 2022 AND 2025 AND abs(price + coalesce(cost, 0)) < 100000000
+      AND book_id IS NOT NULL AND customer_id IS NOT NULL
+      AND dest_address_id IS NOT NULL AND shipping_method_id IS NOT NULL
+),
 blocked AS (
     SELECT 'dim_book' AS table_name, book_id AS business_key, price,
            book_id IN (SELECT book_id FROM titles_now) AS fix_pending

@@ -11,51 +11,73 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import ColumnOrName
 from starmart.functions.measures import WEIGHTED_TOTAL, money_sum, ratio
 from starmart.model.period import Period
 from starmart.model.tables import DIM_AUTHOR, DIM_BOOK_AUTHOR, FACT_ORDER_LINE
 from starmart.operators.components import linked_groups
-from starmart.operators.constraints import count_by
-from starmart.operators.groups import with_group_size
-from starmart.plans.view import open_star
-from starmart.reports.measures import add_up, order_year, sales_by, total_revenue
+from starmart.operators.groups import lowest_with_same_set, with_group_size
+from starmart.plans.view import Location, open_star
+from starmart.reports.measures import add_up, grain_keys, item_revenue, total_revenue, units
 from starmart.session import run_together
 from starmart.storage.scratch import materialize
 from starmart.storage.star import Star
 
 AUTHOR = "author_key_fk"
 
-# A book with more authors than this is too crowded to repeat its lines for each of them.
-CROWD = 500
-
 
 def sales_by_author(
-    spark: SparkSession, location: str, period: Period | None = None, crowd: int = CROWD
+    spark: SparkSession, location: Location, period: Period | None = None, grain: str = "year"
 ) -> DataFrame:
-    """Yearly sales per author. Each co-author gets full credit, so authors do not add up.
+    """Sales per author and year, or other grain. Co-authors each get full credit."""
+    star = open_star(spark, location, period)
+    return author_sales(star, star.read(FACT_ORDER_LINE, period), *grain_keys(grain))
+
+
+def author_sales(star: Star, lines: DataFrame, *when: ColumnOrName) -> DataFrame:
+    """The sales measures of ``lines`` per author and ``when``, without pairing lines with authors.
 
-    ``crowd`` only chooses between two plans, and does not affect the result.
+    Authors with the same books are a team, which is counted once and expanded last. A team's lead
+    is its best-selling book, whose figures are taken over whole. Only the orders of its other books
+    are looked at, and those add an order only if it lacks the lead.
     """
-    star = open_star(spark, location)
-    credits = star.read(DIM_BOOK_AUTHOR).selectExpr("book_key_fk AS fk_book", AUTHOR)
-    credits, lines = run_together(
-        spark, partial(materialize, credits), partial(star.read, FACT_ORDER_LINE, period)
-    )
-    if count_by(credits, ["fk_book"]).where(F.col("row_count") > crowd).isEmpty():
-        sales = sales_by(lines.join(credits, "fk_book"), AUTHOR, order_year())
-    else:
-        sales = _sales_around_lead_books(lines, credits)
-    return _with_author(sales, star).select("author_id", "author_name", *sales.columns[1:])
+    order = "order_id_bk"
+
+    def per_order_and_book() -> tuple[DataFrame, DataFrame]:
+        measures = units(), F.lit(1).alias("orders"), item_revenue(), total_revenue()
+        sold = materialize(lines.groupBy(order, "fk_book", *when).agg(*measures))
+        return sold, materialize(add_up(sold, *sold.columns[1 : 2 + len(when)]))
+
+    def teams_and_books() -> tuple[DataFrame, DataFrame]:
+        credits = materialize(star.read(DIM_BOOK_AUTHOR).selectExpr("book_key_fk fk_book", AUTHOR))
+        teams = materialize(lowest_with_same_set(credits, AUTHOR, "fk_book", "team"))
+        return teams, credits.join(teams.where(f"team = {AUTHOR}"), AUTHOR).drop(AUTHOR)
+
+    (sold, per_book), (teams, books) = run_together(star.spark, per_order_and_book, teams_and_books)
+    keys = ["team", *per_book.columns[1 : 1 + len(when)]]
+    popularity = per_book.groupBy("fk_book").agg(F.sum("orders").alias("orders"))
+    lead = F.max_by("fk_book", "orders").alias("lead")
+    leads = materialize(books.join(popularity, "fk_book").groupBy("team").agg(lead))
+    from_leads = leads.join(per_book.withColumnRenamed("fk_book", "lead"), "lead")
+
+    other_books = books.join(leads, "team").where("fk_book != lead")
+    others = add_up(sold.join(other_books, "fk_book"), *keys, "lead", order).drop("orders")
+    with_lead = sold.selectExpr(order, "fk_book AS lead", "0 AS orders")
+    from_others = others.join(with_lead, [order, "lead"], "left").fillna(1, ["orders"]).drop(order)
+
+    sales = add_up(from_leads.unionByName(from_others), *keys)
+    named = _with_author(teams, star).join(sales, "team")
+    return named.select("author_id", "author_name", *sales.columns[1:])
 
 
 def author_revenue_attribution(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Each author's share of their books' revenue, by the stored weight and by the exact share.
 
     The stored weights are rounded, so only ``exact_revenue`` adds up to the books' revenue.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     bridge = with_group_size(star.read(DIM_BOOK_AUTHOR), ["book_bk"], "authors", ["author_bk"])
     shares = (
         bridge.join(revenue_per_book(star, period), "book_key_fk")
@@ -71,13 +93,15 @@ def author_revenue_attribution(
     return _with_author(shares, star).select("author_id", "author_name", *shares.columns[1:])
 
 
-def coauthor_circles(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
+def coauthor_circles(
+    spark: SparkSession, location: Location, period: Period | None = None
+) -> DataFrame:
     """Each author's circle: everyone connected to them by a chain of co-written books.
 
     A book belongs to exactly one circle, so the circles' revenues add up without weights. A
     circle is named by its lowest author id.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     credits = star.read(DIM_BOOK_AUTHOR).selectExpr("author_bk AS author_id", "book_key_fk")
     (authors, books), revenue = run_together(
         spark,
@@ -105,33 +129,5 @@ def revenue_per_book(star: Star, period: Period | None = None) -> DataFrame:
     return lines.groupBy(F.col("fk_book").alias("book_key_fk")).agg(total_revenue())
 
 
-def _sales_around_lead_books(lines: DataFrame, credits: DataFrame) -> DataFrame:
-    """Yearly sales per author, without pairing a bestseller's lines with all of its authors.
-
-    An author's lead is their best-selling book, whose figures are taken over whole. Only the
-    lines of their other books are credited one by one, and those add an order only if it lacks
-    the lead.
-    """
-    order = "order_id_bk"
-    lines = materialize(lines.select(order, "fk_book", "fk_date", "qty", "price", "total_price"))
-    per_book = materialize(sales_by(lines, F.col("fk_book").alias("lead"), order_year()))
-    popularity = materialize(add_up(per_book, F.col("lead").alias("fk_book")))
-    leads = materialize(
-        credits.join(popularity, "fk_book")
-        .groupBy(AUTHOR)
-        .agg(F.max_by("fk_book", "units").alias("lead"))
-    )
-    other_books = credits.join(leads, AUTHOR).where("fk_book != lead")
-    with_lead = materialize(lines.selectExpr(order, "fk_book AS lead", "1 AS has_lead").distinct())
-    other_lines = (
-        lines.join(other_books, "fk_book")
-        .join(with_lead, [order, "lead"], "left")
-        .withColumn(order, F.when(F.isnull("has_lead"), F.col(order)))
-    )
-    from_leads = leads.join(per_book, "lead").drop("lead")
-    from_others = sales_by(other_lines, AUTHOR, order_year())
-    return add_up(from_leads.unionByName(from_others), AUTHOR, "order_year")
-
-
 def _with_author(df: DataFrame, star: Star) -> DataFrame:
     return star.follow(df, AUTHOR, DIM_AUTHOR, "author_name", author_id="author_bk")

@@ -19,12 +19,12 @@ from starmart.model.tables import (
 from starmart.operators.components import linked_groups
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.ordering import running_totals
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.reports.measures import item_revenue, order_month, total_revenue, units, with_zeros
 from starmart.storage.scratch import materialize
 
 
-def customer_addresses(spark: SparkSession, location: str) -> DataFrame:
+def customer_addresses(spark: SparkSession, location: Location) -> DataFrame:
     """Every address of every customer, with the status of their link."""
     star = open_star(spark, location)
     person = same_names(["first_name", "last_name", "email"])
@@ -35,7 +35,7 @@ def customer_addresses(spark: SparkSession, location: str) -> DataFrame:
     return rows.select("customer_id", *person, "address_id", *place, "address_status")
 
 
-def customer_order_history(spark: SparkSession, location: str) -> DataFrame:
+def customer_order_history(spark: SparkSession, location: Location) -> DataFrame:
     """Each customer's received orders in sequence, with milestone times, status and value.
 
     The current status is the reached milestone with the highest id, whatever the times say.
@@ -65,7 +65,7 @@ def customer_order_history(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
+def customer_lifetime_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Every customer's purchases and order outcomes, each taken from its own fact."""
     star = open_star(spark, location)
     purchases = (
@@ -98,7 +98,7 @@ def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
     return with_zeros(summary).fillna(0, ["books", *outcomes.columns[1:]])
 
 
-def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, location: Location) -> DataFrame:
     """Of the customers who first bought in each month, how many bought in each later month."""
     star = open_star(spark, location)
     active = star.read(FACT_ORDER_LINE).groupBy("fk_customer", order_month()).agg(item_revenue())
@@ -120,7 +120,7 @@ def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def customer_households(spark: SparkSession, location: str) -> DataFrame:
+def customer_households(spark: SparkSession, location: Location) -> DataFrame:
     """Each customer's household: everyone connected to them by a chain of shared addresses.
 
     A household is named by its lowest customer id. A customer without addresses is one alone.

@@ -15,7 +15,7 @@ from starmart.functions.life_cycle import reached, seconds_between
 from starmart.model.milestones import DELIVERED, RECEIVED
 from starmart.model.period import Period
 from starmart.model.tables import DIM_BOOK, FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.reports.fulfilment import METHOD, with_method
 from starmart.reports.measures import order_year, units
 from starmart.storage.scratch import scratch_path, write_and_read
@@ -37,7 +37,10 @@ def buyer_sketches(star: Star, period: Period | None = None) -> DataFrame:
 
 
 def approx_distinct_buyers(
-    spark: SparkSession, location: str, period: Period | None = None, sketch_dir: str | None = None
+    spark: SparkSession,
+    location: Location,
+    period: Period | None = None,
+    sketch_dir: str | None = None,
 ) -> DataFrame:
     """Each publisher's distinct buyers per year, and over all years as year 0.
 
@@ -46,7 +49,7 @@ def approx_distinct_buyers(
     without reading the fact again.
     """
     sketches = write_and_read(
-        buyer_sketches(open_star(spark, location), period),
+        buyer_sketches(open_star(spark, location, period), period),
         sketch_dir or scratch_path(spark, "buyer-sketches"),
     )
     all_years = sketches.groupBy("publisher_id").agg(
@@ -60,10 +63,10 @@ def approx_distinct_buyers(
 
 
 def approx_delivery_percentiles(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Median, 90th and 99th centile of delivery seconds per shipping method and receipt month."""
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     centiles = (50, 90, 99)
     estimates = F.percentile_approx(
         seconds_between(RECEIVED, DELIVERED), [c / 100 for c in centiles], round(1 / RANK_ERROR)
@@ -81,14 +84,14 @@ def approx_delivery_percentiles(
 
 
 def approx_bestsellers(
-    spark: SparkSession, location: str, period: Period | None = None, share: float = 0.002
+    spark: SparkSession, location: Location, period: Period | None = None, share: float = 0.002
 ) -> DataFrame:
     """Each year's books with at least ``share`` of its lines, found with a frequent-items sketch.
 
     No such book is missed, none with less than half that share is listed, and ``units`` is off
     by less than a quarter of ``share`` of the year's lines.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     # A sketch that tracks m items overestimates a count by less than 3.5 / m of all lines.
     tracked = math.ceil(16 / share)
     sketch = F.expr(f"approx_top_k(fk_book, {math.ceil(2 / share)}, {tracked})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import any_of, one_row_each
-from starmart.functions.dates import date_key, key_to_day, key_to_month, key_to_year
+from starmart.functions.dates import date_key, key_to_day, key_to_year
 from starmart.functions.life_cycle import highest_status, reached, reached_on, seconds_between
 from starmart.functions.measures import ratio
 from starmart.model.milestones import (
@@ -32,8 +32,7 @@ from starmart.model.tables import (
 )
 from starmart.operators.quantiles import describe_integers
 from starmart.operators.series import fill_days
-from starmart.plans.view import open_star
-from starmart.reports.measures import sales_by, with_zeros
+from starmart.plans.view import Location, open_star
 from starmart.storage.star import Star
 
 METHOD = "fk_shipping_method"
@@ -52,13 +51,15 @@ def with_method(df: DataFrame, star: Star, *columns: str) -> DataFrame:
     return star.follow(df, METHOD, DIM_SHIP_METHOD, *columns, method_id="method_id_bk")
 
 
-def order_funnel(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
+def order_funnel(
+    spark: SparkSession, location: Location, period: Period | None = None
+) -> DataFrame:
     """How many of each year's received orders reached each milestone.
 
     Cancelled and returned are exits and not later stages, so every share is taken of the
     received orders. A skipped milestone is not inferred from a later one.
     """
-    orders = open_star(spark, location).read(FACT_ORDER_LIFE_CYCLE, period)
+    orders = open_star(spark, location, period).read(FACT_ORDER_LIFE_CYCLE, period)
     counts = orders.groupBy(key_to_year(RECEIVED.date_key).alias("received_year")).agg(
         *(F.count(milestone.date_key).alias(milestone.stem) for milestone in MILESTONES)
     )
@@ -75,10 +76,10 @@ def order_funnel(spark: SparkSession, location: str, period: Period | None = Non
 
 
 def delivery_time_patterns(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Seconds from receipt to delivery per shipping method, with exact median and 90th centile."""
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     durations = star.read(FACT_ORDER_LIFE_CYCLE, period).select(
         METHOD, seconds_between(RECEIVED, DELIVERED).alias("seconds")
     )
@@ -95,12 +96,14 @@ def delivery_time_patterns(
     )
 
 
-def stage_durations(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
+def stage_durations(
+    spark: SparkSession, location: Location, period: Period | None = None
+) -> DataFrame:
     """Mean and exact median seconds between milestones, per shipping method and stage.
 
     Orders whose second milestone precedes the first are counted, and also shown as reversed.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     stages = one_row_each(
         {
             "from_status": F.lit(start.status_id),
@@ -123,13 +126,13 @@ def stage_durations(spark: SparkSession, location: str, period: Period | None =
 
 
 def delivery_days_by_country(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Delivered orders by calendar days taken, per destination country and shipping method.
 
     The destination is known only from the sales fact, so orders without lines are left out.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     destinations = (
         star.read(FACT_ORDER_LINE)
         .groupBy(F.col("order_id_bk").alias("order_bk"))
@@ -148,7 +151,7 @@ def delivery_days_by_country(
     )
 
 
-def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+def daily_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
     """Orders opened, closed and still open per shipping method at the end of every day.
 
     An order closes with its first delivery, cancellation or return, but not before it opened.
@@ -180,7 +183,9 @@ def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def open_order_aging(spark: SparkSession, location: str, today: date | None = None) -> DataFrame:
+def open_order_aging(
+    spark: SparkSession, location: Location, today: date | None = None
+) -> DataFrame:
     """The orders not delivered, cancelled or returned, with their age and days without news.
 
     Days are counted up to ``today``, by default the last day of the calendar.
@@ -198,33 +203,3 @@ def open_order_aging(spark: SparkSession, location: str, today: date | None = No
         F.datediff(report_day, reached_on(RECEIVED)).alias("age_days"),
         F.datediff(report_day, last_news).alias("idle_days"),
     )
-
-
-def drill_across(spark: SparkSession, location: str) -> DataFrame:
-    """Sales beside received, delivered, cancelled and returned orders, per month and method.
-
-    Each fact is aggregated alone before they meet, so neither multiplies the other. A milestone
-    counts in the month in which it was reached.
-    """
-    star = open_star(spark, location)
-    sales = sales_by(
-        star.read(FACT_ORDER_LINE),
-        key_to_month("fk_date").alias("report_month"),
-        F.col("fk_ship_method").alias(METHOD),
-    )
-    outcomes = {"received": RECEIVED, **{m.stem: m for m in CLOSING_MILESTONES}}
-    events = one_row_each(
-        {"outcome": F.lit(name), "report_month": key_to_month(milestone.date_key)}
-        for name, milestone in outcomes.items()
-    )
-    progress = (
-        star.read(FACT_ORDER_LIFE_CYCLE)
-        .select(METHOD, events)
-        .where("report_month IS NOT NULL")
-        .groupBy("report_month", METHOD)
-        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
-    )
-    both = with_zeros(sales.join(progress, ["report_month", METHOD], "full"))
-    return with_method(both.fillna(0, list(outcomes)), star).select(
-        "report_month", "method_id", "units", "orders", "total_revenue", *outcomes
-    )

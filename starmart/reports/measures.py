@@ -15,6 +15,15 @@ from starmart.functions.measures import money, money_sum
 
 SALES_MEASURES = ("units", "orders", "item_revenue", "total_revenue")
 
+# Each grain of time as a number: YYYYMMDD, YYYYMM, YYYYQ and YYYY.
+GRAINS = {
+    "day": "fk_date",
+    "month": "fk_date DIV 100",
+    "quarter": "fk_date DIV 10000 * 10 + (fk_date DIV 100 % 100 + 2) DIV 3",
+    "year": "fk_date DIV 10000",
+}
+WHOLE_PERIOD = "all"
+
 
 def units() -> Column:
     """Aggregate over order lines: the number of books sold."""
@@ -41,6 +50,15 @@ def order_month() -> Column:
     return key_to_month("fk_date").alias("order_month")
 
 
+def grain_keys(grain: str) -> list[Column]:
+    """What to group order lines by for a grain: ``order_<grain>``, or nothing for ``"all"``."""
+    if grain == WHOLE_PERIOD:
+        return []
+    if grain not in GRAINS:
+        raise ValueError(f"the grain must be one of {', '.join(GRAINS)} or {WHOLE_PERIOD}")
+    return [F.expr(f"int({GRAINS[grain]})").alias(f"order_{grain}")]
+
+
 def sales_by(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The sales measures of order lines per value of ``keys``.
 

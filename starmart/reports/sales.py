@@ -23,12 +23,13 @@ from starmart.model.tables import (
 )
 from starmart.operators.joins import look_up, same_names
 from starmart.operators.series import fill_days, with_subtotals
-from starmart.plans.view import open_star
+from starmart.plans.view import Location, open_star
 from starmart.reports.measures import (
     SALES_MEASURES,
+    WHOLE_PERIOD,
     add_up,
+    grain_keys,
     item_revenue,
-    order_month,
     order_year,
     sales_by,
     units,
@@ -39,37 +40,41 @@ from starmart.storage.scratch import materialize
 HOURS_PER_WEEK = 7 * 24
 
 
-def sales_by_book(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
-    """The sales measures of every book that sold."""
-    star = open_star(spark, location)
-    sales = sales_by(star.read(FACT_ORDER_LINE, period), "fk_book")
+def sales_by_book(
+    spark: SparkSession, location: Location, period: Period | None = None, grain: str = WHOLE_PERIOD
+) -> DataFrame:
+    """The sales measures of every book that sold, in all or per day, month, quarter or year."""
+    star = open_star(spark, location, period)
+    sales = sales_by(star.read(FACT_ORDER_LINE, period), "fk_book", *grain_keys(grain))
     named = star.follow(sales, "fk_book", DIM_BOOK, "title", "isbn13", book_id="book_id_bk")
-    return named.select("book_id", "title", "isbn13", *SALES_MEASURES)
+    return named.select("book_id", "title", "isbn13", *sales.columns[1:])
 
 
 def sales_by_language(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None, grain: str = "month"
 ) -> DataFrame:
-    """Monthly sales per language. An order with books in several languages counts in each."""
-    star = open_star(spark, location)
+    """Sales per language and month, or other grain. An order counts in each of its languages."""
+    star = open_star(spark, location, period)
     lines = star.lines_with("language_id", period=period)
     names = _names(star.read(DIM_BOOK), "language_id", "language_code", "language_name")
-    return names.join(sales_by(lines, "language_id", order_month()), "language_id")
+    return names.join(sales_by(lines, "language_id", *grain_keys(grain)), "language_id")
 
 
 def sales_by_publisher(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None, grain: str = "year"
 ) -> DataFrame:
-    """Yearly sales per publisher. An order with books of several publishers counts for each."""
-    star = open_star(spark, location)
+    """Sales per publisher and year, or other grain. An order counts for each of its publishers."""
+    star = open_star(spark, location, period)
     lines = star.lines_with("publisher_id", period=period)
     names = _names(star.read(DIM_BOOK), "publisher_id", "publisher_name")
-    return names.join(sales_by(lines, "publisher_id", order_year()), "publisher_id")
+    return names.join(sales_by(lines, "publisher_id", *grain_keys(grain)), "publisher_id")
 
 
-def sales_by_period(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
+def sales_by_period(
+    spark: SparkSession, location: Location, period: Period | None = None
+) -> DataFrame:
     """Sales per month, with subtotals for quarters and years and a grand total."""
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     daily = star.follow(
         sales_by(star.read(FACT_ORDER_LINE, period), "fk_date"),
         "fk_date",
@@ -83,13 +88,13 @@ def sales_by_period(spark: SparkSession, location: str, period: Period | None =
 
 
 def sales_by_geography(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Sales and share of revenue per destination city and country, and in total.
 
     Cities are compared exactly as they were typed, and only within their country.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     per_address = sales_by(star.read(FACT_ORDER_LINE, period), "fk_address")
     placed = star.follow(per_address, "fk_address", DIM_ADDRESS, "country_id", "city")
     levels = {"country": ["country_id"], "city": ["city"]}
@@ -103,10 +108,10 @@ def sales_by_geography(
 
 
 def sales_by_weekday_hour(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Sales in each of the 168 hours of the week, Monday being day 1."""
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     lines = star.follow(star.read(FACT_ORDER_LINE, period), "fk_date", DIM_DATE, "iso_weekday")
     lines = star.follow(lines, "fk_time", DIM_TIME, hour_of_day="hour")
     week = spark.range(HOURS_PER_WEEK, numPartitions=1).selectExpr(
@@ -117,10 +122,10 @@ def sales_by_weekday_hour(
 
 
 def sales_by_address_status(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Yearly sales by the status of the buyer's link to the destination; null if there is none."""
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     sales = sales_by(star.read(FACT_ORDER_LINE, period), "fk_customer", "fk_address", order_year())
     sales = star.follow(sales, "fk_customer", DIM_CUSTOMER, customer_id="customer_bk")
     sales = star.follow(sales, "fk_address", DIM_ADDRESS, address_id="address_bk")
@@ -131,13 +136,13 @@ def sales_by_address_status(
 
 
 def shipping_cost_analysis(
-    spark: SparkSession, location: str, period: Period | None = None
+    spark: SparkSession, location: Location, period: Period | None = None
 ) -> DataFrame:
     """Yearly shipping cost per method, as stored on every line and counted once per order.
 
     If an order's lines were loaded at different costs, the cost of its first load counts.
     """
-    star = open_star(spark, location)
+    star = open_star(spark, location, period)
     per_order = (
         star.read(FACT_ORDER_LINE, period)
         .groupBy("order_id_bk", "fk_ship_method", order_year())
@@ -164,7 +169,7 @@ def shipping_cost_analysis(
     )
 
 
-def daily_sales_trend(spark: SparkSession, location: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, location: Location) -> DataFrame:
     """Each country's item revenue on every calendar day, with three comparisons.
 
     They are the last 28 days, the year to date, and the same weekday 52 weeks earlier. The

@@ -4,33 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmart.model.tables import FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE, TABLES
+from starmart.model.tables import TABLES
 from starmart.plans.dimensions import MASTERS
-from starmart.plans.links import LINKS
+from starmart.quality.audits import offending_rows
+from starmart.quality.outstanding import TARGETS, outstanding
 from starmart.storage.quarantine import Quarantine
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import alerts, summaries
 
 
 def named_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The eleven tables, the streams' results, and each source's quarantine.
+    """The eleven tables, the streams' results, the audit's findings and each source's quarantine.
 
-    The last are named like ``rejected_book`` and, for logged edits, ``rejected_book_changes``.
+    ``rejected_book`` has what each batch rejected, and ``rejected_book_changes`` the same for
+    logged edits. ``outstanding_book`` has the rows that are still missing, each once.
     """
-    targets = {load.source: load.table for load in MASTERS + LINKS}
-    targets |= {"order_line": FACT_ORDER_LINE, "order_history": FACT_ORDER_LIFE_CYCLE}
     kept_beside = {
         summaries.DAILY_SALES: summaries.daily_sales(warehouse),
         summaries.HOURLY_STATUS_COUNTS: summaries.hourly_status_counts(warehouse),
         alerts.JOB: alerts.overdue_orders(warehouse),
+        "offending_rows": offending_rows(warehouse),
     }
-    for source, table in targets.items():
+    for source, table in TARGETS.items():
         kept_beside[f"rejected_{source}"] = Quarantine(warehouse, table, source)
     for master in MASTERS:
         changes = Quarantine(warehouse, master.table, "source_change")
         kept_beside[f"rejected_{master.source}_changes"] = changes
-    model = {table.name: warehouse.read(table) for table in TABLES}
-    return model | {name: table.read() for name, table in kept_beside.items()}
+    return {
+        **{table.name: warehouse.read(table) for table in TABLES},
+        **{name: table.read() for name, table in kept_beside.items()},
+        **{f"outstanding_{source}": outstanding(warehouse, source) for source in TARGETS},
+    }
 
 
 def create_views(warehouse: Warehouse) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.jobs import JOB_GROUPS, JOBS, accepts
 from tests.comparing import assert_same, expected
@@ -18,12 +19,22 @@ STATED_AS = {"clustered_books": "dim_book"}
 
 @pytest.fixture(scope="module")
 def awkward_runs(request, spark, awkward_dir):
-    """The selected jobs, started a few at a time because one alone leaves most cores idle."""
+    """The selected jobs, started a few at a time because one alone leaves most cores idle.
+
+    Every plan that they write is checked too, as their results show only what follows the last.
+    """
     selected = (i for i in request.session.items if i.function is test_job_on_awkward_extracts)
     names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(max_workers=3)
-    yield {name: pool.submit(JOBS[name], spark, awkward_dir) for name in names}
-    pool.shutdown(cancel_futures=True)
+    pool, save = ThreadPoolExecutor(max_workers=3), DataFrameWriter.save
+
+    def check_and_save(writer, *arguments):
+        assert_scales(writer._df)
+        save(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", check_and_save)
+        yield {name: pool.submit(JOBS[name], spark, awkward_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -27,9 +27,24 @@ from starmart.plans import facts
 from starmart.plans.dimensions import ADDRESSES, AUTHORS, BOOKS, CUSTOMERS, SHIP_METHODS
 from starmart.plans.loader import Loader
 from starmart.plans.refreshes import refresh_warehouse
+from starmart.plans.steps import stamped_credits
 from starmart.plans.table_loads import LIFE_CYCLE_PARENTS, load_parents, open_loader
-from starmart.plans.warehouse_loads import resume_load, strict_dimension_load
-from starmart.quality.audits import key_summary, offending_keys, reconcile_source_to_fact
+from starmart.plans.warehouse_loads import (
+    cluster_warehouse_tables,
+    load_warehouse,
+    resume_load,
+    strict_dimension_load,
+)
+from starmart.quality.audits import (
+    audit_warehouse_keys,
+    bridge_weight_audit,
+    offending_keys,
+    offending_rows,
+    reconcile_source_to_fact,
+)
+from starmart.quality.masters import missing_dimension_rows
+from starmart.quality.outstanding import outstanding, retry_outstanding
+from starmart.quality.rejects import rejected_order_lines
 from starmart.sources.tables import Sources
 from starmart.storage.published import PublishedTable
 from starmart.storage.quarantine import Quarantine
@@ -39,6 +54,10 @@ from tests.plans import longest_generated_method
 from tests.shops import SMALL_SHOP, change, write_extracts
 
 RECEIPT = SMALL_SHOP["order_history"][0]
+EDITS = [
+    change(1, "2025-08-01", "store_customer", (50, "NEW", "Customer", "cy@example.com")),
+    change(2, "2025-08-01", "shipping_method", (30, "Standard", "9.00")),
+]
 
 
 @pytest.fixture(scope="module")
@@ -265,15 +284,85 @@ def test_a_strict_load_reports_its_refusal_and_loads_the_rest(spark, shop, caplo
     assert "dim_author refused a batch: null_value" in caplog.text
 
 
-def test_the_audit_finds_rows_written_behind_the_checks(warehouse):
+def test_the_audit_finds_rows_written_behind_the_checks(spark, shop, warehouse):
     assert offending_keys(warehouse).isEmpty()
     storage = warehouse.storage(FACT_ORDER_LINE)
     stray = {"fk_book": F.lit(404).cast("bigint"), "order_line_bk": F.lit(999).cast("bigint")}
     storage.append(storage.read().where("sales_order_pk = 1").withColumns(stray))
-    broken = key_summary(warehouse).where("violations > 0")
+    broken = audit_warehouse_keys(spark, shop(), warehouse.location).where("violations > 0")
     assert rows_of(broken, "column_name", "violations") == [("fk_book", 1), ("sales_order_pk", 2)]
     offending = rows_of(offending_keys(warehouse), "constraint", "key")
     assert offending == [("foreign_key fk_book", "404"), ("primary_key", "1")]
+    line = F.get_json_object("stored_row", "$.order_line_bk")
+    reported = rows_of(offending_rows(warehouse).read().select("column_name", line))
+    assert reported == [("fk_book", "999"), ("sales_order_pk", "101"), ("sales_order_pk", "999")]
+
+
+def test_the_weight_audit_reads_the_stored_weights(spark, warehouse):
+    damaged = F.lit("0.25").cast("decimal(3,2)")
+    bridge = warehouse.read(DIM_BOOK_AUTHOR)
+    warehouse.write(DIM_BOOK_AUTHOR, bridge.withColumn("weighting_factor", damaged))
+    audit = bridge_weight_audit(spark, warehouse.location)
+    assert rows_of(audit, "weight_sum", "revenue_gap") == [(Decimal("0.25"), Decimal("-31.35"))]
+
+
+def test_ordinary_jobs_leave_applied_edits_alone(spark, shop, warehouse, later_load):
+    later_load(source_change=EDITS).load_masters(CUSTOMERS, SHIP_METHODS)
+    edited = [warehouse.storage(table).version() for table in TABLES]
+    for job in (load_warehouse, strict_dimension_load):
+        job(spark, shop(), warehouse.location)
+    assert [warehouse.storage(table).version() for table in TABLES] == edited
+    cluster_warehouse_tables(spark, shop(author=[(90, "Not loaded")]), warehouse.location)
+    shown = {"dim_customer": "first_name", "dim_ship_method": "cost", "dim_author": "author_name"}
+    values = [spark.table(f"{warehouse.database}.{name}").first()[c] for name, c in shown.items()]
+    assert values == ["NEW", 9, "Ann Author"]
+
+
+def test_an_interrupted_refresh_resumes_as_a_refresh(spark, shop, warehouse, monkeypatch):
+    extracts = shop(source_change=EDITS, order_line=[(103, 10, 40, "1.00")])
+
+    def die(*arguments):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Loader, "load_masters", die)
+        refresh_warehouse(spark, extracts, warehouse.location)
+    resume_load(spark, extracts, warehouse.location)
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "first_name") == [("NEW",)]
+    assert rows_of(warehouse.read(FACT_ORDER_LINE), "order_line_bk", "total_price")[-1] == (103, 10)
+
+
+def test_each_line_is_either_stored_or_outstanding(spark, shop, warehouse, later_load):
+    orders = [*SMALL_SHOP["cust_order"], (11, "2026-01-02", 50, 30, 700)]
+    lines = [(103, 10, 41, "1"), (104, 11, 40, "1"), (105, 10, 41, None), (106, 404, 40, "1")]
+    for _ in range(2):
+        later_load(cust_order=orders, order_line=lines).load_order_lines()
+    assert rows_of(outstanding(warehouse, "order_line"), "line_id") == [line[:1] for line in lines]
+
+    new_book = change(1, "2025-08-01", "book", (41, "New", None, 5, None, None, 5))
+    sources = later_load(cust_order=orders, order_line=[], source_change=[new_book]).sources
+    retry_outstanding(sources, warehouse, Period(date(2026, 1, 1), date(2026, 1, 31)))
+    assert rows_of(warehouse.read(FACT_ORDER_LINE), "order_line_bk")[2:] == [(103,), (104,)]
+    left = [(105, "null_price"), (106, "no_order")]
+    assert rows_of(outstanding(warehouse, "order_line"), "line_id", "reason") == left
+    extracts = shop(cust_order=orders, order_line=lines)
+    listed = rejected_order_lines(spark, extracts, warehouse.location)
+    assert rows_of(listed, "line_id", "reason") == left
+
+
+def test_only_lines_that_a_repair_would_load_are_at_stake(spark, shop):
+    orders = [*SMALL_SHOP["cust_order"], (11, "1900-01-01", 50, 30, 700)]
+    prices = ["7.00", None, "99999999.99"]
+    lines = [*((number, 10, 41, price) for number, price in enumerate(prices)), (9, 11, 41, "1.00")]
+    missing = missing_dimension_rows(spark, shop(cust_order=orders, order_line=lines))
+    assert rows_of(missing) == [("dim_book", 41, "absent", 1, 7, False)]
+
+
+def test_credits_are_stamped_with_the_time_of_the_load(spark, shop):
+    def now():
+        return spark.sql("SELECT localtimestamp()").first()[0]
+
+    assert now() <= stamped_credits(spark, shop()).first().dwh_insert_date <= now()
 
 
 def test_reconciliation_shows_a_price_that_differs_in_the_fact(spark, shop, warehouse):

@@ -12,7 +12,7 @@ from starmart.jobs import JOBS, accepts
 from starmart.model.period import Period
 from starmart.plain_sql import plain_sql
 from starmart.plans.view import open_star
-from starmart.reports import authors, estimates, fulfilment, sales
+from starmart.reports import authors, estimates, fulfilment, marts, sales
 from tests.accuracy import frame
 from tests.comparing import assert_same, expected, run_sql
 from tests.plans import assert_scales, plan_of
@@ -28,7 +28,11 @@ ONLY_RECEIPTS_IN_PERIOD = (
     "FROM usable_event WHERE status_id = 1 "
     "GROUP BY ALL HAVING min(date_key) BETWEEN 20240229 AND 20250630)",
 )
-WITH_PERIOD = [n for n, job in JOBS.items() if accepts(job, "period") and "approx" not in n]
+WITH_PERIOD = [
+    name
+    for name, job in JOBS.items()
+    if accepts(job, "period") and job.__module__ not in (estimates.__name__, marts.__name__)
+]
 
 
 @pytest.mark.parametrize("name", WITH_PERIOD)
@@ -74,20 +78,20 @@ def test_a_report_on_extracts_broadcasts_the_books_and_not_the_lines(spark, data
     assert re.findall(r"BroadcastHashJoin \[book_id.*(Build\w+)", plan) == ["BuildRight"]
 
 
-def test_the_plan_for_crowded_books_gives_the_same_author_sales(spread, awkward_dir):
-    result = authors.sales_by_author(spread, awkward_dir, crowd=1)
-    assert_same(result, expected("sales_by_author", awkward_dir))
-
-
-def test_a_crowded_bestseller_is_not_paired_with_all_its_authors(spark, shop):
-    size, (book, *_) = 100_000, SMALL_SHOP["book"][0]
+@pytest.mark.parametrize("second_book", ["shared", "own"])
+def test_crowded_bestsellers_are_not_paired_with_all_their_authors(spark, shop, second_book):
+    size, (_, *details) = 100_000, SMALL_SHOP["book"][0]
+    seconds = list(enumerate(range(size) if second_book == "own" else [-2] * size))
+    written = [*seconds, *((number, -1) for number in range(size))]
     extracts = shop(
         author=[(author, "Ann") for author in range(size)],
-        book_author=[(book, author, "2022-01-01") for author in range(size)],
-        order_line=[(line, 10, book, "1.00") for line in range(size)],
+        book=[(book, *details) for book in range(-2, size)],
+        book_author=[(book, author, "2022-01-01") for author, book in written],
+        cust_order=[(order, "2024-01-02", 50, 30, 700) for order in range(size)],
+        order_line=[(line, order, book, "1.00") for line, (order, book) in enumerate(written)],
     )
     figures = authors.sales_by_author(spark, extracts).groupBy("units", "orders").count()
-    assert figures.collect() == [(size, 1, size)]
+    assert figures.collect() == [(size + 1 if second_book == "own" else 2 * size, size, size)]
 
 
 def test_distinct_buyers_are_close(spark, sample_warehouse, data_dir, tmp_path):
