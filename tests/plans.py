@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """The physical plan as ``explain`` would print it; safe to call from several threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def assert_scales(df: DataFrame) -> None:
