@@ -9,6 +9,8 @@ sets are first dealt into blocks in a way that cannot part a similar pair, and e
    keys that near copies share thus collapse into a few blocks.
 3. Blocks are cut into tiles of bounded size. In each tile an R-tree on the points alone finds the
    nodes for which the bound leaves a partner. Only their texts are fetched, to verify the pairs.
+   A block that fits one tile first gives way to the groups that survive in it, so that a pair that
+   meets in many blocks is verified once.
 4. Every tile of a block holds the block's most typical node, its hub. Nodes that link up with the
    hub are connected, and are not compared across tiles; all others are, with the whole block.
 
@@ -45,8 +47,9 @@ from starmart.storage.scratch import Workspace, materialize
 _POINTS = (
     "doc_id long, size long, digest binary, counts binary, rare array<long>, common array<long>"
 )
+_FILTER_WORDS = 1 << 21
 _TILE = ["block", "chunk", "probe_chunk"]
-_SEAT = [*_TILE, "node", "reach", "is_probe", "is_hub"]
+_SEAT = [*_TILE, "node", "size", "reach", "is_probe", "is_hub"]
 
 
 @dataclass(frozen=True)
@@ -144,11 +147,8 @@ class _Join:
 
     def links(self) -> DataFrame:
         """Links ``(a, b)`` between nodes: all of them, or enough to connect what they connect."""
-        members = self._chunked(self._block_members())
-        chunks = F.sequence(F.lit(0), F.col("chunks") - 1)
-        seats = F.explode(F.when(F.col("is_hub"), chunks).otherwise(F.array("chunk")))
-        within = members.withColumn("chunk", seats)
-        links = self._links_in(within.withColumns({"probe_chunk": F.lit(0), "is_probe": F.lit(True)}))
+        members = self._chunked(self._regrouped(self._chunked(self._block_members())))
+        links = self._links_in(_within_chunks(members))
 
         split = members.where("chunks > 1")
         with_hub = links.where("to_hub").selectExpr("block", "a AS node")
@@ -159,20 +159,21 @@ class _Join:
         return links.union(self._links_in(self._against_whole_block(strays, split)))
 
     def _block_members(self) -> DataFrame:
-        """``block``, ``node``, ``size`` and ``reach``, the most overlap that its keys there allow."""
+        """``block``, ``node``, ``size`` and ``reach``, the most overlap that its keys allow."""
         percent = self._settings.percent
         # The frequency table proves that a rare key has few holders, so a window can take them.
         by_size = Window.partitionBy("key").orderBy("size", "doc_id")
         everyone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        smaller, size, larger = F.lag("size").over(by_size), F.col("size"), F.lead("size").over(by_size)
+        size = F.col("size")
+        smaller, larger = F.lag(size).over(by_size), F.lead(size).over(by_size)
         has_peer = (100 * smaller >= percent * size) | (100 * size >= percent * larger)
-        rare = self._linkable.select("doc_id", "size", F.explode("rare").alias("key")).select(
-            F.first("doc_id").over(everyone).alias("block"), "doc_id", "size", has_peer.alias("peer")
-        )
-        rare = rare.where("peer").selectExpr("block", "doc_id", "size", "size AS reach")
+        rare = self._linkable.select("doc_id", "size", F.explode("rare").alias("key"))
+        rare = rare.withColumns({"block": F.first("doc_id").over(everyone), "has_peer": has_peer})
+        rare = rare.where("has_peer").selectExpr("block", "doc_id", "size", "size AS reach")
 
-        keys = F.posexplode("common").alias("place", "key")
-        common = self._linkable.select("doc_id", "size", (size - F.size("rare")).alias("rest"), keys)
+        common = self._linkable.selectExpr(
+            "doc_id", "size", "size - size(rare) AS rest", "posexplode(common) AS (place, key)"
+        )
         typical = F.max_by("doc_id", F.struct(F.col("rest") / size, "doc_id")).alias("block")
         anchors = self._keep(common.groupBy("key").agg(typical))
         common = common.join(anchors, "key").selectExpr("block", "doc_id", "size", "rest - place")
@@ -197,36 +198,70 @@ class _Join:
         placed = "pmod(xxhash64(node), chunks) AS chunk", "chunks", "node = hub AS is_hub"
         return self._keep(viable.selectExpr("block", "node", "size", "reach", *placed))
 
+    def _regrouped(self, members: DataFrame) -> DataFrame:
+        """Replace each block of one chunk by its surviving groups, named by their lowest nodes."""
+        groups = self._screened(_within_chunks(members.where("chunks = 1")))
+        split = members.where("chunks > 1").select("block", "node", "size", "reach")
+        held = split.union(groups.select("lowest", "node", "size", "reach"))
+        return self._keep(held.groupBy("block", "node", "size").agg(F.max("reach").alias("reach")))
+
     def _chunks_needed(self) -> Column:
         return F.ceil(F.sum(F.col("size") + self._settings.groups) / self._settings.tile_load)
 
     def _against_whole_block(self, strays: DataFrame, members: DataFrame) -> DataFrame:
         """Tiles in which each chunk of a block's strays probes each chunk of its members."""
-        counts = self._keep(strays.groupBy("block").agg(self._chunks_needed().alias("probe_chunks")))
-        probes = strays.join(counts, "block").withColumns(
-            {"probe_chunk": F.expr("pmod(xxhash64(node, 1), probe_chunks)"), "is_probe": F.lit(True)}
+        counts = strays.groupBy("block").agg(self._chunks_needed().alias("probe_chunks"))
+        counts, member = self._keep(counts), ("block", "node", "size", "reach", "is_hub")
+        probes = strays.join(counts, "block").selectExpr(
+            *member,
+            "explode(sequence(0, chunks - 1)) AS chunk",
+            "pmod(xxhash64(node, 1), probe_chunks) AS probe_chunk",
+            "true AS is_probe",
+        )
+        indexed = members.join(counts, "block").selectExpr(
+            *member, "chunk", "explode(sequence(0, probe_chunks - 1))", "false"
         )
-        probes = probes.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
-        indexed = members.join(counts, "block").withColumn("is_probe", F.lit(False))
-        indexed = indexed.withColumn("probe_chunk", F.expr("explode(sequence(0, probe_chunks - 1))"))
-        seats = probes.unionByName(indexed).groupBy(*_TILE, "node", "size", "reach", "is_hub")
-        return seats.agg(F.bool_or("is_probe").alias("is_probe"))
+        # One column as the key, or Spark could keep all tiles of a block in the task of its join.
+        seat = F.struct(*member, "chunk", "probe_chunk").alias("seat")
+        seats = probes.union(indexed).groupBy(seat).agg(F.bool_or("is_probe").alias("is_probe"))
+        return seats.select("seat.*", "is_probe")
 
-    def _links_in(self, seats: DataFrame) -> DataFrame:
-        """Screen each tile by its points, and verify what is left by its texts."""
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """The seats that the bound leaves a partner, with the ``lowest`` node of their group."""
         points = self._linkable.selectExpr("doc_id AS node", "size", "counts")
-        screen = _on_table(_screen_tile, self._settings)
-        tiles = seats.join(points.distinct(), ["node", "size"]).select(*_SEAT, "counts")
-        survivors = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("counts").schema)
-        survivors = self._keep(survivors)
+        points = _possibly_among(points, seats).distinct()
+        tiles = seats.join(points, ["node", "size"]).select(*_SEAT, "counts")
+        schema = tiles.select(*_SEAT, F.col("node").alias("lowest")).schema
+        return tiles.groupBy(*_TILE).applyInArrow(_on_table(_screen_tile, self._settings), schema)
 
-        texts = self._texts.selectExpr("doc_id AS node", "text")
-        texts = texts.join(survivors, "node", "left_semi").distinct()
+    def _links_in(self, seats: DataFrame) -> DataFrame:
+        """Screen each tile by its points, and verify what is left by its texts."""
+        survivors = self._keep(self._screened(seats))
+        texts = _possibly_among(self._texts.selectExpr("doc_id AS node", "text"), survivors)
         verify = _on_table(_verify_tile, self._settings, self._every_link)
-        tiles = survivors.join(texts, "node").groupBy(*_TILE)
+        tiles = survivors.join(texts.distinct(), "node").groupBy(*_TILE)
         return self._keep(tiles.applyInArrow(verify, "block long, a long, b long, to_hub boolean"))
 
 
+def _within_chunks(members: DataFrame) -> DataFrame:
+    """A tile for each chunk, in which its members and the block's hub all probe each other."""
+    chunks = F.expr("explode(if(is_hub, sequence(0, chunks - 1), array(chunk)))")
+    return members.withColumn("chunk", chunks).selectExpr("*", "0 probe_chunk", "true is_probe")
+
+
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is wanted, and a few others, without shuffling them.
+
+    The wanted nodes are hashed into a bitmap, whose fixed size bounds the broadcast. The more there
+    are, the more other rows get through to the exact join that must follow.
+    """
+    word, bit = f"pmod(xxhash64(node) >> 6, {_FILTER_WORDS})", "int(xxhash64(node) & 63)"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word"))
+    bitmap = bitmap.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
+    is_set = F.expr(f"word = {word} AND bit_get(bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _on_table(function: Callable, *arguments: object) -> Callable[[pa.Table], pa.Table]:
     return lambda table: function(*arguments, table)
 
@@ -246,7 +281,8 @@ def _describe(
             for shingles in shingle_sets(batch["text"][rows], settings.width):
                 size = len(shingles)
                 level = level_of[cell_of(shingles, len(level_of))]
-                first = np.argsort(level, kind="stable")[: size * (100 - settings.percent) // 100 + 1]
+                n_keys = size * (100 - settings.percent) // 100 + 1
+                first = np.argsort(level, kind="stable")[:n_keys]
                 keys, n_rare = shingles[first].view(np.int64), size - np.count_nonzero(level)
                 counts = pack_counts(_count_vector(shingles, settings.groups))
                 digest = xxh3_128_digest(shingles)
@@ -260,13 +296,18 @@ def _describe(
 def _tree(settings: JoinSettings, tile: pa.Table, counts: list[np.ndarray]) -> CountTree:
     points = np.array(counts)
     points = points.astype(np.min_scalar_type(points.max()), copy=False)
-    return CountTree(points, tile["reach"].to_numpy(), tile["is_probe"].to_numpy(), settings.percent)
+    reaches, probes = tile["reach"].to_numpy(), tile["is_probe"].to_numpy()
+    return CountTree(points, reaches, probes, settings.percent)
 
 
 def _screen_tile(settings: JoinSettings, tile: pa.Table) -> pa.Table:
     counts = [unpack_counts(packed, settings.groups) for packed in python_values(tile["counts"])]
     label = _tree(settings, tile, counts).components(lambda a, b: True)
-    return tile.select(_SEAT).filter(np.bincount(label)[label] > 1)
+    node = tile["node"].to_numpy()
+    lowest = node.copy()
+    np.minimum.at(lowest, label, node)
+    grouped = tile.select(_SEAT).append_column("lowest", [lowest[label]])
+    return grouped.filter(np.bincount(label)[label] > 1)
 
 
 def _verify_tile(settings: JoinSettings, every_link: bool, tile: pa.Table) -> pa.Table:
