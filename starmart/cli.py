@@ -59,7 +59,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Create, load, refresh or finish loading a warehouse."""
     warehouse = Warehouse.create(spark, args.warehouse)
     calendar = Period(*args.calendar) if args.calendar else None
-    warehouse.register_database(args.database)
+    if args.database:
+        warehouse.register_database(args.database)
     Loader(_sources(spark, args), warehouse, args.with_changes).resume(calendar)
     _deliver(warehouse_loads.control_totals(warehouse), args)
 

@@ -64,7 +64,7 @@ class Loader:
         self.batch = batch or datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
 
     def load_all(self, calendar: Period | None = None) -> None:
-        """Load all eleven tables, parents before the tables that refer to them."""
+        """Load all eleven tables, parents first, and show them in the warehouse's database."""
         has_options = self.with_changes or calendar
         if has_options:
             options = {"with_changes": self.with_changes, "days": calendar and calendar.date_keys}
@@ -82,6 +82,7 @@ class Loader:
         )
         children = (self.load_link, self.load_bridge, self.load_facts)
         run_together(self.spark, *children, self.quarantine_status_events)
+        self.warehouse.register_database()
         if has_options:
             self.warehouse.settings.mark({_UNFINISHED: None})
 

@@ -105,8 +105,9 @@ def load_warehouse(
 ) -> DataFrame:
     """Create the warehouse and its database if absent, load all tables, and give control totals."""
     loader = open_loader(spark, source_dir, warehouse_dir)
+    if database:
+        loader.warehouse.register_database(database)
     loader.load_all(calendar)
-    loader.warehouse.register_database(database)
     return control_totals(loader.warehouse)
 
 
@@ -122,7 +123,6 @@ def resume_load(
     loader = open_loader(spark, source_dir, warehouse_dir)
     at_stop = {table: loader.warehouse.read(table) for table in TABLES}
     loader.resume(calendar)
-    loader.warehouse.register_database()
 
     def comparison(table: TableSpec) -> DataFrame:
         before = at_stop[table].selectExpr(*table.grain, f"{table.primary_key} AS old")
