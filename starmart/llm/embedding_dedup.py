@@ -118,10 +118,10 @@ def _search(distinct: DataFrame, settings: IndexSettings, work: Workspace) -> Da
     entries = entries.join(work.materialize(lists), _LIST)
     entries = entries.withColumn("chunk", F.expr("pmod(digest.h0, chunks)"))
     entries = entries.withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
-    tiles = entries.withColumns(
-        {"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}
-    )
-    return tiles.groupBy(*_LIST, "low", "high").applyInArrow(
+    # One column as the key, or Spark would keep all tiles of a list in the task of its join.
+    chunks = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
+    tiles = entries.withColumn("tile", F.struct(*_LIST, *chunks)).drop(*_LIST, "chunks", "other")
+    return tiles.groupBy("tile").applyInArrow(
         lambda tile: _link_tile(tile, settings),
         "digest struct<h0: long, h1: long>, node long, links long, root long",
     )
@@ -182,8 +182,8 @@ def _nearest_pivots(vectors: pa.ListArray, pivots: Broadcast, settings: IndexSet
 
 
 def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
-    is_low = tile["chunk"].to_numpy() == tile["low"][0].as_py()
-    is_diagonal = tile["low"][0] == tile["high"][0]
+    place = tile["tile"][0].as_py()
+    is_low, is_diagonal = tile["chunk"].to_numpy() == place["low"], place["low"] == place["high"]
     left = np.flatnonzero(is_low)
     right = left if is_diagonal else np.flatnonzero(~is_low)
 
@@ -192,7 +192,7 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     is_candidate = _shared_counts(orders[left], orders[right]) >= enough
     # A pair may meet in several lists, and is counted in that of its lowest pivot.
     listed = orders[:, : settings.listed]
-    is_candidate &= _shared_counts(listed[left], listed[right], tile["pivot"][0].as_py()) == 0
+    is_candidate &= _shared_counts(listed[left], listed[right], place["pivot"]) == 0
     if is_diagonal:
         is_candidate = np.triu(is_candidate, 1)
 
