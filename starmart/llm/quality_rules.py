@@ -3,8 +3,12 @@
 The method is "Learn then Test" (Angelopoulos et al., 2021). The rules and their candidate cutoffs
 are fixed beforehand, so the labelled documents are a holdout on which nothing was fitted. Each
 setting, a choice of one cutoff or none per rule, is a hypothesis that is tested in each stratum
-with an exact binomial bound. After a Bonferroni correction all accepted settings are safe at
-once, so the most useful of them can be picked freely.
+with an exact binomial bound. After a weighted Bonferroni correction all accepted settings are safe
+at once, so the most useful of them can be picked freely.
+
+Half of the weight goes to the ladder, the settings that tighten all rules in step. Each of them
+rejects all that the milder ones do, so they are a fixed sequence and count as a single test. That
+halves the labels that a stratum needs before any cutoff can be certified.
 
 Only DataFrame functions are used, and no text is shuffled.
 """
@@ -215,9 +219,15 @@ def calibrate(
         F.sum(F.when(rejects, F.col("n") - F.col("n_good")).otherwise(0)).alias("bad_rejected"),
     )
 
-    level = (1 - guarantee.confidence) / (settings * max(1, strata.count()))
-    safe = outcomes.join(tolerated_rejections(strata, guarantee.risk, level), "stratum")
-    safe = safe.where("good_rejected <= tolerated")
+    def certified(tested: DataFrame, level: float) -> DataFrame:
+        bounded = tested.join(tolerated_rejections(strata, guarantee.risk, level), "stratum")
+        return bounded.where("good_rejected <= tolerated")
+
+    steps = range(1, max(map(len, grids.values())) + 1)
+    rungs = ([max(0, len(grid) - step) for grid in grids.values()] for step in steps)
+    ladder = outcomes.where(any_of(F.array(*places.values()) == F.lit(rung) for rung in rungs))
+    half = (1 - guarantee.confidence) / (2 * max(1, strata.count()))
+    safe = certified(ladder, half).union(certified(outcomes, half / settings))
     cutoffs = F.struct(*(F.lit(grids[name])[place].alias(name) for name, place in places.items()))
     choice = F.struct(cutoffs.alias("cutoffs"), "n_good", "good_rejected", "bad_rejected")
     merit = F.struct(F.expr("bad_rejected - good_rejected"), sum(places.values()), "setting")

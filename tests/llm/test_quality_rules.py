@@ -12,6 +12,8 @@ import pytest
 
 from starmart.llm.quality_rules import (
     COUNTS,
+    Guarantee,
+    calibrate,
     drop_low_quality,
     judge_quality,
     tolerated_rejections,
@@ -78,6 +80,18 @@ def test_each_stratum_keeps_its_good_documents(spark):
     assert rejected["few labels", True] == rejected["few labels", False] == 0
 
 
+@pytest.mark.parametrize("confidence, enough", [(0.95, 86), (0.99, 117)])
+def test_a_stratum_gets_cutoffs_as_soon_as_one_test_can_pass(spark, confidence, enough):
+    # Two strata, in each of which the ladder has half of the weight.
+    assert 0.95**enough <= (1 - confidence) / 4 < 0.95 ** (enough - 1)
+    good, bad = (True, 100, 500, 0, 0, 0, 1), (False, 100, 500, 70, 0, 0, 1)
+    rows = [(n, *counts) for n in (enough - 1, enough) for counts in [good] * n + [bad] * 10]
+    schema = f"stratum int, good boolean, {', '.join(f'{name} long' for name in COUNTS)}"
+    (chosen,) = calibrate(table(spark, rows, schema), Guarantee(confidence=confidence)).collect()
+    assert (chosen.stratum, chosen.good_rejected, chosen.bad_rejected) == (enough, 0, 10)
+    assert chosen.cutoffs == (0.5, 0.3, 0.3, 2.0)
+
+
 @pytest.mark.parametrize("level", [1e-5, 0.05])
 def test_tolerated_rejections_are_the_exact_binomial_quantiles(spark, level):
     def quantile(n):
