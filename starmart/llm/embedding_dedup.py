@@ -2,11 +2,14 @@
 
 Close vectors see the same reference points, the pivots, as their nearest (Chávez et al., 2008;
 Téllez et al., 2013). Each vector is described by its nearest pivots in order, and entered in the
-inverted lists of the first few. Members of a list that share enough pivots are candidates, and
-their exact cosine decides. So no link is false, and ``link_recall`` measures how few are missed.
-
-Equal vectors are indexed once. A long list is cut into chunks, and every two chunks meet in a tile
-of bounded size, which returns counts and a spanning forest but never its pairs.
+inverted lists of the first few. Vectors that meet in two lists and share enough pivots are
+candidates, and their exact cosine decides. So no link is false, and ``link_recall`` measures how
+few are missed.
+
+Equal vectors are indexed once. Lists grow with the table, so a long one is parted by the second
+pivot that a candidate must share, and its parts never meet. What is still long, as a group of near
+copies is, is cut into chunks. Every two of those meet in a tile of bounded size, which returns
+counts and a spanning forest but never its pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from starmart.storage.scratch import Workspace, materialize
 MOST_PIVOT_COMPONENTS = 1 << 24
 
 _LIST = ["space", "pivot"]
+_PART = [*_LIST, "parts", "part"]
+_NO_PIVOT = -1
 _MOST_SCORES = 1 << 22
 
 
@@ -37,15 +42,15 @@ _MOST_SCORES = 1 << 22
 class IndexSettings:
     """Vectors link from a cosine of ``threshold`` on.
 
-    A vector's ``described`` nearest pivots describe it, it is in the lists of the first ``listed``,
-    and a candidate shares at least ``shared`` of the described ones. The pivots come from a sample
-    of ``pivots`` vectors, by default twice the square root of their number. A tile holds two chunks
-    of about ``chunk_size`` vectors.
+    A vector's ``described`` nearest pivots describe it, and it is in the lists of the first
+    ``listed``. A candidate shares two of the listed pivots and ``shared`` of the described ones.
+    The pivots come from a sample of ``pivots`` vectors, by default twice the square root of their
+    number. A tile holds two chunks of about ``chunk_size`` vectors, which never affects the result.
     """
 
     threshold: float = 0.98
     described: int = 12
-    listed: int = 4
+    listed: int = 5
     shared: int = 4
     pivots: int | None = None
     chunk_size: int = 512
@@ -53,8 +58,8 @@ class IndexSettings:
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
             raise ValueError("threshold must lie between 0 and 1")
-        if not (0 < self.listed <= self.described and 0 < self.shared <= self.described):
-            raise ValueError("listed and shared must be 1 to described")
+        if not (1 < self.listed <= self.described and 1 < self.shared <= self.described):
+            raise ValueError("listed and shared must be 2 to described")
 
 
 def embedding_classes(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
@@ -71,13 +76,11 @@ def embedding_classes(vectors: DataFrame, settings: IndexSettings = IndexSetting
     """
     rows = _identified(vectors)
     with Workspace(vectors.sparkSession) as work:
-        distinct = rows.where("digest IS NOT NULL").groupBy("digest", "space", "embedding")
-        distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        distinct = work.materialize(distinct)
-        found = work.materialize(_search(distinct, settings, work))
+        indexed = _index(rows, settings, work)
+        found = work.materialize(_search(_tiles(indexed, settings, work), settings))
 
         others = found.groupBy("digest").agg(F.sum("links").alias("others"))
-        nodes = distinct.join(others, "digest", "left")
+        nodes = indexed.join(others, "digest", "left")
         nodes = nodes.selectExpr("digest", "node", "copies - 1 + zeroifnull(others) AS n_links")
         placed = rows.select("vec_id", "digest").join(work.materialize(nodes), "digest", "left")
         placed = work.materialize(placed.drop("digest"))
@@ -106,21 +109,50 @@ def _identified(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _search(distinct: DataFrame, settings: IndexSettings, work: Workspace) -> DataFrame:
-    """Per tile and linked vector: its ``links`` there, and the ``root`` of its tree there."""
+def _index(rows: DataFrame, settings: IndexSettings, work: Workspace) -> DataFrame:
+    """Each distinct vector with its least id as ``node``, its ``copies`` and ``permutation``."""
+    distinct = rows.where("digest IS NOT NULL").groupBy("digest", "space", "embedding")
+    distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = work.materialize(distinct)
     pivots = distinct.sparkSession.sparkContext.broadcast(choose_pivots(distinct, settings))
     nearest = F.arrow_udf(lambda vectors: _nearest_pivots(vectors, pivots, settings), "array<int>")
-    indexed = work.materialize(distinct.withColumn("permutation", nearest("embedding")))
-    entries = indexed.withColumn("pivot", F.explode(F.slice("permutation", 1, settings.listed)))
-
-    lists = entries.groupBy(*_LIST).count().where("count > 1")
-    lists = lists.select(*_LIST, F.ceil(F.col("count") / settings.chunk_size).alias("chunks"))
-    entries = entries.join(work.materialize(lists), _LIST)
-    entries = entries.withColumn("chunk", F.expr("pmod(digest.h0, chunks)"))
-    entries = entries.withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
-    # One column as the key, or Spark would keep all tiles of a list in the task of its join.
-    chunks = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
-    tiles = entries.withColumn("tile", F.struct(*_LIST, *chunks)).drop(*_LIST, "chunks", "other")
+    return work.materialize(distinct.withColumn("permutation", nearest("embedding")))
+
+
+def _tiles(indexed: DataFrame, settings: IndexSettings, work: Workspace) -> DataFrame:
+    """Each indexed vector once for every ``tile`` that needs it, with its ``chunk`` there.
+
+    A list is parted only if that takes fewer rows, which it does not where its members share all
+    their pivots. The layout is worked out on digests, and the vectors join in last.
+    """
+    listed = F.sort_array(F.slice("permutation", 1, settings.listed)).alias("listed")
+    entries = indexed.select("digest", "space", listed)
+    entries = entries.withColumn("pivot", F.expr("explode(slice(listed, 1, size(listed) - 1))"))
+    chunks = F.ceil(F.col("count") / settings.chunk_size)
+
+    def in_parts(lists: DataFrame) -> DataFrame:
+        parts = F.expr("array_distinct(transform(filter(listed, p -> p > pivot), p -> p % parts))")
+        parted = entries.join(lists, _LIST).withColumn("part", F.explode(parts))
+        # One column as the key, or Spark would keep all parts of a list in the task of its join.
+        return parted.select("digest", F.struct(*_PART).alias("place"))
+
+    lists = work.materialize(entries.groupBy(*_LIST).count().where("count > 1"))
+    ways = F.array_compact(F.array(F.lit(1), F.when(chunks > 1, chunks * settings.listed)))
+    tried = in_parts(lists.select(*_LIST, F.explode(ways).alias("parts")))
+    sizes = work.materialize(tried.groupBy("place").count().withColumn("chunks", chunks))
+    costs = sizes.select("place.*", F.expr("count * chunks AS rows")).groupBy(*_LIST, "parts")
+    costs = costs.agg(F.sum("rows").alias("rows")).groupBy(*_LIST)
+    cheapest = work.materialize(costs.agg(F.expr("min_by(parts, struct(rows, parts)) AS parts")))
+
+    seats = in_parts(cheapest).join(sizes.where("count > 1"), "place").join(indexed, "digest")
+    seats = seats.withColumn("chunk", F.expr("pmod(digest.h0, chunks)"))
+    seats = seats.withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+    tile = "struct(place.*, least(chunk, other) AS low, greatest(chunk, other) AS high) AS tile"
+    return seats.selectExpr(tile, "chunk", *indexed.drop("space").columns)
+
+
+def _search(tiles: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Per tile and linked vector: its ``links`` there, and the ``root`` of its tree there."""
     return tiles.groupBy("tile").applyInArrow(
         lambda tile: _link_tile(tile, settings),
         "digest struct<h0: long, h1: long>, node long, links long, root long",
@@ -131,7 +163,7 @@ def choose_pivots(distinct: DataFrame, settings: IndexSettings) -> np.ndarray:
     """Unit vectors from a bounded sample, no two within three times the angle of a link.
 
     Without that distance a large group of near copies would supply many pivots, which its members
-    would see in random orders.
+    would see in random orders. A lone pivot is joined by its opposite, as candidates share two.
     """
     count, length = distinct.agg(F.count("*"), F.max("space.length")).first()
     if not count:
@@ -148,7 +180,7 @@ def choose_pivots(distinct: DataFrame, settings: IndexSettings) -> np.ndarray:
         if (candidates[:chosen] @ candidate < too_close).all():
             candidates[chosen] = candidate
             chosen += 1
-    return candidates[:chosen].copy()
+    return candidates[:chosen].copy() if chosen > 1 else np.array([candidates[0], -candidates[0]])
 
 
 def _matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
@@ -188,11 +220,14 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     right = left if is_diagonal else np.flatnonzero(~is_low)
 
     orders = tile["permutation"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    enough = min(settings.shared, orders.shape[1])
-    is_candidate = _shared_counts(orders[left], orders[right]) >= enough
-    # A pair may meet in several lists, and is counted in that of its lowest pivot.
+    is_candidate = _shared_counts(orders, left, right) >= min(settings.shared, orders.shape[1])
+    # A pair may meet often. It counts in its lowest list, in the first part with a shared pivot.
     listed = orders[:, : settings.listed]
-    is_candidate &= _shared_counts(listed[left], listed[right], place["pivot"]) == 0
+    is_second, part = listed > place["pivot"], listed % place["parts"]
+    is_here = is_second & (part == place["part"])
+    is_earlier = (listed < place["pivot"]) | (is_second & (part < place["part"]))
+    is_candidate &= _shared_counts(np.where(is_here, listed, _NO_PIVOT), left, right) > 0
+    is_candidate &= _shared_counts(np.where(is_earlier, listed, _NO_PIVOT), left, right) == 0
     if is_diagonal:
         is_candidate = np.triu(is_candidate, 1)
 
@@ -210,10 +245,10 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     return found.filter(links > 0)
 
 
-def _shared_counts(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
-    """For every row of ``left`` and of ``right``, how many pivots under ``below`` both name."""
-    common = np.intersect1d(left, right)
-    common = common[common < below]
+def _shared_counts(named: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For every ``left`` and every ``right`` row of ``named``, how many pivots both hold."""
+    common = np.intersect1d(named[left], named[right])
+    common = common[common != _NO_PIVOT]
 
     def incidence(orders: np.ndarray) -> np.ndarray:
         rows, places = np.nonzero(np.isin(orders, common))
@@ -221,7 +256,7 @@ def _shared_counts(left: np.ndarray, right: np.ndarray, below: float = math.inf)
         matrix[rows, np.searchsorted(common, orders[rows, places])] = 1
         return matrix
 
-    return incidence(left) @ incidence(right).T
+    return incidence(named[left]) @ incidence(named[right]).T
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

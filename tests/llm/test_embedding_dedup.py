@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starmart.llm import embedding_dedup
 from starmart.llm.embedding_dedup import IndexSettings, embedding_classes, link_recall
 from tests.llm.corpora import smallest_in_component, table
 
@@ -61,6 +62,29 @@ def test_a_group_of_a_third_of_the_rows_is_counted_exactly_across_tiles(spark):
     assert sorted(classes.collect()) == expected
 
 
+def test_long_lists_change_no_link_and_do_not_multiply_their_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    bases = rng.normal(size=(1000, 64))
+    points = np.vstack([bases, [turned(rng, base, 0.981) for base in bases]])
+    vectors = vectors_of(spark, points, np.zeros(2000, int))
+    search, shuffled = embedding_dedup._search, []
+
+    def counting(tiles, settings):
+        shuffled.append(tiles.count())
+        return search(tiles, settings)
+
+    monkeypatch.setattr(embedding_dedup, "_search", counting)
+    whole, parted = (embedding_classes(vectors, IndexSettings(chunk_size=n)) for n in (512, 10))
+    assert sorted(parted.collect()) == sorted(whole.collect())
+    # Chunk against chunk of whole lists would take each vector some fifty times.
+    assert shuffled[0] <= 4 * 2000 and shuffled[1] <= 20 * 2000
+
+
+def test_vectors_that_all_point_the_same_way_link(spark):
+    vectors = table(spark, [(number, [1.0, number / 100], 1) for number in range(5)], VECTORS)
+    assert sorted(embedding_classes(vectors).collect()) == [(n, 4, 0, n == 0) for n in range(5)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [
