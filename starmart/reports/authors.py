@@ -37,9 +37,9 @@ def sales_by_author(
 def author_sales(star: Star, lines: DataFrame, *when: ColumnOrName) -> DataFrame:
     """The sales measures of ``lines`` per author and ``when``, without pairing lines with authors.
 
-    Authors with the same books are a team, which is counted once and expanded last. A team's lead
-    is its best-selling book, whose figures are taken over whole. Only the orders of its other books
-    are looked at, and those add an order only if it lacks the lead.
+    Authors with the same books are a team, which is counted once and expanded last. Units and
+    revenue add up over its books. So do the orders of its lead, the best-selling one. Only the
+    orders of its other books are looked at one by one, and count if they lack the lead.
     """
     order = "order_id_bk"
 
@@ -58,14 +58,15 @@ def author_sales(star: Star, lines: DataFrame, *when: ColumnOrName) -> DataFrame
     popularity = per_book.groupBy("fk_book").agg(F.sum("orders").alias("orders"))
     lead = F.max_by("fk_book", "orders").alias("lead")
     leads = materialize(books.join(popularity, "fk_book").groupBy("team").agg(lead))
-    from_leads = leads.join(per_book.withColumnRenamed("fk_book", "lead"), "lead")
+    books = books.join(leads, "team")
+    lead_orders = F.expr("if(fk_book = lead, orders, 0)")
+    from_books = books.join(per_book, "fk_book").withColumn("orders", lead_orders)
 
-    other_books = books.join(leads, "team").where("fk_book != lead")
-    others = add_up(sold.join(other_books, "fk_book"), *keys, "lead", order).drop("orders")
-    with_lead = sold.selectExpr(order, "fk_book AS lead", "0 AS orders")
-    from_others = others.join(with_lead, [order, "lead"], "left").fillna(1, ["orders"]).drop(order)
+    others = sold.join(books.where("fk_book != lead"), "fk_book").select(*keys, "lead", order)
+    without_lead = others.join(sold.selectExpr(order, "fk_book AS lead"), [order, "lead"], "anti")
+    more_orders = without_lead.distinct().withColumn("orders", F.lit(1))
 
-    sales = add_up(from_leads.unionByName(from_others), *keys)
+    sales = add_up(from_books.unionByName(more_orders, allowMissingColumns=True), *keys)
     named = _with_author(teams, star).join(sales, "team")
     return named.select("author_id", "author_name", *sales.columns[1:])
 
