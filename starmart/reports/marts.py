@@ -63,7 +63,8 @@ def build_sales_mart(
     """Store the sales of books, authors, languages and publishers per day, month, quarter and year.
 
     The mart is a new folder, by default in scratch space, partitioned by subject and grain. The
-    lines are aggregated by day only, and every coarser grain is the sum of its days.
+    lines are aggregated by day only, and every coarser grain is the sum of its days. A stored
+    warehouse holds no sales beyond its calendar, so load it with one that covers ``period``.
     """
     star = open_star(spark, location, period)
     keys = [SUBJECTS[subject] for subject in subjects if subject != "author"]

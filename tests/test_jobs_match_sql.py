@@ -8,6 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmart.jobs import JOB_GROUPS, JOBS, accepts
+from starmart.plans.loader import Loader
+from starmart.reports.marts import MART_PERIOD, build_sales_mart
+from starmart.sources.tables import Sources
+from starmart.storage.warehouse import Warehouse
 from tests.comparing import assert_same, expected
 from tests.plans import assert_scales
 
@@ -46,6 +50,12 @@ def test_job_on_awkward_extracts(awkward_runs, awkward_dir, name):
     assert_scales(result)
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", [name for name in REPORTS if name != "build_sales_mart"])
 def test_report_on_a_warehouse_of_the_samples(spark, sample_warehouse, data_dir, name):
     assert_same(JOBS[name](spark, sample_warehouse), expected(name, data_dir / "sf0.01"))
+
+
+def test_the_mart_on_a_warehouse_with_its_longer_calendar(spark, data_dir, tmp_path):
+    samples, warehouse = data_dir / "sf0.01", Warehouse.create(spark, str(tmp_path))
+    Loader(Sources.from_files(spark, str(samples)), warehouse).load_all(MART_PERIOD)
+    assert_same(build_sales_mart(spark, warehouse), expected("build_sales_mart", samples))
