@@ -16,7 +16,10 @@ STATEMENTS = sorted(Path(queries.__file__).with_name("sql").glob("*.sql"))
 
 # Made up for the test: rows to add to the samples, under ids that those do not use.
 TEXTS = [*ODD_TEXTS * 2, "CC-BY cc_by MIT\nLicense", "a b c a b c d\n\na b c d\na b c d"]
-URLS = [None, "", "net/", "x://", "x://NET", "x://a.Example.net/en/?q", "x://dotnet/", "x://org/fr/#"]
+URLS = [
+    *(None, "", "net/", "x://", "x://NET"),
+    *("x://a.Example.net/en/?q", "x://dotnet/", "x://org/fr/#"),
+]
 VECTORS = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, 2.0], [2.0, 4.1]] * 2
 ODD_ROWS = {
     "documents": (DOCUMENTS, [(text, None, None) for text in TEXTS]),
