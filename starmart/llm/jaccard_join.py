@@ -34,6 +34,7 @@ from xxhash import xxh3_128_digest
 from starmart.llm.batches import python_values, text_slices
 from starmart.llm.classes import smallest_reachable
 from starmart.llm.count_tree import CountTree
+from starmart.llm.prefilter import possibly_among
 from starmart.llm.shingles import (
     cell_of,
     frequency_levels,
@@ -47,7 +48,6 @@ from starmart.storage.scratch import Workspace, materialize
 _POINTS = (
     "doc_id long, size long, digest binary, counts binary, rare array<long>, common array<long>"
 )
-_FILTER_WORDS = 1 << 21
 _TILE = ["block", "chunk", "probe_chunk"]
 _SEAT = [*_TILE, "node", "size", "reach", "is_probe", "is_hub"]
 
@@ -229,7 +229,7 @@ class _Join:
     def _screened(self, seats: DataFrame) -> DataFrame:
         """The seats that the bound leaves a partner, with the ``lowest`` node of their group."""
         points = self._linkable.selectExpr("doc_id AS node", "size", "counts")
-        points = _possibly_among(points, seats).distinct()
+        points = possibly_among(points, seats, "node").distinct()
         tiles = seats.join(points, ["node", "size"]).select(*_SEAT, "counts")
         schema = tiles.select(*_SEAT, F.col("node").alias("lowest")).schema
         return tiles.groupBy(*_TILE).applyInArrow(_on_table(_screen_tile, self._settings), schema)
@@ -237,7 +237,7 @@ class _Join:
     def _links_in(self, seats: DataFrame) -> DataFrame:
         """Screen each tile by its points, and verify what is left by its texts."""
         survivors = self._keep(self._screened(seats))
-        texts = _possibly_among(self._texts.selectExpr("doc_id AS node", "text"), survivors)
+        texts = possibly_among(self._texts.selectExpr("doc_id AS node", "text"), survivors, "node")
         verify = _on_table(_verify_tile, self._settings, self._every_link)
         tiles = survivors.join(texts.distinct(), "node").groupBy(*_TILE)
         return self._keep(tiles.applyInArrow(verify, "block long, a long, b long, to_hub boolean"))
@@ -249,19 +249,6 @@ def _within_chunks(members: DataFrame) -> DataFrame:
     return members.withColumn("chunk", chunks).selectExpr("*", "0 probe_chunk", "true is_probe")
 
 
-def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``node`` is wanted, and a few others, without shuffling them.
-
-    The wanted nodes are hashed into a bitmap, whose fixed size bounds the broadcast. The more there
-    are, the more other rows get through to the exact join that must follow.
-    """
-    word, bit = f"pmod(xxhash64(node) >> 6, {_FILTER_WORDS})", "int(xxhash64(node) & 63)"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS word"))
-    bitmap = bitmap.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS bits"))
-    is_set = F.expr(f"word = {word} AND bit_get(bits, {bit}) = 1")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _on_table(function: Callable, *arguments: object) -> Callable[[pa.Table], pa.Table]:
     return lambda table: function(*arguments, table)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, any_of
+from starmart.llm.prefilter import possibly_among
 from starmart.llm.text import WORD, bind, group_key, whole_text, words
 from starmart.storage.scratch import materialize
 
@@ -88,25 +89,13 @@ def judge_quality(
     Null labels are ignored, and of contradicting labels the good one counts. Other columns are
     ignored, and an empty table gives no rows.
     """
-    measured = docs.select(*_identity(stratum), text_counts(whole_text("text")).alias("counts"))
-    measured = materialize(measured).select("*", "counts.*")
-    too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    too_short = F.col("n_words") < FEWEST_WORDS
-    measured = measured.withColumn("base_failed", too_short | too_repetitive)
-
-    known = labels.where(F.col("quality").isin(0, 1))
-    is_good = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    holdout = measured.where("NOT base_failed").drop("counts").distinct().join(is_good, "doc_id")
-    cutoffs = materialize(calibrate(holdout, guarantee, rules).select("stratum", "cutoffs"))
-
-    broken = F.array(*(F.when(_breaks(rule), rule.name) for rule in rules))
-    broken = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(broken))
-    judged = measured.join(cutoffs, "stratum", "left").withColumn("broken_rules", broken)
-    return judged.select(
+    measured = materialize(_measured(_identified(docs, stratum)))
+    cutoffs = _certified_cutoffs(measured, labels, guarantee, rules)
+    return _with_verdicts(measured, cutoffs, rules).select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept"),
+        "kept",
         "broken_rules",
         F.col("stratum.value").alias("stratum"),
         "text_hash",
@@ -120,20 +109,48 @@ def drop_low_quality(
     guarantee: Guarantee = Guarantee(),
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    rejected = judge_quality(docs, labels, stratum, guarantee, rules).where("NOT kept")
-    key = F.struct("doc_id", group_key("stratum").alias("stratum"), "text_hash").alias("key")
-    rows = docs.select(F.struct(*_identity(stratum)).alias("key"), F.struct("*").alias("document"))
-    return rows.join(rejected.select(key).distinct(), "key", "left_anti").select("document.*")
-
-
-def _identity(stratum: ColumnOrName) -> list[Column]:
-    """What tells rows apart even where their ids are null or repeated."""
-    return [
-        F.col("doc_id"),
-        group_key(stratum).alias("stratum"),
-        F.xxhash64("text").alias("text_hash"),
-    ]
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged.
+
+    The labelled documents are measured first, to fix the cutoffs. Every text is then judged in the
+    task that reads it, as joining verdicts back to the corpus would shuffle all of it.
+    """
+    labelled = possibly_among(_identified(docs, stratum), labels, "doc_id")
+    cutoffs = _certified_cutoffs(_measured(labelled), labels, guarantee, rules)
+    rows = docs.select(group_key(stratum).alias("stratum"), "text", F.struct("*").alias("document"))
+    return _with_verdicts(_measured(rows), cutoffs, rules).where("kept").select("document.*")
+
+
+def _identified(docs: DataFrame, stratum: ColumnOrName) -> DataFrame:
+    """Each ``text``, with what tells rows apart even where their ids are null or repeated."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select("doc_id", group_key(stratum).alias("stratum"), text_hash, "text")
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """The rows with the ``COUNTS`` and ``base_failed`` in place of their ``text``."""
+    # A generator, or Spark would count the text again for every mention in a later filter.
+    counts = F.inline(F.array(text_counts(whole_text("text"))))
+    too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
+    too_short = F.col("n_words") < FEWEST_WORDS
+    counted = rows.select("*", counts).drop("text")
+    return counted.withColumn("base_failed", too_short | too_repetitive)
+
+
+def _certified_cutoffs(
+    measured: DataFrame, labels: DataFrame, guarantee: Guarantee, rules: Sequence[Rule]
+) -> DataFrame:
+    """One stored row for each stratum with enough labels, so Spark knows how small it is."""
+    known = labels.where(F.col("quality").isin(0, 1))
+    is_good = known.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    holdout = measured.where("NOT base_failed").distinct().join(is_good, "doc_id")
+    return materialize(calibrate(holdout, guarantee, rules).select("stratum", "cutoffs"))
+
+
+def _with_verdicts(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    broken = F.array(*(F.when(_breaks(rule), rule.name) for rule in rules))
+    broken = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(broken))
+    judged = measured.join(cutoffs, "stratum", "left").withColumn("broken_rules", broken)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def text_counts(text: Column) -> Column:

@@ -18,7 +18,9 @@ from starmart.llm.quality_rules import (
     judge_quality,
     tolerated_rejections,
 )
+from starmart.storage.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, LABELS, ODD_TEXTS, prose, table, words_of
+from tests.plans import plan_of
 
 
 def counts_of(text):
@@ -114,3 +116,18 @@ def test_the_filter_keeps_rows_whole_despite_odd_ids_labels_and_columns(spark):
     labels = table(spark, [(1, 1, 0), (1, 0, 0), (None, 1, 0), (2, None, None)], LABELS)
     result = drop_low_quality(table(spark, kept + dropped, schema), labels)
     assert Counter(result.collect()) == Counter(kept)
+
+
+def test_the_filter_applies_the_cutoffs_in_one_pass_however_many_rows_go(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    rng = random.Random(4)
+    texts = [*(with_symbols(rng, 0 if i % 5 else 0.9) for i in range(400)), *["short"] * 20_000]
+    rows = [(i, text, None, "clash") for i, text in enumerate(texts)]
+    docs = materialize(table(session, rows, "doc_id long, text string, lang string, word string"))
+    labels = table(session, [(i, min(i % 5, 1)) for i in range(200)], "doc_id int, quality int")
+
+    kept = drop_low_quality(docs, labels)
+    plan = plan_of(kept)
+    assert "hashpartitioning" not in plan and plan.count("Generate") == 1
+    assert sorted(kept.collect()) == [row for row in rows[:400] if row[0] % 5]
