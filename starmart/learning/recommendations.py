@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.period import Period
 from starmart.model.tables import DIM_BOOK, DIM_CUSTOMER, FACT_ORDER_LINE
 from starmart.operators.baskets import top_companions
-from starmart.operators.conform import union_all
 from starmart.operators.constraints import count_by
 from starmart.operators.ordering import number_rows, top_per_group
 from starmart.plans.view import Location, open_star
@@ -28,6 +32,9 @@ _VETO = -(2**62)
 
 _RANKS_PER_ROW = 1_000
 
+# About as many votes are added up at once in a task. This does not affect the result.
+VOTES_PER_BLOCK = 4_000_000
+
 
 def recommend_books(
     spark: SparkSession,
@@ -48,20 +55,22 @@ def recommend_books(
     lines = star.follow(lines, "fk_book", DIM_BOOK, item="book_id_bk")
     sold = materialize(lines.selectExpr("fk_customer", "order_id_bk AS basket", "item"))
     (owned, popularity), companions = run_together(
-        spark, partial(_ownership, sold), partial(top_companions, sold, neighbours)
+        spark, partial(_ownership, sold, neighbours), partial(top_companions, sold, neighbours)
     )
-    model = materialize(
+    votes = (
         companions.join(popularity.selectExpr("item AS companion", "rank"), "companion")
         # Votes are whole millionths, so that their sum does not depend on the order of adding.
         .selectExpr("item", "rank", f"shared * 1000000 DIV (baskets + {SHRINKAGE}) AS vote")
     )
-    ballots = [
-        owned.join(model, "item"),
-        _popular_enough(owned, places).withColumn("vote", F.lit(0)),
-        owned.join(popularity, "item").withColumn("vote", F.lit(_VETO)),
-    ]
+    model = materialize(
+        votes.union(popularity.select("item", "rank", F.lit(_VETO)))
+        .repartition("item")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("rank", "vote")).alias("ballot"))
+        .selectExpr("item AS book", "ballot.rank AS ranks", "ballot.vote AS votes")
+    )
     scores = (
-        union_all(ballot.select("fk_customer", "rank", "vote") for ballot in ballots)
+        _contenders(owned, model, places)
         .groupBy("fk_customer", "rank")
         .agg((F.sum("vote") / 1e6).alias("score"))
         .where("score >= 0")
@@ -73,12 +82,67 @@ def recommend_books(
     )
 
 
-def _ownership(sold: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who owns which book, and the books with their ``rank`` by number of owners."""
-    owned = materialize(sold.select("fk_customer", "item").distinct())
+def _ownership(sold: DataFrame, neighbours: int) -> tuple[DataFrame, DataFrame]:
+    """Who owns which book, and the books with their ``rank`` by number of owners.
+
+    The former is cut into even ranges, so only the first and the last customer of a ``block`` can
+    have books in another one.
+    """
+    spark, pair = sold.sparkSession, ["fk_customer", "item"]
+    needed = math.ceil(sold.count() * (neighbours + 1) / VOTES_PER_BLOCK)
+    blocks = max(needed, spark.sparkContext.defaultParallelism)
+    in_ranges = sold.select(*pair).repartitionByRange(blocks, *pair).distinct()
+    owned = materialize(in_ranges.withColumn("block", F.spark_partition_id()))
     return owned, number_rows(count_by(owned, ["item"]), "rank", [F.desc("row_count"), "item"])
 
 
+def _contenders(owned: DataFrame, model: DataFrame, places: int) -> DataFrame:
+    """Votes that add up to the score of every ``rank`` that can take one of a customer's places.
+
+    A book's ballot travels once to each block that has an owner of it, and the votes are added
+    up there. Single votes, of which there are many per purchase, are never shuffled.
+    """
+    ballots = owned.selectExpr("block AS asked_by", "item AS book").distinct().join(model, "book")
+    both = owned.groupBy("block").cogroup(ballots.groupBy("asked_by"))
+    sums = both.applyInArrow(_block_scorer(places), "fk_customer bigint, rank bigint, vote bigint")
+    at_seams = materialize(owned.groupBy("block").agg(F.max("fk_customer").alias("fk_customer")))
+    divided = owned.join(at_seams, "fk_customer", "left_semi")
+    return sums.union(_popular_enough(divided, places).withColumn("vote", F.lit(0)))
+
+
+def _block_scorer(places: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    # A closure is shipped with the task, so executors need not have this package installed.
+    def offsets_within(sizes: np.ndarray) -> np.ndarray:
+        return np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
+
+    def score_block(owned: pa.Table, ballots: pa.Table) -> pa.Table:
+        ranks, votes = (pc.list_flatten(ballots[name]).to_numpy() for name in ("ranks", "votes"))
+        sizes = pc.list_value_length(ballots["ranks"]).to_numpy()
+        ballot = pc.index_in(owned["item"], ballots["book"].combine_chunks()).to_numpy()
+        start, length = (sizes.cumsum() - sizes)[ballot], sizes[ballot]
+        cast = np.repeat(start, length) + offsets_within(length)
+
+        customers, owner = np.unique(owned["fk_customer"].to_numpy(), return_inverse=True)
+        enough = np.bincount(owner) + places
+        width = max(ranks.max(), enough.max()) + 1
+        voted = np.repeat(owner * width, length) + ranks[cast]
+        popular = np.repeat(np.arange(len(customers)) * width, enough) + offsets_within(enough) + 1
+        cells, cell = np.unique(np.concatenate([voted, popular]), return_inverse=True)
+        total = np.zeros(len(cells), np.int64)
+        np.add.at(total, cell[: len(voted)], votes[cast])
+
+        voter, rank = np.divmod(cells, width)
+        # The cells are in rank order and the sort is stable, which settles the ties.
+        best = np.lexsort((-total, voter))[offsets_within(np.bincount(voter)) < places]
+        # The sums of the first and the last customer may be partial, so none can be left out.
+        kept = (voter == 0) | (voter == len(customers) - 1)
+        kept[best] = True
+        found = {"fk_customer": customers[voter[kept]], "rank": rank[kept], "vote": total[kept]}
+        return pa.table(found)
+
+    return score_block
+
+
 def _popular_enough(owned: DataFrame, places: int) -> DataFrame:
     """For each customer, enough of the top popularity ranks to hold ``places`` unowned books.
 
