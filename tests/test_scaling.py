@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 from starmart.learning import recommendations
+from starmart.operators import baskets
 from tests.comparing import rows_of
 from tests.shops import SMALL_SHOP
 
@@ -36,3 +37,11 @@ def test_votes_added_up_in_blocks_give_the_exact_lists(spark, shop, monkeypatch)
 
     monkeypatch.setattr(recommendations, "VOTES_PER_BLOCK", 30)
     assert rows_of(recommendations.recommend_books(spark, extracts, neighbours=2)) == wanted
+
+
+def test_a_basket_of_neighbouring_items_goes_to_few_blocks(spark):
+    members = spark.range(1_000).selectExpr("id DIV 10 AS basket", "id AS item", "10 AS size")
+    dealt = members.join(baskets._item_ranges(members, block_work=250), "item")
+    copies = Counter(basket for basket, _ in set(rows_of(dealt, "basket", "first_block")))
+    assert len(copies) == 100 and max(copies.values()) == 2
+    assert max(Counter(rows_of(dealt, "first_block")).values()) <= 25
