@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
@@ -18,6 +21,20 @@ def shuffle_keys(df: DataFrame) -> list[str]:
     return [re.sub(r"#\w+", "", keys) for keys in found]
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """The DataFrames that are saved within the ``with`` block."""
+    written, save = [], DataFrameWriter.save
+
+    def record_and_save(writer, *arguments):
+        written.append(writer._df)
+        save(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", record_and_save)
+        yield written
+
+
 def assert_scales(df: DataFrame) -> None:
     """Assert no join without keys, no row-by-row Python, and no window in a single task."""
     plan = plan_of(df)

@@ -9,10 +9,12 @@ from random import Random
 import pytest
 
 from starmart.learning import recommendations
+from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
+from starmart.plans import table_loads
 from starmart.reports import sales
 from tests.comparing import assert_same, expected, rows_of
-from tests.plans import plan_of, shuffle_keys
+from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, write_extracts
 
 
@@ -78,3 +80,20 @@ def assert_tasks_follow_the_lines(report, session, extracts, monkeypatch):
 
 def test_the_book_report_takes_more_tasks_for_more_lines(spread, busy_shop, monkeypatch):
     assert_tasks_follow_the_lines(sales.sales_by_book, spread, busy_shop, monkeypatch)
+
+
+@pytest.fixture(scope="module")
+def sales_load(spread, busy_shop):
+    """A loader that has stored the sales fact, and the screened lines that it sorted for that."""
+    loader = table_loads.open_loader(spread, busy_shop)
+    table_loads.load_parents(loader, table_loads.ORDER_LINE_PARENTS)
+    with recorded_writes() as written:
+        loader.load_order_lines()
+    return loader, written[0]
+
+
+def test_a_load_drops_copies_without_a_shuffle_of_their_own(sales_load):
+    loader, screened = sales_load
+    assert "order_id, line_id" not in shuffle_keys(screened)
+    stored = loader.warehouse.read(FACT_ORDER_LINE)
+    assert rows_of(stored, "sales_order_pk", "order_line_bk") == [(n + 1, n) for n in range(5)]
