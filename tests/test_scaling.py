@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.learning import recommendations
@@ -97,3 +99,9 @@ def test_a_load_drops_copies_without_a_shuffle_of_their_own(sales_load):
     assert "order_id, line_id" not in shuffle_keys(screened)
     stored = loader.warehouse.read(FACT_ORDER_LINE)
     assert rows_of(stored, "sales_order_pk", "order_line_bk") == [(n + 1, n) for n in range(5)]
+
+
+def test_the_keys_of_a_fact_are_stored_as_differences(sales_load):
+    folder = Path(sales_load[0].warehouse.storage(FACT_ORDER_LINE).path.removeprefix("file:"))
+    key = pq.read_metadata(next(folder.rglob("*.parquet"))).row_group(0).column(0)
+    assert key.compression == "ZSTD" and "DELTA_BINARY_PACKED" in key.encodings
