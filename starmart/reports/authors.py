@@ -16,26 +16,67 @@ from starmart.functions.measures import WEIGHTED_TOTAL, money_sum, ratio
 from starmart.model.period import Period
 from starmart.model.tables import DIM_AUTHOR, DIM_BOOK_AUTHOR, FACT_ORDER_LINE
 from starmart.operators.components import linked_groups
+from starmart.operators.constraints import count_by
 from starmart.operators.groups import lowest_with_same_set, with_group_size
+from starmart.operators.tasks import tasks_for
 from starmart.plans.view import Location, open_star
-from starmart.reports.measures import add_up, grain_keys, item_revenue, total_revenue, units
+from starmart.reports.measures import (
+    MEASURED,
+    add_up,
+    grain_keys,
+    item_revenue,
+    sales_by,
+    total_revenue,
+    units,
+)
 from starmart.session import run_together
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import COMPACT, materialize
 from starmart.storage.star import Star
 
 AUTHOR = "author_key_fk"
 
+# Up to this many authors for the average line, pairing them shuffles less than forming teams.
+MOST_PAIRS_PER_LINE = 4
+
 
 def sales_by_author(
     spark: SparkSession, location: Location, period: Period | None = None, grain: str = "year"
 ) -> DataFrame:
     """Sales per author and year, or other grain. Co-authors each get full credit."""
     star = open_star(spark, location, period)
-    return author_sales(star, star.read(FACT_ORDER_LINE, period), *grain_keys(grain))
+    lines = star.read(FACT_ORDER_LINE, period).select("fk_book", "fk_date", *MEASURED)
+    return author_sales(star, materialize(lines, COMPACT), *grain_keys(grain))
 
 
 def author_sales(star: Star, lines: DataFrame, *when: ColumnOrName) -> DataFrame:
-    """The sales measures of ``lines`` per author and ``when``, without pairing lines with authors.
+    """The sales measures of ``lines`` per author and ``when``.
+
+    Lines are paired with their authors only after counting that there are few such pairs per
+    line. ``lines`` is read several times, so it should be materialized.
+    """
+    credits = materialize(star.read(DIM_BOOK_AUTHOR).selectExpr("book_key_fk fk_book", AUTHOR))
+    credited = count_by(lines, ["fk_book"]).join(credits, "fk_book")
+    (pairs,) = credited.agg(F.zeroifnull(F.sum("row_count"))).first()
+    if pairs > MOST_PAIRS_PER_LINE * lines.count():
+        return _sales_of_teams(star, lines, credits, *when)
+
+    tasks, periods = tasks_for(star.spark, pairs), lines.select(*when).columns
+    authors = star.follow(credits, AUTHOR, DIM_AUTHOR, author_id="author_bk")
+    paired = lines.join(authors, "fk_book").select("author_id", *when, *MEASURED)
+    # An order lies in one part, so the parts add up, and a bestselling author spans many tasks.
+    parted = paired.withColumn("part", F.pmod(F.hash("order_id_bk"), F.lit(tasks)))
+    parts = sales_by(parted.repartition(tasks, "author_id", "part"), "author_id", "part", *periods)
+    sales = add_up(parts.drop("part").repartition(tasks, "author_id"), "author_id", *periods)
+    names = star.read(DIM_AUTHOR).groupBy(F.col("author_bk").alias("author_id"))
+    # An outer join to an aggregate, because the planner drops that where the names go unused.
+    named = sales.join(names.agg(F.max("author_name").alias("author_name")), "author_id", "left")
+    return named.select("author_id", "author_name", *sales.columns[1:])
+
+
+def _sales_of_teams(
+    star: Star, lines: DataFrame, credits: DataFrame, *when: ColumnOrName
+) -> DataFrame:
+    """``author_sales`` without pairing lines with authors, for bestsellers that have very many.
 
     Authors with the same books are a team, which is counted once and expanded last. Units and
     revenue add up over its books. So do the orders of its lead, the best-selling one. Only the
@@ -49,7 +90,6 @@ def author_sales(star: Star, lines: DataFrame, *when: ColumnOrName) -> DataFrame
         return sold, materialize(add_up(sold, *sold.columns[1 : 2 + len(when)]))
 
     def teams_and_books() -> tuple[DataFrame, DataFrame]:
-        credits = materialize(star.read(DIM_BOOK_AUTHOR).selectExpr("book_key_fk fk_book", AUTHOR))
         teams = materialize(lowest_with_same_set(credits, AUTHOR, "fk_book", "team"))
         return teams, credits.join(teams.where(f"team = {AUTHOR}"), AUTHOR).drop(AUTHOR)
 

@@ -15,6 +15,9 @@ from starmart.functions.measures import money, money_sum
 
 SALES_MEASURES = ("units", "orders", "item_revenue", "total_revenue")
 
+# The columns of the sales fact from which the measures are computed.
+MEASURED = ("order_id_bk", "qty", "price", "total_price")
+
 # Each grain of time as a number: YYYYMMDD, YYYYMM, YYYYQ and YYYY.
 GRAINS = {
     "day": "fk_date",

@@ -14,7 +14,7 @@ from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
 from starmart.plans import table_loads
-from starmart.reports import sales
+from starmart.reports import authors, sales
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, write_extracts
@@ -105,3 +105,16 @@ def test_the_keys_of_a_fact_are_stored_as_differences(sales_load):
     folder = Path(sales_load[0].warehouse.storage(FACT_ORDER_LINE).path.removeprefix("file:"))
     key = pq.read_metadata(next(folder.rglob("*.parquet"))).row_group(0).column(0)
     assert key.compression == "ZSTD" and "DELTA_BINARY_PACKED" in key.encodings
+
+
+def test_books_with_few_authors_are_credited_in_sized_tasks(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 2)
+    result = authors.sales_by_author(spark, busy_shop)
+    assert re.search(r"\(author_id#\w+, part#\w+, 4\), REPARTITION_BY_NUM", plan_of(result))
+    assert_same(result, expected("sales_by_author", busy_shop))
+
+
+def test_teams_of_authors_give_the_same_sales(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(authors, "MOST_PAIRS_PER_LINE", 0)
+    result = authors.sales_by_author(spark, awkward_dir)
+    assert_same(result, expected("sales_by_author", awkward_dir))
