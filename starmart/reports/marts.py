@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -20,10 +21,11 @@ from starmart.model.tables import (
     FACT_ORDER_LINE,
 )
 from starmart.operators.conform import union_all
+from starmart.operators.tasks import tasks_for
 from starmart.plans.view import Location, open_star
 from starmart.reports.authors import author_sales
-from starmart.reports.measures import GRAINS, SALES_MEASURES, add_up, sales_by, with_zeros
-from starmart.storage.scratch import materialize, scratch_path
+from starmart.reports.measures import GRAINS, MEASURED, SALES_MEASURES, add_up, sales_by, with_zeros
+from starmart.storage.scratch import COMPACT, materialize, scratch_path
 from starmart.storage.star import Star
 
 # The column that identifies each subject of the sales mart.
@@ -67,31 +69,47 @@ def build_sales_mart(
     warehouse holds no sales beyond its calendar, so load it with one that covers ``period``.
     """
     star = open_star(spark, location, period)
-    keys = [SUBJECTS[subject] for subject in subjects if subject != "author"]
-    measured = "order_id_bk", "fk_book", "fk_date", "qty", "price", "total_price"
-    lines = materialize(star.lines_with(*keys, period=period).select(*keys, *measured))
-
-    def daily(subject: str) -> DataFrame:
-        key = SUBJECTS[subject]
-        if subject == "author":
-            sales = author_sales(star, lines, "fk_date")
-        else:
-            sales = sales_by(lines, key, "fk_date")
-        named = f"'{subject}' AS subject", f"{key} AS subject_id"
-        return sales.selectExpr(*named, "fk_date", *SALES_MEASURES)
+    keys = {subject: SUBJECTS[subject] for subject in subjects if subject != "author"}
+    lines = star.lines_with(*keys.values(), period=period)
+    lines = materialize(lines.select(*keys.values(), "fk_book", "fk_date", *MEASURED), COMPACT)
+
+    dailies = [_daily_parts(lines, keys)] if keys else []
+    if "author" in subjects:
+        named = "'author' AS subject", "author_id AS subject_id", "fk_date", *SALES_MEASURES
+        dailies.append(author_sales(star, lines, "fk_date").selectExpr(*named))
 
     day = key_to_day("fk_date")
     periods = one_row_each(
         {"grain": F.lit(grain), "period_start": day if grain == "day" else F.trunc(day, grain)}
         for grain in grains
     )
-    rows = union_all(map(daily, subjects)).select("*", periods)
-    mart = add_up(rows, "subject", "subject_id", "grain", "period_start")
+    key = "subject", "subject_id", "grain", "period_start"
+    # The days of one id are in one task already, so all their grains are added up in place.
+    mart = union_all(add_up(daily.select("*", periods), *key) for daily in dailies)
     folder = mart_dir or scratch_path(spark, "mart")
-    mart.write.partitionBy("subject", "grain").parquet(folder)
+    in_order = mart.sortWithinPartitions("subject", "grain", "subject_id", "period_start")
+    in_order.write.options(**COMPACT).partitionBy("subject", "grain").format("parquet").save(folder)
     return spark.read.schema(mart.schema).parquet(folder).select(*mart.columns)
 
 
+def _daily_parts(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Sales that add up to each day's for every ``{subject: id column}``, dealt out by id.
+
+    One shuffle by day serves all subjects. Days are cut into parts of whole orders, so that the
+    busiest of them fills no task with more than its share of the lines.
+    """
+    per_day = lines.groupBy("fk_date").count()
+    size, busiest = (n or 1 for n in per_day.agg(F.sum("count"), F.max("count")).first())
+    tasks = tasks_for(lines.sparkSession, size * len(keys))
+    part = F.pmod(F.hash("order_id_bk"), F.lit(math.ceil(busiest * tasks / size)))
+    subjects = one_row_each(
+        {"subject": F.lit(subject), "subject_id": F.col(key)} for subject, key in keys.items()
+    )
+    dealt = lines.withColumn("part", part).repartition(tasks, "fk_date", "part")
+    sales = sales_by(dealt.select("*", subjects), "subject", "subject_id", "fk_date", "part")
+    return sales.drop("part").repartition(tasks, "subject", "subject_id")
+
+
 def drill_across(
     spark: SparkSession,
     location: Location,

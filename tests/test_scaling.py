@@ -14,7 +14,7 @@ from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
 from starmart.plans import table_loads
-from starmart.reports import authors, sales
+from starmart.reports import authors, marts, sales
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, write_extracts
@@ -118,3 +118,12 @@ def test_teams_of_authors_give_the_same_sales(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(authors, "MOST_PAIRS_PER_LINE", 0)
     result = authors.sales_by_author(spark, awkward_dir)
     assert_same(result, expected("sales_by_author", awkward_dir))
+
+
+def test_the_mart_adds_up_its_grains_without_shuffling_them(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 3)
+    with recorded_writes() as written:
+        mart = marts.build_sales_mart(spark, busy_shop)
+    shuffles = shuffle_keys(written[-1])
+    assert shuffles.count("fk_date, part") == 1 and not any("grain" in keys for keys in shuffles)
+    assert_same(mart, expected("build_sales_mart", busy_shop))
