@@ -13,11 +13,12 @@ import pytest
 from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
+from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import table_loads
 from starmart.reports import authors, marts, sales
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
-from tests.shops import SMALL_SHOP, write_extracts
+from tests.shops import SMALL_SHOP, dataframe, write_extracts
 
 
 def test_votes_added_up_in_blocks_give_the_exact_lists(spark, shop, monkeypatch):
@@ -127,3 +128,12 @@ def test_the_mart_adds_up_its_grains_without_shuffling_them(spark, busy_shop, mo
     shuffles = shuffle_keys(written[-1])
     assert shuffles.count("fk_date, part") == 1 and not any("grain" in keys for keys in shuffles)
     assert_same(mart, expected("build_sales_mart", busy_shop))
+
+
+def test_keys_packed_as_bits_match_exactly(spread):
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**63 - 1]
+    keys = [(order, line) for order in (None, 1, 2) for line in ids]
+    batch = dataframe(spread, "order_id bigint, line_id bigint", keys * 2)
+    stored = dataframe(spread, "a bigint, b bigint", [*keys[:24:2], *keys[25::2]] * 2)
+    on = {"order_id": "a", "line_id": "b"}
+    assert rows_of(keep_unknown_ids(batch, stored, on)) == rows_of(keep_unknown(batch, stored, on))
