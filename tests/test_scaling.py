@@ -15,6 +15,8 @@ from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import table_loads
+from starmart.plans.loader import Loader
+from starmart.quality import outstanding
 from starmart.reports import authors, marts, sales
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
@@ -137,3 +139,15 @@ def test_keys_packed_as_bits_match_exactly(spread):
     stored = dataframe(spread, "a bigint, b bigint", [*keys[:24:2], *keys[25::2]] * 2)
     on = {"order_id": "a", "line_id": "b"}
     assert rows_of(keep_unknown_ids(batch, stored, on)) == rows_of(keep_unknown(batch, stored, on))
+
+
+def test_a_retry_finds_the_outstanding_rows_once(sales_load, monkeypatch):
+    loader, seen = sales_load[0], {}
+
+    def note_sources(retry, calendar):
+        for name in ("order_line", "order_history"):
+            seen[name] = shuffle_keys(retry.sources[name]), retry.sources[name].count()
+
+    monkeypatch.setattr(Loader, "load_all", note_sources)
+    outstanding.retry_outstanding(loader.sources, loader.warehouse)
+    assert seen == {"order_line": ([], 1), "order_history": ([], 1)}
