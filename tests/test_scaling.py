@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -18,6 +19,7 @@ from starmart.plans import table_loads
 from starmart.plans.loader import Loader
 from starmart.quality import outstanding
 from starmart.reports import authors, marts, sales
+from starmart.sources.tables import Sources
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, dataframe, write_extracts
@@ -151,3 +153,9 @@ def test_a_retry_finds_the_outstanding_rows_once(sales_load, monkeypatch):
     monkeypatch.setattr(Loader, "load_all", note_sources)
     outstanding.retry_outstanding(loader.sources, loader.warehouse)
     assert seen == {"order_line": ([], 1), "order_history": ([], 1)}
+
+
+def test_the_lines_of_an_earlier_day_take_one_shuffle(spread, busy_shop):
+    lines = Sources.from_files(spread, busy_shop).as_of(date(2025, 1, 1))["order_line"]
+    assert shuffle_keys(lines) == ["order_id", "order_id"]
+    assert rows_of(lines, "line_id") == [(number,) for number in range(6)]
