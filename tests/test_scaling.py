@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -20,6 +21,7 @@ from starmart.plans.loader import Loader
 from starmart.quality import outstanding
 from starmart.reports import authors, marts, sales
 from starmart.sources.tables import Sources
+from starmart.storage.quarantine import Quarantine
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, dataframe, write_extracts
@@ -159,3 +161,12 @@ def test_the_lines_of_an_earlier_day_take_one_shuffle(spread, busy_shop):
     lines = Sources.from_files(spread, busy_shop).as_of(date(2025, 1, 1))["order_line"]
     assert shuffle_keys(lines) == ["order_id", "order_id"]
     assert rows_of(lines, "line_id") == [(number,) for number in range(6)]
+
+
+def test_the_sort_of_the_lines_carries_nothing_derivable(sales_load):
+    loader, screened = sales_load
+    assert "total_price" not in screened.columns
+    stored = loader.warehouse.read(FACT_ORDER_LINE)
+    assert rows_of(stored, "total_price") == [(Decimal("8.90"),)] * 5
+    rejected = Quarantine(loader.warehouse, FACT_ORDER_LINE, "order_line").read()
+    assert rows_of(rejected, "book_id", "reason") == [(99, "no_book")]
