@@ -68,16 +68,29 @@ def customer_order_history(spark: SparkSession, location: Location) -> DataFrame
 def customer_lifetime_summary(spark: SparkSession, location: Location) -> DataFrame:
     """Every customer's purchases and order outcomes, each taken from its own fact."""
     star = open_star(spark, location)
+    # Two distinct counts in one aggregate would hold every line three times. Instead each order
+    # counts at one of its lines, and each book as one row per customer.
+    in_order = Window.partitionBy("order_id_bk", "fk_customer").orderBy("fk_book")
     purchases = (
         star.read(FACT_ORDER_LINE)
-        .groupBy("fk_customer")
+        .withColumn("opens_order", F.row_number().over(in_order) == 1)
+        .repartition(star.line_tasks, "fk_customer", "fk_book")
+        .groupBy("fk_customer", "fk_book")
         .agg(
             units(),
-            F.count_distinct("order_id_bk").alias("orders"),
-            F.count_distinct("fk_book").alias("books"),
+            F.count_if("opens_order").alias("orders"),
             total_revenue(),
-            key_to_day(F.min("fk_date")).alias("first_order_day"),
-            key_to_day(F.max("fk_date")).alias("last_order_day"),
+            F.min("fk_date").alias("first_date"),
+            F.max("fk_date").alias("last_date"),
+        )
+        .groupBy("fk_customer")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("orders").alias("orders"),
+            F.count("fk_book").alias("books"),
+            money_sum("total_revenue").alias("total_revenue"),
+            key_to_day(F.min("first_date")).alias("first_order_day"),
+            key_to_day(F.max("last_date")).alias("last_order_day"),
         )
     )
     outcomes = (

@@ -19,7 +19,7 @@ from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import table_loads
 from starmart.plans.loader import Loader
 from starmart.quality import outstanding
-from starmart.reports import authors, marts, sales
+from starmart.reports import authors, customers, marts, sales
 from starmart.sources.tables import Sources
 from starmart.storage.quarantine import Quarantine
 from tests.comparing import assert_same, expected, rows_of
@@ -170,3 +170,9 @@ def test_the_sort_of_the_lines_carries_nothing_derivable(sales_load):
     assert rows_of(stored, "total_price") == [(Decimal("8.90"),)] * 5
     rejected = Quarantine(loader.warehouse, FACT_ORDER_LINE, "order_line").read()
     assert rows_of(rejected, "book_id", "reason") == [(99, "no_book")]
+
+
+def test_the_lifetime_summary_does_not_multiply_the_lines(spark, busy_shop):
+    result = customers.customer_lifetime_summary(spark, busy_shop)
+    assert "Expand" not in plan_of(result)
+    assert_same(result, expected("customer_lifetime_summary", busy_shop))
