@@ -176,3 +176,9 @@ def test_the_lifetime_summary_does_not_multiply_the_lines(spark, busy_shop):
     result = customers.customer_lifetime_summary(spark, busy_shop)
     assert "Expand" not in plan_of(result)
     assert_same(result, expected("customer_lifetime_summary", busy_shop))
+
+
+def test_an_orders_lines_stay_together_until_the_last_lookup(sales_load):
+    lines = table_loads.lines_with_source_ids(sales_load[0].warehouse)
+    assert shuffle_keys(lines)[0] == "fk_book"
+    assert rows_of(lines, "book_id_bk", "customer_bk") == [(40, 50)] * 3 + [(41, 50)] * 2
