@@ -40,6 +40,7 @@ from starmart.operators.conform import union_all
 from starmart.operators.constraints import count_by, declared_parents, reference_usage, violations
 from starmart.operators.joins import keep_known, keep_unknown, look_up
 from starmart.operators.merge import compare_versions, stored_name
+from starmart.operators.tasks import tasks_for
 from starmart.plans.dimensions import BOOKS
 from starmart.plans.loader import Loader
 from starmart.plans.refreshes import CUTOFF
@@ -99,9 +100,11 @@ def key_summary(warehouse: Warehouse) -> DataFrame:
         rows, key = warehouse.read(table), table.primary_key
         columns = [key, *(foreign.column for foreign in table.foreign_keys)]
         declared = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(columns)))
+        # Nearly every key is a group of its own, so counting before the shuffle would save nothing.
+        tasks = tasks_for(warehouse.spark, warehouse.key_range(table).size)
         parts = [
             declared.selectExpr("col", "bigint(NULL)", "0L", "false"),
-            count_by(rows, [key]).selectExpr(
+            count_by(rows.repartition(tasks, key), [key]).selectExpr(
                 f"'{key}'", key, "row_count", f"{key} IS NULL OR row_count > 1"
             ),
         ]

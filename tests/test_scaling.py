@@ -18,7 +18,7 @@ from starmart.operators import baskets
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import table_loads
 from starmart.plans.loader import Loader
-from starmart.quality import outstanding
+from starmart.quality import audits, outstanding
 from starmart.reports import authors, customers, marts, sales
 from starmart.sources.tables import Sources
 from starmart.storage.quarantine import Quarantine
@@ -182,3 +182,9 @@ def test_an_orders_lines_stay_together_until_the_last_lookup(sales_load):
     lines = table_loads.lines_with_source_ids(sales_load[0].warehouse)
     assert shuffle_keys(lines)[0] == "fk_book"
     assert rows_of(lines, "book_id_bk", "customer_bk") == [(40, 50)] * 3 + [(41, 50)] * 2
+
+
+def test_the_audit_takes_more_tasks_for_more_keys(sales_load, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
+    plan = plan_of(audits.key_summary(sales_load[0].warehouse))
+    assert re.search(r"\(sales_order_pk#\w+, 5\), REPARTITION_BY_NUM", plan)
