@@ -78,7 +78,7 @@ def rejected_status_events(
     """Quarantine the rows of the status log that can set no milestone, and list them."""
     run = open_loader(spark, source_dir, warehouse_dir)
     history, orders = run.sources["order_history"], run.sources["cust_order"]
-    rejected = facts.screen_events(history, orders, _judge(run)).rejected()
+    rejected = facts.rejected_events(history, orders, _judge(run))
     return _filed(run, FACT_ORDER_LIFE_CYCLE, "order_history", rejected)
 
 

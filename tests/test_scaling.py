@@ -16,8 +16,9 @@ from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
-from starmart.plans import table_loads
+from starmart.plans import facts, table_loads
 from starmart.plans.loader import Loader
+from starmart.plans.view import SourceView
 from starmart.quality import audits, outstanding
 from starmart.reports import authors, customers, marts, sales
 from starmart.sources.tables import Sources
@@ -188,3 +189,14 @@ def test_the_audit_takes_more_tasks_for_more_keys(sales_load, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1)
     plan = plan_of(audits.key_summary(sales_load[0].warehouse))
     assert re.search(r"\(sales_order_pk#\w+, 5\), REPARTITION_BY_NUM", plan)
+
+
+def test_only_rejected_events_are_shuffled(spark, shop):
+    _, _, *event = SMALL_SHOP["order_history"][0]
+    events = [(201, 10, *event), (202, 11, *event), (203, None, *event)] * 2
+    sources = Sources.from_files(spark, shop(order_history=events))
+    history, orders = sources["order_history"], sources["cust_order"]
+    rejected = facts.rejected_events(history, orders, SourceView(sources))
+    plan = plan_of(rejected)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("Filter")
+    assert rows_of(rejected, "history_id", "reason") == [(202, "no_order"), (203, "no_order")]
