@@ -200,3 +200,7 @@ def test_only_rejected_events_are_shuffled(spark, shop):
     plan = plan_of(rejected)
     assert plan.rindex("Exchange hashpartitioning") < plan.index("Filter")
     assert rows_of(rejected, "history_id", "reason") == [(202, "no_order"), (203, "no_order")]
+
+
+def test_the_publisher_report_takes_more_tasks_for_more_lines(spread, busy_shop, monkeypatch):
+    assert_tasks_follow_the_lines(sales.sales_by_publisher, spread, busy_shop, monkeypatch)
