@@ -204,3 +204,7 @@ def test_only_rejected_events_are_shuffled(spark, shop):
 
 def test_the_publisher_report_takes_more_tasks_for_more_lines(spread, busy_shop, monkeypatch):
     assert_tasks_follow_the_lines(sales.sales_by_publisher, spread, busy_shop, monkeypatch)
+
+
+def test_the_language_report_takes_more_tasks_for_more_lines(spread, busy_shop, monkeypatch):
+    assert_tasks_follow_the_lines(sales.sales_by_language, spread, busy_shop, monkeypatch)
