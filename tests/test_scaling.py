@@ -208,3 +208,9 @@ def test_the_publisher_report_takes_more_tasks_for_more_lines(spread, busy_shop,
 
 def test_the_language_report_takes_more_tasks_for_more_lines(spread, busy_shop, monkeypatch):
     assert_tasks_follow_the_lines(sales.sales_by_language, spread, busy_shop, monkeypatch)
+
+
+def test_a_second_load_does_not_shuffle_the_stored_lines_one_by_one(sales_load):
+    unloaded = sales_load[0].unloaded_lines()
+    assert "order_id, line_id" not in shuffle_keys(unloaded)
+    assert set(rows_of(unloaded, "line_id")) == {(5,)}
