@@ -14,7 +14,7 @@ import pytest
 
 from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
-from starmart.operators import baskets
+from starmart.operators import baskets, tasks
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import facts, table_loads
 from starmart.plans.loader import Loader
