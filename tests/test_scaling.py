@@ -11,18 +11,20 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.learning import recommendations
 from starmart.model.tables import FACT_ORDER_LINE
 from starmart.operators import baskets, tasks
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
-from starmart.plans import facts, table_loads
+from starmart.plans import facts, refreshes, table_loads
 from starmart.plans.loader import Loader
 from starmart.plans.view import SourceView
 from starmart.quality import audits, outstanding
 from starmart.reports import authors, customers, marts, sales
 from starmart.sources.tables import Sources
 from starmart.storage.quarantine import Quarantine
+from starmart.storage.scratch import COMPACT, Workspace
 from tests.comparing import assert_same, expected, rows_of
 from tests.plans import plan_of, recorded_writes, shuffle_keys
 from tests.shops import SMALL_SHOP, dataframe, write_extracts
@@ -214,3 +216,22 @@ def test_a_second_load_does_not_shuffle_the_stored_lines_one_by_one(sales_load):
     unloaded = sales_load[0].unloaded_lines()
     assert "order_id, line_id" not in shuffle_keys(unloaded)
     assert set(rows_of(unloaded, "line_id")) == {(5,)}
+
+
+def test_a_load_sorts_its_lines_in_tasks_sized_by_their_number(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_SORT", 4)
+    with recorded_writes() as written:
+        result = refreshes.fact_order_line_incremental(spark, busy_shop)
+    plan = plan_of(next(rows for rows in written if "order_line_bk" in rows.columns))
+    assert re.search(r"rangepartitioning\(.*, 3\), REPARTITION_BY_NUM", plan)
+    assert len(re.findall(r"\(order_id#\w+, 3\), REPARTITION_BY_NUM", plan)) == 1
+    assert_same(result, expected("fact_order_line_incremental", busy_shop))
+
+
+def test_a_task_reads_back_no_more_rows_from_a_larger_batch(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts in (2 * cores, 6 * cores + 1):
+        with Workspace(spark, COMPACT) as work:
+            rows = work.materialize_in_parts(spark.range(0, 10 * parts, 1, parts))
+            assert rows_of(rows) == [(number,) for number in range(10 * parts)]
+            assert max(Counter(rows_of(rows.select(F.spark_partition_id()))).values()) <= 20
