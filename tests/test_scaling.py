@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.learning import recommendations
-from starmart.model.tables import FACT_ORDER_LINE
+from starmart.model.milestones import MILESTONES
+from starmart.model.period import Period
+from starmart.model.tables import FACT_ORDER_LIFE_CYCLE, FACT_ORDER_LINE
 from starmart.operators import baskets, tasks
 from starmart.operators.joins import keep_unknown, keep_unknown_ids
 from starmart.plans import facts, refreshes, table_loads
@@ -235,3 +237,31 @@ def test_a_task_reads_back_no_more_rows_from_a_larger_batch(spark):
             rows = work.materialize_in_parts(spark.range(0, 10 * parts, 1, parts))
             assert rows_of(rows) == [(number,) for number in range(10 * parts)]
             assert max(Counter(rows_of(rows.select(F.spark_partition_id()))).values()) <= 20
+
+
+def test_a_backfill_merges_only_the_orders_that_advance(spark, shop, monkeypatch):
+    _, *order = SMALL_SHOP["cust_order"][0]
+    old, new = "2025-12-30", "2026-01-02"
+    events = [(10, 1, old), (10, 1, new), (11, 1, old), (11, 2, new), (12, 1, new)]
+    events += [(13, 2, new), (14, 1, new), (15, 1, new)]
+    extracts = shop(
+        cust_order=[*((number, *order) for number in range(10, 14)), (14, old, 999, 30, 700)],
+        order_history=[(number, *event, new) for number, event in enumerate(events)],
+    )
+    loader, merged, changes = table_loads.open_loader(spark, extracts), [], facts.life_cycle_changes
+    table_loads.load_snapshot(loader)
+
+    def note_orders(stored, batch):
+        merged.extend([rows_of(stored, "order_bk"), rows_of(batch, "order_bk")])
+        return changes(stored, batch)
+
+    monkeypatch.setattr(facts, "life_cycle_changes", note_orders)
+    loader.load_calendars(Period(date(2026, 1, 1), date(2026, 1, 31)))
+    loader.load_life_cycle()
+    assert merged == [[(11,)], [(11,), (12,)]]
+    days = (milestone.date_key for milestone in MILESTONES[:2])
+    assert rows_of(loader.warehouse.read(FACT_ORDER_LIFE_CYCLE), "order_pk", "order_bk", *days) == [
+        (1, 10, 20251230, None),
+        (2, 11, 20251230, 20260102),
+        (3, 12, 20260102, None),
+    ]
