@@ -265,3 +265,19 @@ def test_a_backfill_merges_only_the_orders_that_advance(spark, shop, monkeypatch
         (2, 11, 20251230, 20260102),
         (3, 12, 20260102, None),
     ]
+
+
+def test_a_second_load_resolves_only_the_orders_of_unloaded_lines(spark, busy_shop, monkeypatch):
+    loader, given, screen = table_loads.open_loader(spark, busy_shop), [], facts.screen_lines
+    table_loads.load_sales(loader)
+
+    def note_orders(lines, orders, *arguments, **options):
+        given.extend(rows_of(orders, "order_id"))
+        return screen(lines, orders, *arguments, **options)
+
+    monkeypatch.setattr(facts, "screen_lines", note_orders)
+    Loader(loader.sources, loader.warehouse, batch="again").load_order_lines()
+    assert given == [(11,)]
+    assert loader.warehouse.read(FACT_ORDER_LINE).count() == 5
+    rejected = Quarantine(loader.warehouse, FACT_ORDER_LINE, "order_line").read("again")
+    assert rows_of(rejected, "line_id", "reason") == [(5, "no_book")]
